@@ -1,0 +1,17 @@
+"""Keeping expensive columns from being computed more than once."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def computed_once(rows: DataFrame, *names: str) -> DataFrame:
+    """The same rows, with later filters on the named columns applied to their computed values.
+
+    Catalyst moves a filter below a projection by copying the projected expression into it, so each
+    mention of a parsed column would parse the JSON again. Filters do not pass a generator, and
+    this one yields exactly one row per row. Filters on other columns still reach the scan.
+    """
+    others = [name for name in rows.columns if name not in names]
+    fields = ", ".join(f"`{name}`" for name in names)
+    return rows.selectExpr(*others, f"inline(array(struct({fields})))")

@@ -6,6 +6,7 @@ the library gives the same answers in a session that it did not configure.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -85,3 +86,16 @@ def utc_month(time: str) -> Column:
 def utc_week(time: str) -> Column:
     """The Monday of the UTC week of an instant."""
     return F.trunc(utc_date(time), "week")
+
+
+def from_micros(micros: int | None) -> Column:
+    """A constant instant, given in microseconds since 1970, or null.
+
+    Instants pass through Python in this form: a ``datetime`` would depend on the machine's zone.
+    """
+    return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
+def spelled(micros: int | None) -> str:
+    """An instant in microseconds since 1970 as ISO text, for logs and requests."""
+    return "none" if micros is None else f"{np.datetime64(micros, 'us')}Z"

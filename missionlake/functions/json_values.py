@@ -6,12 +6,12 @@ expression of that size is parsed in one call but takes seconds to assemble from
 
 from __future__ import annotations
 
-# The spellings of booleans, in any case.
+# The strings that spell a boolean, in any case.
 TRUE_WORDS = ("1", "t", "true", "y", "yes", "on")
 FALSE_WORDS = ("0", "f", "false", "n", "no", "off")
 
 # The grammar of a JSON number.
-_NUMBER = r"^-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?\z"
+_NUMBER = r"-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?"
 
 
 def parse(text: str) -> str:
@@ -33,11 +33,10 @@ def parse(text: str) -> str:
 def json_type(value: str) -> str:
     """The JSON type of a variant: null, boolean, number, string, array or object."""
     return f"""
-        CASE regexp_extract(schema_of_variant({value}), '^[A-Z]+', 0)
-            WHEN 'VOID' THEN 'null' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'STRING' THEN 'string'
-            WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object'
-            WHEN 'BIGINT' THEN 'number' WHEN 'DECIMAL' THEN 'number' WHEN 'DOUBLE' THEN 'number'
-        END"""
+        try_element_at(
+            map('VOID', 'null', 'BOOLEAN', 'boolean', 'STRING', 'string', 'ARRAY', 'array',
+                'OBJECT', 'object', 'BIGINT', 'number', 'DECIMAL', 'number', 'DOUBLE', 'number'),
+            regexp_extract(schema_of_variant({value}), '^[A-Z]+', 0))"""
 
 
 def member(value: str, key: str) -> str:
@@ -45,39 +44,36 @@ def member(value: str, key: str) -> str:
     return f"try_variant_get({value}, '$.{key}')"
 
 
-def _spelling(value: str) -> str:
-    return f"try_cast({value} AS STRING)"
-
-
 def as_text(value: str) -> str:
-    """The content of a JSON string; null for any other variant."""
-    return f"IF(schema_of_variant({value}) = 'STRING', {_spelling(value)}, NULL)"
+    """The content of a JSON string; null for any other variant, as only strings cast to bytes."""
+    return f"string(try_cast({value} AS BINARY))"
 
 
 def as_number(value: str) -> str:
     """A finite number from a JSON number, a string that holds one, or a boolean; else null."""
-    number = f"try_cast({value} AS DOUBLE)"
-    return f"""
-        IF(abs({number}) < double('Infinity')
-           AND (schema_of_variant({value}) != 'STRING' OR {_spelling(value)} RLIKE r'{_NUMBER}'),
-           {number}, NULL)"""
+    return f"IF({_is_numeric(value)}, {_finite(f'try_cast({value} AS DOUBLE)')}, NULL)"
 
 
 def as_integer(value: str) -> str:
-    """A number, in the forms that ``as_number`` takes, if it is whole and fits 64 bits; else null."""
+    """A number in any form that ``as_number`` takes, if it is whole and fits 64 bits; else null."""
     exact = f"try_cast({value} AS DECIMAL(38, 19))"
     return f"""
-        CASE WHEN schema_of_variant({value}) = 'BIGINT' THEN try_cast({value} AS BIGINT)
-             WHEN {as_number(value)} % 1 = 0 AND {exact} % 1 = 0 THEN try_cast({exact} AS BIGINT)
-        END"""
+        CASE WHEN schema_of_variant({value}) = 'BIGINT' THEN bigint(to_json({value}))
+             WHEN {_is_numeric(value)} AND {exact} % 1 = 0 AND try_cast({value} AS DOUBLE) % 1 = 0
+             THEN try_cast({exact} AS BIGINT) END"""
 
 
 def as_boolean(value: str) -> str:
     """A boolean from JSON true or false, the numbers 1 and 0, or one of the words; else null."""
-    word = f"translate({_spelling(value)}, 'AEFLNORSTUY', 'aeflnorstuy')"
+    true, false = ("|".join(words) for words in (TRUE_WORDS, FALSE_WORDS))
     return f"""
-        CASE WHEN schema_of_variant({value}) = 'STRING' THEN
-                 CASE WHEN {word} IN {TRUE_WORDS} THEN true
-                      WHEN {word} IN {FALSE_WORDS} THEN false END
-             WHEN try_cast({value} AS DOUBLE) IN (0, 1) THEN try_cast({value} AS BOOLEAN)
-        END"""
+        CASE WHEN to_json({value}) RLIKE '(?i)^(true|1([.]0)?|"({true})")$' THEN true
+             WHEN to_json({value}) RLIKE '(?i)^(false|-?0([.]0)?|"({false})")$' THEN false END"""
+
+
+def _is_numeric(value: str) -> str:
+    return f"""to_json({value}) RLIKE '^("?{_NUMBER}"?|true|false)$'"""
+
+
+def _finite(number: str) -> str:
+    return f"IF(abs({number}) < double('Infinity'), {number}, NULL)"

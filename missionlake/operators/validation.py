@@ -8,14 +8,15 @@ shuffles, and none fails on bad input, so the same code serves batches and strea
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from missionlake.functions import json_values
-from missionlake.functions.instants import instant
+from missionlake.functions.instants import instant_sql
 from missionlake.functions.launches import launch_delay
-from missionlake.operators.barrier import computed_once
 from missionlake.schema import ANY, BOOLEAN, INTEGER, LAUNCH, NUMBER, TEXT
 
 _READERS = {
@@ -33,35 +34,26 @@ def check_documents(rows: DataFrame) -> DataFrame:
 
     * ``status``: ``malformed`` (no JSON object), ``invalid`` (breaks a rule) or ``valid``;
     * ``reason``: the broken rules as ``path:problem`` words, null for a valid document;
-    * ``launch``: the document in plain types, with null wherever a value was not accepted;
-    * ``launch_time``: the instant of ``date_utc``.
+    * ``launch``: the document in plain types, with null wherever a value was not accepted.
     """
     is_text = rows.schema["document"].dataType == TEXT
-    read = (
-        rows.withColumn("_value", F.expr(json_values.parse("document") if is_text else "document"))
-        .withColumn("_outline", F.try_variant_get("_value", "$", _outline(LAUNCH).simpleString()))
-        .withColumn("launch", F.expr(_typed("_outline", LAUNCH)))
-        .withColumn("launch_time", instant("launch.date_utc"))
-    )
-    breaches = [
-        *_member_breaches(LAUNCH, "_outline", "launch", path="", location="'$'"),
-        "IF(launch.date_utc IS NOT NULL AND launch_time IS NULL, 'date_utc:unreadable_date ', NULL)",
-    ]
-    judged = read.selectExpr(
-        *rows.columns,
-        "launch",
-        "launch_time",
-        f"IF(_outline IS NULL, '$:malformed', {_joined(breaches)}) AS _breaches",
+    others = [name for name in rows.columns if name != "document"]
+    value = json_values.parse("document") if is_text else "document"
+    # Catalyst would copy a projected expression into every filter on it. A generator that yields
+    # one row per row is evaluated once, whatever the caller does with its columns.
+    judged = (
+        rows.selectExpr("*", f"{value} AS _value")
+        .selectExpr("*", f"try_variant_get(_value, '$', '{_outline(LAUNCH).simpleString()}') AS _outline")
+        .selectExpr(*rows.columns, f"inline({_judgement()})")
     )
-    return computed_once(judged, "launch", "launch_time", "_breaches").selectExpr(
-        *(name for name in rows.columns if name != "document"),
+    return judged.selectExpr(
+        *others,
         "document" if is_text else "to_json(document) AS document",
         """CASE _breaches WHEN '' THEN 'valid' WHEN '$:malformed' THEN 'malformed'
            ELSE 'invalid' END AS status""",
         """IF(_breaches = '', NULL,
               array_join(array_distinct(split(rtrim(_breaches), ' ')), ' ')) AS reason""",
         "launch",
-        "launch_time",
     )
 
 
@@ -80,6 +72,19 @@ def stored_form(launch: str = "launch") -> Column:
     return F.to_json(complete, {"ignoreNullFields": "false"})
 
 
+@cache
+def _judgement() -> str:
+    """SQL for a list of one struct: the typed ``launch`` and its ``_breaches``."""
+    breaches = [
+        *_member_breaches(LAUNCH, "_outline", "launch", path="", location="'$'"),
+        f"""IF(launch.date_utc IS NOT NULL AND {instant_sql('launch.date_utc')} IS NULL,
+               'date_utc:unreadable_date ', NULL)""",
+    ]
+    return f"""
+        transform(array({_typed('_outline', LAUNCH)}), launch -> named_struct(
+            'launch', launch, '_breaches', IF(_outline IS NULL, '$:malformed', {_joined(breaches)})))"""
+
+
 def _outline(data_type: DataType) -> DataType:
     """The objects and lists of a type, with variants for its plain values."""
     if isinstance(data_type, StructType):
@@ -153,6 +158,8 @@ def _breaches(
 
 def _explained(value: str, path: str, forbidden: set[str]) -> str:
     """SQL for the word that says why a variant gave no value, or null if that is allowed."""
+    if not forbidden:
+        return f"IF({value} IS NULL OR is_variant_null({value}), NULL, '{path}:wrong_type ')"
     missing, null = (f"'{path}:{why} '" if why in forbidden else "NULL" for why in ("missing", "null"))
     return f"""CASE WHEN {value} IS NULL THEN {missing} WHEN is_variant_null({value}) THEN {null}
                     ELSE '{path}:wrong_type ' END"""

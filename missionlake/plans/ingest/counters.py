@@ -1,0 +1,87 @@
+"""Accounting for a load without running it: what would become of each document."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from missionlake.functions.instants import elapsed, from_micros, instant
+from missionlake.operators.validation import check_documents
+from missionlake.plans.ingest.load import admission, judged
+from missionlake.plans.ingest.pages import delivered_documents, fetch_outcomes, with_page_status
+from missionlake.sources import inputs
+from missionlake.sources.launches import launch_columns
+from missionlake.sources.scratch import materialized
+
+
+def newest_launch_time(launches: DataFrame) -> int | None:
+    """The high-water mark of stored launches in microseconds since 1970; None without a readable date."""
+    return launch_columns(launches, "launch_time").agg(F.unix_micros(F.max("launch_time"))).first()[0]
+
+
+def run_counters(pages: DataFrame, launches: DataFrame) -> DataFrame:
+    """Per run, its pages and documents, and the outcome of each if all runs were one load.
+
+    Copies of an id are counted per run first, so the rest of the work sees at most one row per id
+    and run. The earliest run that delivers a new id inserts one of them; all others are duplicates.
+    """
+    outcomes = materialized(fetch_outcomes(with_page_status(pages)))
+    tallies = (
+        judged(delivered_documents(pages, outcomes))
+        .withColumn("outcome", admission(newest_launch_time(launches)))
+        .groupBy("run_no", "outcome", F.expr("IF(outcome = 'admitted', id, NULL)").alias("id"))
+        .agg(F.count("*").alias("documents"))
+        .join(launches.selectExpr("id", "true AS is_stored"), "id", "left")
+        .withColumn("is_first", F.col("run_no") == F.min("run_no").over(Window.partitionBy("id")))
+        .withColumn("is_new", F.expr("outcome = 'admitted' AND is_stored IS NULL"))
+    )
+    documents = {
+        "fetched": "documents",
+        **{o: f"IF(outcome = '{o}', documents, 0)" for o in ("invalid", "upcoming", "not_newer")},
+        "already_stored": "IF(is_stored, documents, 0)",
+        "duplicate": "IF(is_new, documents - int(is_first), 0)",
+        "inserted": "int(is_new AND is_first)",
+    }
+    per_run = tallies.groupBy("run_no").agg(*(F.sum(F.expr(e)).alias(n) for n, e in documents.items()))
+    pages_per_run = outcomes.groupBy("run_no").agg(
+        F.expr("sum(IF(status = 'complete', stop_page, 0))").alias("pages")
+    )
+    return pages_per_run.join(per_run, "run_no", "left").fillna(0, list(documents))
+
+
+def lost_late_launches(docs: DataFrame, launches: DataFrame) -> DataFrame:
+    """The flown launches of the feed that are not stored and that no copy dates after the mark."""
+    mark = from_micros(newest_launch_time(launches))
+    flown = (
+        check_documents(docs.withColumnRenamed("doc", "document"))
+        .where("status = 'valid' AND NOT launch.upcoming")
+        .select("launch.id", "received_at", "doc_id", "launch.launchpad", instant("launch.date_utc").alias("launch_time"))
+    )
+    per_id = flown.groupBy("id").agg(
+        F.count("*").alias("deliveries"),
+        F.max("launch_time").alias("newest"),
+        F.min(F.struct("received_at", "doc_id", "launchpad", "launch_time")).alias("first"),
+    )
+    return (
+        per_id.withColumn("mark", mark)
+        .where("newest <= mark")
+        .join(launches.select("id"), "id", "left_anti")
+        .select(
+            "id",
+            "deliveries",
+            "first.doc_id",
+            "first.launchpad",
+            "first.launch_time",
+            elapsed("first.launch_time", "mark").alias("seconds_behind"),
+        )
+    )
+
+
+def ingest_run_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered document accounted for: invalid, upcoming, not newer, stored, duplicate or new."""
+    return run_counters(inputs.api_pages(spark, data_dir), inputs.raw_launches(spark, data_dir))
+
+
+def audit_lost_late_launches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The launches that the high-water mark bars for good, and how far behind it they are."""
+    return lost_late_launches(inputs.launch_docs(spark, data_dir), inputs.raw_launches(spark, data_dir))

@@ -1,0 +1,21 @@
+"""The Spark session of the command line. Every job also runs in a session of the caller's own."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Unlike the legacy INT96, these timestamps carry statistics by which scans skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+
+def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The active session, or a new one. Sizing and the master are left to ``spark-submit``."""
+    builder = SparkSession.builder.appName("missionlake")
+    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()

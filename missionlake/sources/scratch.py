@@ -1,0 +1,73 @@
+"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
+
+A written table outlives any executor, cuts the lineage of a loop, and lets each later reader take
+only the columns it needs.
+"""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from missionlake.sources.files import Location
+
+_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
+_application_folders: dict[tuple[str, str], str] = {}
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path that lasts until the enclosing ``scratch_scope``, or else the application, ends."""
+    return (_current_folder(spark) / f"{purpose}-{uuid4().hex}").path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what the block puts into scratch, so that a long-running job leaves nothing behind."""
+    with _current_folder(spark).temporary_child("scope") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
+def materialized(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """The same rows, computed now and read back from a table in scratch."""
+    path = scratch_path(rows.sparkSession, "rows")
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialized`` rows and aggregates over them, which the write yields without a second pass."""
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return materialized(rows.observe(observation, *named)), observation.get
+
+
+def counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialized`` rows and their number."""
+    rows, measures = measured(rows, rows=F.count("*"))
+    return rows, measures["rows"]
+
+
+def _current_folder(spark: SparkSession) -> Location:
+    if scope := _scope.get():
+        return scope
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="missionlake-"))
+        shared = context.getCheckpointDir()
+    key = (context.applicationId, shared)
+    if key not in _application_folders:
+        _application_folders[key] = Location(spark, shared).session_child("missionlake").path
+    return Location(spark, _application_folders[key])

@@ -1,7 +1,7 @@
 """Strict JSON parsing, and the loose spellings in which the source sends plain values.
 
-The functions map SQL text to SQL text. The validator applies them to some seventy fields, and an
-expression of that size is parsed in one call but takes seconds to assemble from Column objects.
+The functions map SQL text to SQL text, so that they can be used inside the lambdas of larger
+expressions, which Spark then parses in one call.
 """
 
 from __future__ import annotations
@@ -11,23 +11,50 @@ TRUE_WORDS = ("1", "t", "true", "y", "yes", "on")
 FALSE_WORDS = ("0", "f", "false", "n", "no", "off")
 
 # The grammar of a JSON number.
-_NUMBER = r"-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?"
+NUMBER_PATTERN = r"-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?"
+
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"""
+
+
+def let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is computed once however often it is named."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
 def parse(text: str) -> str:
     """The one JSON value that a text holds, as a variant; null if it holds anything else.
 
-    Spark's parser ignores whatever follows the first value. The text is therefore parsed as the
+    Spark's parsers ignore whatever follows the first value. The text is therefore parsed as the
     head of an array, where only a clean end lets the closing marker come second.
     """
-    return f"""
-        transform(
-            array(try_parse_json(concat('[', {text}, ',"end of text"]'))),
-            parsed -> IF(
-                try_variant_get(parsed, '$[1]', 'string') = 'end of text',
-                variant_get(parsed, '$[0]'),
-                NULL)
-        )[0]"""
+    return let(
+        "parsed",
+        f"""try_parse_json(concat('[', {text}, ',"end of text"]'))""",
+        "IF(try_variant_get(parsed, '$[1]', 'string') = 'end of text', variant_get(parsed, '$[0]'), NULL)",
+    )
+
+
+def parse_as(text: str, struct_type: str) -> str:
+    """The one JSON object that a text holds, as a struct; null unless every member fits its field.
+
+    This is several times cheaper than reading a variant, but tells less: absent and null members both
+    give null, and a string field also takes any other value, as its JSON text. See ``was_string``.
+    """
+    return let(
+        "parsed",
+        f"""from_json(
+                concat('{{"held":[', {text}, ',null],"end_of_text":true}}'),
+                'held array<{struct_type}>, end_of_text boolean, misfit string',
+                {_STRICT_JSON})""",
+        """IF(parsed.misfit IS NULL AND parsed.end_of_text AND array_size(parsed.held) = 2,
+              parsed.held[0], NULL)""",
+    )
+
+
+def was_string(field: str) -> str:
+    """Whether a string field of ``parse_as`` can only have come from a JSON string."""
+    return rf"""{field} NOT RLIKE r'^([\[{{"]|(true|false|[-0-9][-+.0-9eE]*+)\z)'"""
 
 
 def json_type(value: str) -> str:
@@ -49,31 +76,20 @@ def as_text(value: str) -> str:
     return f"string(try_cast({value} AS BINARY))"
 
 
-def as_number(value: str) -> str:
-    """A finite number from a JSON number, a string that holds one, or a boolean; else null."""
-    return f"IF({_is_numeric(value)}, {_finite(f'try_cast({value} AS DOUBLE)')}, NULL)"
+def spells_number(value: str) -> str:
+    """Whether a variant is a finite JSON number, a string that holds one, or a boolean."""
+    return f"""(to_json({value}) RLIKE '^("?{NUMBER_PATTERN}"?|true|false)$'
+                AND abs(try_cast({value} AS DOUBLE)) < double('Infinity'))"""
 
 
-def as_integer(value: str) -> str:
-    """A number in any form that ``as_number`` takes, if it is whole and fits 64 bits; else null."""
+def spells_integer(value: str) -> str:
+    """Whether a variant spells a number that is whole and fits 64 bits."""
     exact = f"try_cast({value} AS DECIMAL(38, 19))"
-    return f"""
-        CASE WHEN schema_of_variant({value}) = 'BIGINT' THEN bigint(to_json({value}))
-             WHEN {_is_numeric(value)} AND {exact} % 1 = 0 AND try_cast({value} AS DOUBLE) % 1 = 0
-             THEN try_cast({exact} AS BIGINT) END"""
-
-
-def as_boolean(value: str) -> str:
-    """A boolean from JSON true or false, the numbers 1 and 0, or one of the words; else null."""
-    true, false = ("|".join(words) for words in (TRUE_WORDS, FALSE_WORDS))
-    return f"""
-        CASE WHEN to_json({value}) RLIKE '(?i)^(true|1([.]0)?|"({true})")$' THEN true
-             WHEN to_json({value}) RLIKE '(?i)^(false|-?0([.]0)?|"({false})")$' THEN false END"""
-
-
-def _is_numeric(value: str) -> str:
-    return f"""to_json({value}) RLIKE '^("?{_NUMBER}"?|true|false)$'"""
+    return f"""({spells_number(value)} AND try_cast({value} AS DOUBLE) % 1 = 0
+                AND {exact} % 1 = 0 AND try_cast({exact} AS BIGINT) IS NOT NULL)"""
 
 
-def _finite(number: str) -> str:
-    return f"IF(abs({number}) < double('Infinity'), {number}, NULL)"
+def spells_boolean(value: str) -> str:
+    """Whether a variant is JSON true or false, the number 1 or 0, or one of the words."""
+    words = "|".join(TRUE_WORDS + FALSE_WORDS)
+    return f"""to_json({value}) RLIKE '(?i)^(true|false|(1|-?0)([.]0)?|"({words})")$'"""

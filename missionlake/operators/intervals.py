@@ -50,8 +50,8 @@ def overlaps(periods: DataFrame, key: str) -> DataFrame:
     ``id``, the key, ``start``, the number of ``others`` and the lowest of their ids, ``first_other``.
     The work is n log n even if every period overlaps every other.
     """
-    ranked, measures = measured(_ranked(periods, key), widest=F.max(F.col("reach") - F.col("rank")))
-    return _with_lowest_partner(ranked, key, levels=(measures["widest"] or 1).bit_length())
+    ranked, found = measured(_ranked(periods, key), size=F.count("*"), widest=F.expr("max(reach - rank)"))
+    return _with_lowest_partner(ranked, key, found["size"], levels=(found["widest"] or 1).bit_length())
 
 
 def _ranked(periods: DataFrame, key: str) -> DataFrame:
@@ -77,7 +77,7 @@ def _ranked(periods: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _with_lowest_partner(ranked: DataFrame, key: str, levels: int) -> DataFrame:
+def _with_lowest_partner(ranked: DataFrame, key: str, size: int, levels: int) -> DataFrame:
     """Let partners meet in blocks of 1, 2, 4, ... ranks, and swap only each block's lowest ids.
 
     A rank lies in one block per level, and a range of ranks is covered by at most two per level.
@@ -108,7 +108,7 @@ def _with_lowest_partner(ranked: DataFrame, key: str, levels: int) -> DataFrame:
         .dropna(subset=["lowest_covering", "lowest_inside"])
     )
     return (
-        salted_join(visits, lowest, place, spread_by=["id"])
+        salted_join(visits, lowest, place, spread_by=["id"], row_count=3 * levels * size)
         .groupBy("id", key, "start", "others")
         .agg(F.expr("min(IF(covers, lowest_inside, lowest_covering))").alias("first_other"))
     )

@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is split into one part for each this many rows.
+# A hot key is split into parts of at least this many rows.
 ROWS_PER_PART = 20_000
-# Only the most frequent keys are split: each of the others has less than 1/1000 of the rows.
-_SPLIT_KEYS = 1000
-_MOST_PARTS = 4096
+# Parts grow with the data, so that all hot keys together never have many more than this.
+MOST_PARTS = 16_384
+# Hot keys are recognized in a sample that has about this many rows of each part.
+SAMPLED_PER_PART = 20
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -21,6 +22,17 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def skew_sample(rows: DataFrame, row_count: int, rows_per_part: int | None = None) -> DataFrame | None:
+    """A sample of bounded size that shows the hot keys; None if all rows together fit one part.
+
+    The sample decides only how work is divided. Every row is processed, whatever it shows.
+    """
+    rows_per_part = max(min(rows_per_part or ROWS_PER_PART, ROWS_PER_PART), row_count / MOST_PARTS)
+    if row_count <= rows_per_part:
+        return None
+    return rows.sample(min(SAMPLED_PER_PART / rows_per_part, 1.0), seed=0)
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
@@ -28,31 +40,30 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     *,
-    row_count: int | None = None,
+    row_count: int,
     rows_per_part: int | None = None,
 ) -> DataFrame:
     """``join_on``, with the rows of hot keys spread over many tasks; ``how`` is inner or left.
 
-    The keys of ``rows`` are counted first, so ``rows`` is read twice. The rows of a frequent key are
-    dealt into parts by ``spread_by``, columns that tell them apart, and its rows in ``table`` are
-    repeated for each part. All other keys join as they are. The only broadcast is the list of split
-    keys, whose length is fixed. Give ``row_count`` if it is known: few rows need no counting.
+    The rows of a hot key are dealt into parts by ``spread_by``, columns that tell them apart, and its
+    rows in ``table`` are repeated for each part. All other keys join as they are, and nothing is
+    broadcast. ``rows`` is sampled first, so it should be cheap to read; ``row_count`` may be an upper bound.
     """
-    rows_per_part = rows_per_part or ROWS_PER_PART
-    if row_count is not None and row_count <= rows_per_part:
-        return join_on(rows, table, keys, how)
-    hot_keys = F.broadcast(
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > rows_per_part)
-        .orderBy(F.desc("_rows"), *keys)
-        .limit(_SPLIT_KEYS)
-        .selectExpr(*keys, f"least(_rows DIV {rows_per_part} + 1, {_MOST_PARTS}) AS _parts")
-    )
-    dealt = join_on(rows, hot_keys, keys, "left").selectExpr(
-        *rows.columns, f"IF(_parts IS NULL, 0, pmod(xxhash64({', '.join(spread_by)}), _parts)) AS _part"
-    )
-    repeated = join_on(table, hot_keys, keys, "left").selectExpr(
-        *table.columns, "explode(sequence(0L, coalesce(_parts, 1) - 1)) AS _part"
+    sample = skew_sample(rows, row_count, rows_per_part)
+    key_hash = "xxhash64({})".format(
+        ", ".join(f"CAST({key} AS {rows.schema[key].dataType.simpleString()})" for key in keys)
     )
+    hot_keys = {} if sample is None else _parts_of_hot_keys(sample, key_hash)
+    if not hot_keys:
+        return join_on(rows, table, keys, how)
+    hashes = ", ".join(f"{hashed}L" for hashed in hot_keys)
+    lookup = f"map_from_arrays(array({hashes}), array({', '.join(map(str, hot_keys.values()))}))"
+    parts = f"IF({key_hash} IN ({hashes}), {lookup}[{key_hash}], 1)"
+    dealt = rows.selectExpr("*", f"int(pmod(xxhash64({', '.join(spread_by)}), {parts})) AS _part")
+    repeated = table.selectExpr("*", f"explode(sequence(0, {parts} - 1)) AS _part")
     return join_on(dealt, repeated, [*keys, "_part"], how).drop("_part")
+
+
+def _parts_of_hot_keys(sample: DataFrame, key_hash: str) -> dict[int, int]:
+    parts = sample.groupBy(F.expr(key_hash)).agg(F.ceil(F.count("*") / SAMPLED_PER_PART).alias("parts"))
+    return dict(parts.where("parts > 1").collect())

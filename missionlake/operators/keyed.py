@@ -4,36 +4,42 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from missionlake.operators.joins import join_on
+from missionlake.sources.files import reads_at_most
 
 # The keys of a batch are broadcast up to this many bytes, counting a fixed overhead for each.
 BROADCAST_BYTES = 32 << 20
 _BYTES_PER_KEY = 32
+# A table of at most this many bytes is not worth cutting down.
+SMALL_TABLE_BYTES = 8 << 20
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key in the given order.
 
-    This is an aggregate, so each task sends on one row per key however many copies it has read.
+    Spark applies the limit of one row on both sides of the shuffle (``WindowGroupLimit``), so each task
+    sends on one row per key however many copies it has read.
     """
-    return _pick(rows, keys, order, F.min_by)
+    return _pick(rows, keys, order, F.asc)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key in the given order; see ``first_per_key``."""
-    return _pick(rows, keys, order, F.max_by)
+    return _pick(rows, keys, order, F.desc)
 
 
 def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A large table, unique in the keys, cut down for a join with a batch that is cheap to read.
+    """A large table cut down for a join with a batch that is cheap to read.
 
     A plain join would shuffle the whole table, even for a handful of rows. Here the batch's range of
     the first key lets the scan skip row groups, and if its keys are measured to be small they travel
     to the table and pick their rows. For a large batch the rest is left to the shuffled join.
     """
+    if reads_at_most(table, SMALL_TABLE_BYTES):
+        return table
     wanted = batch.select(*keys)
     key_bytes = F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_KEY
     size, lowest, highest = wanted.agg(F.sum(key_bytes), F.min(keys[0]), F.max(keys[0])).first()
@@ -60,8 +66,7 @@ def absent_rows(
 
 
 def _pick(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable[..., Column]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], direction: Callable[[str], Column]
 ) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    chosen = rows.groupBy(*keys).agg(choose(F.struct(*others), F.struct(*order)).alias("_chosen"))
-    return chosen.selectExpr(*(name if name in keys else f"_chosen.{name}" for name in rows.columns))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(direction, order)))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")

@@ -10,22 +10,23 @@ from missionlake.operators.keyed import narrowed_to
 from missionlake.sources.scratch import measured
 
 
-def populate(rows: DataFrame, key: str, payloads: DataFrame, row_count: int | None = None) -> DataFrame:
+def populate(rows: DataFrame, key: str, payloads: DataFrame) -> DataFrame:
     """Add ``payloads``, the records named by ``payload_ids`` in their order, and ``unresolved``.
 
     ``key`` is unique in ``rows``. A repeated id gives its record each time. Null and unknown ids are
     left out and counted. Each record has all the columns of ``payloads``, so select before calling.
-    Give ``row_count``, the number of ids in all lists, if it is known.
 
     The lists are taken apart for the join and put together again by ``key``, so no group is larger
-    than a list that was one row before. The other columns travel with the first entry only.
+    than a list that was one row before. The other columns travel with the first entry only. If the
+    rows are few beside the payload table, that table is not shuffled.
     """
+    rows, found = measured(rows, ids=F.expr("coalesce(sum(greatest(array_size(payload_ids), 1)), 0)"))
     others = [name for name in rows.columns if name != key]
     entries = rows.selectExpr(
         key, f"struct({', '.join(others)}) AS _row", "posexplode_outer(payload_ids) AS (_place, payload_id)"
     ).withColumn("_row", F.expr("IF(_place > 0, NULL, _row)"))
-    records = payloads.select("payload_id", F.struct(*payloads.columns).alias("_record"))
-    joined = salted_join(entries, records, ["payload_id"], [key, "_place"], "left", row_count=row_count)
+    records = narrowed_to(payloads, entries, ["payload_id"]).selectExpr("payload_id", "struct(*) AS _record")
+    joined = salted_join(entries, records, ["payload_id"], [key, "_place"], "left", row_count=found["ids"])
     gathered = joined.groupBy(key).agg(
         F.first("_row", ignorenulls=True).alias("_row"),
         F.expr("collect_list(IF(_record IS NULL, NULL, struct(_place, _record)))").alias("_found"),
@@ -34,13 +35,6 @@ def populate(rows: DataFrame, key: str, payloads: DataFrame, row_count: int | No
     return gathered.selectExpr(key, "_row.*", "sort_array(_found)._record AS payloads", "unresolved")
 
 
-def populate_batch(rows: DataFrame, key: str, payloads: DataFrame) -> DataFrame:
-    """``populate`` for rows that may be few beside the payload table, which is then not shuffled."""
-    rows, found = measured(rows, ids=F.expr("coalesce(sum(greatest(array_size(payload_ids), 1)), 0)"))
-    named = narrowed_to(payloads, rows.selectExpr("explode(payload_ids) AS payload_id"), ["payload_id"])
-    return populate(rows, key, named, found["ids"])
-
-
 def as_document_payloads(payloads: str = "payloads") -> str:
     """SQL for a list of payload records as the payload objects of a document; null lists become empty."""
     return f"""

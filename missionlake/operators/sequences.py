@@ -1,9 +1,9 @@
 """Running values along ordered groups of any size.
 
-A window partitioned by launchpad sorts all launches of the busiest pad in one task. Here the rows
-are cut by range into slices of about equal size, whatever their keys and however many share an
-instant. Windows run within a slice, and a key that continues in the next slice hands over one
-row of totals.
+A window partitioned by launchpad sorts all launches of the busiest pad in one task. Here the rows of a
+hot key are cut by range into slices of about equal size, however many of them share an instant. Windows
+run within a slice, and each slice hands one row of totals to the others. Keys of ordinary size are not
+cut, and all rows are shuffled once.
 """
 
 from __future__ import annotations
@@ -11,15 +11,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from missionlake.operators.joins import join_on
-from missionlake.sources.scratch import materialized
+from missionlake.operators.joins import SAMPLED_PER_PART, join_on, skew_sample
+from missionlake.sources.scratch import counted
 
-# The number of slices; by default Spark derives it from the size of the data.
-SLICES: int | None = None
+Aggregate = Callable[[Column | str], Column]
 
 # How the results of an aggregate over two stretches of rows combine. Each skips nulls.
 _MERGES = {
@@ -27,22 +25,29 @@ _MERGES = {
     F.min: F.least,
     F.max: F.greatest,
 }
+_MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over the rows on one side of a row; see ``earlier`` and ``later``."""
+    """An aggregate over rows of the same key; see ``earlier``, ``later`` and ``overall``."""
 
-    aggregate: Callable[[Column | str], Column]
+    aggregate: Aggregate
     value: Column | str
-    direction: Callable[[str], Column]
+    direction: Callable[[str], Column] | None
 
     def over(self, value: Column | str, groups: Sequence[str], order: Sequence[str]) -> Column:
-        window = Window.partitionBy(*groups).orderBy(*map(self.direction, order))
-        return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        window = Window.partitionBy(*groups)
+        if self.direction:
+            window = window.orderBy(*map(self.direction, order)).rowsBetween(Window.unboundedPreceding, -1)
+        return self.aggregate(value).over(window)
 
+    def merged(self, across_slices: Column, within_slice: Column) -> Column:
+        merge = _MERGES[self.aggregate] if self.direction else F.coalesce
+        return merge(across_slices, within_slice)
 
-def earlier(aggregate: Callable[[Column | str], Column], value: Column | str) -> Running:
+
+def earlier(aggregate: Aggregate, value: Column | str) -> Running:
     """``F.sum``, ``F.min`` or ``F.max`` over the earlier rows of a key; null if there are none.
 
     The maximum of a struct that starts with the order columns is the row just before.
@@ -50,56 +55,94 @@ def earlier(aggregate: Callable[[Column | str], Column], value: Column | str) ->
     return Running(aggregate, value, F.asc)
 
 
-def later(aggregate: Callable[[Column | str], Column], value: Column | str) -> Running:
+def later(aggregate: Aggregate, value: Column | str) -> Running:
     """``F.sum``, ``F.min`` or ``F.max`` over the later rows of a key; null if there are none."""
     return Running(aggregate, value, F.desc)
 
 
+def overall(aggregate: Aggregate, value: Column | str) -> Running:
+    """``F.sum``, ``F.min`` or ``F.max`` over all rows of a key."""
+    return Running(aggregate, value, None)
+
+
 @dataclass(frozen=True)
 class Sequences:
     """Rows that form one ordered sequence per key."""
 
-    _sliced: DataFrame
+    _rows: DataFrame
     _keys: Sequence[str]
     _order: Sequence[str]
+    _is_sliced: Column | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
-        """Slice rows now. Rows that tie in ``order`` are taken in any order and share a slice.
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
+    ) -> Sequences:
+        """Find the hot keys now. Rows that tie in ``order`` are taken in any order and share a slice.
 
-        Range bounds come from a sample, so the slices are written once to stay the same for all
-        readers, and the rows are cached for the moment so that the sample does not compute them twice.
+        The rows are read several times, so they are written to scratch first. For rows that are cheap to
+        read, give ``row_count``, or an upper bound of it, to skip that.
         """
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            ranged = rows.repartitionByRange(*([SLICES] if SLICES else []), *keys, *order)
-            return cls(materialized(ranged.withColumn("_slice", F.spark_partition_id())), keys, order)
-        finally:
-            rows.unpersist()
+        if row_count is None:
+            rows, row_count = counted(rows)
+        sample = skew_sample(rows, row_count)
+        key_hash = F.xxhash64(F.lit(0), *keys)
+        place = F.struct(*keys, *order)
+        found = [] if sample is None else _borders(sample, keys, order, key_hash, place)
+        if not found:
+            return cls(rows, keys, order)
+        is_sliced = key_hash.isin({border.key_hash for border in found})
+        borders = F.from_json(
+            F.lit(f"[{','.join(border.place for border in found)}]"),
+            f"array<{rows.select(*keys, *order).schema.simpleString()}>",
+            _MICROSECONDS,
+        )
+        slice_no = F.when(is_sliced, _bisect(borders, len(found), place))
+        return cls(rows.withColumn("_slice", slice_no), keys, order, is_sliced)
 
     @property
     def rows(self) -> DataFrame:
-        return self._sliced.drop("_slice")
+        return self._rows.drop("_slice")
 
     def with_columns(self, **columns: Column) -> Sequences:
         """Add columns that are computed from the row alone."""
-        return replace(self, _sliced=self._sliced.withColumns(columns))
+        return replace(self, _rows=self._rows.withColumns(columns))
 
     def with_running(self, **running: Running) -> Sequences:
-        """Add a column for each of the ``earlier`` and ``later`` aggregates."""
+        """Add a column for each of the ``earlier``, ``later`` and ``overall`` aggregates."""
+        if self._is_sliced is None:
+            return self.with_columns(**{n: r.over(r.value, self._keys, self._order) for n, r in running.items()})
         stretch = [*self._keys, "_slice"]
         handed = {name: f"_handed_{name}" for name in running}
-        totals = self._sliced.groupBy(*stretch).agg(
-            *(r.aggregate(r.value).alias(name) for name, r in running.items())
+        # There is one row per slice, and the sample bounds the number of slices.
+        handovers = (
+            self._rows.where(self._is_sliced)
+            .groupBy(*stretch)
+            .agg(*(r.aggregate(r.value).alias(n) for n, r in running.items()))
+            .select(*stretch, *(r.over(n, self._keys, ["_slice"]).alias(handed[n]) for n, r in running.items()))
         )
-        # Only one key can cross each border between slices, so at most two rows per slice remain.
-        handovers = totals.select(
-            *stretch,
-            *(r.over(name, self._keys, ["_slice"]).alias(handed[name]) for name, r in running.items()),
-        ).dropna(how="all", subset=list(handed.values()))
-        columns = {
-            name: _MERGES[r.aggregate](F.col(handed[name]), r.over(r.value, stretch, self._order))
-            for name, r in running.items()
-        }
-        joined = join_on(self._sliced, F.broadcast(handovers), stretch, "left")
-        return replace(self, _sliced=joined.withColumns(columns).drop(*handed.values()))
+        columns = {n: r.merged(F.col(handed[n]), r.over(r.value, stretch, self._order)) for n, r in running.items()}
+        joined = join_on(self._rows, F.broadcast(handovers), stretch, "left")
+        return replace(self, _rows=joined.withColumns(columns).drop(*handed.values()))
+
+
+def _borders(sample: DataFrame, keys: Sequence[str], order: Sequence[str], key_hash: Column, place: Column) -> list:
+    """The rows at which a slice begins, in order: their ``key_hash``, and their ``place`` as JSON."""
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    border = F.struct(place, key_hash.alias("key_hash"), F.to_json(place, _MICROSECONDS).alias("place"))
+    gathered = (
+        sample.withColumn("_rank", rank)
+        .where(F.col("_rank") % SAMPLED_PER_PART == 0)
+        .agg(F.sort_array(F.collect_list(border)).alias("borders"))
+    )
+    return gathered.select(F.inline("borders")).select("key_hash", "place").collect()
+
+
+def _bisect(borders: Column, length: int, value: Column) -> Column:
+    """How many of the sorted borders are at or below a value, by binary search."""
+    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(length.bit_length()))))
+    return F.aggregate(
+        steps,
+        F.lit(0),
+        lambda passed, step: F.when(value >= F.get(borders, passed + step - 1), passed + step).otherwise(passed),
+    )

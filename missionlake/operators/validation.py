@@ -1,9 +1,8 @@
 """Checking launch documents against the schema, with built-in expressions only.
 
-A document is parsed once into a variant and cast to the *outline* of the schema: its objects and
-lists, with every plain value still a variant. The typed launch is read from the outline, and a
-field that comes out null is then explained as missing, null or of the wrong type. No step
-shuffles, and none fails on bad input, so the same code serves batches and streams.
+Most documents are *plain*: every value has its proper JSON type and no list is left out. One typed parse
+reads such a document and proves it valid. Only the others are parsed again, as variants, and held against
+each rule. No step shuffles, and none fails on bad input, so the same code serves batches and streams.
 """
 
 from __future__ import annotations
@@ -12,48 +11,33 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, StructField, StructType
 
 from missionlake.functions import json_values
 from missionlake.functions.instants import instant_sql
+from missionlake.functions.json_values import let
 from missionlake.functions.launches import launch_delay
+from missionlake.operators.rules import breaches
 from missionlake.schema import ANY, BOOLEAN, INTEGER, LAUNCH, NUMBER, TEXT
 
-_READERS = {
-    TEXT: json_values.as_text,
-    INTEGER: json_values.as_integer,
-    NUMBER: json_values.as_number,
-    BOOLEAN: json_values.as_boolean,
-}
+# The types to which every accepted spelling of an integer and of a boolean can be cast.
+_LENIENT_TYPES = {INTEGER: DecimalType(19), BOOLEAN: TEXT}
 
 
-def check_documents(rows: DataFrame) -> DataFrame:
-    """Judge the ``document`` of each row, given as JSON text or as a variant.
-
-    The other columns stay, ``document`` comes back as text, and these are added:
+def check_documents(rows: DataFrame, document: str = "document") -> DataFrame:
+    """Judge the JSON text in the column ``document``, and add these columns:
 
     * ``status``: ``malformed`` (no JSON object), ``invalid`` (breaks a rule) or ``valid``;
     * ``reason``: the broken rules as ``path:problem`` words, null for a valid document;
-    * ``launch``: the document in plain types, with null wherever a value was not accepted.
+    * ``launch_id``: the document's id if that is a JSON string, whatever the verdict;
+    * ``launch``: a valid document in plain types, with absent lists made empty; otherwise null.
     """
-    is_text = rows.schema["document"].dataType == TEXT
-    others = [name for name in rows.columns if name != "document"]
-    value = json_values.parse("document") if is_text else "document"
     # Catalyst would copy a projected expression into every filter on it. A generator that yields
     # one row per row is evaluated once, whatever the caller does with its columns.
-    judged = (
-        rows.selectExpr("*", f"{value} AS _value")
-        .selectExpr("*", f"try_variant_get(_value, '$', '{_outline(LAUNCH).simpleString()}') AS _outline")
-        .selectExpr(*rows.columns, f"inline({_judgement()})")
-    )
-    return judged.selectExpr(
-        *others,
-        "document" if is_text else "to_json(document) AS document",
-        """CASE _breaches WHEN '' THEN 'valid' WHEN '$:malformed' THEN 'malformed'
-           ELSE 'invalid' END AS status""",
-        """IF(_breaches = '', NULL,
-              array_join(array_distinct(split(rtrim(_breaches), ' ')), ' ')) AS reason""",
-        "launch",
+    return rows.selectExpr("*", f"inline(array({_verdict(document)}))").selectExpr(
+        "*",
+        """CASE WHEN reason IS NULL THEN 'valid' WHEN reason = '$:malformed' THEN 'malformed'
+                ELSE 'invalid' END AS status""",
     )
 
 
@@ -73,97 +57,71 @@ def stored_form(launch: str = "launch") -> Column:
 
 
 @cache
-def _judgement() -> str:
-    """SQL for a list of one struct: the typed ``launch`` and its ``_breaches``."""
-    breaches = [
-        *_member_breaches(LAUNCH, "_outline", "launch", path="", location="'$'"),
-        f"""IF(launch.date_utc IS NOT NULL AND {instant_sql('launch.date_utc')} IS NULL,
-               'date_utc:unreadable_date ', NULL)""",
-    ]
-    return f"""
-        transform(array({_typed('_outline', LAUNCH)}), launch -> named_struct(
-            'launch', launch, '_breaches', IF(_outline IS NULL, '$:malformed', {_joined(breaches)})))"""
-
-
-def _outline(data_type: DataType) -> DataType:
-    """The objects and lists of a type, with variants for its plain values."""
+def _verdict(text: str) -> str:
+    """SQL for a struct of the ``reason``, ``launch_id`` and ``launch`` of a JSON text."""
+    return let(
+        "plain",
+        json_values.parse_as(text, LAUNCH.simpleString()),
+        f"""IF({_is_sound("plain", LAUNCH)} AND {instant_sql("plain.date_utc")} IS NOT NULL,
+               struct(string(NULL) AS reason, plain.id AS launch_id, plain AS launch),
+               {let("value", json_values.parse(text), _verdict_by_rules("value"))})""",
+    )
+
+
+def _verdict_by_rules(value: str) -> str:
+    lenient = f"try_cast({value} AS {_lenient(LAUNCH).simpleString()})"
+    return let(
+        "words",
+        breaches(value),
+        f"""struct(
+            IF(array_size(words) > 0, array_join(words, ' '), NULL) AS reason,
+            {json_values.as_text(json_values.member(value, "id"))} AS launch_id,
+            IF(array_size(words) > 0, NULL, {let("loose", lenient, _typed("loose", LAUNCH))}) AS launch)""",
+    )
+
+
+def _is_sound(value: str, data_type: DataType, depth: int = 0) -> str:
+    """SQL that is true if a value of the typed parse is present and beyond doubt, with all below it."""
+    if isinstance(data_type, StructType):
+        checks = [f"{value} IS NOT NULL"]
+        for field in data_type:
+            check = _is_sound(f"{value}.{field.name}", field.dataType, depth)
+            if not field.nullable or isinstance(field.dataType, ArrayType):
+                checks.append(check)
+            elif field.dataType not in (INTEGER, BOOLEAN):
+                checks.append(f"({value}.{field.name} IS NULL OR {check})")
+        return _all_of(checks)
+    if isinstance(data_type, ArrayType) and data_type.elementType != ANY:
+        item = f"item{depth}"
+        return f"forall({value}, {item} -> {_is_sound(item, data_type.elementType, depth + 1)})"
+    if data_type == TEXT:
+        return json_values.was_string(value)
+    return f"abs({value}) < double('Infinity')" if data_type == NUMBER else f"{value} IS NOT NULL"
+
+
+def _all_of(conditions: list[str]) -> str:
+    """A conjunction as one flat list: the optimizer's work on a chain of ANDs grows with its square."""
+    return f"array_contains(array({', '.join(conditions)}), false) IS FALSE"
+
+
+def _lenient(data_type: DataType) -> DataType:
     if isinstance(data_type, StructType):
-        return StructType([StructField(f.name, _outline(f.dataType)) for f in data_type])
+        return StructType([StructField(f.name, _lenient(f.dataType)) for f in data_type])
     if isinstance(data_type, ArrayType):
-        return ArrayType(_outline(data_type.elementType))
-    return ANY
+        return ArrayType(_lenient(data_type.elementType))
+    return _LENIENT_TYPES.get(data_type, data_type)
 
 
-def _typed(outline: str, data_type: DataType, depth: int = 0) -> str:
-    """SQL for the value of an outline in plain types, with absent lists made empty."""
+def _typed(value: str, data_type: DataType, depth: int = 0) -> str:
+    """SQL that takes a valid value from its lenient type to its plain one, with absent lists made empty."""
     if isinstance(data_type, StructType):
-        members = (f"'{f.name}', {_typed(f'{outline}.{f.name}', f.dataType, depth)}" for f in data_type)
-        return f"IF({outline} IS NULL, NULL, named_struct({', '.join(members)}))"
+        members = (f"'{f.name}', {_typed(f'{value}.{f.name}', f.dataType, depth)}" for f in data_type)
+        return f"IF({value} IS NULL, NULL, named_struct({', '.join(members)}))"
     if isinstance(data_type, ArrayType):
-        element = _typed(f"item{depth}", data_type.elementType, depth + 1)
-        return f"coalesce(transform({outline}, item{depth} -> {element}), array())"
-    return outline if data_type == ANY else _READERS[data_type](outline)
-
-
-def _member_breaches(
-    record: StructType, outline: str, typed: str, path: str, location: str
-) -> list[str]:
-    """SQL for the breaches in the members of an object, each null or a run of words."""
-    found = []
-    for field in record:
-        forbidden = {"missing", "null"} if not field.nullable else set()
-        if isinstance(field.dataType, ArrayType):
-            forbidden = {"null"}
-        found.append(
-            _breaches(
-                field.dataType,
-                f"{outline}.{field.name}",
-                f"{typed}.{field.name}",
-                f"{path}.{field.name}".lstrip("."),
-                f"{location} || '.{field.name}'",
-                forbidden,
-            )
-        )
-    return found
-
-
-def _breaches(
-    data_type: DataType, outline: str, typed: str, path: str, location: str, forbidden: set[str]
-) -> str:
-    """SQL for the breaches at and below one value.
-
-    ``path`` names the value in reasons. ``location`` is SQL for its place in the document, where
-    an object or list that did not fit the outline is looked up to learn why.
-    """
-    if not isinstance(data_type, (StructType, ArrayType)):
-        return f"IF({typed} IS NULL, {_explained(outline, path, forbidden)}, NULL)"
-    if isinstance(data_type, StructType):
-        below = _joined(_member_breaches(data_type, outline, typed, path, location))
-    elif data_type.elementType == ANY:
-        below = "NULL"
-    else:
-        item, index = (f"{name}{path.count('[]')}" for name in ("item", "index"))
-        element = _breaches(
-            data_type.elementType,
-            item,
-            f"{typed}[{index}]",
-            f"{path}[]",
-            f"{location} || '[' || {index} || ']'",
-            {"null"},
-        )
-        below = _joined([f"transform({outline}, ({item}, {index}) -> {element})"])
-    misfit = _explained(f"try_variant_get(_value, {location})", path, forbidden)
-    return f"IF({outline} IS NULL, {misfit}, {below})"
-
-
-def _explained(value: str, path: str, forbidden: set[str]) -> str:
-    """SQL for the word that says why a variant gave no value, or null if that is allowed."""
-    if not forbidden:
-        return f"IF({value} IS NULL OR is_variant_null({value}), NULL, '{path}:wrong_type ')"
-    missing, null = (f"'{path}:{why} '" if why in forbidden else "NULL" for why in ("missing", "null"))
-    return f"""CASE WHEN {value} IS NULL THEN {missing} WHEN is_variant_null({value}) THEN {null}
-                    ELSE '{path}:wrong_type ' END"""
-
-
-def _joined(words: list[str]) -> str:
-    return f"concat_ws('', {', '.join(words)})"
+        if isinstance(data_type.elementType, StructType):
+            item = f"item{depth}"
+            value = f"transform({value}, {item} -> {_typed(item, data_type.elementType, depth + 1)})"
+        return f"coalesce({value}, array())"
+    if data_type == BOOLEAN:
+        return f"lower({value}) IN {(*json_values.TRUE_WORDS, '1.0')}"
+    return f"bigint({value})" if data_type == INTEGER else value

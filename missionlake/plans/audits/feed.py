@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from missionlake.functions import json_values
-from missionlake.operators.validation import broken_rules
-from missionlake.plans.ingest.documents import checked_docs
+from missionlake.operators.validation import broken_rules, check_documents
 from missionlake.schema import LAUNCH
 from missionlake.sources import inputs
 
@@ -16,7 +15,7 @@ from missionlake.sources import inputs
 def validation_failures(docs: DataFrame) -> DataFrame:
     """Per run, the documents that break each rule. A reason names a rule once, so rows are documents."""
     return (
-        checked_docs(docs)
+        check_documents(docs, "doc")
         .select("run_no", "doc_id", F.inline(broken_rules()))
         .groupBy("run_no", "field_path", "problem")
         .agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_doc_id"))

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from missionlake.functions.instants import elapsed, from_micros, instant
-from missionlake.operators.validation import check_documents
-from missionlake.plans.ingest.load import admission, judged
-from missionlake.plans.ingest.pages import delivered_documents, fetch_outcomes, with_page_status
+from missionlake.concurrency import concurrently
+from missionlake.functions.instants import elapsed, from_micros
+from missionlake.plans.ingest.load import admission, judged_docs, judged_pages
+from missionlake.plans.ingest.pages import follow_fetches
 from missionlake.sources import inputs
 from missionlake.sources.launches import launch_columns
-from missionlake.sources.scratch import materialized
+from missionlake.sources.scratch import counted
 
 
 def newest_launch_time(launches: DataFrame) -> int | None:
@@ -25,10 +25,15 @@ def run_counters(pages: DataFrame, launches: DataFrame) -> DataFrame:
     Copies of an id are counted per run first, so the rest of the work sees at most one row per id
     and run. The earliest run that delivers a new id inserts one of them; all others are duplicates.
     """
-    outcomes = materialized(fetch_outcomes(with_page_status(pages)))
+    verdicts = judged_pages(pages).select(
+        *("fetch_id", "page_no", "copy_no", "run_no", "page_status", "doc_count", "doc_index"),
+        *("id", "status", "upcoming", "launch_time"),
+    )
+    fetches, mark = concurrently(
+        pages.sparkSession, lambda: follow_fetches(*counted(verdicts)), lambda: newest_launch_time(launches)
+    )
     tallies = (
-        judged(delivered_documents(pages, outcomes))
-        .withColumn("outcome", admission(newest_launch_time(launches)))
+        fetches.delivered.withColumn("outcome", admission(mark))
         .groupBy("run_no", "outcome", F.expr("IF(outcome = 'admitted', id, NULL)").alias("id"))
         .agg(F.count("*").alias("documents"))
         .join(launches.selectExpr("id", "true AS is_stored"), "id", "left")
@@ -43,24 +48,18 @@ def run_counters(pages: DataFrame, launches: DataFrame) -> DataFrame:
         "inserted": "int(is_new AND is_first)",
     }
     per_run = tallies.groupBy("run_no").agg(*(F.sum(F.expr(e)).alias(n) for n, e in documents.items()))
-    pages_per_run = outcomes.groupBy("run_no").agg(
-        F.expr("sum(IF(status = 'complete', stop_page, 0))").alias("pages")
-    )
+    pages_per_run = fetches.ledger.groupBy("run_no").agg(F.count_if("is_counted").alias("pages"))
     return pages_per_run.join(per_run, "run_no", "left").fillna(0, list(documents))
 
 
 def lost_late_launches(docs: DataFrame, launches: DataFrame) -> DataFrame:
     """The flown launches of the feed that are not stored and that no copy dates after the mark."""
     mark = from_micros(newest_launch_time(launches))
-    flown = (
-        check_documents(docs.withColumnRenamed("doc", "document"))
-        .where("status = 'valid' AND NOT launch.upcoming")
-        .select("launch.id", "received_at", "doc_id", "launch.launchpad", instant("launch.date_utc").alias("launch_time"))
-    )
+    flown = judged_docs(docs).where("status = 'valid' AND NOT upcoming")
     per_id = flown.groupBy("id").agg(
         F.count("*").alias("deliveries"),
         F.max("launch_time").alias("newest"),
-        F.min(F.struct("received_at", "doc_id", "launchpad", "launch_time")).alias("first"),
+        F.min(F.struct("turn", "source_id", "launchpad", "launch_time")).alias("first"),
     )
     return (
         per_id.withColumn("mark", mark)
@@ -69,7 +68,7 @@ def lost_late_launches(docs: DataFrame, launches: DataFrame) -> DataFrame:
         .select(
             "id",
             "deliveries",
-            "first.doc_id",
+            F.col("first.source_id").alias("doc_id"),
             "first.launchpad",
             "first.launch_time",
             elapsed("first.launch_time", "mark").alias("seconds_behind"),

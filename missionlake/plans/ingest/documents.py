@@ -7,24 +7,18 @@ from pyspark.sql import functions as F
 
 from missionlake.functions import json_values
 from missionlake.functions.launches import launch_delay, launch_mass
-from missionlake.operators.references import as_document_payloads, populate_batch
+from missionlake.operators.references import as_document_payloads, populate
 from missionlake.operators.validation import broken_rules, check_documents, stored_form
 from missionlake.sources import inputs
 from missionlake.sources.scratch import scratch_path
 from missionlake.sources.tables import SnapshotTable
 
 
-def checked_docs(docs: DataFrame) -> DataFrame:
-    """Rows of the feed with the ``status``, ``reason`` and typed ``launch`` of their ``doc``."""
-    checked = check_documents(docs.withColumnRenamed("doc", "document"))
-    return checked.withColumnRenamed("document", "doc")
-
-
 def routed_docs(docs: DataFrame) -> DataFrame:
     """Rows of the feed with their verdict, their id, and their ``route``: accepted or quarantine."""
-    return checked_docs(docs).selectExpr(
+    return check_documents(docs, "doc").selectExpr(
         *docs.columns,
-        "launch.id AS launch_id",
+        "launch_id",
         "status",
         "reason",
         "IF(status = 'valid', 'accepted', 'quarantine') AS route",
@@ -34,7 +28,7 @@ def routed_docs(docs: DataFrame) -> DataFrame:
 def normalized_docs(docs: DataFrame) -> DataFrame:
     """The valid documents in their stored form, beside the values that are most often asked of it."""
     return (
-        checked_docs(docs)
+        check_documents(docs, "doc")
         .where("status = 'valid'")
         .select(
             "doc_id",
@@ -58,11 +52,11 @@ def repaired_docs(docs: DataFrame, payloads: DataFrame) -> DataFrame:
     unpopulated = docs.selectExpr("*", f"explode(array({ids})) AS payload_ids").where(
         "array_size(payload_ids) > 0 AND forall(payload_ids, id -> id IS NOT NULL)"
     )
-    mended = populate_batch(unpopulated, "doc_id", payloads).selectExpr(
+    mended = populate(unpopulated, "doc_id", payloads).selectExpr(
         *docs.columns,
         "array_size(payload_ids) AS payload_count",
         "unresolved",
-        f"""to_variant_object(map_concat(
+        f"""to_json(map_concat(
                 map_filter(CAST(parse_json(doc) AS MAP<STRING, VARIANT>), (key, _) -> key != 'payloads'),
                 map('payloads', to_variant_object({as_document_payloads()})))) AS document""",
     )
@@ -75,7 +69,7 @@ def repaired_docs(docs: DataFrame, payloads: DataFrame) -> DataFrame:
         .alias("outcome"),
         F.expr("IF(unresolved > 0, 'payloads[]:unknown_id', reason)").alias("reason"),
         "payload_count",
-        F.when(is_repaired, F.col("launch.id")).alias("launch_id"),
+        F.when(is_repaired, F.col("launch_id")).alias("launch_id"),
         F.when(is_repaired, launch_mass("launch.payloads")).alias("total_mass_kg"),
         F.when(is_repaired, "accepted").otherwise("quarantine").alias("route"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from missionlake.functions.instants import spelled
-from missionlake.plans.ingest.pages import with_page_status
+from missionlake.plans.ingest.pages import opened
 from missionlake.sources.api import LaunchApi
 from missionlake.sources.landing import land_pages
 from missionlake.sources.scratch import measured, scratch_scope
@@ -35,11 +35,11 @@ def fetch_pages(
     while True:
         with scratch_scope(spark):
             pages, found = measured(
-                with_page_status(api.responses(spark, wave, since)),
+                opened(api.responses(spark, wave, since)).drop("documents", "doc_count"),
                 stop=F.min(F.when(F.col("page_status") != "continues", F.struct("page_no", "page_status"))),
             )
             last_page, status = found["stop"] or (wave[-1], "continues")
-            landed = pages.where(F.col("page_no") <= last_page).drop("doc_count", "page_status")
+            landed = pages.where(F.col("page_no") <= last_page).drop("page_status")
             land_pages(landed.withColumns({"fetch_id": F.lit(fetch_id), "run_no": F.lit(run_no)}), landing)
         logger.info("Fetch %d has landed pages up to %d", fetch_id, last_page)
         if status == "complete":

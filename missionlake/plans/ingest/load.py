@@ -1,8 +1,8 @@
 """The load: validate, set aside, keep what is new, append, and refresh the summary.
 
-A load takes *deliveries*: rows with a ``document``, its ``run_no``, its origin (``source_id``,
-``page_no``, ``doc_index``) and a ``turn`` that orders them together with the origin. Each step can be
-repeated without effect, so a load that stopped anywhere is mended by starting it again.
+Documents are judged once and written to scratch with their verdict, their origin (``source_id``,
+``page_no``, ``doc_index``) and a ``turn`` that orders them together with the origin. Each later step can
+be repeated without effect, so a load that stopped anywhere is mended by starting it again.
 """
 
 from __future__ import annotations
@@ -13,22 +13,24 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from missionlake.functions.instants import from_micros, instant, spelled
-from missionlake.functions.launches import launch_delay, launch_mass
+from missionlake.concurrency import concurrently
+from missionlake.functions.instants import from_micros, spelled
 from missionlake.operators.validation import check_documents, stored_form
-from missionlake.plans.ingest.pages import delivered_documents, fetch_outcomes, with_page_status
+from missionlake.plans.ingest.pages import Fetches, follow_fetches, unpacked
 from missionlake.sources.files import Location
-from missionlake.sources.scratch import materialized, measured, scratch_scope
+from missionlake.sources.launches import with_typed_columns
+from missionlake.sources.scratch import counted, materialized, measured, scratch_scope
 from missionlake.sources.store import ORIGIN, Store
 
 logger = logging.getLogger(__name__)
 
 DELIVERY_ORDER = ("turn", *ORIGIN)
+_COUNTERS = ("fetched", "invalid", "upcoming", "not_newer", "repeated", "inserted")
 
 
-def feed_deliveries(docs: DataFrame) -> DataFrame:
-    """The rows of the document feed as deliveries, in order of arrival."""
-    return docs.selectExpr(
+def judged_docs(docs: DataFrame, mark: int | None = None) -> DataFrame:
+    """The rows of the document feed, judged, with their order of arrival."""
+    deliveries = docs.selectExpr(
         "run_no",
         "unix_micros(received_at) AS turn",
         "doc_id AS source_id",
@@ -36,52 +38,38 @@ def feed_deliveries(docs: DataFrame) -> DataFrame:
         "int(NULL) AS doc_index",
         "doc AS document",
     )
+    return _judged(deliveries, mark)
 
 
-def page_deliveries(store: Store, pages: DataFrame) -> DataFrame:
-    """The documents of the complete fetches. The other fetches are recorded in the store."""
-    return delivered_documents(pages, record_failures(store, fetch_outcomes(with_page_status(pages))))
+def judged_pages(pages: DataFrame, mark: int | None = None) -> DataFrame:
+    """The ``unpacked`` rows of pages, judged, with their order of delivery."""
+    return _judged(unpacked(pages).selectExpr("*", "bigint(run_no) AS turn", "fetch_id AS source_id"), mark)
 
 
-def record_failures(store: Store, outcomes: DataFrame) -> DataFrame:
-    """Add the failed fetches among the outcomes to the store's list; return the outcomes, computed."""
-    has_failed = F.col("status") != "complete"
-    outcomes, found = measured(outcomes, failed=F.count_if(has_failed))
-    if found["failed"]:
-        logger.warning("%d fetches failed; see %s", found["failed"], store.failed_fetches.folder.path)
-        store.failed_fetches.append_absent(outcomes.where(has_failed), ["fetch_id"])
-    return outcomes
+def _judged(deliveries: DataFrame, mark: int | None) -> DataFrame:
+    """Add the verdict and the typed columns.
 
-
-def judged(deliveries: DataFrame) -> DataFrame:
-    """Deliveries with their verdict and all that the store keeps of them.
-
-    A rejected row carries its text and a flown launch its stored form; no row carries both.
+    Only a rejected row keeps its text, and only one that the mark admits gets its stored form.
     """
-    is_valid = F.col("status") == "valid"
-    return check_documents(deliveries).select(
-        "run_no",
-        *DELIVERY_ORDER,
-        "status",
-        "reason",
-        "launch.id",
-        "launch.upcoming",
-        "launch.success",
-        instant("launch.date_utc").alias("launch_time"),
-        launch_mass("launch.payloads").alias("total_mass_kg"),
-        launch_delay("launch.static_fire_date_utc", "launch.date_utc").alias("launch_delay_seconds"),
-        F.when(~is_valid, F.col("document")).alias("document"),
-        F.when(is_valid & ~F.col("launch.upcoming"), stored_form()).alias("launch_data"),
+    return (
+        with_typed_columns(check_documents(deliveries), "launch")
+        .withColumns(
+            {
+                "id": F.col("launch_id"),
+                "document": F.expr("IF(status = 'valid', NULL, document)"),
+                "launch_data": F.when(admission(mark) == "admitted", stored_form()),
+            }
+        )
+        .drop("launch", "launch_id")
     )
 
 
 def admission(mark: int | None) -> Column:
     """What a judged row is before ids are compared: invalid, upcoming, not_newer or admitted."""
-    return (
-        F.when(F.col("status") != "valid", "invalid")
-        .when(F.col("upcoming"), "upcoming")
-        .when(F.col("launch_time") <= from_micros(mark), "not_newer")
-        .otherwise("admitted")
+    return F.expr(
+        f"""CASE WHEN status != 'valid' THEN 'invalid' WHEN upcoming THEN 'upcoming'
+                 WHEN unix_micros(launch_time) <= {"NULL" if mark is None else mark} THEN 'not_newer'
+                 ELSE 'admitted' END"""
     )
 
 
@@ -99,24 +87,22 @@ def pinned_mark(store: Store, note: Location) -> int | None:
     return int(text) if text else None
 
 
-def set_aside(store: Store, batch: DataFrame) -> None:
-    """Put the rejected rows of a judged batch into quarantine, with id, reason and text."""
-    store.quarantine.append_absent(batch.where("status != 'valid'"), ORIGIN)
-
-
-def insert_admitted(store: Store, batch: DataFrame, mark: int | None) -> int:
-    """Store the first admitted row of each id that is not stored yet, and return their number."""
-    admitted = batch.where(admission(mark) == "admitted").withColumn("ingested_at", F.current_timestamp())
-    return store.launches.append_absent(admitted, ["id"], DELIVERY_ORDER)
+def record_failures(store: Store, fetches: Fetches, pages_may_follow: bool = False) -> None:
+    """Add the failed fetches to the store's list. If pages may follow, a missing one is no failure yet."""
+    if not fetches.has_failures:
+        return
+    failed = fetches.failed.where("status != 'missing_page'") if pages_may_follow else fetches.failed
+    if added := store.failed_fetches.append_absent(failed, ["fetch_id"]):
+        logger.warning("%d fetches failed; see %s", added, store.failed_fetches.folder.path)
 
 
 class Load:
     """One load of a store, from taking the mark to refreshing the summary.
 
     Without a stored launch time it is a backfill. Otherwise it is incremental and admits only launches
-    strictly after the mark, unless ``keep_late`` lets the stored ids alone decide. If the load before
-    did not finish, this one continues it under the same mark. Loads that are given the same
-    ``mark_note`` share the mark of the first of them.
+    strictly after the mark, unless ``keep_late`` lifts that ``bar`` and lets the stored ids alone decide.
+    If the load before did not finish, this one continues it under the same mark. Loads that are given
+    the same ``mark_note`` share the mark of the first of them.
     """
 
     def __init__(
@@ -130,60 +116,70 @@ class Load:
         self.run_no = run_no
         self.number = store.load_log.next_commit()
         self.mark = pinned_mark(store, mark_note or store.folder / f"marks/load-{self.number}")
+        self.bar = None if keep_late else self.mark
         self.mode = "backfill" if self.mark is None else "incremental"
         self.counts: Counter[str] = Counter()
-        self._bar = None if keep_late else self.mark
         logger.info("Load %d begins as %s, mark %s", self.number, self.mode, spelled(self.mark))
 
-    def add(self, deliveries: DataFrame) -> Load:
-        """Validate deliveries, once, and write them to the quarantine or the store."""
+    def add_docs(self, docs: DataFrame) -> Load:
+        """Send rows of the document feed to the store or the quarantine."""
         with scratch_scope(self.store.spark):
-            batch = materialized(judged(deliveries))
-            self.add_judged(batch)
-            if self.counts["invalid"]:
-                set_aside(self.store, batch)
+            return self.add_judged(materialized(judged_docs(docs, self.bar)))
+
+    def add_pages(self, pages: DataFrame) -> Load:
+        """Send the documents of the complete fetches to the store or the quarantine."""
+        with scratch_scope(self.store.spark):
+            return self.add_fetches(follow_fetches(*counted(judged_pages(pages, self.bar))))
+
+    def add_fetches(self, fetches: Fetches, pages_may_follow: bool = False) -> Load:
+        """Add the judged rows that fetches delivered, and record the fetches that failed."""
+        concurrently(
+            self.store.spark,
+            lambda: self.add_judged(fetches.delivered),
+            lambda: record_failures(self.store, fetches, pages_may_follow),
+        )
         return self
 
     def add_judged(self, batch: DataFrame) -> Load:
-        """Count judged rows and insert the admitted ones. Setting aside is left to the caller."""
-        counts = Counter(dict(batch.groupBy(admission(self._bar)).count().collect()))
-        self.counts.update(counts, fetched=counts.total())
-        if counts["admitted"]:
-            self.counts["inserted"] += insert_admitted(self.store, batch, self._bar)
+        """Store the first admitted row of each id that is not stored yet, and set the rejected rows aside."""
+        outcome = admission(self.bar)
+        admitted = batch.where(outcome == "admitted").withColumn("ingested_at", F.current_timestamp())
+        inserted, _, outcomes = concurrently(
+            self.store.spark,
+            lambda: self.store.launches.append_absent(admitted, ["id"], DELIVERY_ORDER),
+            lambda: self.store.quarantine.append_absent(batch.where("status != 'valid'"), ORIGIN),
+            lambda: dict(batch.groupBy(outcome).count().collect()),
+        )
+        self.counts.update(outcomes, fetched=sum(outcomes.values()), inserted=inserted)
+        self.counts["repeated"] = self.counts["admitted"] - self.counts["inserted"]
         return self
 
     def finish(self) -> Load:
         """Refresh the summary, also when nothing was new, and record the load as done."""
         self.store.refresh_summary()
-        self.counts["repeated"] = self.counts["admitted"] - self.counts["inserted"]
-        counters = ("fetched", "invalid", "upcoming", "not_newer", "repeated", "inserted")
-        entry = self.store.summaries.read().withColumns(
-            {
-                "load_no": F.lit(self.number).cast("long"),
-                "run_no": F.lit(self.run_no).cast("int"),
-                "mode": F.lit(self.mode),
-                "mark_before": from_micros(self.mark),
-                "mark_after": F.col("newest_launch_time"),
-                "finished_at": F.col("last_updated_utc"),
-                **{name: F.lit(self.counts[name]).cast("long") for name in counters},
-            }
+        entry = self.store.summaries.read().selectExpr(
+            "*",
+            f"{self.number}L AS load_no",
+            f"'{self.mode}' AS mode",
+            "newest_launch_time AS mark_after",
+            "last_updated_utc AS finished_at",
+            *(f"{self.counts[name]}L AS {name}" for name in _COUNTERS),
         )
-        self.store.load_log.append(entry, self.number)
-        tally = ", ".join(f"{self.counts[name]} {name}" for name in counters)
+        begun = {"run_no": F.lit(self.run_no).cast("int"), "mark_before": from_micros(self.mark)}
+        self.store.load_log.append(entry.withColumns(begun), self.number)
+        tally = ", ".join(f"{self.counts[name]} {name}" for name in _COUNTERS)
         logger.info("Load %d finished: %s", self.number, tally)
         return self
 
 
 def load_documents(store: Store, docs: DataFrame, keep_late: bool = False) -> Load:
     """Run a whole load of rows of the document feed."""
-    return Load(store, keep_late).add(feed_deliveries(docs)).finish()
+    return Load(store, keep_late).add_docs(docs).finish()
 
 
 def load_pages(store: Store, pages: DataFrame, keep_late: bool = False) -> Load:
     """Run a whole load of response pages, all their runs as one batch."""
-    load = Load(store, keep_late)
-    with scratch_scope(store.spark):
-        return load.add(page_deliveries(store, pages)).finish()
+    return Load(store, keep_late).add_pages(pages).finish()
 
 
 def catch_up(store: Store, pages: DataFrame) -> None:
@@ -192,11 +188,16 @@ def catch_up(store: Store, pages: DataFrame) -> None:
     The documents of all runs are validated together; only the inserts have to follow each other.
     Runs that the store's log shows as loaded are skipped, so a stopped catch-up can be repeated.
     """
-    done = store.load_log.read().select("run_no")
-    runs = sorted(row.run_no for row in pages.select("run_no").subtract(done).collect())
+    done = [row.run_no for row in store.load_log.read().select("run_no").dropna().collect()]
     with scratch_scope(store.spark):
-        deliveries = page_deliveries(store, pages.where(F.col("run_no").isin(runs)))
-        batch = materialized(judged(deliveries), partition_by=["run_no"])
-        set_aside(store, batch)
-        for run_no in runs:
-            Load(store, run_no=run_no).add_judged(batch.where(F.col("run_no") == run_no)).finish()
+        rows, found = measured(
+            judged_pages(pages.where(~F.col("run_no").isin(done))),
+            partition_by=["run_no"],
+            size=F.count("*"),
+            runs=F.collect_set("run_no"),
+        )
+        fetches = follow_fetches(rows, found["size"])
+        record_failures(store, fetches)
+        for run_no in sorted(found["runs"]):
+            delivered = fetches.delivered.where(F.col("run_no") == run_no)
+            Load(store, run_no=run_no).add_judged(delivered).finish()

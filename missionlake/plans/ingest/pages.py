@@ -2,114 +2,152 @@
 
 A fetch is followed from page 1 to the first page that does not announce another. If a page on the
 way is missing, failed or unreadable, the fetch delivers nothing: loading half a fetch would move the
-high-water mark past the launches of the other half. A backfill is a single fetch of any length, so
-nothing here gathers the pages of a fetch in one place.
+high-water mark past the launches of the other half.
+
+Each body is parsed once, where it is read, and never shuffled. Which pages count is decided afterwards
+from one short row per page. A backfill is a single fetch of any length, so not even those rows are
+gathered by fetch.
 """
 
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from missionlake.functions import json_values
-from missionlake.operators.joins import salted_join
+from missionlake.functions.json_values import let
+from missionlake.operators.sequences import Sequences, earlier, overall
 from missionlake.sources import inputs
 from missionlake.sources.landing import land_pages, read_landed_pages
-from missionlake.sources.scratch import counted, materialized, scratch_path
+from missionlake.sources.scratch import counted, measured, scratch_path
+from missionlake.sources.store import FAILED_FETCHES
 from missionlake.sources.tables import SnapshotTable
 
 logger = logging.getLogger(__name__)
 
-_PAGE = ["fetch_id", "page_no"]
-_PAGES_PER_STRETCH = 10_000
+# The pages whose documents do not count are broadcast if there are at most this many.
+BROADCAST_PAGES = 500_000
+_PAGE_ROW = ["fetch_id", "page_no", "copy_no"]
 
 
-def with_page_status(pages: DataFrame) -> DataFrame:
-    """Add ``doc_count`` and ``page_status``: request_failed, bad_body, continues or complete."""
-    envelope = f"try_cast({json_values.parse('body')} AS STRUCT<docs: VARIANT, hasNextPage: VARIANT>)"
-    return (
-        pages.selectExpr("*", f"{envelope} AS _envelope")
-        .selectExpr("*", "array_size(try_cast(_envelope.docs AS ARRAY<VARIANT>)) AS doc_count")
-        .selectExpr(
-            *pages.columns,
-            "doc_count",
-            """CASE WHEN http_status IS NULL OR http_status >= 400 THEN 'request_failed'
-                    WHEN _envelope IS NULL OR _envelope.docs IS NOT NULL AND doc_count IS NULL
-                    THEN 'bad_body'
-                    WHEN to_json(_envelope.hasNextPage) = 'true' THEN 'continues'
-                    ELSE 'complete' END AS page_status""",
-        )
+def opened(pages: DataFrame) -> DataFrame:
+    """Add each page's ``documents`` as JSON texts, their ``doc_count``, and its ``page_status``.
+
+    The status is request_failed, bad_body, continues or complete.
+    """
+    return pages.selectExpr("*", f"inline(array(IF(http_status < 400, {_envelope('body')}, NULL)))").selectExpr(
+        *pages.columns,
+        "docs AS documents",
+        "coalesce(array_size(docs), 0) AS doc_count",
+        """CASE WHEN http_status IS NULL OR http_status >= 400 THEN 'request_failed'
+                WHEN docs IS NULL THEN 'bad_body'
+                WHEN hasNextPage THEN 'continues' ELSE 'complete' END AS page_status""",
     )
 
 
-def fetch_outcomes(pages: DataFrame) -> DataFrame:
-    """``status`` and ``stop_page`` of each fetch, from pages that have their ``page_status``.
+def _envelope(body: str) -> str:
+    """SQL for the ``docs`` and ``hasNextPage`` of a body; ``docs`` is null if the body is bad.
 
-    Page 1 is expected, and so is the page after each that continues. The fetch stops at the lowest
-    page that is expected and missing, or that does not continue.
+    The cheap parse is trusted if each element it gives is surely an object as it was sent. It would pass
+    off a string that starts with a brace as one, and spell a number beyond the doubles as "Infinity".
     """
-    mentions = pages.selectExpr(
-        "fetch_id",
-        "run_no",
-        """stack(3, page_no, page_status,
-                    1, NULL,
-                    IF(page_status = 'continues', try_add(page_no, 1), NULL), NULL) AS (page, found)""",
+    cheap = json_values.parse_as(body, "struct<docs: array<string>, hasNextPage: boolean>")
+    is_trusted = rf"""
+        forall(cheap.docs, doc -> startswith(doc, '{{') AND NOT contains(doc, 'Infinity"'))
+        AND NOT contains({body}, '"{{') AND NOT contains({body}, r'\u007')"""
+    exact = let(
+        "page",
+        f"try_cast({json_values.parse(body)} AS STRUCT<docs: VARIANT, hasNextPage: VARIANT>)",
+        """struct(
+            IF(page IS NOT NULL AND page.docs IS NULL, array(),
+               transform(try_cast(page.docs AS ARRAY<VARIANT>), doc -> to_json(doc))) AS docs,
+            to_json(page.hasNextPage) = 'true' AS hasNextPage)""",
     )
-    return (
-        mentions.groupBy("fetch_id", "run_no", "page")
-        .agg(F.coalesce(F.max("found"), F.lit("missing_page")).alias("found"))
-        .where("page >= 1 AND found != 'continues'")
-        .groupBy("fetch_id", "run_no")
-        .agg(F.min_by("found", "page").alias("status"), F.min("page").alias("stop_page"))
+    return let("cheap", cheap, f"IF({is_trusted}, cheap, {exact})")
+
+
+def unpacked(pages: DataFrame) -> DataFrame:
+    """One row per ``document`` of every page, or one with a null ``doc_index`` for a page without any.
+
+    ``copy_no`` tells the copies of a page apart. It holds only once the rows are written.
+    """
+    return opened(pages.withColumn("copy_no", F.monotonically_increasing_id())).select(
+        *_PAGE_ROW,
+        "run_no",
+        "page_status",
+        "doc_count",
+        F.posexplode_outer("documents").alias("doc_index", "document"),
     )
 
 
-def delivered_documents(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The documents of the complete fetches among ``outcomes``, as deliveries for a load."""
-    counted_pages = (
-        outcomes.where("status = 'complete'")
-        .selectExpr("*", f"explode(sequence(1, stop_page, {_PAGES_PER_STRETCH})) AS first_page")
-        .repartition("fetch_id", "first_page")
-        .selectExpr(
-            "fetch_id",
-            f"""explode(sequence(first_page, least(stop_page, first_page + {_PAGES_PER_STRETCH - 1})))
-                AS page_no""",
-        )
+def page_ledger(pages: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Give each page row its fetch's ``status`` and ``stop_page``, ``is_repeat`` and ``is_counted``.
+
+    A fetch stops at the lowest page that is missing or does not continue. ``row_count`` is as for
+    ``Sequences.of``.
+    """
+    ending = """
+        CASE WHEN page_no > greatest(previous, 0) + 1L
+             THEN struct(greatest(previous, 0) + 1 AS page, 'missing_page' AS status)
+             WHEN page_no >= 1 AND page_status != 'continues'
+             THEN struct(page_no AS page, page_status AS status) END"""
+    followed = (
+        Sequences.of(pages, ["fetch_id"], ["page_no", "copy_no"], row_count)
+        .with_running(previous=earlier(F.max, "page_no"))
+        .with_running(stop=overall(F.min, F.expr(ending)), last_page=overall(F.max, "page_no"))
     )
-    # Catalyst does not count the rows that a sequence adds and might broadcast them. A merge join
-    # costs nothing more, since dropping the copies has already sorted the pages by this key.
-    distinct = pages.select(*_PAGE, "run_no", "body").dropDuplicates(_PAGE)
-    return distinct.join(counted_pages.hint("merge"), _PAGE, "left_semi").selectExpr(
-        "run_no",
-        "bigint(run_no) AS turn",
-        "fetch_id AS source_id",
-        "page_no",
-        """posexplode(try_variant_get(try_parse_json(body), '$.docs', 'array<variant>'))
-           AS (doc_index, document)""",
+    return followed.rows.selectExpr(
+        *pages.columns,
+        "coalesce(stop.status, 'missing_page') AS status",
+        "coalesce(stop.page, greatest(last_page, 0) + 1) AS stop_page",
+        "previous <=> page_no AS is_repeat",
+        "status = 'complete' AND page_no >= 1 AND page_no <= stop_page AND NOT is_repeat AS is_counted",
     )
 
 
+@dataclass(frozen=True)
+class Fetches:
+    """What some pages come to: the ``delivered`` rows, the ``page_ledger`` and the ``failed`` fetches."""
+
+    delivered: DataFrame
+    ledger: DataFrame
+    has_failures: bool
+
+    @property
+    def failed(self) -> DataFrame:
+        failures = self.ledger.where("status != 'complete'")
+        return failures.select("fetch_id", "run_no", "status", "stop_page").distinct()
+
+
+def follow_fetches(rows: DataFrame, row_count: int | None = None) -> Fetches:
+    """Decide which ``unpacked`` rows were delivered. They must have been written, with any further columns."""
+    pages = rows.where("doc_index IS NULL OR doc_index = 0").select(*_PAGE_ROW, "run_no", "page_status", "doc_count")
+    is_void = F.expr("NOT is_counted AND doc_count > 0")
+    ledger, found = measured(
+        page_ledger(pages, row_count), void=F.count_if(is_void), failed=F.expr("count_if(status != 'complete')")
+    )
+    delivered = rows.where("doc_index IS NOT NULL")
+    if found["void"]:
+        void = ledger.where(is_void).select(*_PAGE_ROW)
+        void = F.broadcast(void) if found["void"] <= BROADCAST_PAGES else void.hint("merge")
+        delivered = delivered.join(void, _PAGE_ROW, "left_anti")
+    return Fetches(delivered, ledger, found["failed"] > 0)
+
+
 def fetch_completeness(pages: DataFrame) -> DataFrame:
     """For each fetch, how and where it ended, and how many pages and documents it brought."""
-    landed, size = counted(
-        with_page_status(pages)
-        .groupBy(*_PAGE, "run_no", "page_status", "doc_count")
-        .agg(F.count("*").alias("copies"))
-    )
-    outcomes = fetch_outcomes(landed).drop("run_no")
+    landed = opened(pages).selectExpr("fetch_id", "page_no", "0 AS copy_no", "run_no", "page_status", "doc_count")
     return (
-        salted_join(landed, outcomes, ["fetch_id"], spread_by=["page_no"], row_count=size)
+        page_ledger(landed)
         .groupBy("fetch_id", "run_no", "status", "stop_page")
         .agg(
-            F.count("*").alias("pages_landed"),
-            F.expr("sum(copies - 1)").alias("repeated_rows"),
-            F.expr("count_if(page_no > stop_page)").alias("ignored_pages"),
-            F.expr(
-                """sum(IF(status = 'complete' AND page_no BETWEEN 1 AND stop_page,
-                          coalesce(doc_count, 0), 0))"""
-            ).alias("documents"),
+            F.expr("count_if(NOT is_repeat)").alias("pages_landed"),
+            F.count_if("is_repeat").alias("repeated_rows"),
+            F.expr("count_if(NOT is_repeat AND page_no > stop_page)").alias("ignored_pages"),
+            F.expr("sum(IF(is_counted, doc_count, 0))").alias("documents"),
         )
     )
 
@@ -123,19 +161,19 @@ def landed_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_launch_pages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """One row per delivered document, valid or not. Failed fetches are written to a report table."""
-    pages = landed_api_pages(spark, data_dir)
-    outcomes = materialized(fetch_outcomes(with_page_status(pages)))
-    failed = SnapshotTable(spark, f"{out or scratch_path(spark, 'extract')}/failed_fetches")
-    failed.replace(outcomes.where("status != 'complete'"))
-    logger.info("Failed fetches and the pages at which they ended are in %s", failed.folder.path)
-    return delivered_documents(pages, outcomes).selectExpr(
-        "source_id AS fetch_id",
+    fetches = follow_fetches(*counted(unpacked(landed_api_pages(spark, data_dir))))
+    report = SnapshotTable(spark, f"{out or scratch_path(spark, 'extract')}/failed_fetches", FAILED_FETCHES)
+    report.replace(fetches.failed)
+    logger.info("Failed fetches and the pages at which they ended are in %s", report.folder.path)
+    heading = "try_cast(try_parse_json(document) AS STRUCT<id: BINARY, name: BINARY>)"
+    return fetches.delivered.selectExpr("*", f"{heading} AS heading").selectExpr(
+        "fetch_id",
         "page_no",
         "doc_index",
         "run_no",
-        f"{json_values.as_text(json_values.member('document', 'id'))} AS launch_id",
-        f"{json_values.as_text(json_values.member('document', 'name'))} AS launch_name",
-        "to_json(document) AS document",
+        "string(heading.id) AS launch_id",
+        "string(heading.name) AS launch_name",
+        "document",
     )
 
 

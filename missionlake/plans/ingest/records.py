@@ -19,6 +19,9 @@ from missionlake.sources.scratch import materialized, scratch_path
 from missionlake.sources.tables import SnapshotTable
 
 _CORRECTABLE = ("name", "launchpad", "date_utc", "success")
+_CORRECTED = """
+    id string, action string, name string, launchpad string, date_utc string, success boolean,
+    record_id bigint, as_of timestamp_ltz"""
 _DOCUMENT_NAMES = {"launch_id": "id", "launch_name": "name", "window_seconds": "window"}
 
 
@@ -151,7 +154,7 @@ def enrich_launch_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_corrected_launches(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge the source's corrections into a keyed table, which starts from the stored launches."""
-    table = SnapshotTable(spark, out or scratch_path(spark, "corrected"))
+    table = SnapshotTable(spark, out or scratch_path(spark, "corrected"), _CORRECTED)
     number = table.next_commit()
     if number:
         target = table.read(before=number)

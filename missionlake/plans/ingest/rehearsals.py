@@ -11,9 +11,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from missionlake.concurrency import concurrently
 from missionlake.functions.instants import from_micros
 from missionlake.plans.ingest.command import run_load
-from missionlake.plans.ingest.load import Load, catch_up, feed_deliveries, load_documents, load_pages
+from missionlake.plans.ingest.load import Load, catch_up, load_documents, load_pages
 from missionlake.plans.ingest.pages import landed_api_pages
 from missionlake.plans.reports.headline import headline_figures, publish_reports
 from missionlake.settings import LoadSettings
@@ -47,8 +48,7 @@ def ingest_backfill(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def ingest_incremental(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """A later load: only launches after the newest stored one are added. Returns the whole store."""
-    store = copied_store(spark, data_dir, out)
-    load_pages(store, landed_api_pages(spark, data_dir))
+    store = _copy_with_pages_loaded(spark, data_dir, out)
     return _stored(store, "name", "flight_number", "launch_time", "launch_delay_seconds")
 
 
@@ -56,8 +56,11 @@ def ingest_entry_point(spark: SparkSession, data_dir: str, out: str | None = Non
     """The load command started three times: on nothing, on what that left, and on the archived store."""
     folder = out or scratch_path(spark, "starts")
     pages, fresh, existing = (f"{folder}/{name}" for name in ("landing", "fresh", "existing"))
-    land_pages(inputs.api_pages(spark, data_dir), pages)
-    copied_store(spark, data_dir, existing)
+    concurrently(
+        spark,
+        lambda: land_pages(inputs.api_pages(spark, data_dir), pages),
+        lambda: copied_store(spark, data_dir, existing),
+    )
     starts = [
         run_load(spark, LoadSettings.resolve({}, pages=pages, store=store)).select(
             F.lit(start_no).alias("start_no"), "*"
@@ -74,9 +77,8 @@ def ingest_restart_after_stop(spark: SparkSession, data_dir: str, out: str | Non
     """
     store = copied_store(spark, data_dir, out)
     docs = inputs.launch_docs(spark, data_dir)
-    deliveries = feed_deliveries(docs)
-    halfway = deliveries.agg(F.percentile_approx("turn", 0.5)).first()[0]
-    Load(store).add(deliveries.where(F.col("turn") <= halfway))
+    halfway = docs.agg(F.percentile_approx(F.unix_micros("received_at"), 0.5)).first()[0]
+    Load(store).add_docs(docs.where(F.col("received_at") <= from_micros(halfway)))
     load_documents(Store(spark, store.folder.path), docs)
     return _stored(store, "name", "launch_time", "launch_delay_seconds")
 
@@ -92,8 +94,7 @@ def ingest_successive_runs(spark: SparkSession, data_dir: str, out: str | None =
 
 def ingest_and_publish_reports(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """A load followed by the four reports, all from one state. Returns their headline figures."""
-    store = copied_store(spark, data_dir, out)
-    load_pages(store, landed_api_pages(spark, data_dir))
+    store = _copy_with_pages_loaded(spark, data_dir, out)
     return headline_figures(publish_reports(store.launches.read(), f"{store.folder.path}/reports"))
 
 
@@ -114,6 +115,14 @@ def loaded_launches(store: Store) -> DataFrame:
     return store.launches.read().where("source_id IS NOT NULL")
 
 
+def _copy_with_pages_loaded(spark: SparkSession, data_dir: str, out: str | None) -> Store:
+    store, pages = concurrently(
+        spark, lambda: copied_store(spark, data_dir, out), lambda: landed_api_pages(spark, data_dir)
+    )
+    load_pages(store, pages)
+    return store
+
+
 def _stored(store: Store, *columns: str) -> DataFrame:
     launches = store.launches.read().withColumn("is_new", F.isnotnull("source_id"))
     return launch_columns(launches, "id", "is_new", *columns)

@@ -10,11 +10,12 @@ WITH named AS (
 )
 SELECT doc_id,
        CASE WHEN known < ids THEN 'unresolved'
-            WHEN are_sound IS NOT FALSE
-             AND place NOT IN (SELECT place FROM breaches WHERE field_path != 'payloads[]') THEN 'repaired'
+            WHEN are_sound IS NOT FALSE AND other_breaches IS NULL THEN 'repaired'
             ELSE 'invalid' END AS outcome,
        ids AS payload_count,
        CASE WHEN outcome = 'repaired' THEN id END AS launch_id,
        CASE WHEN outcome = 'repaired' THEN known_mass END AS total_mass_kg
 FROM checked JOIN named USING (place)
+LEFT JOIN (SELECT place, count(*) AS other_breaches FROM breaches WHERE field_path != 'payloads[]' GROUP BY place)
+    USING (place)
 WHERE source = 'feed'

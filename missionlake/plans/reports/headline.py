@@ -6,11 +6,13 @@ are summed within the row, so nothing is shuffled per launch.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from missionlake.concurrency import concurrently
 from missionlake.functions.instants import HOUR, elapsed
 from missionlake.sources import inputs
 from missionlake.sources.launches import launch_columns
@@ -78,20 +80,23 @@ REPORTS = (yearly_performance, top_payload_mass, static_fire_delay, launchpad_ut
 
 
 def publish_reports(launches: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Replace the four report tables below a folder, from one reading of the documents.
+    """Replace the four report tables below a folder, reading the documents once at most.
 
     Returns the tables by name. Each is replaced in one step, so readers never see half a report.
     """
     spark = launches.sparkSession
-    published = {}
+
+    def publish(report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        rows = report(launches)
+        table = SnapshotTable(spark, f"{folder}/{report.__name__}", rows.schema)
+        table.replace(rows)
+        return table.read()
+
     with scratch_scope(spark):
-        typed = materialized(launch_columns(launches, *REPORT_COLUMNS))
-        for report in REPORTS:
-            rows = report(typed)
-            table = SnapshotTable(spark, f"{folder}/{report.__name__}", rows.schema)
-            table.replace(rows)
-            published[report.__name__] = table.read()
-    return published
+        if not set(REPORT_COLUMNS) <= set(launches.columns):
+            launches = materialized(launch_columns(launches, *REPORT_COLUMNS))
+        tables = concurrently(spark, *(partial(publish, report) for report in REPORTS))
+    return {report.__name__: table for report, table in zip(REPORTS, tables)}
 
 
 def headline_figures(published: dict[str, DataFrame]) -> DataFrame:

@@ -93,7 +93,7 @@ def maintain_aggregates_by_load(spark: SparkSession, data_dir: str, out: str | N
     launches = inputs.raw_launches(spark, data_dir)
     path = out or scratch_path(spark, "history")
     newest_day = launches.agg(utc_date("max(ingested_at)")).first()[0]
-    if newest_day and not SnapshotTable(spark, path).commits():
+    if newest_day and not SnapshotTable(spark, path, _HISTORY).commits():
         extend_history(launches.where(F.col("ingested_at") < _midnight(newest_day)), path)
     return extend_history(launches, path)
 

@@ -6,16 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from missionlake.sources import inputs
-from missionlake.sources.launches import launch_columns
+from missionlake.sources.launches import TYPED_COLUMNS, launch_columns
 from missionlake.sources.scratch import scratch_path
 from missionlake.sources.tables import SnapshotTable
 
-TYPED_COLUMNS = (
-    *("id", "name", "flight_number", "rocket", "launchpad", "success", "window_seconds"),
-    *("launch_time", "static_fire_time", "launch_year", "payload_count", "core_count"),
-    *("total_mass_kg", "launch_delay_seconds"),
-)
-
 
 def rebuild_typed_table(launches: DataFrame, path: str) -> DataFrame:
     """Replace the typed table at ``path``, divided by ``launch_year``, and return it.
@@ -23,7 +17,7 @@ def rebuild_typed_table(launches: DataFrame, path: str) -> DataFrame:
     Reports that are given this table read no JSON. Rebalancing gives a quiet year one file and a busy
     year as many as it needs, where writing straight from the scan gives every year a file per task.
     """
-    typed = launch_columns(launches, *TYPED_COLUMNS, "written_year")
+    typed = launch_columns(launches, "id", *TYPED_COLUMNS)
     table = SnapshotTable(launches.sparkSession, path, typed.schema)
     table.replace(typed.hint("rebalance", "launch_year"), partition_by=["launch_year"])
     return table.read()
@@ -49,7 +43,7 @@ def flat_payloads(launches: DataFrame) -> DataFrame:
 def build_typed_launch_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the typed launch table and return it as read back."""
     launches = inputs.raw_launches(spark, data_dir)
-    return rebuild_typed_table(launches, out or scratch_path(spark, "typed")).select(*TYPED_COLUMNS)
+    return rebuild_typed_table(launches, out or scratch_path(spark, "typed")).drop("written_year")
 
 
 def flatten_launch_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def reads_at_most(table: DataFrame, size: int) -> bool:
+    """Whether Spark, going by the files that it has listed, puts a table at no more than so many bytes."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= size
 
 
 class Location:
@@ -20,37 +26,32 @@ class Location:
         return Location(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
-        files, path = self._hadoop()
+        files, path = self._hadoop
         return files.exists(path)
 
-    def size(self) -> int:
-        """The bytes of all files at or below this location."""
-        files, path = self._hadoop()
-        return files.getContentSummary(path).getLength()
-
     def create(self) -> None:
         """Make this folder, unless it is there."""
-        files, path = self._hadoop()
+        files, path = self._hadoop
         if not files.exists(path):
             files.mkdirs(path)
 
     def names(self) -> list[str]:
         """The entries of this folder; none if it is absent."""
-        files, path = self._hadoop()
+        files, path = self._hadoop
         if not files.exists(path):
             return []
         return [status.getPath().getName() for status in files.listStatus(path)]
 
     def move_to(self, target: Location) -> None:
         """Rename this location in one step, or raise ``FileExistsError`` if the name is taken."""
-        files, path = self._hadoop()
+        files, path = self._hadoop
         # A rename onto a folder that appeared after the check ends up inside that folder.
         nested = target / path.getName()
-        if target.exists() or not files.rename(path, target._hadoop()[1]) or nested.exists():
+        if target.exists() or not files.rename(path, target._hadoop[1]) or nested.exists():
             raise FileExistsError(f"{target.path} was written by another job")
 
     def read_text(self) -> str:
-        files, path = self._hadoop()
+        files, path = self._hadoop
         stream = files.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -60,7 +61,7 @@ class Location:
     def create_text(self, text: str) -> None:
         """Write a short text file that is either whole or absent, and never replaces another."""
         draft = Location(self.spark, f"{self.path}.{uuid4().hex}.draft")
-        files, path = draft._hadoop()
+        files, path = draft._hadoop
         stream = files.create(path, False)
         try:
             stream.write(text.encode())
@@ -75,17 +76,18 @@ class Location:
         try:
             yield child
         finally:
-            files, path = child._hadoop()
+            files, path = child._hadoop
             files.delete(path, True)
 
     def session_child(self, prefix: str) -> Location:
         """A new folder inside this one, removed again when the application ends."""
         child = self / f"{prefix}-{uuid4().hex}"
-        files, path = child._hadoop()
+        files, path = child._hadoop
         files.mkdirs(path)
         files.deleteOnExit(path)
         return child
 
+    @cached_property
     def _hadoop(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from missionlake.sources.files import Location
+from missionlake.sources.files import reads_at_most
 
 API_PAGES = """
     fetch_id bigint, page_no int, run_no int, fetched_at timestamp_ltz, http_status int, body string"""
@@ -39,24 +39,18 @@ VERSION_ORDER = ("received_at", "record_id")
 
 # Spark does not split files into pieces smaller than this.
 _SMALLEST_SPLIT = 4 << 20
+# Up to this size one task is done before a shuffle would be.
+_ONE_TASK_BYTES = 512 << 10
 
 
 def api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses of the paged source, one row per page as it was landed."""
-    return _read(spark, data_dir, "api_pages", API_PAGES)
+    return _spread(_read(spark, data_dir, "api_pages", API_PAGES))
 
 
 def launch_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed of single launch documents, not yet validated.
-
-    Validation is bound by CPU, so a feed too small to give every core a split is spread over them.
-    """
-    docs = _read(spark, data_dir, "launch_docs", LAUNCH_DOCS)
-    cores = spark.sparkContext.defaultParallelism
-    files = docs.inputFiles()
-    if len(files) < cores and sum(Location(spark, f).size() for f in files) < cores * _SMALLEST_SPLIT:
-        return docs.repartition(cores, "doc_id")
-    return docs
+    """The feed of single launch documents, not yet validated."""
+    return _spread(_read(spark, data_dir, "launch_docs", LAUNCH_DOCS))
 
 
 def raw_launches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +70,11 @@ def payload_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet").drop("commit")
+
+
+def _spread(table: DataFrame) -> DataFrame:
+    """Validation is bound by CPU, so a table too small to give every core a split is dealt out to them."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if reads_at_most(table, cores * _SMALLEST_SPLIT) and not reads_at_most(table, _ONE_TASK_BYTES):
+        return table.repartition(cores)
+    return table

@@ -1,14 +1,34 @@
-"""Reading typed columns out of stored launch documents."""
+"""Reading typed columns out of launch documents."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from missionlake.functions.instants import instant, instant_sql, utc_year, written_year
 from missionlake.functions.launches import launch_delay, launch_mass
 from missionlake.schema import LAUNCH, pruned
 
+# The values of a launch that are kept as columns of their own, in the store and in the typed table.
+TYPED_COLUMNS = {
+    "name": "string",
+    "flight_number": "bigint",
+    "rocket": "string",
+    "launchpad": "string",
+    "success": "boolean",
+    "window_seconds": "bigint",
+    "launch_time": "timestamp_ltz",
+    "static_fire_time": "timestamp_ltz",
+    "launch_year": "int",
+    "payload_count": "int",
+    "core_count": "int",
+    "total_mass_kg": "double",
+    "launch_delay_seconds": "bigint",
+    "written_year": "int",
+}
+
 # The columns that are derived from a document: the fields that each needs, and its expression.
 _DERIVED = {
     "launch_time": (["date_utc"], lambda: instant("date_utc")),
@@ -28,24 +48,36 @@ def launch_columns(launches: DataFrame, *wanted: str) -> DataFrame:
 
     A field can be narrowed by a dotted path: ``payloads.mass_kg`` gives the column ``payloads``
     with that one member. A column that the table already has is taken as it is, so a job given the
-    typed table or the store's own measures does not read the documents. Otherwise ``launch_data``
-    is parsed once, for the needed fields only.
+    typed table or a store's launches does not read the documents. Otherwise ``launch_data`` is
+    parsed once, for the needed fields only.
     """
     missing = [name for name in wanted if name not in launches.columns]
-    paths = [path for name in missing for path in (_DERIVED[name][0] if name in _DERIVED else [name])]
-    if paths:
-        schema = pruned(LAUNCH, paths)
+    if missing:
+        schema = pruned(LAUNCH, _paths(missing))
         kept = [name for name in wanted if name not in missing and name not in schema.names]
         # Unlike a projection, a generator is not copied into later filters to parse once more.
         launches = launches.selectExpr(
             *kept, f"inline(array(from_json(launch_data, '{schema.simpleString()}')))"
         )
     names = dict.fromkeys(name.partition(".")[0] for name in wanted)
-    return launches.select(
-        *(_DERIVED[n][1]().alias(n) if n in _DERIVED and n in missing else n for n in names)
-    )
+    return launches.select(*(_column(name) if name in missing else name for name in names))
 
 
 def dated_launches(launches: DataFrame, *wanted: str) -> DataFrame:
     """``launch_time`` and the wanted columns of the launches whose date is readable."""
     return launch_columns(launches, "launch_time", *wanted).where("launch_time IS NOT NULL")
+
+
+def with_typed_columns(rows: DataFrame, launch: str) -> DataFrame:
+    """Add ``upcoming`` and the ``TYPED_COLUMNS`` of the parsed document in the struct column ``launch``."""
+    names = ["upcoming", *TYPED_COLUMNS]
+    fields = (f"{launch}.{name}" for name in pruned(LAUNCH, _paths(names)).names)
+    return rows.selectExpr("*", *fields).select(*rows.columns, *map(_column, names))
+
+
+def _paths(names: Iterable[str]) -> list[str]:
+    return [path for name in names for path in (_DERIVED[name][0] if name in _DERIVED else [name])]
+
+
+def _column(name: str) -> Column | str:
+    return _DERIVED[name][1]().alias(name) if name in _DERIVED else name

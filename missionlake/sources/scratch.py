@@ -44,11 +44,11 @@ def materialized(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+def measured(rows: DataFrame, /, partition_by: Sequence[str] = (), **aggregates: Column) -> tuple[DataFrame, dict]:
     """``materialized`` rows and aggregates over them, which the write yields without a second pass."""
     observation = Observation()
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return materialized(rows.observe(observation, *named)), observation.get
+    return materialized(rows.observe(observation, *named), partition_by), observation.get
 
 
 def counted(rows: DataFrame) -> tuple[DataFrame, int]:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from missionlake.operators.totals import MEASURES, TOTALS, combined_totals, launch_totals, summary_row
+from missionlake.operators.totals import TOTALS, combined_totals, launch_totals, summary_row
 from missionlake.sources.files import Location
 from missionlake.sources.inputs import RAW_LAUNCHES
-from missionlake.sources.launches import launch_columns
+from missionlake.sources.launches import TYPED_COLUMNS, launch_columns
 from missionlake.sources.tables import AppendTable, SnapshotTable
 
 # Where a document was delivered: a fetch, page and place, or the number of a feed document alone.
@@ -20,12 +20,11 @@ SUMMARY = """
     id int, total_launches bigint, successful_launches bigint, average_payload_mass_kg double,
     average_launch_delay_seconds double, last_updated_utc timestamp_ltz"""
 
-_LAUNCHES = f"""{RAW_LAUNCHES}, launch_delay_seconds bigint, launch_time timestamp_ltz,
-    success boolean, total_mass_kg double, {_ORIGIN}"""
+_LAUNCHES = ", ".join([RAW_LAUNCHES, *map(" ".join, TYPED_COLUMNS.items()), _ORIGIN])
 _SUMMARY_WITH_TOTALS = f"""{SUMMARY}, mass_sum double, mass_count bigint, delay_sum double,
     delay_count bigint, newest_launch_time timestamp_ltz, commits_covered bigint"""
 _QUARANTINE = f"{_ORIGIN}, run_no int, id string, status string, reason string, document string"
-_FAILED_FETCHES = "fetch_id bigint, run_no int, status string, stop_page int"
+FAILED_FETCHES = "fetch_id bigint, run_no int, status string, stop_page int"
 _LOAD_LOG = """
     load_no bigint, run_no int, mode string, mark_before timestamp_ltz, mark_after timestamp_ltz,
     fetched bigint, invalid bigint, upcoming bigint, not_newer bigint, repeated bigint,
@@ -35,8 +34,8 @@ _LOAD_LOG = """
 class Store:
     """The tables below one folder.
 
-    ``launches`` holds each id once and never rewrites it. Beside the document it keeps the measures
-    that the mark and the summary need, so neither has to read a document.
+    ``launches`` holds each id once and never rewrites it. Beside the document it keeps the typed
+    columns, so that the mark, the summary and the headline reports read no JSON.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -45,7 +44,7 @@ class Store:
         self.launches = AppendTable(spark, f"{path}/raw_launches.parquet", _LAUNCHES)
         self.summaries = SnapshotTable(spark, f"{path}/launch_aggregates", _SUMMARY_WITH_TOTALS)
         self.quarantine = AppendTable(spark, f"{path}/quarantine", _QUARANTINE)
-        self.failed_fetches = AppendTable(spark, f"{path}/failed_fetches", _FAILED_FETCHES)
+        self.failed_fetches = AppendTable(spark, f"{path}/failed_fetches", FAILED_FETCHES)
         self.load_log = AppendTable(spark, f"{path}/load_log", _LOAD_LOG)
 
     def create(self) -> Store:
@@ -62,7 +61,7 @@ class Store:
         number = self.launches.next_commit()
         if number:
             raw = self.launches.absent(raw, ["id"], before=number)
-        rows = launch_columns(raw, "id", "launch_data", "ingested_at", *MEASURES)
+        rows = launch_columns(raw, "id", "launch_data", "ingested_at", *TYPED_COLUMNS)
         no_origin = {name: F.lit(None).cast(self.launches.schema[name].dataType) for name in ORIGIN}
         return self.launches.append(rows.withColumns(no_origin), number)
 

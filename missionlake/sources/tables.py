@@ -7,7 +7,7 @@ one succeeds. Nothing is overwritten or removed, so a DataFrame keeps the state
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +20,10 @@ _PREFIX = "commit="
 
 
 class _Table:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         self.spark = spark
         self.folder = Location(spark, path)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
 
     def create(self) -> None:
         """Make the table, empty, unless it exists."""
@@ -44,37 +44,39 @@ class _Table:
     def has_commit(self, number: int) -> bool:
         return self.commit_folder(number).exists()
 
-    def _commit(self, rows: DataFrame, number: int | None, partition_by: Sequence[str] = ()) -> None:
+    def _commit(
+        self,
+        rows: DataFrame,
+        number: int | None,
+        partition_by: Sequence[str] = (),
+        is_wanted: Callable[[], bool] = lambda: True,
+    ) -> None:
         target = self.commit_folder(self.next_commit() if number is None else number)
-        if self.schema is not None:
-            rows = rows.select(*self.schema.names)
         with self.folder.temporary_child("_pending") as pending:
-            rows.write.partitionBy(*partition_by).parquet(pending.path)
-            pending.move_to(target)
+            rows.selectExpr(*self.schema.names).write.partitionBy(*partition_by).parquet(pending.path)
+            if is_wanted():
+                pending.move_to(target)
 
     def _read(self, numbers: Sequence[int]) -> DataFrame:
-        if self.schema is None:
-            if not numbers:
-                raise FileNotFoundError(f"{self.folder.path} has not been written yet")
-            reader = self.spark.read
-        elif not numbers:
+        if not numbers:
             return _no_rows(self.spark, self.schema)
-        else:
-            reader = self.spark.read.schema(self.schema)
-        return reader.parquet(*(self.commit_folder(number).path for number in numbers))
+        paths = (self.commit_folder(number).path for number in numbers)
+        # Spark would move the columns by which a commit is divided to the end.
+        return self.spark.read.schema(self.schema).parquet(*paths).to(self.schema)
 
 
 class AppendTable(_Table):
     """A table that holds the rows of all its commits."""
 
     def append(self, rows: DataFrame, number: int | None = None) -> int:
-        """Add rows as one commit and return how many they were.
+        """Add rows as one commit and return how many they were. No rows make no commit.
 
         Pass the ``next_commit`` seen when the table was read if the rows depend on that reading:
         the append then raises ``FileExistsError`` if another job has committed in between.
         """
         observation = Observation()
-        self._commit(rows.observe(observation, F.count("*").alias("rows")), number)
+        observed = rows.observe(observation, F.count("*").alias("rows"))
+        self._commit(observed, number, is_wanted=lambda: observation.get["rows"] > 0)
         return observation.get["rows"]
 
     def absent(
@@ -144,5 +146,4 @@ class KeyedTable:
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty relation that the optimizer knows to be empty, so that joins with it vanish."""
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(1).select(*nulls).limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from missionlake.plans.ingest.load import Load, feed_deliveries, record_failures
-from missionlake.plans.ingest.pages import delivered_documents, fetch_outcomes, with_page_status
+from missionlake.operators.keyed import narrowed_to
+from missionlake.plans.ingest.load import Load, judged_pages
+from missionlake.plans.ingest.pages import follow_fetches
 from missionlake.plans.ingest.rehearsals import copied_store, empty_store, loaded_launches
 from missionlake.sources import inputs
 from missionlake.sources.files import Location
@@ -22,22 +23,24 @@ from missionlake.streaming.runner import Trigger, in_order, replay, start_batche
 def start_page_load(pages: DataFrame, store: Store, folder: str, trigger: Trigger = None) -> StreamingQuery:
     """Load pages as they land. The mark is taken with the first batch and kept over all restarts.
 
-    A fetch may span batches, so the pages are logged below ``folder``, and each batch follows the fetches
-    that it touches through that log. One that still lacks a page is not reported as failed: it may come.
+    A fetch may span batches, so each batch's documents are judged and logged below ``folder``, and the
+    fetches that it touches are followed through that log. One that still lacks a page is not reported
+    as failed: the page may come.
     """
-    log = AppendTable(store.spark, f"{folder}/pages", f"{inputs.API_PAGES}, doc_count int, page_status string")
     mark_note = Location(store.spark, f"{folder}/mark")
 
     def load_batch(batch: DataFrame, number: int) -> None:
         load = Load(store, mark_note=mark_note)
+        # The copies of a page can fall into different batches.
+        judged = judged_pages(batch, load.bar).withColumn("copy_no", F.expr(f"xxhash64({number}L, copy_no)"))
+        log = AppendTable(store.spark, f"{folder}/judged", judged.schema)
         if not log.has_commit(number):
-            log.append(with_page_status(batch), number)
-        touched = log.read(since=number, before=number + 1).select("fetch_id")
-        lowest, highest = touched.agg(F.min("fetch_id"), F.max("fetch_id")).first()
-        known = log.read(before=number + 1).where(F.col("fetch_id").between(lowest, highest))
-        decided = fetch_outcomes(known).where("status != 'missing_page'")
-        outcomes = record_failures(store, decided.join(touched.distinct(), "fetch_id", "left_semi"))
-        load.add(delivered_documents(known, outcomes)).finish()
+            log.append(judged, number)
+        arrived = log.read(since=number, before=number + 1)
+        touched = arrived.select("fetch_id").distinct()
+        logged = narrowed_to(log.read(before=number), touched, ["fetch_id"])
+        begun = logged.join(touched, "fetch_id", "left_semi")
+        load.add_fetches(follow_fetches(arrived.unionByName(begun)), pages_may_follow=True).finish()
 
     return start_batches(pages, folder, load_batch, trigger)
 
@@ -51,7 +54,7 @@ def start_feed_load(docs: DataFrame, store: Store, folder: str, trigger: Trigger
     mark_note = Location(store.spark, f"{folder}/mark")
 
     def load_batch(batch: DataFrame, _: int) -> None:
-        Load(store, keep_late=True, mark_note=mark_note).add(feed_deliveries(batch)).finish()
+        Load(store, keep_late=True, mark_note=mark_note).add_docs(batch).finish()
 
     return start_batches(docs, folder, load_batch, trigger)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from missionlake.functions.launches import launch_mass
-from missionlake.operators.references import populate_batch
+from missionlake.operators.references import populate
 from missionlake.sources import inputs
 from missionlake.sources.scratch import scratch_path
 from missionlake.sources.tables import AppendTable, KeyedTable
@@ -69,7 +69,7 @@ def start_payload_enrichment(
     def enrich(batch: DataFrame, number: int) -> None:
         if table.has_commit(number):
             return
-        populated = populate_batch(table.absent(batch, ["record_id"]), "record_id", bookings)
+        populated = populate(table.absent(batch, ["record_id"]), "record_id", bookings)
         measures = {
             "resolved": F.array_size("payloads"),
             "total_mass_kg": launch_mass(),

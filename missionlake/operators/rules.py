@@ -56,7 +56,7 @@ def rule_table(schema: StructType = LAUNCH) -> list[Rule]:
 
 
 def breaches(document: str) -> str:
-    """SQL for the distinct ``path:problem`` words of a variant document; an empty list if it is valid.
+    """SQL for the sorted ``path:problem`` words of a variant document; an empty list if it is valid.
 
     A problem is missing, null, wrong_type or unreadable_date. Nothing below a breach is examined, and
     anything but an object gives the one word ``$:malformed``.
@@ -64,7 +64,7 @@ def breaches(document: str) -> str:
     rules = rule_table()
     table = f"from_json('{json.dumps([asdict(rule) for rule in rules])}', 'array<{_RULE_TYPE}>')"
     words = f"transform({_declared_values(document, _depth(rules))}, node -> {_breach()})"
-    found = let("rules", table, f"array_distinct(filter({words}, word -> word IS NOT NULL))")
+    found = let("rules", table, f"sort_array(array_distinct(filter({words}, word -> word IS NOT NULL)))")
     return f"IF({_is_object(document)}, {found}, array('$:malformed'))"
 
 

@@ -108,6 +108,10 @@ class Sequences:
         """Add columns that are computed from the row alone."""
         return replace(self, _rows=self._rows.withColumns(columns))
 
+    def where(self, condition: str) -> Sequences:
+        """Keep the rows that meet a condition; later aggregates see only those."""
+        return replace(self, _rows=self._rows.where(condition))
+
     def with_running(self, **running: Running) -> Sequences:
         """Add a column for each of the ``earlier``, ``later`` and ``overall`` aggregates."""
         if self._is_sliced is None:

@@ -1,4 +1,4 @@
-"""Audits of the source's records: keys, payload links, and agreement with the store."""
+"""Audits of the source's records: keys, payload links and masses, and agreement with the store."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from missionlake.sources import inputs
 from missionlake.sources.launches import launch_columns
 
 _COMPARED = ("date_utc", "flight_number", "launchpad", "name", "payloads", "rocket", "success")
+_KG_PER_POUND = 0.45359237
 
 
 def repeated_keys(records: DataFrame) -> DataFrame:
@@ -98,6 +99,28 @@ def store_differences(launches: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def mass_problems(payloads: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """The payloads whose mass in kilograms, the only one that the reports use, is in doubt.
+
+    It is ``only_in_pounds``, ``negative``, or the ``units_disagree`` by more than the tolerance and a
+    kilogram of rounding. ``kg_by_pounds`` is the mass that the other unit implies.
+    """
+    problem = f"""
+        CASE WHEN mass_kg IS NULL AND mass_lbs IS NOT NULL THEN 'only_in_pounds'
+             WHEN mass_kg < 0 THEN 'negative'
+             WHEN abs(mass_kg - kg_by_pounds) > 1 + {tolerance}D * mass_kg THEN 'units_disagree' END"""
+    return (
+        payloads.withColumn("kg_by_pounds", F.col("mass_lbs") * _KG_PER_POUND)
+        .selectExpr("payload_id", f"{problem} AS problem", "mass_kg", "kg_by_pounds")
+        .where("problem IS NOT NULL")
+    )
+
+
+def audit_payload_masses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payloads whose kilograms are negative, missing beside their pounds, or at odds with them."""
+    return mass_problems(inputs.payload_records(spark, data_dir))
+
+
 def audit_launch_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The launch ids that would break the store's key, harmless repeats told from conflicts."""
     return repeated_keys(inputs.launch_records(spark, data_dir))

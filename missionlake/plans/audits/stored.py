@@ -1,4 +1,4 @@
-"""Audits of the stored launches: their fields, dates, duplicates and freshness."""
+"""Audits of the stored launches: their integrity, fields, dates, duplicates and freshness."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from missionlake.functions.instants import DAY, SECOND, elapsed, instant_sql, period_no, utc_month
 from missionlake.operators.joins import salted_join
+from missionlake.operators.validation import check_documents
 from missionlake.schema import LAUNCH
 from missionlake.sources import inputs
 from missionlake.sources.launches import dated_launches, launch_columns
@@ -117,6 +118,32 @@ def load_freshness(launches: DataFrame) -> DataFrame:
     return months.withColumn("newest_launch_time", F.max("newest_launch_time").over(Window.orderBy("load_month")))
 
 
+def store_violations(launches: DataFrame) -> DataFrame:
+    """One row per id and broken guarantee of the store, with the number of ``rows`` that break it.
+
+    Parquet enforces no key and no constraint, so a store that was imported or written by another job can
+    hold a ``repeated_id``, a row whose document has ``another_id``, an ``upcoming`` launch, or a document
+    that a load would reject, for which the violation is the rule it breaks.
+    """
+    violations = """
+        array_compact(concat(
+            coalesce(split(reason, ' '), array()),
+            array(IF(launch_id != id, 'another_id', NULL), IF(launch.upcoming, 'upcoming', NULL))))"""
+    in_documents = (
+        check_documents(launches.select("id", "launch_data"), "launch_data")
+        .selectExpr("id", f"explode({violations}) AS violation")
+        .groupBy("id", "violation")
+        .agg(F.count("*").alias("rows"))
+    )
+    repeated = launches.groupBy("id").agg(F.lit("repeated_id"), F.count("*").alias("rows")).where("rows > 1")
+    return in_documents.union(repeated)
+
+
+def audit_store_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows that break the key, or that a load would not have let in."""
+    return store_violations(inputs.raw_launches(spark, data_dir))
+
+
 def profile_stored_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each top-level field is null or empty, and how many values it has."""
     return field_profile(inputs.raw_launches(spark, data_dir))

@@ -72,7 +72,8 @@ def frequent_customers(payloads: DataFrame, share: float = 0.01) -> DataFrame:
     sketches = bookings.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.expr(f"approx_top_k_accumulate(customer, {_COUNTERS})").alias("sketch"), F.count("*").alias("bookings")
     )
-    merged = sketches.agg(
+    # Without a grouping key a task with no rows would emit an empty sketch, which Spark cannot serialize.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {_COUNTERS})").alias("sketch"),
         F.sum("bookings").alias("total_bookings"),
     )

@@ -21,10 +21,9 @@ _STATE = ("launch_name", "launchpad", "date_utc", "upcoming", "success")
 
 def state_history(records: DataFrame) -> DataFrame:
     """Each run of equal consecutive versions as one state, valid until the next begins."""
-    versions = records.select("launch_id", *VERSION_ORDER, F.struct(*_STATE).alias("state")).distinct()
+    versions = records.select("launch_id", *VERSION_ORDER, F.struct(*_STATE).alias("state"))
     numbered = (
-        Sequences.of(versions, ["launch_id"], VERSION_ORDER)
-        .with_running(previous=earlier(F.max, F.struct(*VERSION_ORDER, "state")))
+        _with_previous(versions, "state", records.count())
         .with_columns(starts=F.expr("int(NOT state <=> previous.state)"))
         .with_running(
             states=earlier(F.sum, "starts"), valid_to=later(F.min, F.expr("IF(starts = 1, received_at, NULL)"))
@@ -43,16 +42,11 @@ def state_history(records: DataFrame) -> DataFrame:
 
 def schedule_slips(records: DataFrame) -> DataFrame:
     """How each launch's planned date moved before it first flew. Unreadable dates are ignored."""
-    versions = (
-        records.select("launch_id", *VERSION_ORDER, "upcoming", instant("date_utc").alias("time"))
-        .dropna(subset=["upcoming", "time"])
-        .distinct()
+    versions = records.select("launch_id", *VERSION_ORDER, "upcoming", instant("date_utc").alias("time"))
+    followed = _with_previous(versions.dropna(subset=["upcoming", "time"]), "time", records.count()).with_running(
+        has_flown=earlier(F.max, ~F.col("upcoming"))
     )
-    version = F.struct(*VERSION_ORDER, "time")
-    followed = Sequences.of(versions, ["launch_id"], VERSION_ORDER).with_running(
-        has_flown=earlier(F.max, ~F.col("upcoming")), previous=earlier(F.max, version)
-    )
-    plan = F.when(F.col("upcoming"), version)
+    plan = F.when(F.col("upcoming"), F.struct(*VERSION_ORDER, "time"))
     return (
         followed.rows.where("has_flown IS NOT TRUE")
         .groupBy("launch_id")
@@ -68,6 +62,15 @@ def schedule_slips(records: DataFrame) -> DataFrame:
     )
 
 
+def _with_previous(versions: DataFrame, value: str, row_count: int) -> Sequences:
+    """Each version once, with the ``previous`` one. Copies lie side by side and need no shuffle of their own."""
+    return (
+        Sequences.of(versions, ["launch_id"], VERSION_ORDER, row_count)
+        .with_running(previous=earlier(F.max, F.struct(*VERSION_ORDER, value)))
+        .where("NOT record_id <=> previous.record_id")
+    )
+
+
 def monthly_backlog(records: DataFrame) -> DataFrame:
     """Each pad's upcoming and overdue launches as they were known on the first of each month.
 

@@ -3,28 +3,40 @@
 from __future__ import annotations
 
 import logging
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from missionlake.functions.instants import from_micros
-from missionlake.plans.ingest.load import load_pages
+from missionlake.plans.ingest.fetch import fetch_pages
+from missionlake.plans.ingest.load import Load
 from missionlake.settings import LoadSettings
+from missionlake.sources.api import LaunchApi, Post, http_post
 from missionlake.sources.landing import read_landed_pages
 from missionlake.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
 
-def run_load(spark: SparkSession, settings: LoadSettings) -> DataFrame:
+def run_load(spark: SparkSession, settings: LoadSettings, post: Post = http_post) -> DataFrame:
     """Load the landed pages into the store and leave both of its main tables queryable by name.
 
+    If the settings name an API, the launches after the mark are first fetched with ``post`` into a new
+    folder below the landing folder, and only that folder is loaded.
+
     Returns one row: the mode, the mark, the launches inserted and the summary as read back by name.
     A failure is logged and raised, so that the scheduler sees it.
     """
     try:
         store = Store(spark, settings.store)
-        load = load_pages(store, read_landed_pages(spark, settings.pages), settings.keep_late)
+        load = Load(store, settings.keep_late)
+        landing = settings.pages
+        if settings.api_url:
+            fetch_id = time.time_ns() // 1000
+            landing = f"{landing}/fetch-{fetch_id}"
+            fetch_pages(spark, LaunchApi(settings.api_url, post=post), landing, load.number, fetch_id, load.bar)
+        load.add_pages(read_landed_pages(spark, landing)).finish()
         store.register(settings.database)
         prefix = f"{settings.database}." if settings.database else ""
         logger.info("The store holds %d launches", spark.table(f"{prefix}raw_launches").count())

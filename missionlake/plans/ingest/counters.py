@@ -76,6 +76,62 @@ def lost_late_launches(docs: DataFrame, launches: DataFrame) -> DataFrame:
     )
 
 
+def rejected_launches(docs: DataFrame, launches: DataFrame) -> DataFrame:
+    """The launch ids of the feed that had a document rejected, and the ``fate`` of each.
+
+    It is ``stored`` if the store holds the id anyway, ``recovered`` if the feed also has a valid report of
+    the flight, and otherwise ``lost``: the launch is in no report until its document is mended.
+    ``last_reason`` and ``last_doc_id`` are those of the latest rejection.
+    """
+    rejection = "IF(status = 'valid', NULL, struct(turn, source_id, reason))"
+    per_id = (
+        judged_docs(docs)
+        .where("id IS NOT NULL")
+        .groupBy("id")
+        .agg(
+            F.expr("count_if(status != 'valid')").alias("rejections"),
+            F.expr("count_if(status = 'valid' AND NOT upcoming)").alias("valid_reports"),
+            F.expr(f"max({rejection})").alias("last"),
+        )
+        .where("rejections > 0")
+    )
+    return per_id.join(launches.selectExpr("id", "true AS is_stored"), "id", "left").selectExpr(
+        "id",
+        "CASE WHEN is_stored THEN 'stored' WHEN valid_reports > 0 THEN 'recovered' ELSE 'lost' END AS fate",
+        "rejections",
+        "valid_reports",
+        "last.source_id AS last_doc_id",
+        "last.reason AS last_reason",
+    )
+
+
+def load_position(launches: DataFrame) -> DataFrame:
+    """One row: the ``mode`` and ``mark`` of the next load, and the launch that sets the mark.
+
+    A single launch dated far ahead bars all true ones, so this is the first thing to look at when loads
+    stop adding launches. Ties go to the higher id.
+    """
+    newest = "max(IF(launch_time IS NULL, NULL, struct(launch_time, id)))"
+    return launch_columns(launches, "id", "launch_time", "ingested_at").selectExpr(
+        "IF(count(launch_time) = 0, 'backfill', 'incremental') AS mode",
+        "max(launch_time) AS mark",
+        f"{newest}.id AS mark_launch_id",
+        "count(*) AS launches",
+        "count_if(launch_time IS NULL) AS unreadable_dates",
+        "count_if(launch_time > ingested_at) AS stored_before_flight",
+    )
+
+
+def store_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the next load would start, and which launch decides that."""
+    return load_position(inputs.raw_launches(spark, data_dir))
+
+
+def audit_rejected_launches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The launches that validation turned away, and whether a good copy made up for it."""
+    return rejected_launches(inputs.launch_docs(spark, data_dir), inputs.raw_launches(spark, data_dir))
+
+
 def ingest_run_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered document accounted for: invalid, upcoming, not newer, stored, duplicate or new."""
     return run_counters(inputs.api_pages(spark, data_dir), inputs.raw_launches(spark, data_dir))

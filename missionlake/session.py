@@ -12,10 +12,12 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy INT96, these timestamps carry statistics by which scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One load generates more classes than the default cache of 100 holds, so each batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The active session, or a new one. Sizing and the master are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("missionlake")
-    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+    """The active session as it is, or a new one. Sizing and the master are left to ``spark-submit``."""
+    builder = SparkSession.builder.appName("missionlake").config(map={**_DEFAULTS, **(settings or {})})
+    return SparkSession.getActiveSession() or builder.getOrCreate()

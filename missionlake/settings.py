@@ -18,12 +18,14 @@ class MissingSettings(ValueError):
 class LoadSettings:
     """Where a load reads and writes.
 
-    ``pages`` is the landing folder and ``store`` the store's. With a ``database`` the two main tables
-    are kept in its catalog. ``keep_late`` also stores launches at or before the high-water mark.
+    ``pages`` is the landing folder and ``store`` the store's. With an ``api_url`` the pages are fetched
+    first. With a ``database`` the two main tables are kept in its catalog. ``keep_late`` also stores
+    launches at or before the high-water mark.
     """
 
     pages: str
     store: str
+    api_url: str | None = None
     database: str | None = None
     keep_late: bool = False
 
@@ -34,7 +36,7 @@ class LoadSettings:
         """Take each location from the arguments, or else from ``MISSIONLAKE_<NAME>``."""
         values = {
             name: given.get(name) or environment.get(_PREFIX + name.upper()) or None
-            for name in (*_REQUIRED, "database")
+            for name in (*_REQUIRED, "api_url", "database")
         }
         missing = [f"--{name} or {_PREFIX}{name.upper()}" for name in _REQUIRED if not values[name]]
         if missing:

@@ -69,17 +69,23 @@ def replay(
 ) -> None:
     """Let the rows arrive as files, batch by batch, and run a stream to its end after each.
 
-    Every batch after the first is thus handled by a stream that resumes from its checkpoint. ``start``
-    gets the stream of arriving rows, which ``read`` makes from their folder if they are not Parquet.
+    Every batch after the first is thus handled by a stream that resumes from its checkpoint, and a replay
+    that was stopped goes on where it was. ``start`` gets the stream of arriving rows, which ``read`` makes
+    from their folder if they are not Parquet.
     """
     spark = rows.sparkSession
     waiting, inbox = (Location(spark, f"{folder}/{name}") for name in ("waiting", "inbox"))
-    rows.withColumn("batch", batch_no).write.partitionBy("batch").save(waiting.path, file_format)
+    if not waiting.exists():
+        with Location(spark, folder).temporary_child("_pending") as pending:
+            rows.withColumn("batch", batch_no).write.partitionBy("batch").save(pending.path, file_format)
+            pending.move_to(waiting)
     inbox.create()
     if read:
         stream = read(inbox.path)
     else:
         stream = spark.readStream.schema(rows.schema).parquet(inbox.path, recursiveFileLookup=True)
+    if inbox.names():
+        start(stream).awaitTermination()
     batches = [name for name in waiting.names() if name.startswith("batch=")]
     for name in sorted(batches, key=lambda name: int(name.partition("=")[2])):
         (waiting / name).move_to(inbox / name)

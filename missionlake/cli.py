@@ -13,7 +13,7 @@ from missionlake.catalog import JOBS, TOPICS
 from missionlake.plans.ingest.command import run_load
 from missionlake.plans.reports.adhoc import run_sql_file
 from missionlake.plans.reports.headline import REPORTS, publish_reports
-from missionlake.session import get_session
+from missionlake.runtime.session import get_session
 from missionlake.settings import LoadSettings, MissingSettings
 from missionlake.sources.inputs import RAW_LAUNCHES
 from missionlake.sources.landing import stream_landed_pages

@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from missionlake.functions.instants import elapsed, instant_sql, same_zoning
 
 
+def launch_mass_sql(payloads: str) -> str:
+    """``launch_mass`` as SQL text, for use inside larger SQL expressions."""
+    return f"aggregate({payloads}.mass_kg, double(NULL), (mass, more) -> coalesce(mass + more, mass, more))"
+
+
 def launch_mass(payloads: str = "payloads") -> Column:
     """The sum of the known payload masses, or null if none is known.
 
     The list is summed within its row, which spares the reports a shuffle per launch.
     """
-    return F.expr(
-        f"aggregate({payloads}.mass_kg, double(NULL), (mass, more) -> coalesce(mass + more, mass, more))"
-    )
+    return F.expr(launch_mass_sql(payloads))
 
 
 def launch_delay(fire_text: str = "static_fire_date_utc", launch_text: str = "date_utc") -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from missionlake.operators.joins import salted_join
-from missionlake.sources.scratch import counted, materialized
+from missionlake.runtime.scratch import counted, materialized
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from missionlake.operators.joins import salted_join
 from missionlake.operators.sequences import Sequences, earlier
-from missionlake.sources.scratch import materialized, measured
+from missionlake.runtime.scratch import counted, materialized, measured
 
 
 def trailing_sums(rows: DataFrame, key: str, length: int, values: Sequence[str]) -> DataFrame:
@@ -21,6 +21,7 @@ def trailing_sums(rows: DataFrame, key: str, length: int, values: Sequence[str])
     tail of the block before. Both are running sums. Nothing is subtracted, so one huge value does
     not leave rounding errors in later periods.
     """
+    rows, size = counted(rows)
     nothing = ", ".join(f"IF(false, {value}, NULL)" for value in values)
     # In a head a row counts for rows at its own offset, in a tail it does not: hence the turns.
     marks = rows.selectExpr(
@@ -36,7 +37,7 @@ def trailing_sums(rows: DataFrame, key: str, length: int, values: Sequence[str])
             block,     'tail', -at, 0, true,  {nothing}
         ) AS (block, side, at, turn, asks, {', '.join(values)})""",
     )
-    sums = Sequences.of(marks, [key, "block", "side"], ["at", "turn", "id"]).with_running(
+    sums = Sequences.of(marks, [key, "block", "side"], ["at", "turn", "id"], 4 * size).with_running(
         **{f"_{value}": earlier(F.sum, value) for value in values}
     )
     halves = sums.rows.where("asks").groupBy("id", key, "time")
@@ -59,8 +60,9 @@ def _ranked(periods: DataFrame, key: str) -> DataFrame:
 
     The later partners of a period are the ranks above its ``rank`` up to its ``reach``.
     """
+    periods, size = counted(periods)
     edges = periods.selectExpr(key, "id", "stack(2, start, 0, `end`, 1) AS (at, closes)")
-    swept = Sequences.of(edges, [key], ["at", "closes", "id"]).with_running(
+    swept = Sequences.of(edges, [key], ["at", "closes", "id"], 2 * size).with_running(
         opened=earlier(F.sum, 1 - F.col("closes")), closed=earlier(F.sum, "closes")
     )
     at_start = F.col("closes") == 0

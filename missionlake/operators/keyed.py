@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from missionlake.operators.joins import join_on
-from missionlake.sources.files import reads_at_most
+from missionlake.runtime.files import reads_at_most
 
 # The keys of a batch are broadcast up to this many bytes, counting a fixed overhead for each.
 BROADCAST_BYTES = 32 << 20
@@ -54,15 +54,18 @@ def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
 def absent_rows(
     rows: DataFrame, stored: DataFrame | None, keys: Sequence[str], order: Sequence[str] = ()
 ) -> DataFrame:
-    """One row for each key of ``rows`` that ``stored``, which is unique in the keys, lacks.
+    """One row for each key of ``rows`` that ``stored`` lacks, null matching null.
 
     Of several rows with a key the first in ``order`` is taken; give no order if they are copies.
     ``rows`` is read more than once. ``stored`` is None where nothing is stored yet.
+
+    The stored keys line up ahead of the rows, so one shuffle settles both the copies and the conflicts.
     """
-    distinct = first_per_key(rows, keys, order) if order else rows.dropDuplicates(list(keys))
-    if stored is None:
-        return distinct
-    return join_on(distinct, narrowed_to(stored.select(*keys), rows, keys), keys, "left_anti")
+    candidates = rows.withColumn("_is_new", F.lit(True))
+    if stored is not None:
+        taken = narrowed_to(stored.select(*keys), rows, keys).withColumn("_is_new", F.lit(False))
+        candidates = candidates.unionByName(taken, allowMissingColumns=True)
+    return first_per_key(candidates, keys, ["_is_new", *order]).where("_is_new").drop("_is_new")
 
 
 def _pick(

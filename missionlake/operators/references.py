@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from missionlake.operators.joins import salted_join
 from missionlake.operators.keyed import narrowed_to
-from missionlake.sources.scratch import measured
+from missionlake.runtime.scratch import measured
 
 
 def populate(rows: DataFrame, key: str, payloads: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from missionlake.operators.joins import SAMPLED_PER_PART, join_on, skew_sample
-from missionlake.sources.scratch import counted
+from missionlake.runtime.scratch import counted
 
 Aggregate = Callable[[Column | str], Column]
 
@@ -47,11 +47,15 @@ class Running:
         return merge(across_slices, within_slice)
 
 
-def earlier(aggregate: Aggregate, value: Column | str) -> Running:
-    """``F.sum``, ``F.min`` or ``F.max`` over the earlier rows of a key; null if there are none.
+class _Previous(Running):
+    """The greatest earlier value of a struct that starts with the order, which is simply the one before."""
+
+    def over(self, value: Column | str, groups: Sequence[str], order: Sequence[str]) -> Column:
+        return F.lag(value).over(Window.partitionBy(*groups).orderBy(*order))
 
-    The maximum of a struct that starts with the order columns is the row just before.
-    """
+
+def earlier(aggregate: Aggregate, value: Column | str) -> Running:
+    """``F.sum``, ``F.min`` or ``F.max`` over the earlier rows of a key; null if there are none."""
     return Running(aggregate, value, F.asc)
 
 
@@ -112,6 +116,10 @@ class Sequences:
         """Keep the rows that meet a condition; later aggregates see only those."""
         return replace(self, _rows=self._rows.where(condition))
 
+    def with_previous(self, *columns: str, **running: Running) -> Sequences:
+        """``with_running``, and ``previous``: the order and the named columns of the row just before."""
+        return self.with_running(previous=_Previous(F.max, F.struct(*self._order, *columns), F.asc), **running)
+
     def with_running(self, **running: Running) -> Sequences:
         """Add a column for each of the ``earlier``, ``later`` and ``overall`` aggregates."""
         if self._is_sliced is None:

@@ -9,10 +9,10 @@ from pyspark.sql.types import ArrayType, StructType
 from missionlake.functions.instants import DAY, SECOND, elapsed, instant_sql, period_no, utc_month
 from missionlake.operators.joins import salted_join
 from missionlake.operators.validation import check_documents
-from missionlake.schema import LAUNCH
+from missionlake.runtime.scratch import counted
+from missionlake.schema import INTEGER, LAUNCH
 from missionlake.sources import inputs
 from missionlake.sources.launches import dated_launches, launch_columns
-from missionlake.sources.scratch import counted
 
 _LATE_SECONDS = 2 * DAY // SECOND
 # Each launch in a crowded cell has many partners, so such cells are split early.
@@ -24,28 +24,23 @@ def field_profile(launches: DataFrame) -> DataFrame:
 
     Values are counted per value first, which spreads a field over all tasks.
     """
-    plain = [f.name for f in LAUNCH if not isinstance(f.dataType, (ArrayType, StructType))]
-    members = launches.selectExpr(
-        "explode(CAST(parse_json(launch_data) AS MAP<STRING, VARIANT>)) AS (field_name, value)"
-    ).withColumns({"is_plain": F.col("field_name").isin(plain), "is_null": F.is_variant_null("value")})
-    text = F.when(F.col("is_plain"), F.col("value").cast("string"))
-    is_empty = F.when(F.col("is_plain"), F.col("text") == "").otherwise(
-        F.expr("try_variant_get(value, '$[0]') IS NULL AND schema_of_variant(value) = 'ARRAY<VOID>'")
-    )
+    is_plain = F.col("field_name").isin([f.name for f in LAUNCH if not isinstance(f.dataType, (ArrayType, StructType))])
+    is_integer = F.col("field_name").isin([f.name for f in LAUNCH if f.dataType == INTEGER])
+    text = F.col("text")
+    value = F.when(is_integer & text.contains("."), text.try_cast("decimal(19)").cast("string")).when(is_plain, text)
     return (
-        members.withColumn("text", text)
-        .groupBy("field_name", "is_plain", "text")
+        launches.selectExpr("explode(from_json(launch_data, 'map<string, string>')) AS (field_name, text)")
+        .groupBy("field_name", value.alias("value"))
         .agg(
             F.count("*").alias("documents"),
-            F.count_if("is_null").alias("null_values"),
-            F.count_if(is_empty).alias("empty_values"),
+            F.count_if(text.isNull()).alias("null_values"),
+            F.count_if(text == F.when(is_plain, "").otherwise("[]")).alias("empty_values"),
         )
-        .groupBy("field_name", "is_plain")
+        .groupBy("field_name")
         .agg(
             *(F.sum(name).alias(name) for name in ("documents", "null_values", "empty_values")),
-            F.when(F.col("is_plain"), F.count("text")).alias("distinct_values"),
+            F.when(is_plain, F.count("value")).alias("distinct_values"),
         )
-        .drop("is_plain")
     )
 
 

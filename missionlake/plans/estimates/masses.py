@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from missionlake.operators.joins import salted_join
+from missionlake.runtime.scratch import measured, scratch_path
 from missionlake.sources import inputs
-from missionlake.sources.scratch import measured, scratch_path
 from missionlake.sources.tables import SnapshotTable
 
 logger = logging.getLogger(__name__)

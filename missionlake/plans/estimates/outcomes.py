@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from missionlake.functions.instants import DAY, elapsed, instant_sql
+from missionlake.runtime.scratch import materialized, measured
 from missionlake.sources import inputs
 from missionlake.sources.launches import dated_launches
-from missionlake.sources.scratch import materialized, measured
 
 CUTOFF = "2023-01-01"
 

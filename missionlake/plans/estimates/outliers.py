@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from missionlake.operators.joins import salted_join
+from missionlake.runtime.scratch import counted
 from missionlake.sources import inputs
 from missionlake.sources.launches import launch_columns
-from missionlake.sources.scratch import counted
 
 # Fewer values than this say too little about a rocket to call any of them unusual.
 _LEAST_VALUES = 20
@@ -29,8 +29,8 @@ def unusual_launches(launches: DataFrame) -> DataFrame:
 
     The norms are quantiles, so the launches that they are meant to catch do not shift them.
     """
-    columns = ("total_mass_kg", "launch_delay_seconds", "core_count")
-    rows, size = counted(launch_columns(launches, "id", "name", "rocket", *columns).toDF("id", "name", "rocket", "mass", "delay", "cores"))
+    measures = {"total_mass_kg": "mass", "launch_delay_seconds": "delay", "core_count": "cores"}
+    rows, size = counted(launch_columns(launches, "id", "name", "rocket", *measures).withColumnsRenamed(measures))
     norms = rows.groupBy("rocket").agg(
         _quantiles("IF(mass > 0, mass, NULL)", 0.5, 0.95).alias("masses"),
         _quantiles("IF(delay > 0, delay, NULL)", 0.25, 0.5, 0.75).alias("delays"),

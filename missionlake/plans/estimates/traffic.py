@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from missionlake.functions.instants import utc_month
+from missionlake.runtime.scratch import measured
 from missionlake.sources import inputs
 from missionlake.sources.launches import dated_launches
-from missionlake.sources.scratch import measured
 
 # The trend of all launches is fitted to at most this many years.
 _TREND_YEARS = 6

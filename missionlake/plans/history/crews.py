@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from missionlake.functions import json_values
 from missionlake.operators.joins import salted_join
+from missionlake.runtime.scratch import materialized, measured
 from missionlake.sources import inputs
 from missionlake.sources.launches import launch_columns
-from missionlake.sources.scratch import materialized, measured
 
 
 def crew_history(launches: DataFrame) -> DataFrame:

@@ -9,18 +9,17 @@ from missionlake.functions.instants import elapsed
 from missionlake.operators.graphs import components, nearest_sources
 from missionlake.operators.joins import salted_join
 from missionlake.operators.sequences import Sequences, earlier
+from missionlake.runtime.scratch import materialized, measured
 from missionlake.sources import inputs
 from missionlake.sources.launches import dated_launches, launch_columns
-from missionlake.sources.scratch import materialized, measured
 
 
 def success_streaks(launches: DataFrame) -> DataFrame:
     """Each rocket's unbroken runs of successes and the failure that ended each. Unknown outcomes are skipped."""
-    order = ["launch_time", "id"]
     decided = dated_launches(launches, "id", "rocket", "success").where("success IS NOT NULL")
     careers = (
-        Sequences.of(decided, ["rocket"], order)
-        .with_running(previous=earlier(F.max, F.struct(*order, "success")))
+        Sequences.of(decided, ["rocket"], ["launch_time", "id"])
+        .with_previous("success")
         .with_columns(starts=F.expr("int(success AND previous.success IS NOT TRUE)"))
         .with_running(streaks=earlier(F.sum, "starts"))
     )
@@ -39,7 +38,6 @@ def success_streaks(launches: DataFrame) -> DataFrame:
 
 def core_flights(launches: DataFrame) -> DataFrame:
     """Each core's flights in order, with turnaround times and a check of the declared flight count."""
-    order = ["launch_time", "launch_id"]
     flights = (
         dated_launches(launches, "id", "cores.core", "cores.flight", "cores.landing_success")
         .selectExpr(
@@ -49,8 +47,8 @@ def core_flights(launches: DataFrame) -> DataFrame:
         )
         .withColumnsRenamed({"core": "core_id", "flight": "declared_flight"})
     )
-    careers = Sequences.of(flights, ["core_id"], order).with_running(
-        flown=earlier(F.sum, F.lit(1)), previous=earlier(F.max, F.struct(*order, "landing_success"))
+    careers = Sequences.of(flights, ["core_id"], ["launch_time", "launch_id"]).with_previous(
+        "landing_success", flown=earlier(F.sum, F.lit(1))
     )
     return careers.rows.withColumn("flight_no", F.expr("coalesce(flown, 0) + 1")).select(
         "core_id",

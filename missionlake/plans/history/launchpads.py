@@ -17,10 +17,9 @@ _ENDLESS_WINDOW = 10**12
 
 def turnarounds(launches: DataFrame) -> DataFrame:
     """For each launch, the one before it on its pad, the time between them, and whether that is a record."""
-    order = ["launch_time", "id"]
     pads = (
-        Sequences.of(dated_launches(launches, "id", "launchpad"), ["launchpad"], order)
-        .with_running(ahead=earlier(F.sum, F.lit(1)), previous=earlier(F.max, F.struct(*order)))
+        Sequences.of(dated_launches(launches, "id", "launchpad"), ["launchpad"], ["launch_time", "id"])
+        .with_previous(ahead=earlier(F.sum, F.lit(1)))
         .with_columns(turnaround_seconds=elapsed("previous.launch_time", "launch_time"))
         .with_running(record=earlier(F.min, "turnaround_seconds"))
     )

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from missionlake.functions.instants import elapsed, instant, instant_sql, utc_month
 from missionlake.operators.keyed import last_per_key
 from missionlake.operators.sequences import Sequences, earlier, later
+from missionlake.runtime.scratch import scratch_path
 from missionlake.sources import inputs
 from missionlake.sources.inputs import VERSION_ORDER
-from missionlake.sources.scratch import scratch_path
 from missionlake.sources.tables import SnapshotTable
 
 _STATE = ("launch_name", "launchpad", "date_utc", "upcoming", "success")
@@ -66,7 +66,7 @@ def _with_previous(versions: DataFrame, value: str, row_count: int) -> Sequences
     """Each version once, with the ``previous`` one. Copies lie side by side and need no shuffle of their own."""
     return (
         Sequences.of(versions, ["launch_id"], VERSION_ORDER, row_count)
-        .with_running(previous=earlier(F.max, F.struct(*VERSION_ORDER, value)))
+        .with_previous(value)
         .where("NOT record_id <=> previous.record_id")
     )
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from missionlake.concurrency import concurrently
 from missionlake.functions.instants import elapsed, from_micros
 from missionlake.plans.ingest.load import admission, judged_docs, judged_pages
 from missionlake.plans.ingest.pages import follow_fetches
+from missionlake.runtime.concurrency import concurrently
+from missionlake.runtime.scratch import counted
 from missionlake.sources import inputs
 from missionlake.sources.launches import launch_columns
-from missionlake.sources.scratch import counted
 
 
 def newest_launch_time(launches: DataFrame) -> int | None:

@@ -9,10 +9,13 @@ from missionlake.functions import json_values
 from missionlake.functions.launches import launch_delay, launch_mass
 from missionlake.operators.references import as_document_payloads, populate
 from missionlake.operators.validation import broken_rules, check_documents, stored_form
+from missionlake.runtime.scratch import scratch_path
 from missionlake.sources import inputs
-from missionlake.sources.scratch import scratch_path
 from missionlake.sources.tables import SnapshotTable
 
+# Only a text that matches is worth parsing: the key before a list of strings, or an escape that could hide the key.
+_MAY_LIST_IDS = r'"payloads"\s*:\s*\[\s*"|\\u00[67]'
+
 
 def routed_docs(docs: DataFrame) -> DataFrame:
     """Rows of the feed with their verdict, their id, and their ``route``: accepted or quarantine."""
@@ -49,8 +52,10 @@ def repaired_docs(docs: DataFrame, payloads: DataFrame) -> DataFrame:
     """
     ids = f"""transform(try_variant_get({json_values.parse('doc')}, '$.payloads', 'array<variant>'),
                         entry -> {json_values.as_text('entry')})"""
-    unpopulated = docs.selectExpr("*", f"explode(array({ids})) AS payload_ids").where(
-        "array_size(payload_ids) > 0 AND forall(payload_ids, id -> id IS NOT NULL)"
+    unpopulated = (
+        docs.where(F.col("doc").rlike(_MAY_LIST_IDS))
+        .selectExpr("*", f"explode(array({ids})) AS payload_ids")
+        .where("array_size(payload_ids) > 0 AND forall(payload_ids, id -> id IS NOT NULL)")
     )
     mended = populate(unpopulated, "doc_id", payloads).selectExpr(
         *docs.columns,

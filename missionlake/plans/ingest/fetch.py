@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from missionlake.functions.instants import spelled
 from missionlake.plans.ingest.pages import opened
+from missionlake.runtime.scratch import measured, scratch_scope
 from missionlake.sources.api import LaunchApi
 from missionlake.sources.landing import land_pages
-from missionlake.sources.scratch import measured, scratch_scope
 
 logger = logging.getLogger(__name__)
 

@@ -13,13 +13,13 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from missionlake.concurrency import concurrently
 from missionlake.functions.instants import from_micros, spelled
 from missionlake.operators.validation import check_documents, stored_form
 from missionlake.plans.ingest.pages import Fetches, follow_fetches, unpacked
-from missionlake.sources.files import Location
+from missionlake.runtime.concurrency import concurrently
+from missionlake.runtime.files import Location
+from missionlake.runtime.scratch import counted, materialized, measured, scratch_scope
 from missionlake.sources.launches import with_typed_columns
-from missionlake.sources.scratch import counted, materialized, measured, scratch_scope
 from missionlake.sources.store import ORIGIN, Store
 
 logger = logging.getLogger(__name__)

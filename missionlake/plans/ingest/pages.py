@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from missionlake.functions import json_values
 from missionlake.functions.json_values import let
 from missionlake.operators.sequences import Sequences, earlier, overall
+from missionlake.runtime.scratch import counted, measured, scratch_path
 from missionlake.sources import inputs
 from missionlake.sources.landing import land_pages, read_landed_pages
-from missionlake.sources.scratch import counted, measured, scratch_path
 from missionlake.sources.store import FAILED_FETCHES
 from missionlake.sources.tables import SnapshotTable
 

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from missionlake.functions.instants import instant, same_zoning
 from missionlake.functions.launches import launch_delay, launch_mass
-from missionlake.operators.keyed import last_per_key
+from missionlake.operators.keyed import first_per_key, last_per_key, narrowed_to
 from missionlake.operators.references import as_document_payloads, populate
-from missionlake.operators.sequences import Sequences, earlier, later
+from missionlake.operators.sequences import Sequences, earlier, overall
+from missionlake.runtime.scratch import materialized, scratch_path
 from missionlake.schema import LAUNCH
 from missionlake.sources import inputs
 from missionlake.sources.api import PAGE_SIZE
 from missionlake.sources.landing import land_pages
 from missionlake.sources.launches import launch_columns
-from missionlake.sources.scratch import materialized, scratch_path
 from missionlake.sources.tables import SnapshotTable
 
 _CORRECTABLE = ("name", "launchpad", "date_utc", "success")
@@ -79,27 +79,26 @@ def merge_corrections(target: DataFrame, records: DataFrame) -> DataFrame:
 
 def paged_launches(records: DataFrame, since: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """The launches whose latest version is dated after ``since``, by flight number, cut into pages."""
-    after = F.col("launch_time") > F.expr("since")
-    kept = (
-        latest_versions(records, "flight_number", "date_utc")
-        .withColumn("since_text", F.lit(since))
-        .withColumns({"launch_time": instant("date_utc"), "since": instant("since_text")})
-        .where(after)
-        .select("launch_id", "record_id", "flight_number", F.isnull("flight_number").alias("unnumbered"))
+    kept = _dated_after(latest_versions(records, "flight_number", "date_utc"), since).selectExpr(
+        "launch_id", "record_id", "flight_number", "flight_number IS NULL AS unnumbered"
     )
     ordered = Sequences.of(kept, [], ["unnumbered", "flight_number", "launch_id"]).with_running(
-        ahead=earlier(F.sum, F.lit(1)), behind=later(F.sum, F.lit(1))
+        ahead=earlier(F.sum, F.lit(1)), launches=overall(F.sum, F.lit(1))
     )
-    return ordered.rows.fillna(0, ["ahead", "behind"]).selectExpr(
+    return ordered.rows.fillna(0, ["ahead"]).selectExpr(
         "launch_id",
         "record_id",
         "flight_number",
         f"ahead DIV {page_size} + 1 AS page_no",
         f"int(ahead % {page_size}) AS doc_index",
-        f"ahead % {page_size} + behind >= {page_size} AS has_next_page",
+        f"page_no * {page_size} < launches AS has_next_page",
     )
 
 
+def _dated_after(versions: DataFrame, since: str) -> DataFrame:
+    return versions.withColumn("since", F.lit(since)).where(instant("date_utc") > instant("since")).drop("since")
+
+
 def export_pages(
     records: DataFrame, folder: str, since: str, payloads: DataFrame | None = None, fetch_id: int = 1
 ) -> DataFrame:
@@ -110,7 +109,8 @@ def export_pages(
     documents join their places afterwards.
     """
     places = materialized(paged_launches(records, since))
-    versions = records.dropDuplicates(["record_id"]).join(
+    wanted = narrowed_to(_dated_after(records, since), places, ["record_id"])
+    versions = first_per_key(wanted, ["record_id"], ["received_at"]).join(
         places.select("record_id", "page_no", "doc_index", "has_next_page"), "record_id"
     )
     if payloads is None:

@@ -11,17 +11,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from missionlake.concurrency import concurrently
 from missionlake.functions.instants import from_micros
 from missionlake.plans.ingest.command import run_load
 from missionlake.plans.ingest.load import Load, catch_up, load_documents, load_pages
 from missionlake.plans.ingest.pages import landed_api_pages
 from missionlake.plans.reports.headline import headline_figures, publish_reports
+from missionlake.runtime.concurrency import concurrently
+from missionlake.runtime.scratch import scratch_path
 from missionlake.settings import LoadSettings
 from missionlake.sources import inputs
 from missionlake.sources.landing import land_pages
 from missionlake.sources.launches import launch_columns
-from missionlake.sources.scratch import scratch_path
 from missionlake.sources.store import Store
 
 

@@ -11,18 +11,25 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from missionlake.functions.instants import instant_sql
+from missionlake.functions.json_values import json_type, let
+from missionlake.functions.launches import launch_mass_sql
 from missionlake.operators.totals import MEASURES, launch_totals, summary_row
 from missionlake.sources import inputs
 from missionlake.sources.launches import launch_columns
 
 EXAMPLES = Path(__file__).with_name("examples")
 
+_AT_PATH = "try_variant_get(parse_json(document), path)"
 # SQL functions that the files can call. Catalyst inlines them like any built-in expression.
 _FUNCTIONS = {
     "instant(text STRING) RETURNS TIMESTAMP_LTZ": instant_sql("text"),
-    "launch_mass(document STRING) RETURNS DOUBLE": """
-        aggregate(from_json(document, 'payloads array<struct<mass_kg: double>>').payloads.mass_kg,
-                  double(NULL), (mass, more) -> coalesce(mass + more, mass, more))""",
+    "launch_mass(document STRING) RETURNS DOUBLE": launch_mass_sql(
+        "from_json(document, 'payloads array<struct<mass_kg: double>>').payloads"
+    ),
+    "json_extract(document STRING, path STRING) RETURNS STRING": f"to_json({_AT_PATH})",
+    "json_extract_scalar(document STRING, path STRING) RETURNS STRING": let(
+        "found", _AT_PATH, f"IF({json_type('found')} IN ('array', 'object'), NULL, string(found))"
+    ),
 }
 
 
@@ -39,7 +46,14 @@ def run_sql_file(
     """The result of the statement in a local file, with ``:name`` markers bound to the parameters.
 
     Beside Spark's own ways into JSON, such as ``parse_json(launch_data):links.webcast::string``, a
-    file can call ``instant(date text)`` and ``launch_mass(launch_data)``.
+    file can call:
+
+    * ``instant(text)``: the instant of a date text, null if it is unreadable;
+    * ``launch_mass(document)``: the sum of the known payload masses;
+    * ``json_extract(document, path)``: the JSON text at a path such as ``$.links.patch``;
+    * ``json_extract_scalar(document, path)``: a plain value as text, null for a list or an object.
+
+    A list is unnested with ``LATERAL VIEW [OUTER] explode(parse_json(launch_data):payloads::array<string>)``.
     """
     for signature, body in _FUNCTIONS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")

@@ -12,11 +12,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from missionlake.concurrency import concurrently
 from missionlake.functions.instants import HOUR, elapsed
+from missionlake.runtime.concurrency import concurrently
+from missionlake.runtime.scratch import materialized, scratch_scope
 from missionlake.sources import inputs
 from missionlake.sources.launches import launch_columns
-from missionlake.sources.scratch import materialized, scratch_scope
 from missionlake.sources.tables import SnapshotTable
 
 REPORT_COLUMNS = (

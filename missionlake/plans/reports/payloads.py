@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from missionlake.operators.joins import salted_join
+from missionlake.runtime.scratch import counted
 from missionlake.sources import inputs
 from missionlake.sources.launches import launch_columns
-from missionlake.sources.scratch import counted
 
 # The customers of a launch are paired in tiles of this many by this many.
 _TILE = 256
@@ -83,6 +83,8 @@ def customer_pairs(launches: DataFrame) -> DataFrame:
         .groupBy("names")
         .agg(F.count("*").alias("launches"))
     )
+    # Tiles are small beside the pairs they make, so their size must not decide the number of tasks.
+    tasks = int(launches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     starts = f"explode(sequence({{}}, greatest(array_size(names), 1), {_TILE}))"
     tiles = (
         parties.selectExpr("*", f"{starts.format(1)} AS row_start")
@@ -92,7 +94,7 @@ def customer_pairs(launches: DataFrame) -> DataFrame:
             f"slice(names, row_start, {_TILE}) AS lower_names",
             f"slice(names, column_start, {_TILE}) AS higher_names",
         )
-        .repartition("lower_names", "higher_names")
+        .repartition(tasks, "lower_names", "higher_names")
     )
     shared, size = counted(
         tiles.selectExpr("launches", "higher_names", "explode(lower_names) AS customer_a")

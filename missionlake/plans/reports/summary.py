@@ -16,9 +16,9 @@ from missionlake.operators.totals import (
     summary_figures,
     summary_row,
 )
+from missionlake.runtime.scratch import scratch_path
 from missionlake.sources import inputs
 from missionlake.sources.launches import launch_columns
-from missionlake.sources.scratch import scratch_path
 from missionlake.sources.store import SUMMARY
 from missionlake.sources.tables import SnapshotTable
 

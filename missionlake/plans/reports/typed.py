@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from missionlake.runtime.scratch import scratch_path
 from missionlake.sources import inputs
 from missionlake.sources.launches import TYPED_COLUMNS, launch_columns
-from missionlake.sources.scratch import scratch_path
 from missionlake.sources.tables import SnapshotTable
 
 

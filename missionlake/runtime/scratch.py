@@ -15,7 +15,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from missionlake.sources.files import Location
+from missionlake.runtime.files import Location
 
 _scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[tuple[str, str], str] = {}

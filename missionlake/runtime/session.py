@@ -14,6 +14,11 @@ _DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One load generates more classes than the default cache of 100 holds, so each batch would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The state of a stream can have a row for every launch, which the default store would hold on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -1 +1 @@
-"""Where data is read from and written to: landed files, the store and scratch space."""
+"""Where data is read from and written to: the API, landed files, input tables and the store."""

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from missionlake.sources.files import reads_at_most
+from missionlake.runtime.files import reads_at_most
 
 API_PAGES = """
     fetch_id bigint, page_no int, run_no int, fetched_at timestamp_ltz, http_status int, body string"""

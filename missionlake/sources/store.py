@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from missionlake.operators.totals import TOTALS, combined_totals, launch_totals, summary_row
-from missionlake.sources.files import Location
+from missionlake.runtime.files import Location
 from missionlake.sources.inputs import RAW_LAUNCHES
 from missionlake.sources.launches import TYPED_COLUMNS, launch_columns
 from missionlake.sources.tables import AppendTable, SnapshotTable
@@ -46,6 +46,7 @@ class Store:
         self.quarantine = AppendTable(spark, f"{path}/quarantine", _QUARANTINE)
         self.failed_fetches = AppendTable(spark, f"{path}/failed_fetches", FAILED_FETCHES)
         self.load_log = AppendTable(spark, f"{path}/load_log", _LOAD_LOG)
+        self._summaries_seen: dict[int, tuple[int, int | None]] = {0: (0, None)}
 
     def create(self) -> Store:
         """Make the raw and summary tables, empty, where they are absent."""
@@ -67,13 +68,14 @@ class Store:
 
     def high_water_mark(self) -> int | None:
         """The greatest stored launch time in microseconds since 1970; None if there is none."""
-        if not self.launches.commits():
-            return None
-        return self._totals().select(F.unix_micros("newest_launch_time")).first()[0]
+        covered, mark = self._summarized()
+        if covered == self.launches.next_commit():
+            return mark
+        return self._totals(covered).select(F.unix_micros("newest_launch_time")).first()[0]
 
     def refresh_summary(self, recompute: bool = False) -> None:
         """Replace the summary row, reading only the launches added since, unless told to recompute."""
-        totals = self._totals(recompute)
+        totals = self._totals(covered=0 if recompute else self._summarized()[0])
         state = [name for name in totals.columns if name not in ("total_launches", "successful_launches")]
         self.summaries.replace(totals.select(*summary_row(), *state))
 
@@ -110,14 +112,19 @@ class Store:
     def _sql(self, statement: str, name: str, location: Location | None = None) -> None:
         self.spark.sql(statement, args={"name": name, "path": location and location.path})
 
-    def _totals(self, recompute: bool = False) -> DataFrame:
-        """One row: the totals of the last summary plus those of the commits that came after it."""
+    def _summarized(self) -> tuple[int, int | None]:
+        """How many commits of the launches the summary covers, and their mark. A commit is read once."""
+        number = self.summaries.next_commit()
+        if number not in self._summaries_seen:
+            saved = self.summaries.read(before=number).selectExpr("commits_covered", "unix_micros(newest_launch_time)")
+            self._summaries_seen = {number: tuple(saved.first())}
+        return self._summaries_seen[number]
+
+    def _totals(self, covered: int) -> DataFrame:
+        """One row: the totals of the summary, which covers so many commits, plus those of the later ones."""
         end = self.launches.next_commit()
-        saved = self.summaries.read()
-        covered = 0 if recompute or not self.summaries.commits() else saved.first().commits_covered
         totals = launch_totals(self.launches.read(since=covered, before=end))
-        if covered == end > 0:
-            totals = saved.select(*TOTALS)
-        elif covered:
-            totals = totals.unionByName(saved.select(*TOTALS)).agg(*combined_totals())
+        if covered:
+            saved = self.summaries.read().selectExpr(*TOTALS)
+            totals = saved if covered == end else totals.unionByName(saved).agg(*combined_totals())
         return totals.withColumn("commits_covered", F.lit(end).cast("long"))

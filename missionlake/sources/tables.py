@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from missionlake.operators.keyed import absent_rows, last_per_key
-from missionlake.sources.files import Location
+from missionlake.runtime.files import Location
 
 _PREFIX = "commit="
 

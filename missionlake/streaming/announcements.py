@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from missionlake.functions.instants import DAY, elapsed, from_micros
 from missionlake.operators.sequences import Sequences, later
+from missionlake.runtime.scratch import scratch_path
 from missionlake.sources import inputs
-from missionlake.sources.scratch import scratch_path
 from missionlake.sources.tables import AppendTable, SnapshotTable
 from missionlake.streaming.runner import Trigger, in_order, replay, start_batches
 

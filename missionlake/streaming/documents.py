@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from missionlake.functions.instants import utc_date
 from missionlake.plans.ingest.documents import routed_docs
+from missionlake.runtime.files import Location
+from missionlake.runtime.scratch import scratch_path
 from missionlake.sources import inputs
-from missionlake.sources.files import Location
-from missionlake.sources.scratch import scratch_path
 from missionlake.streaming.runner import Trigger, in_any_order, replay, writer
 
 _ROUTED = f"{inputs.LAUNCH_DOCS}, launch_id string, status string, reason string, route string"

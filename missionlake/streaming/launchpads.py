@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from missionlake.functions.instants import DAY, HOUR, instant, period_no, utc_week
+from missionlake.runtime.scratch import scratch_path
 from missionlake.sources import inputs
 from missionlake.sources.launches import dated_launches
-from missionlake.sources.scratch import scratch_path
 from missionlake.sources.tables import AppendTable, SnapshotTable
 from missionlake.streaming.runner import Trigger, discard, in_order, replay, start_batches
 

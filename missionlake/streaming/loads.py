@@ -10,11 +10,11 @@ from missionlake.operators.keyed import narrowed_to
 from missionlake.plans.ingest.load import Load, judged_pages
 from missionlake.plans.ingest.pages import follow_fetches
 from missionlake.plans.ingest.rehearsals import copied_store, empty_store, loaded_launches
+from missionlake.runtime.files import Location
+from missionlake.runtime.scratch import counted, scratch_path
 from missionlake.sources import inputs
-from missionlake.sources.files import Location
 from missionlake.sources.landing import stream_landed_pages
 from missionlake.sources.launches import launch_columns
-from missionlake.sources.scratch import scratch_path
 from missionlake.sources.store import Store
 from missionlake.sources.tables import AppendTable
 from missionlake.streaming.runner import Trigger, in_order, replay, start_batches
@@ -36,15 +36,23 @@ def start_page_load(pages: DataFrame, store: Store, folder: str, trigger: Trigge
         log = AppendTable(store.spark, f"{folder}/judged", judged.schema)
         if not log.has_commit(number):
             log.append(judged, number)
-        arrived = log.read(since=number, before=number + 1)
-        touched = arrived.select("fetch_id").distinct()
-        logged = narrowed_to(log.read(before=number), touched, ["fetch_id"])
-        begun = logged.join(touched, "fetch_id", "left_semi")
-        load.add_fetches(follow_fetches(arrived.unionByName(begun)), pages_may_follow=True).finish()
+        load.add_fetches(follow_fetches(*_touched_fetches(log, number)), pages_may_follow=True).finish()
 
     return start_batches(pages, folder, load_batch, trigger)
 
 
+def _touched_fetches(log: AppendTable, number: int) -> tuple[DataFrame, int]:
+    """The logged rows of a batch and the earlier ones of the same fetches, and how many they are."""
+    arrived, earlier = log.read(since=number, before=number + 1), log.read(before=number)
+    rows = arrived
+    if log.commits(before=number):
+        begun = narrowed_to(earlier.select("fetch_id"), arrived, ["fetch_id"]).distinct()
+        resumed, size = counted(begun.join(arrived.select("fetch_id").distinct(), "fetch_id"))
+        if size:
+            rows = arrived.unionByName(earlier.join(resumed, "fetch_id", "left_semi"))
+    return rows, rows.count()
+
+
 def start_feed_load(docs: DataFrame, store: Store, folder: str, trigger: Trigger = None) -> StreamingQuery:
     """Store the first valid, flown document of each id as the feed arrives, and keep the summary current.
 

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from missionlake.sources.files import Location
-from missionlake.sources.scratch import scratch_scope
+from missionlake.runtime.files import Location
+from missionlake.runtime.scratch import scratch_scope
 
 # The arguments of ``DataStreamWriter.trigger``. Without any, a stream takes what is there and stops.
 Trigger = Mapping[str, object] | None

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from missionlake.functions.launches import launch_mass
 from missionlake.operators.references import populate
+from missionlake.runtime.scratch import scratch_path
 from missionlake.sources import inputs
-from missionlake.sources.scratch import scratch_path
 from missionlake.sources.tables import AppendTable, KeyedTable
 from missionlake.streaming.runner import Trigger, discard, in_any_order, replay, start_batches
 

@@ -6,9 +6,14 @@ from datetime import UTC, datetime, timedelta
 
 from tests.builders import NOON, core, launch, page, payload
 
+_NEW_YEAR = datetime(2023, 1, 1, tzinfo=UTC)
 _UNREADABLE = ["", "soon", "2023-02-30", "2023-06-01 10:00:00", "2023-06-01T24:00:00Z", "20230601", "2023-06"]
 _CUSTOMERS = ["Orbital Post", "Orbital Post", "orbital post", "Ägir", "Zenith ", "", "\U0001f680", "ｚ"]
-_FAILURES = [" Leak ", "LEAK", "", None, 7, [], {"time": -3, "reason": "leak"}, {"time": "9", "reason": 1}, {"time": 2.5}]
+_CLOCKS = ["", "T00:00:00", "T00:00:00Z", "T00:00:00.000Z", "T00:00:00.000001Z", "T00:30:00+02:00", "T23:59:59.5-05:30"]
+_FAILURES = [
+    *(" Leak ", "LEAK", "", None, 7, []),
+    *({"time": -3, "reason": "leak"}, {"time": "9", "reason": 1}, {"time": 2.5}),
+]
 _CREW = [*"abcde", "", None, 3, {"crew": "a", "role": "Pilot"}, {"crew": "a", "role": ""}, {"crew": "f", "role": 2}, {}]
 _SPOILED = [
     {"name": None},
@@ -47,8 +52,7 @@ def _date(dice, years=(2019, 2021, 2022, 2023)):
     if dice.random() < 0.08:
         return dice.choice(_UNREADABLE)
     day = datetime(dice.choice(years), 1, 1) + timedelta(days=dice.choice([-1, 0, 0, 0, 1, 2, 4, 30, 31]))
-    clock = ["", "T00:00:00", "T00:00:00Z", "T00:00:00.000Z", "T00:00:00.000001Z", "T00:30:00+02:00", "T23:59:59.5-05:30"]
-    return day.date().isoformat() + dice.choice(clock)
+    return day.date().isoformat() + dice.choice(_CLOCKS)
 
 
 def _some(dice, values, most=3):
@@ -66,9 +70,10 @@ def _launch(dice, number, date):
         )
         for _ in range(dice.randint(0, 3))
     ]
+    shared_cores = [None, "hot", f"c{number // 2}", f"c{number // 2 + 1}"]
     cores = [
         core(
-            dice.choice([None, "hot", f"c{number // 2}", f"c{number // 2 + 1}"] if number % 40 < 25 else [f"d{number}"]),
+            dice.choice(shared_cores if number % 40 < 25 else [f"d{number}"]),
             flight=dice.choice([None, 1, 2]),
             landing_type=dice.choice([None, "BARGE"]),
             **{flag: dice.choice([None, True, True, False]) for flag in ("landing_attempt", "landing_success")},
@@ -102,7 +107,7 @@ def _raw_launches(dice):
         {
             "id": document["id"],
             "launch_data": json.dumps(document, ensure_ascii=dice.random() < 0.5),
-            "ingested_at": datetime(2023, 1, 1, tzinfo=UTC) + timedelta(days=dice.choice([-1e-6, 0, 0, 2, 70])),
+            "ingested_at": _NEW_YEAR + timedelta(days=dice.choice([-1e-6, 0, 0, 2, 70])),
         }
         for document in documents
     ]
@@ -161,7 +166,7 @@ def _launch_records(dice):
     records = [
         {
             "record_id": number,
-            "received_at": datetime(2023, 1, 1, tzinfo=UTC) + timedelta(days=dice.choice([0, 0, 7, 8, 31, 60, 61, 130])),
+            "received_at": _NEW_YEAR + timedelta(days=dice.choice([0, 0, 7, 8, 31, 60, 61, 130])),
             "launch_id": dice.choice(["L1", f"L{dice.randrange(20)}", f"L{dice.randrange(100, 260)}"]),
             "launch_name": dice.choice([None, "Twin Star", "Twin Star", "Twin Star"]),
             "launchpad": dice.choice([None, "north", "north", "north"]),
@@ -189,7 +194,9 @@ def _payload_records(dice):
             "orbit": dice.choice([None, "LEO"]),
             "mass_kg": dice.choice([None, -1.0, 0.0, 100.0, 2500.25]),
             "mass_lbs": dice.choice([None, 220.5]),
-            "customers": dice.choice([None, _some(dice, _CUSTOMERS), _some(dice, [*_CUSTOMERS, None] if number > 2 else "a")]),
+            "customers": dice.choice(
+                [None, _some(dice, _CUSTOMERS), _some(dice, [*_CUSTOMERS, None] if number > 2 else ["a"])]
+            ),
         }
         for number in range(50)
     ]

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from missionlake.operators import joins, keyed
-from missionlake.session import get_session
+from missionlake.runtime.session import get_session
 from tests import awkward
 from tests.builders import write_tables
 

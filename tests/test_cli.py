@@ -23,11 +23,14 @@ def test_import_load_follow_and_query(spark, tmp_path, monkeypatch, capsys):
 
     main(["report", "yearly_performance", "--store", store, "--save", f"{tmp_path}/years", "--format", "csv"])
     main(["publish", f"{tmp_path}/reports", "--store", store])
-    assert sorted(row.launch_year for row in spark.read.csv(f"{tmp_path}/years", header=True).collect()) == ["2020", "2021", "2022"]
+    years = spark.read.csv(f"{tmp_path}/years", header=True).collect()
+    assert sorted(row.launch_year for row in years) == ["2020", "2021", "2022"]
     assert spark.read.parquet(f"{tmp_path}/reports/top_payload_mass").count() == 3
 
     query = tmp_path / "query.sql"
-    query.write_text("SELECT name || ' of ' || (SELECT total_launches FROM launch_aggregates) FROM raw_launches WHERE id = :id;")
+    query.write_text(
+        "SELECT name || ' of ' || (SELECT total_launches FROM launch_aggregates) FROM raw_launches WHERE id = :id;"
+    )
     main(["sql", str(query), "--store", store, "--set", "id", "followed"])
     assert "Flight followed of 3" in capsys.readouterr().out
 

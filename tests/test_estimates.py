@@ -100,8 +100,8 @@ def test_estimated_masses_beat_the_median(spark, large_dir):
     estimates = estimated_masses(inputs.payload_records(spark, large_dir)).toPandas()
     known = estimates[estimates.mass_kg > 0]
     assert (estimates.estimated_mass_kg > 0).all()
-    error, plain_error = ((guess - known.mass_kg).abs().mean() for guess in (known.estimated_mass_kg, known.mass_kg.median()))
-    assert error <= 0.6 * plain_error
+    true = known.mass_kg
+    assert (known.estimated_mass_kg - true).abs().mean() <= 0.6 * (true.median() - true).abs().mean()
 
 
 def test_the_forecast_beats_repeating_the_year_before(launches):
@@ -138,7 +138,8 @@ def test_scores_do_not_see_the_outcomes_of_scored_launches(spark, awkward_dir, m
 def test_models_score_unseen_values_however_little_they_learnt(spark, trained_on):
     alike = [launch(f"past {n}", "2020-01-02", static_fire_date_utc="2020-01-01") for n in range(trained_on)]
     unseen = {"rocket": "New", "launchpad": "new", "cores": [core(landing_type=None, flight=None)]}
-    rows = frame(spark, "raw_launches", stored(*alike, launch("new", "9000-01-03", static_fire_date_utc="9000-01-01", **unseen)))
+    far_ahead = launch("new", "9000-01-03", static_fire_date_utc="9000-01-01", **unseen)
+    rows = frame(spark, "raw_launches", stored(*alike, far_ahead))
     for model in (outcomes.success_probabilities, outcomes.landing_probabilities):
         probability = model(rows).first()[-1]
         assert 0 < probability < 1 and (trained_on or probability == 0.5)

@@ -1,6 +1,6 @@
 """Date texts and the launch delay, against answers worked out by hand."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -36,7 +36,7 @@ DELAYS = {
 def test_only_real_dates_in_the_agreed_forms_are_readable(spark):
     texts = spark.createDataFrame([(text,) for text in [*READABLE, *UNREADABLE]], "text string")
     found = dict(texts.select("text", F.unix_micros(instant("text"))).collect())
-    since_1970 = {t: datetime.fromisoformat(f"{utc}Z") - datetime(1970, 1, 1, tzinfo=UTC) for t, utc in READABLE.items()}
+    since_1970 = {text: datetime.fromisoformat(utc) - datetime(1970, 1, 1) for text, utc in READABLE.items()}
     assert found == dict.fromkeys(UNREADABLE) | {t: span // timedelta(microseconds=1) for t, span in since_1970.items()}
 
 

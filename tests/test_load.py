@@ -106,8 +106,9 @@ def test_the_command_asks_the_api_only_for_launches_after_the_mark(spark, tmp_pa
             request = json.loads(body)
             since = request["query"].get("date_utc", {}).get("$gt", "")
             found = [document for document in launches if document["date_utc"] > since]
-            end = request["options"]["page"] * request["options"]["limit"]
-            return 200, json.dumps({"docs": found[end - request["options"]["limit"] : end], "hasNextPage": end < len(found)})
+            size = request["options"]["limit"]
+            end = request["options"]["page"] * size
+            return 200, json.dumps({"docs": found[end - size : end], "hasNextPage": end < len(found)})
 
         return post
 
@@ -119,7 +120,9 @@ def test_the_command_asks_the_api_only_for_launches_after_the_mark(spark, tmp_pa
     assert sorted(row.fetched for row in Store(spark, settings.store).load_log.read().collect()) == [10, 170]
 
 
-@pytest.mark.parametrize(("statuses", "succeeds"), [([503, None, 200], True), ([503] * 4 + [200], False), ([404, 200], False)])
+@pytest.mark.parametrize(
+    ("statuses", "succeeds"), [([503, None, 200], True), ([503] * 4 + [200], False), ([404, 200], False)]
+)
 def test_only_passing_failures_are_asked_again(spark, tmp_path, statuses, succeeds):
     answers = list(statuses)
     api = LaunchApi(API_URL, first_pause_seconds=0, post=lambda *_: (answers.pop(0), "{}"))

@@ -38,13 +38,15 @@ def largest_task(rows):
 
 def test_running_values(spark, dice, either_size):
     rows = [(dice.choice(KEYS), dice.randrange(5), n, dice.choice([None, n % 7])) for n in range(200)]
-    sequences = Sequences.of(spark.createDataFrame(rows, "key string, time int, id int, value int"), ["key"], ["time", "id"])
+    table = spark.createDataFrame(rows, "key string, time int, id int, value int")
+    sequences = Sequences.of(table, ["key"], ["time", "id"])
     found = sequences.with_running(a=earlier(F.sum, "value"), b=later(F.min, "value"), c=overall(F.sum, "value")).rows
     for row in found.collect():
         values = {(time, id): value for key, time, id, value in rows if key == row.key and value is not None}
         before = [value for place, value in values.items() if place < (row.time, row.id)]
         after = [value for place, value in values.items() if place > (row.time, row.id)]
-        assert (row.a, row.b, row.c) == (sum(before) if before else None, min(after, default=None), sum(values.values()))
+        assert row.a == (sum(before) if before else None)
+        assert (row.b, row.c) == (min(after, default=None), sum(values.values()))
     assert found.count() == len(rows)
 
 
@@ -64,7 +66,8 @@ def test_no_task_joins_a_hot_key(spread_out):
 def test_salting_changes_no_row(spark, dice, either_size, how):
     rows = [(dice.choice(KEYS), n) for n in range(200)]
     table = [("hot", 1), ("hot", 2), (None, 3), ("unused", 4)]
-    left, right = spark.createDataFrame(rows, "key string, id int"), spark.createDataFrame(table, "key string, value int")
+    left = spark.createDataFrame(rows, "key string, id int")
+    right = spark.createDataFrame(table, "key string, value int")
     unmatched = [None] if how == "left" else []
     expected = [(key, id, value) for key, id in rows for value in [v for k, v in table if k == key] or unmatched]
     assert Counter(salted_join(left, right, ["key"], ["id"], how, row_count=200).collect()) == Counter(expected)
@@ -81,16 +84,20 @@ def test_absent_rows_are_the_first_of_each_new_key(spark, either_size, monkeypat
 def test_trailing_sums(spark, dice, either_size):
     rows = [(dice.choice(KEYS), n, dice.randrange(-15, 25), dice.choice([1.0, 0.25])) for n in range(150)]
     rows.append(("hot", 150, -40, 1e30))
-    found = trailing_sums(spark.createDataFrame(rows, "key string, id int, time long, mass double"), "key", 10, ["mass"])
+    table = spark.createDataFrame(rows, "key string, id int, time long, mass double")
+    found = trailing_sums(table, "key", 10, ["mass"])
     expected = {id: sum(m for k, _, t, m in rows if k == key and time - 10 < t <= time) for key, id, time, _ in rows}
     assert {row.id: row.mass for row in found.collect()} == expected
 
 
 def test_overlaps(spark, dice, either_size):
     starts = [dice.randrange(400) for _ in range(150)]
-    rows = [(dice.choice(KEYS), n, start, start + dice.choice([0, 0, 0, 1, 5, 5, 150])) for n, start in enumerate(starts)]
+    rows = [(dice.choice(KEYS), n, at, at + dice.choice([0, 0, 0, 1, 5, 5, 150])) for n, at in enumerate(starts)]
     found = overlaps(spark.createDataFrame(rows, "key string, id int, start long, end long"), "key")
-    partners = {a: [b for k, b, s, e in rows if k == key and b != a and s <= end and start <= e] for key, a, start, end in rows}
+    partners = {
+        id: [other for k, other, s, e in rows if k == key and other != id and s <= end and start <= e]
+        for key, id, start, end in rows
+    }
     expected = {id: (len(others), min(others)) for id, others in partners.items() if others}
     assert {row.id: (row.others, row.first_other) for row in found.collect()} == expected
 
@@ -98,8 +105,9 @@ def test_overlaps(spark, dice, either_size):
 def test_components_of_a_long_chain_a_star_and_a_pair(spark, either_size):
     chain, star, pair = ([f"{name}{n}" for n in range(size)] for name, size in [("c", 300), ("s", 100), ("p", 2)])
     edges = [*pairwise(chain), *((star[0], ray) for ray in star), tuple(pair), tuple(pair[::-1])]
-    found = components(spark.createDataFrame(edges, "a string, b string")).groupBy("component").agg(F.collect_list("node"))
-    assert sorted(sorted(nodes) for _, nodes in found.collect()) == sorted(map(sorted, [chain, star, pair]))
+    found = components(spark.createDataFrame(edges, "a string, b string"))
+    members = found.groupBy("component").agg(F.collect_list("node")).collect()
+    assert sorted(sorted(nodes) for _, nodes in members) == sorted(map(sorted, [chain, star, pair]))
 
 
 def test_nearest_sources_prefer_fewer_hops_and_then_the_lower_source(spark):

@@ -50,6 +50,19 @@ def test_the_typed_table_and_the_example_sql_give_the_same_report(spark, awkward
     assert report(rebuild_typed_table(launches, tmp_path)).collect() == report(launches).collect()
 
 
+def test_sql_files_reach_into_documents_by_path(spark, launches, tmp_path):
+    register_launches(launches)
+    query = tmp_path / "query.sql"
+    query.write_text(
+        """SELECT json_extract_scalar(launch_data, '$.success'), json_extract_scalar(launch_data, '$.ships'),
+                  json_extract(launch_data, '$.ships'), json_extract_scalar(payload, '$.mass_kg')
+           FROM raw_launches LATERAL VIEW explode(parse_json(launch_data):payloads::array<string>) AS payload
+           WHERE id = :id"""
+    )
+    found = run_sql_file(spark, query, {"id": "a"}).collect()
+    assert found == [("true", None, '["tug"]', mass) for mass in ("100", None, "50")]
+
+
 def test_publishing_again_replaces_the_reports(launches, tmp_path):
     headline.publish_reports(launches, tmp_path)
     published = headline.publish_reports(launches.where("id = 'a'"), tmp_path)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from missionlake.catalog import JOBS, TOPICS
-from missionlake.sources.files import Location
+from missionlake.runtime.files import Location
 from missionlake.sources.landing import land_pages, stream_landed_pages
 from missionlake.sources.store import Store
 from missionlake.streaming.loads import start_page_load

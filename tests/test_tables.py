@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from missionlake.concurrency import concurrently
-from missionlake.sources.scratch import materialized, scratch_path, scratch_scope
+from missionlake.runtime.concurrency import concurrently
+from missionlake.runtime.scratch import materialized, scratch_path, scratch_scope
 from missionlake.sources.tables import AppendTable, KeyedTable, SnapshotTable
 
 

@@ -138,7 +138,8 @@ def test_rejected_documents_are_kept_with_text_and_reason(spark, tmp_path):
     validate_launch_documents(spark, write_tables(tmp_path, launch_docs=docs), out=f"{tmp_path}/out")
     written = sorted(spark.read.parquet(f"{tmp_path}/out").select("doc_id", "route", "reason", "doc").collect())
     assert [row.doc for row in written] == [row["doc"] for row in docs]
-    assert [row[1:3] for row in written] == [("accepted", None), ("quarantine", "name:null"), ("quarantine", "$:malformed")]
+    assert [row.route for row in written] == ["accepted", "quarantine", "quarantine"]
+    assert [row.reason for row in written] == [None, "name:null", "$:malformed"]
 
 
 def test_a_repair_fills_in_the_payloads_and_touches_nothing_else(spark):

@@ -22,6 +22,7 @@ TOPICS = {
         rehearsals.ingest_successive_runs,
         rehearsals.ingest_and_publish_reports,
         rehearsals.insert_absent_launches,
+        rehearsals.reload_quarantined_launches,
         pages.extract_launch_pages,
         pages.audit_fetch_completeness,
         documents.validate_launch_documents,

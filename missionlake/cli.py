@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 
 from missionlake.catalog import JOBS, TOPICS
 from missionlake.plans.ingest.command import run_load
+from missionlake.plans.ingest.load import reload_quarantine
 from missionlake.plans.reports.adhoc import run_sql_file
 from missionlake.plans.reports.headline import REPORTS, publish_reports
 from missionlake.runtime.session import get_session
 from missionlake.settings import LoadSettings, MissingSettings
-from missionlake.sources.inputs import RAW_LAUNCHES
+from missionlake.sources.inputs import PAYLOAD_RECORDS, RAW_LAUNCHES
 from missionlake.sources.landing import stream_landed_pages
 from missionlake.sources.store import Store
 from missionlake.streaming.loads import start_page_load
@@ -65,6 +66,12 @@ def _import(options: Namespace) -> None:
     logger.info("Imported %d launches", added)
 
 
+def _repair(options: Namespace) -> None:
+    """Load the quarantined documents whose bare payload ids a Parquet table of payloads can fill in."""
+    store = _existing_store(options)
+    reload_quarantine(store, store.spark.read.schema(PAYLOAD_RECORDS).parquet(options.payloads))
+
+
 def _refresh(options: Namespace) -> None:
     """Recompute the summary from all stored launches."""
     store = _existing_store(options)
@@ -143,6 +150,7 @@ def _parser() -> ArgumentParser:
     load.add_argument("--keep-late", action="store_true", help="also store launches at or before the mark")
     command(_follow, loading).add_argument("--every", type=int, metavar="SECONDS", help="keep looking for pages")
     command(_import, stored).add_argument("table")
+    command(_repair, stored).add_argument("payloads")
     command(_refresh, stored)
     command(_report, stored, result).add_argument("name", choices=_REPORTS)
     command(_publish, stored).add_argument("folder")

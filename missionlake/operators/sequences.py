@@ -3,7 +3,7 @@
 A window partitioned by launchpad sorts all launches of the busiest pad in one task. Here the rows of a
 hot key are cut by range into slices of about equal size, however many of them share an instant. Windows
 run within a slice, and each slice hands one row of totals to the others. Keys of ordinary size are not
-cut, and all rows are shuffled once.
+cut, and cost no more than a plain window.
 """
 
 from __future__ import annotations
@@ -82,7 +82,7 @@ class Sequences:
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
     ) -> Sequences:
-        """Find the hot keys now. Rows that tie in ``order`` are taken in any order and share a slice.
+        """Find the hot keys now. Rows that tie in ``order`` share a slice, so ties must be few.
 
         The rows are read several times, so they are written to scratch first. For rows that are cheap to
         read, give ``row_count``, or an upper bound of it, to skip that.
@@ -112,10 +112,6 @@ class Sequences:
         """Add columns that are computed from the row alone."""
         return replace(self, _rows=self._rows.withColumns(columns))
 
-    def where(self, condition: str) -> Sequences:
-        """Keep the rows that meet a condition; later aggregates see only those."""
-        return replace(self, _rows=self._rows.where(condition))
-
     def with_previous(self, *columns: str, **running: Running) -> Sequences:
         """``with_running``, and ``previous``: the order and the named columns of the row just before."""
         return self.with_running(previous=_Previous(F.max, F.struct(*self._order, *columns), F.asc), **running)

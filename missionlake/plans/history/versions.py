@@ -23,7 +23,7 @@ def state_history(records: DataFrame) -> DataFrame:
     """Each run of equal consecutive versions as one state, valid until the next begins."""
     versions = records.select("launch_id", *VERSION_ORDER, F.struct(*_STATE).alias("state"))
     numbered = (
-        _with_previous(versions, "state", records.count())
+        _with_previous(versions, "state")
         .with_columns(starts=F.expr("int(NOT state <=> previous.state)"))
         .with_running(
             states=earlier(F.sum, "starts"), valid_to=later(F.min, F.expr("IF(starts = 1, received_at, NULL)"))
@@ -43,7 +43,7 @@ def state_history(records: DataFrame) -> DataFrame:
 def schedule_slips(records: DataFrame) -> DataFrame:
     """How each launch's planned date moved before it first flew. Unreadable dates are ignored."""
     versions = records.select("launch_id", *VERSION_ORDER, "upcoming", instant("date_utc").alias("time"))
-    followed = _with_previous(versions.dropna(subset=["upcoming", "time"]), "time", records.count()).with_running(
+    followed = _with_previous(versions.dropna(subset=["upcoming", "time"]), "time").with_running(
         has_flown=earlier(F.max, ~F.col("upcoming"))
     )
     plan = F.when(F.col("upcoming"), F.struct(*VERSION_ORDER, "time"))
@@ -62,13 +62,9 @@ def schedule_slips(records: DataFrame) -> DataFrame:
     )
 
 
-def _with_previous(versions: DataFrame, value: str, row_count: int) -> Sequences:
-    """Each version once, with the ``previous`` one. Copies lie side by side and need no shuffle of their own."""
-    return (
-        Sequences.of(versions, ["launch_id"], VERSION_ORDER, row_count)
-        .with_previous(value)
-        .where("NOT record_id <=> previous.record_id")
-    )
+def _with_previous(versions: DataFrame, value: str) -> Sequences:
+    """Each version once, with the ``previous`` one. Copies are dropped first, as no range can divide them."""
+    return Sequences.of(versions.distinct(), ["launch_id"], VERSION_ORDER).with_previous(value)
 
 
 def monthly_backlog(records: DataFrame) -> DataFrame:

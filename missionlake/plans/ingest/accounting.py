@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from missionlake.functions.instants import elapsed, from_micros
 from missionlake.plans.ingest.load import admission, judged_docs, judged_pages
-from missionlake.plans.ingest.pages import follow_fetches
+from missionlake.plans.ingest.pages import PAGE_COLUMNS, follow_fetches
 from missionlake.runtime.concurrency import concurrently
 from missionlake.runtime.scratch import counted
 from missionlake.sources import inputs
@@ -25,10 +25,7 @@ def run_counters(pages: DataFrame, launches: DataFrame) -> DataFrame:
     Copies of an id are counted per run first, so the rest of the work sees at most one row per id
     and run. The earliest run that delivers a new id inserts one of them; all others are duplicates.
     """
-    verdicts = judged_pages(pages).select(
-        *("fetch_id", "page_no", "copy_no", "run_no", "page_status", "doc_count", "doc_index"),
-        *("id", "status", "upcoming", "launch_time"),
-    )
+    verdicts = judged_pages(pages).select(*PAGE_COLUMNS, "doc_index", "id", "status", "upcoming", "launch_time")
     fetches, mark = concurrently(
         pages.sparkSession, lambda: follow_fetches(*counted(verdicts)), lambda: newest_launch_time(launches)
     )

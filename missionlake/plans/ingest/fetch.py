@@ -35,7 +35,7 @@ def fetch_pages(
     while True:
         with scratch_scope(spark):
             pages, found = measured(
-                opened(api.responses(spark, wave, since)).drop("documents", "doc_count"),
+                opened(api.responses(spark, wave, since)).drop("documents", "doc_count", "copy_no"),
                 stop=F.min(F.when(F.col("page_status") != "continues", F.struct("page_no", "page_status"))),
             )
             last_page, status = found["stop"] or (wave[-1], "continues")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from missionlake.functions.instants import from_micros, spelled
 from missionlake.operators.validation import check_documents, stored_form
+from missionlake.plans.ingest.documents import repaired_docs
 from missionlake.plans.ingest.pages import Fetches, follow_fetches, unpacked
 from missionlake.runtime.concurrency import concurrently
 from missionlake.runtime.files import Location
@@ -182,6 +183,19 @@ def load_pages(store: Store, pages: DataFrame, keep_late: bool = False) -> Load:
     return Load(store, keep_late).add_pages(pages).finish()
 
 
+def reload_quarantine(store: Store, payloads: DataFrame) -> Load:
+    """Run a whole load of the rejected documents that are valid once their payload ids are filled in.
+
+    They are late by now, so the mark does not apply. The quarantine keeps its record of them.
+    """
+    rejected = store.quarantine.read().where(F.col("reason").contains("payloads[]:wrong_type"))
+    docs = rejected.selectExpr("monotonically_increasing_id() AS doc_id", "run_no", *ORIGIN, "document AS doc")
+    with scratch_scope(store.spark):
+        mended = repaired_docs(docs, payloads).where("outcome = 'repaired'")
+        deliveries = mended.selectExpr("run_no", "bigint(run_no) AS turn", *ORIGIN, "doc AS document")
+        return Load(store, keep_late=True).add_judged(materialized(_judged(deliveries, mark=None))).finish()
+
+
 def catch_up(store: Store, pages: DataFrame) -> None:
     """Load the scheduled runs among the pages in turn, each from the mark that the one before left.
 

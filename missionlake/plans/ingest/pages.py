@@ -31,15 +31,19 @@ logger = logging.getLogger(__name__)
 # The pages whose documents do not count are broadcast if there are at most this many.
 BROADCAST_PAGES = 500_000
 _PAGE_ROW = ["fetch_id", "page_no", "copy_no"]
+# What following a fetch needs to know of each page.
+PAGE_COLUMNS = (*_PAGE_ROW, "run_no", "page_status", "doc_count")
 
 
 def opened(pages: DataFrame) -> DataFrame:
-    """Add each page's ``documents`` as JSON texts, their ``doc_count``, and its ``page_status``.
+    """Add each page's ``documents`` as JSON texts, their ``doc_count``, its ``page_status`` and a ``copy_no``.
 
-    The status is request_failed, bad_body, continues or complete.
+    The status is request_failed, bad_body, continues or complete. The number tells the copies of a page
+    apart, and holds only once the rows are written.
     """
     return pages.selectExpr("*", f"inline(array(IF(http_status < 400, {_envelope('body')}, NULL)))").selectExpr(
         *pages.columns,
+        "monotonically_increasing_id() AS copy_no",
         "docs AS documents",
         "coalesce(array_size(docs), 0) AS doc_count",
         """CASE WHEN http_status IS NULL OR http_status >= 400 THEN 'request_failed'
@@ -70,17 +74,8 @@ def _envelope(body: str) -> str:
 
 
 def unpacked(pages: DataFrame) -> DataFrame:
-    """One row per ``document`` of every page, or one with a null ``doc_index`` for a page without any.
-
-    ``copy_no`` tells the copies of a page apart. It holds only once the rows are written.
-    """
-    return opened(pages.withColumn("copy_no", F.monotonically_increasing_id())).select(
-        *_PAGE_ROW,
-        "run_no",
-        "page_status",
-        "doc_count",
-        F.posexplode_outer("documents").alias("doc_index", "document"),
-    )
+    """One row per ``document`` of every page, or one with a null ``doc_index`` for a page without any."""
+    return opened(pages).select(*PAGE_COLUMNS, F.posexplode_outer("documents").alias("doc_index", "document"))
 
 
 def page_ledger(pages: DataFrame, row_count: int | None = None) -> DataFrame:
@@ -124,7 +119,7 @@ class Fetches:
 
 def follow_fetches(rows: DataFrame, row_count: int | None = None) -> Fetches:
     """Decide which ``unpacked`` rows were delivered. They must have been written, with any further columns."""
-    pages = rows.where("doc_index IS NULL OR doc_index = 0").select(*_PAGE_ROW, "run_no", "page_status", "doc_count")
+    pages = rows.where("doc_index IS NULL OR doc_index = 0").select(*PAGE_COLUMNS)
     is_void = F.expr("NOT is_counted AND doc_count > 0")
     ledger, found = measured(
         page_ledger(pages, row_count), void=F.count_if(is_void), failed=F.expr("count_if(status != 'complete')")
@@ -139,9 +134,8 @@ def follow_fetches(rows: DataFrame, row_count: int | None = None) -> Fetches:
 
 def fetch_completeness(pages: DataFrame) -> DataFrame:
     """For each fetch, how and where it ended, and how many pages and documents it brought."""
-    landed = opened(pages).selectExpr("fetch_id", "page_no", "0 AS copy_no", "run_no", "page_status", "doc_count")
     return (
-        page_ledger(landed)
+        page_ledger(opened(pages).select(*PAGE_COLUMNS))
         .groupBy("fetch_id", "run_no", "status", "stop_page")
         .agg(
             F.expr("count_if(NOT is_repeat)").alias("pages_landed"),

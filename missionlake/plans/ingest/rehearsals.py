@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from missionlake.functions.instants import from_micros
 from missionlake.plans.ingest.command import run_load
-from missionlake.plans.ingest.load import Load, catch_up, load_documents, load_pages
+from missionlake.plans.ingest.load import Load, catch_up, load_documents, load_pages, reload_quarantine
 from missionlake.plans.ingest.pages import landed_api_pages
 from missionlake.plans.reports.headline import headline_figures, publish_reports
 from missionlake.runtime.concurrency import concurrently
-from missionlake.runtime.scratch import scratch_path
+from missionlake.runtime.scratch import scratch_path, scratch_scope
 from missionlake.settings import LoadSettings
 from missionlake.sources import inputs
 from missionlake.sources.landing import land_pages
@@ -39,7 +39,8 @@ def copied_store(spark: SparkSession, data_dir: str, out: str | None) -> Store:
 def ingest_backfill(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """A first load: every flown launch of the pages goes into an empty store, once per id."""
     store = empty_store(spark, out)
-    load_pages(store, landed_api_pages(spark, data_dir))
+    with scratch_scope(spark):
+        load_pages(store, landed_api_pages(spark, data_dir))
     return launch_columns(
         store.launches.read(),
         *("id", "name", "flight_number", "success", "launch_time", "payload_count", "launch_delay_seconds"),
@@ -110,16 +111,32 @@ def insert_absent_launches(spark: SparkSession, data_dir: str, out: str | None =
     return added.withColumnRenamed("source_id", "doc_id").withColumn("is_late", is_late)
 
 
+def reload_quarantined_launches(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """A load of the feed, and then one of the rejected documents that the payload records can mend.
+
+    Returns the launches that only the second load stored.
+    """
+    store = copied_store(spark, data_dir, out)
+    load_documents(store, inputs.launch_docs(spark, data_dir), keep_late=True)
+    loaded = store.launches.next_commit()
+    reload_quarantine(store, inputs.payload_records(spark, data_dir))
+    return store.launches.read(since=loaded).selectExpr(
+        "id", "source_id AS doc_id", "name", "launch_time", "payload_count", "total_mass_kg"
+    )
+
+
 def loaded_launches(store: Store) -> DataFrame:
     """The launches that came by a load, and not with the copy."""
     return store.launches.read().where("source_id IS NOT NULL")
 
 
 def _copy_with_pages_loaded(spark: SparkSession, data_dir: str, out: str | None) -> Store:
-    store, pages = concurrently(
-        spark, lambda: copied_store(spark, data_dir, out), lambda: landed_api_pages(spark, data_dir)
-    )
-    load_pages(store, pages)
+    path = out or scratch_path(spark, "store")
+    with scratch_scope(spark):
+        store, pages = concurrently(
+            spark, lambda: copied_store(spark, data_dir, path), lambda: landed_api_pages(spark, data_dir)
+        )
+        load_pages(store, pages)
     return store
 
 

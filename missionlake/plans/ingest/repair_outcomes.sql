@@ -1,21 +1,5 @@
 -- What becomes of the feed documents whose payloads are bare ids.
-WITH named AS (
-    SELECT place, count(*)::INT AS ids, count(payload_id) AS known, sum(mass_kg) AS known_mass,
-           bool_and(payload_name IS NOT NULL AND NOT list_contains(
-               [name IS NULL FOR name IN list_concat(customers, nationalities, manufacturers)], true)) AS are_sound
-    FROM nodes LEFT JOIN payload_records ON payload_id = text
-    WHERE path = '$.payloads[]'
-    GROUP BY place
-    HAVING bool_and(type = 'VARCHAR')
-)
-SELECT doc_id,
-       CASE WHEN known < ids THEN 'unresolved'
-            WHEN are_sound IS NOT FALSE AND other_breaches IS NULL THEN 'repaired'
-            ELSE 'invalid' END AS outcome,
-       ids AS payload_count,
+SELECT doc_id, outcome, ids AS payload_count,
        CASE WHEN outcome = 'repaired' THEN id END AS launch_id,
        CASE WHEN outcome = 'repaired' THEN known_mass END AS total_mass_kg
-FROM checked JOIN named USING (place)
-LEFT JOIN (SELECT place, count(*) AS other_breaches FROM breaches WHERE field_path != 'payloads[]' GROUP BY place)
-    USING (place)
-WHERE source = 'feed'
+FROM repairs

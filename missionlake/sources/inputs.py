@@ -7,12 +7,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from missionlake.runtime.files import reads_at_most
+from missionlake.runtime.files import Location, reads_at_most
+from missionlake.sources.launches import TYPED_COLUMNS
 
 API_PAGES = """
     fetch_id bigint, page_no int, run_no int, fetched_at timestamp_ltz, http_status int, body string"""
 LAUNCH_DOCS = "doc_id bigint, run_no int, received_at timestamp_ltz, doc string"
 RAW_LAUNCHES = "id string, launch_data string, ingested_at timestamp_ltz"
+TYPED_LAUNCHES = ", ".join([RAW_LAUNCHES, *map(" ".join, TYPED_COLUMNS.items())])
 PAYLOAD_RECORDS = """
     payload_id string, payload_name string, payload_type string, mass_kg double, mass_lbs double,
     orbit string, customers array<string>, nationalities array<string>, manufacturers array<string>"""
@@ -54,8 +56,9 @@ def launch_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_launches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored launches, one JSON document per id. The folder of a ``Store`` can be given too."""
-    return _read(spark, data_dir, "raw_launches", RAW_LAUNCHES)
+    """The stored launches, one JSON document per id. The folder of a ``Store`` also gives its typed columns."""
+    is_store = Location(spark, f"{data_dir}/raw_launches.parquet/commit=0").exists()
+    return _read(spark, data_dir, "raw_launches", TYPED_LAUNCHES if is_store else RAW_LAUNCHES)
 
 
 def launch_records(spark: SparkSession, data_dir: str) -> DataFrame:

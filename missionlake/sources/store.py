@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from missionlake.operators.totals import TOTALS, combined_totals, launch_totals, summary_row
 from missionlake.runtime.files import Location
-from missionlake.sources.inputs import RAW_LAUNCHES
+from missionlake.sources.inputs import TYPED_LAUNCHES
 from missionlake.sources.launches import TYPED_COLUMNS, launch_columns
 from missionlake.sources.tables import AppendTable, SnapshotTable
 
@@ -20,7 +20,7 @@ SUMMARY = """
     id int, total_launches bigint, successful_launches bigint, average_payload_mass_kg double,
     average_launch_delay_seconds double, last_updated_utc timestamp_ltz"""
 
-_LAUNCHES = ", ".join([RAW_LAUNCHES, *map(" ".join, TYPED_COLUMNS.items()), _ORIGIN])
+_LAUNCHES = f"{TYPED_LAUNCHES}, {_ORIGIN}"
 _SUMMARY_WITH_TOTALS = f"""{SUMMARY}, mass_sum double, mass_count bigint, delay_sum double,
     delay_count bigint, newest_launch_time timestamp_ltz, commits_covered bigint"""
 _QUARANTINE = f"{_ORIGIN}, run_no int, id string, status string, reason string, document string"

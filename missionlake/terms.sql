@@ -178,6 +178,27 @@ checked AS (
 ),
 flown AS (SELECT * FROM checked WHERE status = 'valid' AND NOT upcoming),
 
+-- The feed documents whose payloads are bare ids, and whether the payload records mend them.
+named_payloads AS (
+    SELECT place, count(*)::INT AS ids, count(payload_id) AS known, sum(mass_kg) AS known_mass,
+           bool_and(payload_name IS NOT NULL AND NOT list_contains(
+               [name IS NULL FOR name IN list_concat(customers, nationalities, manufacturers)], true)) AS are_sound
+    FROM nodes LEFT JOIN payload_records ON payload_id = text
+    WHERE path = '$.payloads[]'
+    GROUP BY place
+    HAVING bool_and(type = 'VARCHAR')
+),
+repairs AS (
+    SELECT checked.*, ids, known_mass,
+           CASE WHEN known < ids THEN 'unresolved'
+                WHEN are_sound IS NOT FALSE AND other_breaches IS NULL THEN 'repaired'
+                ELSE 'invalid' END AS outcome
+    FROM checked JOIN named_payloads USING (place)
+    LEFT JOIN (SELECT place, count(*) AS other_breaches FROM breaches WHERE field_path != 'payloads[]' GROUP BY place)
+        USING (place)
+    WHERE source = 'feed'
+),
+
 -- The store, and what an incremental load adds to it from either source.
 stored AS (
     SELECT parsed.*, launch.instant AS launch_time, fire.instant AS fire_time,

@@ -76,6 +76,7 @@ STATEMENTS = {
     "stream_populate_payloads": "streaming/populated_records",
     "stream_announcement_to_flight": "streaming/announcement_outcomes",
     "stream_launchpad_busy_periods": "streaming/busy_periods",
+    "reload_quarantined_launches": "plans/ingest/launches_won_back",
     "store_high_water_mark": "plans/ingest/load_position",
     "audit_rejected_launches": "plans/ingest/rejected_launches",
     "audit_payload_masses": "plans/audits/mass_problems",

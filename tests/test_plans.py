@@ -23,9 +23,8 @@ def plan(capsys):
 def test_a_report_parses_each_document_once_and_none_in_a_store(spark, awkward_dir, tmp_path, plan, report):
     launches = inputs.raw_launches(spark, awkward_dir)
     assert plan(report(launches)).count("from_json(") == 1
-    store = Store(spark, tmp_path)
-    store.import_launches(launches)
-    assert "launch_data" not in plan(report(store.launches.read()))
+    Store(spark, tmp_path).import_launches(launches)
+    assert "launch_data" not in plan(report(inputs.raw_launches(spark, tmp_path)))
 
 
 def test_pages_are_judged_without_a_shuffle_or_python(spark, awkward_dir, plan):

@@ -1,5 +1,7 @@
 """The reports on launches with known answers, and the tables that they keep."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from missionlake.plans.reports.adhoc import EXAMPLES, register_launches, run_sql
 from missionlake.plans.reports.summary import extend_history, refresh_summary
 from missionlake.plans.reports.typed import rebuild_typed_table
 from missionlake.sources import inputs
+from missionlake.sources.store import Store
 from tests.builders import frame, launch, payload, stored
 
 
@@ -50,6 +53,14 @@ def test_the_typed_table_and_the_example_sql_give_the_same_report(spark, awkward
     assert report(rebuild_typed_table(launches, tmp_path)).collect() == report(launches).collect()
 
 
+@pytest.mark.parametrize(
+    "job", ["audit_date_fields", "core_reuse_history", "flatten_launch_payloads", "launch_summary_cube"]
+)
+def test_a_store_gives_the_same_answers_as_its_documents(spark, awkward_dir, tmp_path, job):
+    Store(spark, tmp_path).import_launches(inputs.raw_launches(spark, awkward_dir))
+    assert Counter(JOBS[job](spark, str(tmp_path)).collect()) == Counter(JOBS[job](spark, awkward_dir).collect())
+
+
 def test_sql_files_reach_into_documents_by_path(spark, launches, tmp_path):
     register_launches(launches)
     query = tmp_path / "query.sql"

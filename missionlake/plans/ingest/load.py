@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,8 +103,10 @@ class Load:
 
     Without a stored launch time it is a backfill. Otherwise it is incremental and admits only launches
     strictly after the mark, unless ``keep_late`` lifts that ``bar`` and lets the stored ids alone decide.
-    If the load before did not finish, this one continues it under the same mark. Loads that are given
-    the same ``mark_note`` share the mark of the first of them.
+
+    A mark that bars launches is noted in the store until the load finishes, so the next such load
+    continues an unfinished one under the same mark. Loads that are given a ``mark_note`` of their own
+    all share the mark of the first of them.
     """
 
     def __init__(
@@ -116,7 +119,8 @@ class Load:
         self.store = store.create()
         self.run_no = run_no
         self.number = store.load_log.next_commit()
-        self.mark = pinned_mark(store, mark_note or store.folder / f"marks/load-{self.number}")
+        self._unfinished = None if keep_late or mark_note else store.folder / "marks/unfinished"
+        self.mark = store.high_water_mark() if keep_late else pinned_mark(store, mark_note or self._unfinished)
         self.bar = None if keep_late else self.mark
         self.mode = "backfill" if self.mark is None else "incremental"
         self.counts: Counter[str] = Counter()
@@ -158,6 +162,8 @@ class Load:
     def finish(self) -> Load:
         """Refresh the summary, also when nothing was new, and record the load as done."""
         self.store.refresh_summary()
+        if self._unfinished:
+            self._unfinished.move_to(self.store.folder / f"marks/load-{self.number}-{uuid4().hex}")
         entry = self.store.summaries.read().selectExpr(
             "*",
             f"{self.number}L AS load_no",

@@ -25,6 +25,12 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The absolute form of the path, with its file system."""
+        files, path = self._hadoop
+        return files.makeQualified(path).toString()
+
     def exists(self) -> bool:
         files, path = self._hadoop
         return files.exists(path)
@@ -40,7 +46,11 @@ class Location:
         files, path = self._hadoop
         if not files.exists(path):
             return []
-        return [status.getPath().getName() for status in files.listStatus(path)]
+        # Joined into one text, the listing reaches Python in a single call however long it is.
+        jvm = self.spark._jvm
+        entries = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(path))
+        listing = getattr(jvm, "scala.Predef").genericWrapArray(entries).mkString("\n")
+        return [entry.rpartition("/")[2] for entry in listing.splitlines()]
 
     def move_to(self, target: Location) -> None:
         """Rename this location in one step, or raise ``FileExistsError`` if the name is taken."""

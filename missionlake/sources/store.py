@@ -110,7 +110,7 @@ class Store:
         self._sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", summary, newest)
 
     def _sql(self, statement: str, name: str, location: Location | None = None) -> None:
-        self.spark.sql(statement, args={"name": name, "path": location and location.path})
+        self.spark.sql(statement, args={"name": name, "path": location and location.uri})
 
     def _summarized(self) -> tuple[int, int | None]:
         """How many commits of the launches the summary covers, and their mark. A commit is read once."""

@@ -59,10 +59,9 @@ def start_feed_load(docs: DataFrame, store: Store, folder: str, trigger: Trigger
     A copy can come years after the first, so no watermark could bound what must be remembered. The
     store's ids are that memory, and the summary is extended by each batch's new launches alone.
     """
-    mark_note = Location(store.spark, f"{folder}/mark")
 
     def load_batch(batch: DataFrame, _: int) -> None:
-        Load(store, keep_late=True, mark_note=mark_note).add_docs(batch).finish()
+        Load(store, keep_late=True).add_docs(batch).finish()
 
     return start_batches(docs, folder, load_batch, trigger)
 

@@ -1,6 +1,9 @@
 """What a load writes, and that it can be repeated and restarted. Pages and documents are made up."""
 
+import io
 import json
+import os
+from urllib import error, request, response
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,11 +11,11 @@ from pyspark.sql import functions as F
 from missionlake.plans.ingest import pages as page_jobs
 from missionlake.plans.ingest.command import run_load
 from missionlake.plans.ingest.fetch import FetchFailed, fetch_pages
-from missionlake.plans.ingest.load import Load, catch_up, load_documents, load_pages
+from missionlake.plans.ingest.load import Load, catch_up, load_documents, load_pages, reload_quarantine
 from missionlake.plans.ingest.records import export_pages, populated_launches
 from missionlake.settings import LoadSettings
 from missionlake.sources import inputs
-from missionlake.sources.api import LaunchApi
+from missionlake.sources.api import LaunchApi, http_post
 from missionlake.sources.landing import read_landed_pages
 from missionlake.sources.store import Store
 from tests.builders import feed, frame, launch, page, stored, write_tables
@@ -64,11 +67,14 @@ def test_the_mark_bars_late_launches_and_stored_ones_never_change(spark, store,
     assert names(store) == [(id, f"Flight {id}") for id in sorted(["held", "odd", *added])]
 
 
-def test_a_restart_keeps_the_mark_of_the_load_that_stopped(spark, store):
+@pytest.mark.parametrize("repair_in_between", [False, True])
+def test_a_restart_keeps_the_mark_of_the_load_that_stopped(spark, store, repair_in_between):
     docs = frame(spark, "launch_docs", feed(*(launch(f"in {year}", f"{year}-01-01") for year in (2020, 2025, 2022))))
     load_documents(store, docs.where("doc_id = 0"))
     Load(store).add_docs(docs.where("doc_id = 1"))
     assert (len(names(store)), store.summary().first().total_launches) == (2, 1)
+    if repair_in_between:
+        reload_quarantine(store, frame(spark, "payload_records", []))
     load_documents(store, docs)
     extended = store.summary().first()
     store.refresh_summary(recompute=True)
@@ -113,7 +119,7 @@ def test_the_command_asks_the_api_only_for_launches_after_the_mark(spark, tmp_pa
         return post
 
     launches = [launch(f"in {year}", f"{year}-01-01T00:00:00.000000Z") for year in range(2000, 2180)]
-    settings = LoadSettings(f"{tmp_path}/pages", f"{tmp_path}/store", API_URL, database="fetched")
+    settings = LoadSettings(f"{tmp_path}/pages", os.path.relpath(tmp_path / "store"), API_URL, database="fetched")
     assert run_load(spark, settings, api_with(launches[:170])).first().inserted == 170
     assert run_load(spark, settings, api_with(launches)).first().total_launches == 180
     assert spark.table("spark_catalog.fetched.raw_launches").count() == 180
@@ -133,6 +139,25 @@ def test_only_passing_failures_are_asked_again(spark, tmp_path, statuses, succee
             fetch_pages(spark, api, str(tmp_path), run_no=1, fetch_id=1)
 
 
+@pytest.mark.parametrize(
+    ("answer", "expected"),
+    [
+        (response.addinfourl(io.BytesIO(b"{}"), {}, API_URL, 200), (200, "{}")),
+        (error.HTTPError(API_URL, 429, "Too Many Requests", {}, io.BytesIO(b"wait")), (429, "wait")),
+        (TimeoutError(), (None, None)),
+    ],
+)
+def test_a_request_gives_status_and_text_and_never_raises(monkeypatch, answer, expected):
+    def urlopen(call, timeout):
+        assert (call.get_method(), call.data) == ("POST", b"{}")
+        if isinstance(answer, Exception):
+            raise answer
+        return answer
+
+    monkeypatch.setattr(request, "urlopen", urlopen)
+    assert http_post(API_URL, b"{}", timeout=1) == expected
+
+
 def test_exported_pages_load_again(spark, store, sample_dir, tmp_path):
     records, payloads = inputs.launch_records(spark, sample_dir), inputs.payload_records(spark, sample_dir)
     places = export_pages(records, f"{tmp_path}/export", "2024-01-01", payloads)

@@ -21,11 +21,14 @@ def launch_mass(payloads: str = "payloads") -> Column:
     return F.expr(launch_mass_sql(payloads))
 
 
-def launch_delay(fire_text: str = "static_fire_date_utc", launch_text: str = "date_utc") -> Column:
+def launch_delay(
+    fire_text: str = "static_fire_date_utc", launch_text: str = "date_utc", instants: tuple[str, str] | None = None
+) -> Column:
     """Whole seconds from static fire to launch, cut toward zero and possibly negative.
 
     It is null if a text is unreadable, or if only one of the two has a zone: the other may then be
-    a local time, and the difference would be off by an unknown offset.
+    a local time, and the difference would be off by an unknown offset. Name the ``instants`` of the two
+    texts if they have been read already.
     """
-    seconds = elapsed(instant_sql(fire_text), instant_sql(launch_text))
-    return F.when(same_zoning(fire_text, launch_text), seconds)
+    fire_time, launch_time = instants or map(instant_sql, (fire_text, launch_text))
+    return F.when(same_zoning(fire_text, launch_text), elapsed(fire_time, launch_time))

@@ -22,6 +22,12 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for a hash of the keys. It casts them to their types in ``rows``, so another table gives the same."""
+    typed = (f"CAST({key} AS {rows.schema[key].dataType.simpleString()})" for key in keys)
+    return f"xxhash64({', '.join(['0', *typed])})"
+
+
 def skew_sample(rows: DataFrame, row_count: int, rows_per_part: int | None = None) -> DataFrame | None:
     """A sample of bounded size that shows the hot keys; None if all rows together fit one part.
 
@@ -50,20 +56,18 @@ def salted_join(
     broadcast. ``rows`` is sampled first, so it should be cheap to read; ``row_count`` may be an upper bound.
     """
     sample = skew_sample(rows, row_count, rows_per_part)
-    key_hash = "xxhash64({})".format(
-        ", ".join(f"CAST({key} AS {rows.schema[key].dataType.simpleString()})" for key in keys)
-    )
-    hot_keys = {} if sample is None else _parts_of_hot_keys(sample, key_hash)
+    hashed = key_hash(rows, keys)
+    hot_keys = {} if sample is None else _parts_of_hot_keys(sample, hashed)
     if not hot_keys:
         return join_on(rows, table, keys, how)
-    hashes = ", ".join(f"{hashed}L" for hashed in hot_keys)
+    hashes = ", ".join(f"{value}L" for value in hot_keys)
     lookup = f"map_from_arrays(array({hashes}), array({', '.join(map(str, hot_keys.values()))}))"
-    parts = f"IF({key_hash} IN ({hashes}), {lookup}[{key_hash}], 1)"
+    parts = f"IF({hashed} IN ({hashes}), {lookup}[{hashed}], 1)"
     dealt = rows.selectExpr("*", f"int(pmod(xxhash64({', '.join(spread_by)}), {parts})) AS _part")
     repeated = table.selectExpr("*", f"explode(sequence(0, {parts} - 1)) AS _part")
     return join_on(dealt, repeated, [*keys, "_part"], how).drop("_part")
 
 
-def _parts_of_hot_keys(sample: DataFrame, key_hash: str) -> dict[int, int]:
-    parts = sample.groupBy(F.expr(key_hash)).agg(F.ceil(F.count("*") / SAMPLED_PER_PART).alias("parts"))
+def _parts_of_hot_keys(sample: DataFrame, hashed: str) -> dict[int, int]:
+    parts = sample.groupBy(F.expr(hashed)).agg(F.ceil(F.count("*") / SAMPLED_PER_PART).alias("parts"))
     return dict(parts.where("parts > 1").collect())

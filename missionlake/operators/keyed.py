@@ -7,12 +7,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from missionlake.operators.joins import join_on
+from missionlake.operators.joins import key_hash
 from missionlake.runtime.files import reads_at_most
 
-# The keys of a batch are broadcast up to this many bytes, counting a fixed overhead for each.
-BROADCAST_BYTES = 32 << 20
-_BYTES_PER_KEY = 32
+# A batch's Bloom filter has at most this many words of 64 bits. With ten million keys it passes 6 % of all others.
+FILTER_WORDS = 1 << 20
+# With more keys than this in each word, it would pass most rows.
+_MOST_KEYS_PER_WORD = 32
 # A table of at most this many bytes is not worth cutting down.
 SMALL_TABLE_BYTES = 8 << 20
 
@@ -32,23 +33,25 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A large table cut down for a join with a batch that is cheap to read.
+    """The rows of a large table whose key is in a batch that is cheap to read, and perhaps some others.
 
-    A plain join would shuffle the whole table, even for a handful of rows. Here the batch's range of
-    the first key lets the scan skip row groups, and if its keys are measured to be small they travel
-    to the table and pick their rows. For a large batch the rest is left to the shuffled join.
+    A plain join would shuffle the whole table, even for a handful of rows. Here the batch's range of the
+    first key lets the scan skip row groups, and a Bloom filter of its keys, whose size has a fixed bound,
+    travels to the table and picks the rows.
     """
     if reads_at_most(table, SMALL_TABLE_BYTES):
         return table
-    wanted = batch.select(*keys)
-    key_bytes = F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_KEY
-    size, lowest, highest = wanted.agg(F.sum(key_bytes), F.min(keys[0]), F.max(keys[0])).first()
-    if size is None:
+    size, lowest, highest = batch.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).first()
+    if not size:
         return table.limit(0)
     in_range = table.where(F.col(keys[0]).between(lowest, highest) | F.isnull(keys[0]))
-    if size > BROADCAST_BYTES:
+    if size > FILTER_WORDS * _MOST_KEYS_PER_WORD:
         return in_range
-    return join_on(in_range, F.broadcast(wanted), keys, "left_semi")
+    hashed = key_hash(table, keys)
+    word = f"pmod({hashed}, {FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {place}) & 63))" for place in (40, 46, 52))
+    bloom = batch.groupBy(F.expr(word).alias("_word")).agg(F.bit_or(F.expr(bits)).alias("_bits"))
+    return in_range.join(F.broadcast(bloom), F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0"), "left_semi")
 
 
 def absent_rows(

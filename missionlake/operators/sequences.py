@@ -11,10 +11,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from missionlake.operators.joins import SAMPLED_PER_PART, join_on, skew_sample
+from missionlake.operators.joins import SAMPLED_PER_PART, join_on, key_hash, skew_sample
 from missionlake.runtime.scratch import counted
 
 Aggregate = Callable[[Column | str], Column]
@@ -90,18 +90,16 @@ class Sequences:
         if row_count is None:
             rows, row_count = counted(rows)
         sample = skew_sample(rows, row_count)
-        key_hash = F.xxhash64(F.lit(0), *keys)
-        place = F.struct(*keys, *order)
-        found = [] if sample is None else _borders(sample, keys, order, key_hash, place)
+        found = [] if sample is None else _borders(sample, keys, order)
         if not found:
             return cls(rows, keys, order)
-        is_sliced = key_hash.isin({border.key_hash for border in found})
+        is_sliced = F.expr(key_hash(rows, keys)).isin({border.key_hash for border in found})
         borders = F.from_json(
             F.lit(f"[{','.join(border.place for border in found)}]"),
             f"array<{rows.select(*keys, *order).schema.simpleString()}>",
             _MICROSECONDS,
         )
-        slice_no = F.when(is_sliced, _bisect(borders, len(found), place))
+        slice_no = F.when(is_sliced, _bisect(borders, len(found), F.struct(*keys, *order)))
         return cls(rows.withColumn("_slice", slice_no), keys, order, is_sliced)
 
     @property
@@ -134,16 +132,18 @@ class Sequences:
         return replace(self, _rows=joined.withColumns(columns).drop(*handed.values()))
 
 
-def _borders(sample: DataFrame, keys: Sequence[str], order: Sequence[str], key_hash: Column, place: Column) -> list:
-    """The rows at which a slice begins, in order: their ``key_hash``, and their ``place`` as JSON."""
+def _borders(sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:
+    """The sampled rows at which a slice begins, in order: their ``key_hash``, and their ``place`` as JSON."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    border = F.struct(place, key_hash.alias("key_hash"), F.to_json(place, _MICROSECONDS).alias("place"))
-    gathered = (
+    place = F.to_json(F.struct(*keys, *order), _MICROSECONDS)
+    return (
         sample.withColumn("_rank", rank)
         .where(F.col("_rank") % SAMPLED_PER_PART == 0)
-        .agg(F.sort_array(F.collect_list(border)).alias("borders"))
+        .coalesce(1)
+        .sortWithinPartitions(*keys, *order)
+        .select(F.expr(key_hash(sample, keys)).alias("key_hash"), place.alias("place"))
+        .collect()
     )
-    return gathered.select(F.inline("borders")).select("key_hash", "place").collect()
 
 
 def _bisect(borders: Column, length: int, value: Column) -> Column:

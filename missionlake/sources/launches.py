@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from missionlake.functions.instants import instant, instant_sql, utc_year, written_year
+from missionlake.functions.instants import instant_sql, utc_year, written_year
 from missionlake.functions.launches import launch_delay, launch_mass
 from missionlake.schema import LAUNCH, pruned
 
@@ -29,13 +30,14 @@ TYPED_COLUMNS = {
     "written_year": "int",
 }
 
-# The columns that are derived from a document: the fields that each needs, and its expression.
+# The date texts of a document that are read as instants.
+_INSTANTS = {"static_fire_time": "static_fire_date_utc", "launch_time": "date_utc"}
+
+# The other columns that are derived from a document: the fields and instants that each needs, and its expression.
 _DERIVED = {
-    "launch_time": (["date_utc"], lambda: instant("date_utc")),
-    "launch_year": (["date_utc"], lambda: utc_year(instant_sql("date_utc"))),
+    "launch_year": (["launch_time"], lambda: utc_year("launch_time")),
     "written_year": (["date_utc"], lambda: written_year("date_utc")),
-    "static_fire_time": (["static_fire_date_utc"], lambda: instant("static_fire_date_utc")),
-    "launch_delay_seconds": (["static_fire_date_utc", "date_utc"], launch_delay),
+    "launch_delay_seconds": (list(_INSTANTS), lambda: launch_delay(instants=tuple(_INSTANTS))),
     "window_seconds": (["window"], lambda: F.col("window")),
     "total_mass_kg": (["payloads.mass_kg"], launch_mass),
     "payload_count": (["payloads.mass_kg"], lambda: F.array_size("payloads")),
@@ -51,16 +53,13 @@ def launch_columns(launches: DataFrame, *wanted: str) -> DataFrame:
     typed table or a store's launches does not read the documents. Otherwise ``launch_data`` is
     parsed once, for the needed fields only.
     """
-    missing = [name for name in wanted if name not in launches.columns]
-    if missing:
-        schema = pruned(LAUNCH, _paths(missing))
-        kept = [name for name in wanted if name not in missing and name not in schema.names]
-        # Unlike a projection, a generator is not copied into later filters to parse once more.
-        launches = launches.selectExpr(
-            *kept, f"inline(array(from_json(launch_data, '{schema.simpleString()}')))"
-        )
-    names = dict.fromkeys(name.partition(".")[0] for name in wanted)
-    return launches.select(*(_column(name) if name in missing else name for name in names))
+    if missing := [name for name in wanted if name not in launches.columns]:
+        fields = _fields(missing)
+        kept = [name for name in wanted if name not in (*missing, *fields.names, *_needs(missing))]
+        # Unlike a projection, a generator is not copied into later filters to be computed once more.
+        parsed = launches.selectExpr(*kept, f"inline(array(from_json(launch_data, '{fields.simpleString()}')))")
+        launches = _with_derived(parsed, missing)
+    return launches.selectExpr(*dict.fromkeys(name.partition(".")[0] for name in wanted))
 
 
 def dated_launches(launches: DataFrame, *wanted: str) -> DataFrame:
@@ -71,13 +70,20 @@ def dated_launches(launches: DataFrame, *wanted: str) -> DataFrame:
 def with_typed_columns(rows: DataFrame, launch: str) -> DataFrame:
     """Add ``upcoming`` and the ``TYPED_COLUMNS`` of the parsed document in the struct column ``launch``."""
     names = ["upcoming", *TYPED_COLUMNS]
-    fields = (f"{launch}.{name}" for name in pruned(LAUNCH, _paths(names)).names)
-    return rows.selectExpr("*", *fields).select(*rows.columns, *map(_column, names))
+    fields = rows.selectExpr("*", *(f"{launch}.{name}" for name in _fields(names).names))
+    return _with_derived(fields, names).selectExpr(*rows.columns, *names)
+
+
+def _needs(names: Sequence[str]) -> list[str]:
+    return [need for name in names for need in (_DERIVED[name][0] if name in _DERIVED else [name])]
 
 
-def _paths(names: Iterable[str]) -> list[str]:
-    return [path for name in names for path in (_DERIVED[name][0] if name in _DERIVED else [name])]
+def _fields(names: Sequence[str]) -> StructType:
+    return pruned(LAUNCH, (_INSTANTS.get(need, need) for need in _needs(names)))
 
 
-def _column(name: str) -> Column | str:
-    return _DERIVED[name][1]().alias(name) if name in _DERIVED else name
+def _with_derived(fields: DataFrame, names: Sequence[str]) -> DataFrame:
+    if instants := [f"{instant_sql(text)} AS {name}" for name, text in _INSTANTS.items() if name in _needs(names)]:
+        fields = fields.selectExpr("*", f"inline(array(struct({', '.join(instants)})))")
+    derived = {name: _DERIVED[name][1]() for name in names if name in _DERIVED}
+    return fields.withColumns(derived) if derived else fields

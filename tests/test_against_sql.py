@@ -92,32 +92,22 @@ def tables(request):
 
 @pytest.fixture(scope="module")
 def results(request, spark, tables):
-    """The finished runs of the selected jobs. They run side by side, as small jobs leave most cores idle."""
+    """The selected jobs' results and their statements'. They run side by side, as small jobs leave cores idle."""
     data_dir = request.getfixturevalue(f"{tables}_dir")
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
 
     def run(job):
-        return JOBS[job](spark.newSession(), data_dir).toArrow()
+        return JOBS[job](spark.newSession(), data_dir).toArrow(), job in STATEMENTS and _stated(job, data_dir)
 
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(8) as pool:
         if tables == "awkward":
             treat_as_large(patch)
         return {case["job"]: pool.submit(run, case["job"]) for case in selected if case["tables"] == tables}
 
 
-@pytest.fixture(scope="module")
-def database(request, tables):
-    data_dir = request.getfixturevalue(f"{tables}_dir")
-    with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        yield connection
-
-
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_equals_its_statement(job, results, database):
-    result = results[job].result()
-    expected = database.sql(duckdb_statement(STATEMENTS[job])).to_arrow_table()
+def test_job_equals_its_statement(job, results):
+    result, expected = results[job].result()
     assert [name for name in result.column_names if name not in OPEN_COLUMNS] == expected.column_names
     assert _rows(result.select(expected.column_names), float) == _rows(expected, lambda x: pytest.approx(x, rel=1e-9))
 
@@ -125,7 +115,15 @@ def test_job_equals_its_statement(job, results, database):
 @pytest.mark.parametrize("job", sorted(JOBS.keys() - STATEMENTS.keys()))
 def test_job_without_a_statement_gives_rows_exactly_if_there_is_input(job, results, tables):
     always_has_a_total = job == "approx_distinct_by_launchpad"
-    assert (results[job].result().num_rows > 0) == (tables != "empty" or always_has_a_total)
+    result, _ = results[job].result()
+    assert (result.num_rows > 0) == (tables != "empty" or always_has_a_total)
+
+
+def _stated(job, data_dir):
+    with duckdb.connect(config={"threads": 2}) as connection:
+        for table in SCHEMAS:
+            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        return connection.sql(duckdb_statement(STATEMENTS[job])).to_arrow_table()
 
 
 def _rows(table, number):

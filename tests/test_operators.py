@@ -73,14 +73,23 @@ def test_salting_changes_no_row(spark, dice, either_size, how):
     assert Counter(salted_join(left, right, ["key"], ["id"], how, row_count=200).collect()) == Counter(expected)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, keyed.BROADCAST_BYTES])
-def test_absent_rows_are_the_first_of_each_new_key(spark, either_size, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(keyed, "BROADCAST_BYTES", broadcast_bytes)
+@pytest.mark.parametrize("filter_words", [0, 1, keyed.FILTER_WORDS])
+def test_absent_rows_are_the_first_of_each_new_key(spark, either_size, monkeypatch, filter_words):
+    monkeypatch.setattr(keyed, "FILTER_WORDS", filter_words)
     rows = spark.createDataFrame([("a", 2), ("b", 3), ("b", 1), (None, 4), ("c", 5)], "key string, turn int")
     stored = spark.createDataFrame([("a",), (None,), ("z",)], "key string")
     assert sorted(keyed.absent_rows(rows, stored, ["key"], ["turn"]).collect()) == [("b", 1), ("c", 5)]
 
 
+def test_narrowing_keeps_every_wanted_row_and_few_others(spark, monkeypatch):
+    treat_as_large(monkeypatch)
+    monkeypatch.setattr(keyed, "FILTER_WORDS", 100)
+    batch = spark.range(0, 100_000, 100).selectExpr("int(id) AS id")
+    kept = {row.id for row in keyed.narrowed_to(spark.range(200_000), batch, ["id"]).collect()}
+    assert kept >= set(range(0, 100_000, 100))
+    assert len(kept) < 10_000
+
+
 def test_trailing_sums(spark, dice, either_size):
     rows = [(dice.choice(KEYS), n, dice.randrange(-15, 25), dice.choice([1.0, 0.25])) for n in range(150)]
     rows.append(("hot", 150, -40, 1e30))

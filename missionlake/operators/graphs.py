@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from missionlake.operators.joins import salted_join
+from missionlake.operators import joins
+from missionlake.operators.joins import Salted
 from missionlake.runtime.scratch import counted, materialized
 
 
@@ -19,17 +20,17 @@ def components(edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): each node merges into the
     node with the lowest hash among itself and its neighbours. The graph shrinks by a constant factor
-    per step, so a chain of any length takes a logarithmic number of ever cheaper steps.
+    with each new hash, so a chain of any length takes a logarithmic number of ever cheaper steps.
+    A hash serves two steps: the hubs that the first makes are then lowest and take in their leaves.
     """
     edges, size = counted(_simple(edges))
     merges = []
     while size or not merges:
-        merge = materialized(_merge_targets(edges, seed=len(merges)))
-        merges.append((merge, 2 * size))
+        merge, nodes = counted(_merge_targets(edges, seed=len(merges) // 2))
+        merges.append((merge, nodes))
         for end, other in ("ab", "ba"):
-            targets = merge.toDF(end, "_target")
-            joined = salted_join(edges, targets, [end], spread_by=[other], row_count=size)
-            edges = joined.selectExpr(f"_target AS {end}", other)
+            joined = Salted(edges, [end], [other], size).join(merge.toDF(end, "target"))
+            edges = joined.selectExpr(f"target AS {end}", other)
         edges, size = counted(_simple(edges))
     return _followed(merges)
 
@@ -50,7 +51,7 @@ def _followed(merges: list[tuple[DataFrame, int]]) -> DataFrame:
     found = last.toDF("node", "component")
     for merge, size in reversed(merges[:-1]):
         onward = found.toDF("target", "component")
-        joined = salted_join(merge, onward, ["target"], ["node"], "left", row_count=size)
+        joined = Salted(merge, ["target"], ["node"], size).join(onward, "left")
         found = joined.selectExpr("node", "coalesce(component, target) AS component")
     return found
 
@@ -65,19 +66,16 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     nodes reached before them are not looked at again.
     """
     links, size = counted(links)
+    by_node, by_link = Salted(links, ["node"], ["link"], size), Salted(links, ["link"], ["node"], size)
+    lowest = F.min("source").alias("source")
     frontier, reached = counted(sources.select("node", "source"))
     frontiers = [frontier]
     while reached:
-        entered = (
-            salted_join(links, frontier, ["node"], spread_by=["link"], row_count=size)
-            .groupBy("link")
-            .agg(F.min("source").alias("source"))
-        )
-        neighbours = (
-            salted_join(links, entered, ["link"], spread_by=["node"], row_count=size)
-            .groupBy("node")
-            .agg(F.min("source").alias("source"))
-        )
+        entered = by_node.join(frontier).groupBy("link").agg(lowest)
+        if size > joins.ROWS_PER_PART:
+            # Once written its size is known, and if that is small the links are not shuffled to meet it.
+            entered = materialized(entered)
+        neighbours = by_link.join(entered).groupBy("node").agg(lowest)
         seen = _union(frontiers[-2:])
         frontier, reached = counted(neighbours.join(seen, "node", "left_anti"))
         frontiers.append(frontier)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from missionlake.operators.joins import salted_join
+from missionlake.operators.joins import Salted
 from missionlake.operators.sequences import Sequences, earlier
 from missionlake.runtime.scratch import counted, materialized, measured
 
@@ -110,7 +110,8 @@ def _with_lowest_partner(ranked: DataFrame, key: str, size: int, levels: int) ->
         .dropna(subset=["lowest_covering", "lowest_inside"])
     )
     return (
-        salted_join(visits, lowest, place, spread_by=["id"], row_count=3 * levels * size)
+        Salted(visits, place, spread_by=["id"], row_count=3 * levels * size)
+        .join(lowest)
         .groupBy("id", key, "start", "others")
         .agg(F.expr("min(IF(covers, lowest_inside, lowest_covering))").alias("first_other"))
     )

@@ -39,35 +39,42 @@ def skew_sample(rows: DataFrame, row_count: int, rows_per_part: int | None = Non
     return rows.sample(min(SAMPLED_PER_PART / rows_per_part, 1.0), seed=0)
 
 
-def salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-    *,
-    row_count: int,
-    rows_per_part: int | None = None,
-) -> DataFrame:
-    """``join_on``, with the rows of hot keys spread over many tasks; ``how`` is inner or left.
-
-    The rows of a hot key are dealt into parts by ``spread_by``, columns that tell them apart, and its
-    rows in ``table`` are repeated for each part. All other keys join as they are, and nothing is
-    broadcast. ``rows`` is sampled first, so it should be cheap to read; ``row_count`` may be an upper bound.
+class Salted:
+    """Rows made ready for joins in which those of a hot key are spread over many tasks.
+
+    The rows of a hot key are dealt into parts by ``spread_by``, columns that tell them apart, and its rows
+    in the other table are repeated for each part. All other keys join as they are, and nothing is broadcast.
+    ``rows`` is sampled once, now, so it should be cheap to read; ``row_count`` may be an upper bound.
     """
-    sample = skew_sample(rows, row_count, rows_per_part)
-    hashed = key_hash(rows, keys)
-    hot_keys = {} if sample is None else _parts_of_hot_keys(sample, hashed)
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        spread_by: Sequence[str],
+        row_count: int,
+        rows_per_part: int | None = None,
+    ) -> None:
+        self._rows, self._keys, self._spread_by = rows, keys, spread_by
+        sample = skew_sample(rows, row_count, rows_per_part)
+        self._parts = None if sample is None else _parts_per_key(sample, key_hash(rows, keys))
+
+    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
+        """``join_on`` the keys; ``how`` is inner or left."""
+        if self._parts is None:
+            return join_on(self._rows, table, self._keys, how)
+        part = f"int(pmod(xxhash64({', '.join(self._spread_by)}), {self._parts}))"
+        dealt = self._rows.selectExpr("*", f"{part} AS _part")
+        repeated = table.selectExpr("*", f"explode(sequence(0, {self._parts} - 1)) AS _part")
+        return join_on(dealt, repeated, [*self._keys, "_part"], how).drop("_part")
+
+
+def _parts_per_key(sample: DataFrame, hashed: str) -> str | None:
+    """SQL for the number of parts of a row's key; None if the sample shows no key that needs more than one."""
+    counts = sample.groupBy(F.expr(hashed)).agg(F.ceil(F.count("*") / SAMPLED_PER_PART).alias("parts"))
+    hot_keys = dict(counts.where("parts > 1").collect())
     if not hot_keys:
-        return join_on(rows, table, keys, how)
+        return None
     hashes = ", ".join(f"{value}L" for value in hot_keys)
     lookup = f"map_from_arrays(array({hashes}), array({', '.join(map(str, hot_keys.values()))}))"
-    parts = f"IF({hashed} IN ({hashes}), {lookup}[{hashed}], 1)"
-    dealt = rows.selectExpr("*", f"int(pmod(xxhash64({', '.join(spread_by)}), {parts})) AS _part")
-    repeated = table.selectExpr("*", f"explode(sequence(0, {parts} - 1)) AS _part")
-    return join_on(dealt, repeated, [*keys, "_part"], how).drop("_part")
-
-
-def _parts_of_hot_keys(sample: DataFrame, hashed: str) -> dict[int, int]:
-    parts = sample.groupBy(F.expr(hashed)).agg(F.ceil(F.count("*") / SAMPLED_PER_PART).alias("parts"))
-    return dict(parts.where("parts > 1").collect())
+    return f"IF({hashed} IN ({hashes}), {lookup}[{hashed}], 1)"

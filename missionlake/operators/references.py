@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from missionlake.operators.joins import salted_join
+from missionlake.operators.joins import Salted
 from missionlake.operators.keyed import narrowed_to
 from missionlake.runtime.scratch import measured
 
@@ -26,7 +26,7 @@ def populate(rows: DataFrame, key: str, payloads: DataFrame) -> DataFrame:
         key, f"struct({', '.join(others)}) AS _row", "posexplode_outer(payload_ids) AS (_place, payload_id)"
     ).withColumn("_row", F.expr("IF(_place > 0, NULL, _row)"))
     records = narrowed_to(payloads, entries, ["payload_id"]).selectExpr("payload_id", "struct(*) AS _record")
-    joined = salted_join(entries, records, ["payload_id"], [key, "_place"], "left", row_count=found["ids"])
+    joined = Salted(entries, ["payload_id"], [key, "_place"], found["ids"]).join(records, "left")
     gathered = joined.groupBy(key).agg(
         F.first("_row", ignorenulls=True).alias("_row"),
         F.expr("collect_list(IF(_record IS NULL, NULL, struct(_place, _record)))").alias("_found"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from missionlake.functions.instants import DAY, SECOND, elapsed, instant_sql, period_no, utc_month
-from missionlake.operators.joins import salted_join
+from missionlake.operators.joins import Salted
 from missionlake.operators.validation import check_documents
 from missionlake.runtime.scratch import counted
 from missionlake.schema import INTEGER, LAUNCH
@@ -82,7 +82,7 @@ def duplicate_launches(launches: DataFrame) -> DataFrame:
     )
     first = suspects.selectExpr(*cell[:2], "explode(array(day, day + 1)) AS day", "launch AS first")
     second = suspects.withColumnRenamed("launch", "second")
-    met = salted_join(first, second, cell, ["first"], row_count=2 * size, rows_per_part=_SUSPECTS_PER_PART)
+    met = Salted(first, cell, ["first"], 2 * size, _SUSPECTS_PER_PART).join(second)
     return met.where(
         f"first < second AND unix_micros(second.launch_time) - unix_micros(first.launch_time) <= {DAY}"
     ).select(

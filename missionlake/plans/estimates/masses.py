@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from missionlake.operators.joins import salted_join
+from missionlake.operators.joins import Salted
 from missionlake.runtime.scratch import measured, scratch_path
 from missionlake.sources import inputs
 from missionlake.sources.tables import SnapshotTable
@@ -46,7 +46,7 @@ def estimated_masses(payloads: DataFrame) -> DataFrame:
     mean = f"try_divide({whole['group_sum']}L - own_sum, {whole['group_count']}L - own_count)"
     for level in ("type", "group"):
         mean = f"({level}_sum - own_sum + {_PRIOR_PAYLOADS} * {mean}) / ({level}_count - own_count + {_PRIOR_PAYLOADS})"
-    joined = salted_join(rows, groups, group, spread_by=["payload_id"], row_count=whole["rows"])
+    joined = Salted(rows, group, ["payload_id"], whole["rows"]).join(groups)
     return joined.selectExpr("payload_id", "mass_kg", f"exp({mean} / {_STEPS}) AS estimated_mass_kg")
 
 

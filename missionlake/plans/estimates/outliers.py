@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from missionlake.operators.joins import salted_join
+from missionlake.operators.joins import Salted
 from missionlake.runtime.scratch import counted
 from missionlake.sources import inputs
 from missionlake.sources.launches import launch_columns
@@ -37,7 +37,7 @@ def unusual_launches(launches: DataFrame) -> DataFrame:
         _quantiles("cores", 0.05, 0.5, 0.95).alias("core_counts"),
     )
     margin = f"power(greatest(delays[2] / delays[0], {_LEAST_DELAY_SPREAD}), {_SPREADS})"
-    bounded = salted_join(rows, norms, ["rocket"], spread_by=["id"], row_count=size).selectExpr(
+    bounded = Salted(rows, ["rocket"], ["id"], size).join(norms).selectExpr(
         "*",
         f"masses[1] + {_SPREADS} * greatest(masses[1] - masses[0], masses[0] / 10) AS heaviest",
         f"delays[0] / {margin} AS shortest",

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from missionlake.functions import json_values
-from missionlake.operators.joins import salted_join
-from missionlake.runtime.scratch import materialized, measured
+from missionlake.operators.joins import Salted
+from missionlake.runtime.scratch import counted, materialized
 from missionlake.sources import inputs
 from missionlake.sources.launches import launch_columns
 
+# Each seat of a large crew meets all of its members, so such crews are split early.
+_SEATS_PER_PART = 500
+
 
 def crew_history(launches: DataFrame) -> DataFrame:
     """Each person's flights, first and last launch time, crewmates and roles.
@@ -20,12 +23,11 @@ def crew_history(launches: DataFrame) -> DataFrame:
     person = json_values.as_text(f"coalesce({json_values.member('entry', 'crew')}, entry)")
     role = json_values.as_text(json_values.member("entry", "role"))
     entries = f"transform(crew, entry -> struct({person} AS crew_id, {role} AS role))"
-    flights, found = measured(
+    flights = materialized(
         launch_columns(launches, "id", "launch_time", "crew")
         .where("array_size(crew) > 0")
         .selectExpr("id", "launch_time", f"filter({entries}, seat -> seat.crew_id IS NOT NULL) AS seats")
-        .withColumn("people", F.expr("array_sort(array_distinct(seats.crew_id))")),
-        seats=F.expr("coalesce(sum(array_size(people)), 0)"),
+        .withColumn("people", F.expr("array_sort(array_distinct(seats.crew_id))"))
     )
     careers = (
         flights.selectExpr("launch_time", "explode(people) AS crew_id")
@@ -41,16 +43,16 @@ def crew_history(launches: DataFrame) -> DataFrame:
         .groupBy("crew_id")
         .agg(F.expr("listagg(DISTINCT role, ',') WITHIN GROUP (ORDER BY role)").alias("roles"))
     )
-    return careers.join(_crewmates(flights, found["seats"]), "crew_id").join(roles, "crew_id")
+    return careers.join(_crewmates(flights), "crew_id").join(roles, "crew_id")
 
 
-def _crewmates(flights: DataFrame, seat_count: int) -> DataFrame:
+def _crewmates(flights: DataFrame) -> DataFrame:
     """The number of other ``people`` on any flight of each person.
 
     Flights with the same people count as one crew. A person's largest crew is counted by its size
     without listing it; only the members of their other crews are looked at, to see who is not in it.
     """
-    seats = materialized(
+    seats, seat_count = counted(
         flights.groupBy("people")
         .agg(F.min("id").alias("crew"))
         .selectExpr("crew", "array_size(people) AS crew_size", "explode(people) AS crew_id")
@@ -58,10 +60,13 @@ def _crewmates(flights: DataFrame, seat_count: int) -> DataFrame:
     largest = seats.groupBy("crew_id").agg(
         F.max_by("crew", F.struct("crew_size", "crew")).alias("largest"), F.max("crew_size").alias("people")
     )
-    other_crews = salted_join(seats, largest, ["crew_id"], ["crew"], row_count=seat_count).where("crew != largest")
+    other_crews, other_count = counted(
+        Salted(seats, ["crew_id"], ["crew"], seat_count).join(largest).where("crew != largest")
+    )
     members = seats.selectExpr("crew", "crew_id AS mate")
     further = (
-        salted_join(other_crews, members, ["crew"], ["crew_id"], row_count=seat_count)
+        Salted(other_crews, ["crew"], ["crew_id"], other_count, _SEATS_PER_PART)
+        .join(members)
         .where("mate != crew_id")
         .select("crew_id", "largest", "mate")
         .distinct()

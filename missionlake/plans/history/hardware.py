@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from missionlake.functions.instants import elapsed
 from missionlake.operators.graphs import components, nearest_sources
-from missionlake.operators.joins import salted_join
+from missionlake.operators.joins import Salted
 from missionlake.operators.sequences import Sequences, earlier
 from missionlake.runtime.scratch import materialized, measured
 from missionlake.sources import inputs
@@ -88,16 +88,16 @@ def hardware_families(launches: DataFrame) -> DataFrame:
     anchored = flights.selectExpr("*", "coalesce(get(hardware, 0), 'launch ' || id) AS node")
     joined_up = components(anchored.selectExpr("node AS a", "explode(hardware) AS b"))
     members = materialized(
-        salted_join(anchored, joined_up, ["node"], ["id"], "left", row_count=size).selectExpr(
-            "id", "failed", "coalesce(component, node) AS family"
-        )
+        Salted(anchored, ["node"], ["id"], size)
+        .join(joined_up, "left")
+        .selectExpr("id", "failed", "coalesce(component, node) AS family")
     )
     families = members.groupBy("family").agg(
         F.min("id").alias("family_id"),
         F.count("*").alias("family_size"),
         F.count_if("failed").alias("family_failures"),
     )
-    return salted_join(members, families, ["family"], ["id"], row_count=size).drop("family", "failed")
+    return Salted(members, ["family"], ["id"], size).join(families).drop("family", "failed")
 
 
 def failure_exposure(launches: DataFrame) -> DataFrame:
@@ -115,7 +115,8 @@ def failure_exposure(launches: DataFrame) -> DataFrame:
         sources=failed.selectExpr(*uses).groupBy("node").agg(F.min("link").alias("source")),
     )
     exposed = (
-        salted_join(sound.selectExpr(*uses), distances, ["node"], ["link"], row_count=size)
+        Salted(sound.selectExpr(*uses), ["node"], ["link"], size)
+        .join(distances)
         .groupBy("link")
         .agg(F.min(F.struct("hops", "source")).alias("nearest"))
         .selectExpr("link", "nearest.hops + 1", "nearest.source")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from missionlake.operators.joins import salted_join
+from missionlake.operators.joins import Salted
 from missionlake.runtime.scratch import counted
 from missionlake.sources import inputs
 from missionlake.sources.launches import launch_columns
@@ -107,7 +107,7 @@ def customer_pairs(launches: DataFrame) -> DataFrame:
     pairs = shared.where("customer_a < customer_b")
     for side, other in ("ab", "ba"):
         totals = own.toDF(f"customer_{side}", f"launches_{side}")
-        pairs = salted_join(pairs, totals, [f"customer_{side}"], [f"customer_{other}"], row_count=size)
+        pairs = Salted(pairs, [f"customer_{side}"], [f"customer_{other}"], size).join(totals)
     return pairs.withColumn("overlap", F.expr("shared_launches / (launches_a + launches_b - shared_launches)"))
 
 

@@ -39,20 +39,21 @@ LAUNCH_RECORDS = """
 # The versions of a launch follow each other in this order.
 VERSION_ORDER = ("received_at", "record_id")
 
-# Spark does not split files into pieces smaller than this.
+# Spark does not split files into pieces smaller than this, nor a row group, which for pages is large.
 _SMALLEST_SPLIT = 4 << 20
+_SMALLEST_SPLIT_OF_PAGES = 16 << 20
 # Up to this size one task is done before a shuffle would be.
 _ONE_TASK_BYTES = 512 << 10
 
 
 def api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses of the paged source, one row per page as it was landed."""
-    return _spread(_read(spark, data_dir, "api_pages", API_PAGES))
+    return _spread(_read(spark, data_dir, "api_pages", API_PAGES), _SMALLEST_SPLIT_OF_PAGES)
 
 
 def launch_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of single launch documents, not yet validated."""
-    return _spread(_read(spark, data_dir, "launch_docs", LAUNCH_DOCS))
+    return _spread(_read(spark, data_dir, "launch_docs", LAUNCH_DOCS), _SMALLEST_SPLIT)
 
 
 def raw_launches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,9 +76,9 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFra
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet").drop("commit")
 
 
-def _spread(table: DataFrame) -> DataFrame:
+def _spread(table: DataFrame, smallest_split: int) -> DataFrame:
     """Validation is bound by CPU, so a table too small to give every core a split is dealt out to them."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    if reads_at_most(table, cores * _SMALLEST_SPLIT) and not reads_at_most(table, _ONE_TASK_BYTES):
+    if reads_at_most(table, cores * smallest_split) and not reads_at_most(table, _ONE_TASK_BYTES):
         return table.repartition(cores)
     return table

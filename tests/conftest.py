@@ -13,11 +13,14 @@ from tests.builders import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose zone is far from UTC, so that any result that depends on the zone shows."""
+    """A session whose zone is far from UTC, so that any result that depends on the zone shows.
+
+    As on a cluster, a failed task is tried again.
+    """
     folder = tmp_path_factory.mktemp("spark")
     session = get_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",

@@ -6,6 +6,7 @@ import os
 from urllib import error, request, response
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from missionlake.plans.ingest import pages as page_jobs
@@ -82,6 +83,19 @@ def test_a_restart_keeps_the_mark_of_the_load_that_stopped(spark, store, repair_
     assert store.summary().first()[:5] == extended[:5]
 
 
+def test_tasks_that_die_after_their_work_lose_and_double_nothing(spark, store):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made to fail")
+
+    rows = [page(1, n, [launch(f"on page {n}"), "cut"], more=n < 6) for n in range(1, 7)] * 2
+    pages = frame(spark, "api_pages", rows).repartition(3)
+    load = load_pages(store, pages.mapInArrow(die_once, pages.schema))
+    assert (load.counts["fetched"], load.counts["inserted"]) == (12, 6)
+    assert (len(names(store)), store.quarantine.read().count()) == (6, 6)
+
+
 def test_an_empty_load_still_refreshes_the_summary(spark, store):
     load_pages(store, frame(spark, "api_pages", []))
     assert store.summary().first()[:5] == (1, 0, None, None, None)

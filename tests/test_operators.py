@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from missionlake.operators import keyed
 from missionlake.operators.graphs import components, nearest_sources
 from missionlake.operators.intervals import overlaps, trailing_sums
-from missionlake.operators.joins import salted_join
+from missionlake.operators.joins import Salted
 from missionlake.operators.sequences import Sequences, earlier, later, overall
 from tests.conftest import treat_as_large
 
@@ -57,7 +57,7 @@ def test_no_task_sorts_a_hot_key_even_if_all_its_rows_share_an_instant(spread_ou
 
 def test_no_task_joins_a_hot_key(spread_out):
     table = spread_out.sparkSession.range(2).selectExpr("int(id) AS key")
-    joined = salted_join(spread_out, table, ["key"], ["id"], row_count=3000)
+    joined = Salted(spread_out, ["key"], ["id"], row_count=3000).join(table)
     assert joined.count() == 3000
     assert largest_task(joined) < 750
 
@@ -70,7 +70,7 @@ def test_salting_changes_no_row(spark, dice, either_size, how):
     right = spark.createDataFrame(table, "key string, value int")
     unmatched = [None] if how == "left" else []
     expected = [(key, id, value) for key, id in rows for value in [v for k, v in table if k == key] or unmatched]
-    assert Counter(salted_join(left, right, ["key"], ["id"], how, row_count=200).collect()) == Counter(expected)
+    assert Counter(Salted(left, ["key"], ["id"], row_count=200).join(right, how).collect()) == Counter(expected)
 
 
 @pytest.mark.parametrize("filter_words", [0, 1, keyed.FILTER_WORDS])

@@ -79,7 +79,7 @@ def announcement_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_announcement_to_flight(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Replay the versions in order through the matching stream; return each announcement's outcome."""
+    """For each announcement, the report of its flight within 60 days, or whether it is overdue or waiting."""
     folder = out or scratch_path(spark, "announcement-stream")
     records = inputs.launch_records(spark, data_dir).select(*_VERSION)
     arrival = in_order(records, "unix_micros(received_at)", "record_id")

@@ -45,7 +45,7 @@ def daily_rejections(validated: DataFrame) -> DataFrame:
 
 
 def stream_validate_documents(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Replay the feed through the validation stream; return the daily rejection rate."""
+    """The daily rejection rate of the feed, whose documents are accepted or quarantined as they arrive."""
     folder = out or scratch_path(spark, "validation-stream")
     docs = inputs.launch_docs(spark, data_dir)
     replay(docs, in_any_order("doc_id"), folder, lambda stream: start_validation(stream, folder))

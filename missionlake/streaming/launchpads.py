@@ -115,7 +115,7 @@ def _period_measures() -> list[Column]:
 
 
 def stream_launchpad_weekly_launches(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Replay the versions in order through the weekly stream; return its counts."""
+    """Launches per pad and week of flight as reports arrive; those over a week late are set aside."""
     folder = out or scratch_path(spark, "weekly-stream")
     records = inputs.launch_records(spark, data_dir).select(*_REPORT, "upcoming")
     arrival = in_order(records, "unix_micros(received_at)", "record_id")
@@ -124,7 +124,7 @@ def stream_launchpad_weekly_launches(spark: SparkSession, data_dir: str, out: st
 
 
 def stream_launchpad_busy_periods(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Replay the stored launches in order of loading through the period stream; return its periods."""
+    """Each pad's runs of launches without a pause of over two days, kept current as launches are stored."""
     folder = out or scratch_path(spark, "period-stream")
     launches = inputs.raw_launches(spark, data_dir)
     loading = in_order(launches, "unix_micros(ingested_at)", "xxhash64(id)")

@@ -67,7 +67,7 @@ def start_feed_load(docs: DataFrame, store: Store, folder: str, trigger: Trigger
 
 
 def stream_ingest_pages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Replay the pages through the page stream into a copy of the store; return the launches added."""
+    """The launches that a copy of the store gains when the pages are loaded as they land."""
     folder = out or scratch_path(spark, "page-stream")
     store = copied_store(spark, data_dir, f"{folder}/store")
     pages = inputs.api_pages(spark, data_dir)
@@ -85,7 +85,7 @@ def stream_ingest_pages(spark: SparkSession, data_dir: str, out: str | None = No
 
 
 def stream_launch_aggregates(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Replay the feed through the feed stream into an empty store; return its summary."""
+    """The summary, kept current as the feed arrives, with each launch counted once however often it comes."""
     folder = out or scratch_path(spark, "feed-stream")
     store = empty_store(spark, f"{folder}/store")
     docs = inputs.launch_docs(spark, data_dir)

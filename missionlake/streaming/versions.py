@@ -82,7 +82,7 @@ def start_payload_enrichment(
 
 
 def stream_latest_launch_state(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Replay the versions, out of order, through the state stream; return its table."""
+    """Each launch's current state, kept from versions that arrive out of order."""
     folder = out or scratch_path(spark, "state-stream")
     records = inputs.launch_records(spark, data_dir).select("launch_id", *inputs.VERSION_ORDER, *_STATE_VALUES)
     replay(records, in_any_order("record_id"), folder, lambda stream: start_latest_state(stream, folder))
@@ -90,7 +90,7 @@ def stream_latest_launch_state(spark: SparkSession, data_dir: str, out: str | No
 
 
 def stream_populate_payloads(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Replay the versions, out of order, through the enrichment stream; return its table."""
+    """Each flown version once, given the mass and customers of its payloads as it arrives."""
     folder = out or scratch_path(spark, "payload-stream")
     records = inputs.launch_records(spark, data_dir).select("record_id", "launch_id", "upcoming", "payload_ids")
     payloads = inputs.payload_records(spark, data_dir)

@@ -55,26 +55,29 @@ def rule_table(schema: StructType = LAUNCH) -> list[Rule]:
     return rules
 
 
-def breaches(document: str) -> str:
+def breaches(document: str, cleared: str) -> str:
     """SQL for the sorted ``path:problem`` words of a variant document; an empty list if it is valid.
 
     A problem is missing, null, wrong_type or unreadable_date. Nothing below a breach is examined, and
-    anything but an object gives the one word ``$:malformed``.
+    anything but an object gives the one word ``$:malformed``. ``cleared`` is SQL for a list with a flag for
+    each top-level field, or null; the fields whose flag is true are known to be right and are skipped.
     """
     rules = rule_table()
     table = f"from_json('{json.dumps([asdict(rule) for rule in rules])}', 'array<{_RULE_TYPE}>')"
-    words = f"transform({_declared_values(document, _depth(rules))}, node -> {_breach()})"
+    words = f"transform({_declared_values(document, cleared, _depth(rules))}, node -> {_breach()})"
     found = let("rules", table, f"sort_array(array_distinct(filter({words}, word -> word IS NOT NULL)))")
     return f"IF({_is_object(document)}, {found}, array('$:malformed'))"
 
 
-def _declared_values(document: str, depth: int) -> str:
-    """SQL for the ``rule`` number and ``value`` of every declared place in a document, level by level."""
+def _declared_values(document: str, cleared: str, depth: int) -> str:
+    """SQL for the ``rule`` number and ``value`` of every declared place that is not cleared, level by level."""
+    in_doubt = f"""IF(parent.rule > 0, rules[parent.rule].below,
+                      filter(rules[0].below, (n, place) -> {cleared}[place] IS NOT TRUE))"""
     members = let(
         "members",
         "try_cast(parent.value AS MAP<STRING, VARIANT>)",
-        """transform(IF(members IS NULL, NULL, rules[parent.rule].below),
-                     n -> struct(n AS rule, members[rules[n].key] AS value))""",
+        f"""transform(IF(members IS NULL, NULL, {in_doubt}),
+                      n -> struct(n AS rule, members[rules[n].key] AS value))""",
     )
     elements = """transform(try_cast(parent.value AS ARRAY<VARIANT>),
                             element -> struct(rules[parent.rule].below[0] AS rule, element AS value))"""

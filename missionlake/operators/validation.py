@@ -1,8 +1,9 @@
 """Checking launch documents against the schema, with built-in expressions only.
 
 Most documents are *plain*: every value has its proper JSON type and no list is left out. One typed parse
-reads such a document and proves it valid. Only the others are parsed again, as variants, and held against
-each rule. No step shuffles, and none fails on bad input, so the same code serves batches and streams.
+reads such a document and proves it valid. Only the others are parsed again, as variants, and their fields
+in doubt are held against the rules. No step shuffles, and none fails on bad input, so the same code serves
+batches and streams.
 """
 
 from __future__ import annotations
@@ -59,20 +60,20 @@ def stored_form(launch: str = "launch") -> Column:
 @cache
 def _verdict(text: str) -> str:
     """SQL for a struct of the ``reason``, ``launch_id`` and ``launch`` of a JSON text."""
-    return let(
-        "plain",
-        json_values.parse_as(text, LAUNCH.simpleString()),
-        f"""IF({_is_sound("plain", LAUNCH)} AND {instant_sql("plain.date_utc")} IS NOT NULL,
-               struct(string(NULL) AS reason, plain.id AS launch_id, plain AS launch),
-               {let("value", json_values.parse(text), _verdict_by_rules("value"))})""",
-    )
+    checks = _member_checks("plain", LAUNCH) | {"date_utc": f"{instant_sql('plain.date_utc')} IS NOT NULL"}
+    verdict = f"""
+        IF({_all_of("cleared")},
+           struct(string(NULL) AS reason, plain.id AS launch_id, plain AS launch),
+           {let("value", json_values.parse(text), _verdict_by_rules("value", "cleared"))})"""
+    cleared = f"IF(plain IS NULL, NULL, array({', '.join(checks.values())}))"
+    return let("plain", json_values.parse_as(text, LAUNCH.simpleString()), let("cleared", cleared, verdict))
 
 
-def _verdict_by_rules(value: str) -> str:
+def _verdict_by_rules(value: str, cleared: str) -> str:
     lenient = f"try_cast({value} AS {_lenient(LAUNCH).simpleString()})"
     return let(
         "words",
-        breaches(value),
+        breaches(value, cleared),
         f"""struct(
             IF(array_size(words) > 0, array_join(words, ' '), NULL) AS reason,
             {json_values.as_text(json_values.member(value, "id"))} AS launch_id,
@@ -80,17 +81,22 @@ def _verdict_by_rules(value: str) -> str:
     )
 
 
-def _is_sound(value: str, data_type: DataType, depth: int = 0) -> str:
-    """SQL that is true if a value of the typed parse is present and beyond doubt, with all below it."""
+def _member_checks(value: str, record: StructType, depth: int = 0) -> dict[str, str]:
+    """For each field of an object from the typed parse, SQL that is true if the field is beyond doubt."""
+    checks = {}
+    for field in record:
+        member = f"{value}.{field.name}"
+        check = _is_sound(member, field.dataType, depth)
+        may_be_null = field.nullable and not isinstance(field.dataType, ArrayType)
+        checks[field.name] = f"({member} IS NULL OR {check})" if may_be_null else check
+    return checks
+
+
+def _is_sound(value: str, data_type: DataType, depth: int) -> str:
+    """SQL that is true if a value is present and beyond doubt, with all below it."""
     if isinstance(data_type, StructType):
-        checks = [f"{value} IS NOT NULL"]
-        for field in data_type:
-            check = _is_sound(f"{value}.{field.name}", field.dataType, depth)
-            if not field.nullable or isinstance(field.dataType, ArrayType):
-                checks.append(check)
-            elif field.dataType not in (INTEGER, BOOLEAN):
-                checks.append(f"({value}.{field.name} IS NULL OR {check})")
-        return _all_of(checks)
+        checks = ", ".join(_member_checks(value, data_type, depth).values())
+        return _all_of(f"array({value} IS NOT NULL, {checks})")
     if isinstance(data_type, ArrayType) and data_type.elementType != ANY:
         item = f"item{depth}"
         return f"forall({value}, {item} -> {_is_sound(item, data_type.elementType, depth + 1)})"
@@ -99,9 +105,9 @@ def _is_sound(value: str, data_type: DataType, depth: int = 0) -> str:
     return f"abs({value}) < double('Infinity')" if data_type == NUMBER else f"{value} IS NOT NULL"
 
 
-def _all_of(conditions: list[str]) -> str:
-    """A conjunction as one flat list: the optimizer's work on a chain of ANDs grows with its square."""
-    return f"array_contains(array({', '.join(conditions)}), false) IS FALSE"
+def _all_of(flags: str) -> str:
+    """SQL that is true if a list is there and holds neither false nor null."""
+    return f"array_contains({flags}, false) IS FALSE"
 
 
 def _lenient(data_type: DataType) -> DataType:

@@ -69,12 +69,15 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Write a short text file that is either whole or absent, and never replaces another."""
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
+        """Write a short file that is either whole or absent, and never replaces another."""
         draft = Location(self.spark, f"{self.path}.{uuid4().hex}.draft")
         files, path = draft._hadoop
         stream = files.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)

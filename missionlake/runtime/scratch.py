@@ -6,7 +6,6 @@ only the columns it needs.
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -16,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from missionlake.runtime.files import Location
+from missionlake.runtime.session import application_folder
 
 _scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
-_application_folders: dict[tuple[str, str], str] = {}
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -58,16 +57,4 @@ def counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _current_folder(spark: SparkSession) -> Location:
-    if scope := _scope.get():
-        return scope
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="missionlake-"))
-        shared = context.getCheckpointDir()
-    key = (context.applicationId, shared)
-    if key not in _application_folders:
-        _application_folders[key] = Location(spark, shared).session_child("missionlake").path
-    return Location(spark, _application_folders[key])
+    return _scope.get() or application_folder(spark)

@@ -1,11 +1,18 @@
-"""The Spark session of the command line. Every job also runs in a session of the caller's own."""
+"""The Spark session of the command line, and what a job needs of a session that is the caller's own."""
 
 from __future__ import annotations
 
+import io
+import tempfile
 from collections.abc import Mapping
+from pathlib import Path
+from threading import RLock
+from zipfile import ZipFile
 
 from pyspark.sql import SparkSession
 
+from missionlake.runtime.files import Location
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -21,8 +28,49 @@ _DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_preparing = RLock()
+_application_folders: dict[tuple[str, str], str] = {}
+_shipped_to: set[str] = set()
+
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The active session as it is, or a new one. Sizing and the master are left to ``spark-submit``."""
     builder = SparkSession.builder.appName("missionlake").config(map={**_DEFAULTS, **(settings or {})})
     return SparkSession.getActiveSession() or builder.getOrCreate()
+
+
+def application_folder(spark: SparkSession) -> Location:
+    """The application's own folder below ``spark.checkpoint.dir``, removed when the application ends.
+
+    Only a local session may leave that setting out: all its tasks run on one machine.
+    """
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+        shared = f"file:{tempfile.gettempdir()}"
+    key = (context.applicationId, shared)
+    with _preparing:
+        if key not in _application_folders:
+            _application_folders[key] = Location(spark, shared).session_child("missionlake").path
+    return Location(spark, _application_folders[key])
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors import this package without its being installed there. Call it before making a UDF."""
+    context = spark.sparkContext
+    with _preparing:
+        if context.applicationId in _shipped_to:
+            return
+        package = Path(__file__).parents[1]
+        # A package that is no folder was imported from an archive, which ``--py-files`` has sent already.
+        if package.is_dir():
+            content = io.BytesIO()
+            with ZipFile(content, "w", strict_timestamps=False) as archive:
+                for module in package.rglob("*.py"):
+                    archive.write(module, module.relative_to(package.parent))
+            target = application_folder(spark) / f"{package.name}-modules.zip"
+            target.create_bytes(content.getvalue())
+            context.addPyFile(target.uri)
+        _shipped_to.add(context.applicationId)

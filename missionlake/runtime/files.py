@@ -9,12 +9,21 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+_UNKNOWN_SIZE = 2**63 - 1
+
 
 def reads_at_most(table: DataFrame, size: int) -> bool:
     """Whether Spark, going by the files that it has listed, puts a table at no more than so many bytes."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= size
 
 
+def estimated_bytes(table: DataFrame) -> int | None:
+    """The size of all that a table is read from; None if Spark does not know it for one of the sources."""
+    sources = table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
+    return size if size < _UNKNOWN_SIZE else None
+
+
 class Location:
     """A file or folder, reached through the Hadoop client of a session."""
 

@@ -26,8 +26,8 @@ _REMEMBERED_CHUNKS = 1 << 20
 _CHUNKS_PER_CALL = 512
 
 _BLANKS = arrays.byte_class(b" \n")
-# The bytes with which white space can begin in UTF-8.
-_MAY_BEGIN_SPACE = arrays.byte_class(bytes(range(33)) + b"\xc2\xe1\xe2\xe3")
+# The bytes with which white space can begin in UTF-8, and those with which special tokens do.
+_MAYBE_NO_WORD = arrays.byte_class(bytes(range(33)) + b"\xc2\xe1\xe2\xe3" + b"<[")
 _LETTERS = arrays.byte_class(string.ascii_letters.encode())
 _MARKS = arrays.byte_class(b".,;:!?#$%&*")
 # Has every kind of cut, to try whether a vocabulary tolerates them.
@@ -103,7 +103,9 @@ def _chunked(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, offsets = arrays.flat_bytes(texts)
     raw = data.tobytes()
     is_cut = np.zeros(len(raw) + 1, bool)
-    is_cut[:-2] = arrays.in_class(raw, _BLANKS)[:-1] > arrays.in_class(raw, _MAY_BEGIN_SPACE)[1:]
+    is_cut[:-2] = arrays.in_class(raw, _BLANKS)[:-1] > arrays.in_class(raw, _MAYBE_NO_WORD)[1:]
+    # What follows a text's last byte belongs to the next text.
+    is_cut[offsets - 1] = False
     is_cut[1:-1] |= arrays.in_class(raw, _LETTERS)[:-1] & arrays.in_class(raw, _MARKS)[1:]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)

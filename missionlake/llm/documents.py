@@ -34,7 +34,8 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
     """The rows with another text. ``n_chars``, where there is such a column, follows a text that changes."""
-    changed = {"text": text}
+    name = unused_name(docs, "_text")
+    changed = {"text": F.col(name)}
     if dict(docs.dtypes).get("n_chars") in ("int", "bigint"):
-        changed["n_chars"] = F.when(text.eqNullSafe(F.col("text")), F.col("n_chars")).otherwise(F.length(text))
-    return docs.withColumns(changed)
+        changed["n_chars"] = F.when(F.col(name).eqNullSafe(F.col("text")), F.col("n_chars")).otherwise(F.length(name))
+    return docs.withColumn(name, text).withColumns(changed).drop(name)

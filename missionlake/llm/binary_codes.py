@@ -84,8 +84,8 @@ class MultiIndex:
         tables, flips = np.nonzero(np.bitwise_count(np.arange(1 << self.substring_bits)) <= radii[:, None])
         for code, own in zip(queries, own_buckets, strict=True):
             probed = own[tables] ^ flips
-            is_met = np.zeros(len(self.codes), bool)
-            is_met[self.rows[arrays.ranges(self.offsets[probed], self.offsets[probed + 1] - self.offsets[probed])]] = True
+            starts, is_met = self.offsets[probed], np.zeros(len(self.codes), bool)
+            is_met[self.rows[arrays.ranges(starts, self.offsets[probed + 1] - starts)]] = True
             met = np.flatnonzero(is_met)
             yield met[hamming(self.codes.take(met, axis=0), code) <= radius]
 

@@ -64,7 +64,7 @@ def decontaminate(
 ) -> DataFrame:
     """The rows with their own columns, less the documents or the spans in which ``find_leaks`` finds something.
 
-    Each removed span leaves a line break. The words on its two sides then follow each other, and are not searched again.
+    Each removed span leaves a line break. The words on its two sides then meet, and are not searched again.
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"Remove 'documents' or 'spans', not {remove!r}.")
@@ -92,7 +92,8 @@ class _WindowSet:
         repeats = later[_same_words(self._words, firsts[later], self._words, firsts[later - 1], sizes[later])]
         kept = np.delete(np.arange(len(hashes)), repeats)
         self._item_offsets = np.append(kept, len(hashes)).astype(np.int32)
-        self._hashes, self._firsts, self.sizes = hashes[kept], firsts[kept].astype(np.int32), sizes[kept].astype(np.int16)
+        self._hashes, self._firsts = hashes[kept], firsts[kept].astype(np.int32)
+        self.sizes = sizes[kept].astype(np.int16)
         self._distinct_sizes = np.unique(self.sizes).tolist()
         # Turns away at least nine of ten absent hashes before the slower search.
         self._is_taken = np.zeros(1 << max(20, (10 * len(kept)).bit_length()), bool)
@@ -158,7 +159,8 @@ def _scan(windows: Broadcast, texts: pa.Array, earlier_spans: pa.Array, earlier_
     is_hit = np.zeros(len(words.starts), bool)
     is_hit[arrays.ranges(firsts, windows.value.sizes[found])] = True
     bases = words.text_offsets[arrays.owners(earlier_spans.value_lengths().to_numpy())]
-    starts, ends = (np.searchsorted(words.starts, bases + side.to_numpy()) for side in earlier_spans.flatten().flatten())
+    sides = earlier_spans.flatten().flatten()
+    starts, ends = (np.searchsorted(words.starts, bases + side.to_numpy()) for side in sides)
     is_hit[arrays.ranges(starts, ends - starts)] = True
     hit = np.flatnonzero(is_hit)
     return {
@@ -178,7 +180,9 @@ def _spans(words: Words, hit: np.ndarray) -> pa.Array:
     return arrays.lists(spans, np.diff(np.searchsorted(firsts, words.offsets)))
 
 
-def _same_words(left: pa.Array, at_left: np.ndarray, right: pa.Array, at_right: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _same_words(
+    left: pa.Array, at_left: np.ndarray, right: pa.Array, at_right: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
     """Whether runs of words of the given sizes are equal on both sides."""
     equal = pc.equal(left.take(arrays.ranges(at_left, sizes)), right.take(arrays.ranges(at_right, sizes)))
     differing = arrays.owners(sizes)[~equal.to_numpy(zero_copy_only=False)]
@@ -188,5 +192,6 @@ def _same_words(left: pa.Array, at_left: np.ndarray, right: pa.Array, at_right:
 def _outside_spans() -> Column:
     starts = F.array_prepend("spans.end", 0)
     ends = F.array_append("spans.start", F.octet_length("text"))
-    kept = F.zip_with(starts, ends, lambda start, end: F.substring(F.col("text").cast("binary"), start + 1, end - start))
+    encoded = F.col("text").cast("binary")
+    kept = F.zip_with(starts, ends, lambda start, end: F.substring(encoded, start + 1, end - start))
     return F.when(F.col("n_hit") == 0, F.col("text")).otherwise(F.array_join(kept.cast("array<string>"), "\n"))

@@ -42,7 +42,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.xxhash64(text).alias("key"),
     )
     sharded = sharding.assign_shards(rows, 24, key=F.col("key"), size=F.col("size"), tiebreak=F.col("doc_id"))
-    return sharded.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return sharded.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,7 +105,8 @@ class _Search:
         """Links ``a``, ``b`` that connect all labels between which a tile holds a link, and their number."""
         signed = tiled.join(self.nodes.select("node", "signature", *IDENTITY), "node").drop("node")
         likely = materialized(map_small_groups(signed, "tile", partial(_screened, self.minhash), _MEMBERS))
-        return counted(map_small_groups(self._with_texts(likely), "tile", partial(_confirmed, self.minhash), "a bigint, b bigint"))
+        confirm = partial(_confirmed, self.minhash)
+        return counted(map_small_groups(self._with_texts(likely), "tile", confirm, "a bigint, b bigint"))
 
     def _with_texts(self, members: DataFrame) -> DataFrame:
         """The other documents' texts are not shuffled, and rows that repeat a document give it only once."""
@@ -137,7 +138,8 @@ def _groups(bucketed: DataFrame, count: int) -> DataFrame:
 
 
 def _labelled(members: DataFrame, found: DataFrame) -> DataFrame:
-    return members.join(found, "node", "left").selectExpr("group", "node", "weight", "coalesce(component, node) AS label")
+    joined = members.join(found, "node", "left")
+    return joined.selectExpr("group", "node", "weight", "coalesce(component, node) AS label")
 
 
 def _sketched(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -53,8 +53,8 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id:
 def pack(pieces: DataFrame, capacity: int = 2048, pool_size: int = 100_000) -> DataFrame:
     """The pieces with the ``sequence_id`` and the ``offset`` at which each is placed, replacing such columns.
 
-    Pieces are dealt by a hash of id, number and length into pools of about ``pool_size``, and a task sees only how many of
-    each length its pool has. A pool leaves one sequence partly filled that a larger one might have completed.
+    Pieces are dealt by a hash into pools of about ``pool_size``, and a task sees only how many of each length its
+    pool has. A pool leaves one sequence partly filled that a larger one might have completed.
 
     Repeated rows are placed one by one, and pieces of equal length by ``doc_id`` and ``piece``. No pieces give no
     rows. A ``length`` that is null or outside 1 to ``capacity`` gets no place: both columns are null.

@@ -52,9 +52,9 @@ def assess(docs: DataFrame, model: TextClassifier, site: Sequence[Column | str]
     Null, empty and blank texts have a quality score of 0. Texts are read whole, however long. Each row gets a verdict,
     also if its id is null or repeated. A null host or path says nothing. Other columns are ignored.
     """
-    levels = [f"level_{depth}" for depth in range(len(site))]
-    places = [(F.col(part) if isinstance(part, str) else part).cast("string") for part in site]
-    rows = identified(docs, F.expr(_HAS_TEXT).alias("has_text"), *(place.alias(level) for place, level in zip(places, levels, strict=True)))
+    places = {f"level_{depth}": F.col(part) if isinstance(part, str) else part for depth, part in enumerate(site)}
+    named = (place.cast("string").alias(level) for level, place in places.items())
+    rows = identified(docs, F.expr(_HAS_TEXT).alias("has_text"), *named)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -65,12 +65,12 @@ def assess(docs: DataFrame, model: TextClassifier, site: Sequence[Column | str]
     fields = [*map(" ".join, rows.drop("text").dtypes), *(f"{label}_odds double" for label in _LABELS)]
     classified, count = counted(map_partitions(rows, classify, ", ".join(fields)))
     chances = classified.withColumns({label: _chance(F.col(f"{label}_odds")) for label in _LABELS})
-    weighed = with_priors(chances, count, levels, _LABELS)
+    weighed = with_priors(chances, count, list(places), _LABELS)
     for label in _LABELS:
         rate, prior = model.counts[label].base_rate, F.col(f"{label}_prior")
         evidence = F.col(f"{label}_odds") - log(rate / (1 - rate))
-        score = _chance(evidence + F.log(prior / (1 - prior)))
-        weighed = weighed.withColumns({f"{label}_evidence": evidence, f"{label}_score": F.when(F.col("has_text"), score).otherwise(0.0)})
+        score = F.when(F.col("has_text"), _chance(evidence + F.log(prior / (1 - prior)))).otherwise(0.0)
+        weighed = weighed.withColumns({f"{label}_evidence": evidence, f"{label}_score": score})
     return weighed.selectExpr(
         "doc_id",
         "quality_score >= 0.5 AND toxic_score <= 0.5 AS keep",

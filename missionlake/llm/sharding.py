@@ -129,7 +129,8 @@ def _samples(narrow: DataFrame, splitters: list[_Position], overfull: dict[_Rang
     rates = np.zeros(len(splitters) + 1)
     for found, parts in overfull.items():
         rates[found.number] = parts * _SAMPLED_PER_PART / found.measures.size
-    located = narrow.withColumn("place", _located(narrow.sparkSession, splitters, F.col("key"), F.col("tie"), rate=rates))
+    place = _located(narrow.sparkSession, splitters, F.col("key"), F.col("tie"), rate=rates)
+    located = narrow.withColumn("place", place)
     draw = F.pmod(F.xxhash64("key", "tie", F.lit(len(splitters))), F.lit(1 << 52)) / (1 << 52)
     samples = defaultdict(list)
     for key, tie, size, place in located.where(draw < F.col("size") * F.col("place.rate")).distinct().collect():
@@ -154,7 +155,9 @@ def _splitters(found: _Range, sample: list[tuple[_Position, float]], parts: int)
     return {last, *(_position(key, -inf) for key in keys), *(_position(key, inf) for key in hot)}
 
 
-def _located(spark: SparkSession, splitters: list[_Position], key: Column, tie: Column, **by_range: np.ndarray) -> Column:
+def _located(
+    spark: SparkSession, splitters: list[_Position], key: Column, tie: Column, **by_range: np.ndarray
+) -> Column:
     """A struct of the ``number`` of a row's range and of that range's entry in each of the given arrays."""
     ship_package(spark)
     shared = spark.sparkContext.broadcast((splitters, by_range))
@@ -163,7 +166,8 @@ def _located(spark: SparkSession, splitters: list[_Position], key: Column, tie:
         borders, tables = shared.value
         positions = map(_position, keys.to_pylist(), ties.to_numpy().tolist())
         numbers = np.array([bisect_right(borders, position) for position in positions], np.int32)
-        return pa.StructArray.from_arrays([numbers, *(table[numbers] for table in tables.values())], ["number", *tables])
+        entries = (table[numbers] for table in tables.values())
+        return pa.StructArray.from_arrays([numbers, *entries], ["number", *tables])
 
     fields = ", ".join(["number int", *(f"{name} double" for name in by_range)])
     return F.arrow_udf(locate, fields).asNondeterministic()(key, tie)

@@ -68,9 +68,11 @@ class TextClassifier:
 
     def log_odds(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """By label, the log-odds that it is 1."""
-        read = _Texts(texts)
-        features = {label: read.features(counts.log_odds[read.terms]) for label, counts in self.counts.items()}
-        return {label: (features[label] * weights[1:]).sum(axis=1) + weights[0] for label, weights in self.weights.items()}
+        read, odds = _Texts(texts), {}
+        for label, weights in self.weights.items():
+            features = read.features(self.counts[label].log_odds[read.terms])
+            odds[label] = weights[0] + (features * weights[1:]).sum(axis=1)
+        return odds
 
 
 def fit(examples: DataFrame, labels: Sequence[str]) -> TextClassifier:
@@ -98,7 +100,8 @@ def fit(examples: DataFrame, labels: Sequence[str]) -> TextClassifier:
     width = _Texts(pa.array([b""])).features(np.empty(0)).shape[1]
     features = described["features"].combine_chunks().flatten().to_numpy().reshape(-1, width)
     names, targets = described["label"].to_numpy(), described["target"].to_numpy()
-    return TextClassifier(counts, {label: _regressed(features[names == label], targets[names == label]) for label in labels})
+    weights = {label: _regressed(features[names == label], targets[names == label]) for label in labels}
+    return TextClassifier(counts, weights)
 
 
 class _Texts:

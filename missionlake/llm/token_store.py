@@ -53,7 +53,8 @@ def write_tokens(
             for part in arrays.slices(batch["text"], min(tokenizing.SLICE_BYTES, tokens_per_file)):
                 ids, offsets = encoder().encode(batch["text"][part], end_id)
                 width = "<u2" if max(encoder().id_count - 1, end_id) < 1 << 16 else "<u4"
-                held.append(_Encoded(batch["doc_id"][part].drop_null().to_numpy().copy(), np.diff(offsets), ids.astype(width)))
+                doc_ids = batch["doc_id"][part].drop_null().to_numpy().copy()
+                held.append(_Encoded(doc_ids, np.diff(offsets), ids.astype(width)))
                 if sum(len(encoded.ids) for encoded in held) >= tokens_per_file:
                     yield _write_file(target, place, held)
                     held, place = [], place + 1

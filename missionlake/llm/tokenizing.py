@@ -31,7 +31,7 @@ _MAYBE_NO_WORD = arrays.byte_class(bytes(range(33)) + b"\xc2\xe1\xe2\xe3" + b"<[
 _LETTERS = arrays.byte_class(string.ascii_letters.encode())
 _MARKS = arrays.byte_class(b".,;:!?#$%&*")
 # Has every kind of cut, to try whether a vocabulary tolerates them.
-_PROBE = "It's a Test, isn't it?\nYes:  twice.\n\n \n\tNo; 3.14 #1 e.g. R&D 5% a*b $x!!    ́e ΣΑΣ end. \n"
+_PROBE = "It's a Test, isn't it?\nYes:  twice.\n\n \n\tNo; 3.14 #1 e.g. R&D 5% a*b $x!! \u00a0  \u0301e ΣΑΣ end. \n"
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:

@@ -51,9 +51,8 @@ def test_hits_are_the_same_in_one_block_and_in_several(spark, block_bytes):
     rows = [*enumerate(TEXTS), (3, "one"), (None, "one")]
     docs = frame(spark, rows).selectExpr("*", "'old' AS spans", "'own' AS _result")
     found = decontamination.find_leaks(docs, frame(spark, ITEMS, SCHEMAS["benchmark"]), block_bytes=block_bytes)
-    assert Counter((row.doc_id, row.n_words, row.n_hit, tuple(row.item_ids), row._result) for row in found.collect()) == Counter(
-        (doc_id, *searched(text), "own") for doc_id, text in rows
-    )
+    hits = ((row.doc_id, row.n_words, row.n_hit, tuple(row.item_ids), row._result) for row in found.collect())
+    assert Counter(hits) == Counter((doc_id, *searched(text), "own") for doc_id, text in rows)
 
 
 @pytest.mark.parametrize(

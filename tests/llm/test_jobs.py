@@ -29,8 +29,10 @@ OTHER_JOBS = [
 
 def answered(statement, folder, **tables):
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.register(name, tables[name].toArrow() if name in tables else connection.read_parquet(f"{folder}/{name}.parquet"))
+    for name in SCHEMAS.keys() - tables.keys():
+        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+    for name, rows in tables.items():
+        connection.register(name, rows.toArrow())
     return connection.sql(statement).fetchall()
 
 
@@ -60,7 +62,8 @@ def test_each_stage_does_its_work_on_what_the_one_before_kept(spark, sample_dir,
     assert len(ids(good) & ids(labels) ^ ids(labels.where("quality = 1 AND toxic = 0"))) <= labels.count() / 100
     lines = answered(statements.DEDUPLICATED_LINES, sample_dir, documents=good)
     assert dict(trimmed.selectExpr("doc_id", "sha2(text, 256)").collect()) == {row[0]: row[-1] for row in lines}
-    assert ids(distinct) == {row[0] for row in answered(statements.NEAR_COPIES, sample_dir, documents=trimmed) if row[-1]}
+    copies = answered(statements.NEAR_COPIES, sample_dir, documents=trimmed)
+    assert ids(distinct) == {row[0] for row in copies if row[-1]}
     leaks = answered(statements.BENCHMARK_LEAKS, sample_dir, documents=distinct)
     assert ids(packed) == ids(clean) == {row[0] for row in leaks if not row[-1]}
     assert Counter(corpus_pipeline.run(spark, sample_dir).collect()) == Counter(packed.collect())

@@ -14,11 +14,13 @@ NOTICE = "This made-up notice is on nearly every page of the site"
 
 def corpus():
     draw = random.Random(1)
-    common = [NOTICE, f" \t{NOTICE.upper()}\r", f"{NOTICE} ", "é" * 39, "É" * 40, "é" * 40, "\U0001f680" * 39, "", " " * 50]
+    around_the_least_length = ["é" * 39, "É" * 40, "é" * 40, "\U0001f680" * 39]
+    common = [NOTICE, f" \t{NOTICE.upper()}\r", f"{NOTICE}\xa0", *around_the_least_length, "", " " * 50]
     lines = [*common, *(prose(9, seed) for seed in range(40))]
     texts = ["\n".join(draw.choices(common, k=2) + draw.choices(lines, k=3)) for _ in range(70)]
     long = "\n".join([NOTICE, "short"] * 30_000)
-    return [*enumerate([*ODD_TEXTS, long, NOTICE, *texts]), *[(3, "w" * 40)] * 6, (3, NOTICE), (None, f"{NOTICE}\nrest")]
+    odd_ids = [*[(3, "w" * 40)] * 6, (3, NOTICE), (None, f"{NOTICE}\nrest")]
+    return [*enumerate([*ODD_TEXTS, long, NOTICE, *texts]), *odd_ids]
 
 
 def counted(rows, choose):
@@ -36,7 +38,9 @@ def counted(rows, choose):
         yield doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
-@pytest.mark.parametrize(("keep", "choose", "is_large"), [("last", max, False), ("first", min, False), ("last", max, True)])
+@pytest.mark.parametrize(
+    ("keep", "choose", "is_large"), [("last", max, False), ("first", min, False), ("last", max, True)]
+)
 def test_only_the_chosen_document_keeps_a_common_line(spark, monkeypatch, keep, choose, is_large):
     if is_large:
         treat_as_large(monkeypatch)
@@ -49,7 +53,8 @@ def test_only_the_chosen_document_keeps_a_common_line(spark, monkeypatch, keep,
 
 
 def test_other_columns_stay_and_the_length_follows_the_text(spark):
-    docs = frame(spark, enumerate([f"é\n{NOTICE}"] * 5)).selectExpr("*", "-1L AS n_chars", "1 AS _lines", "2 AS line", "3 AS n_lines")
+    docs = frame(spark, enumerate([f"é\n{NOTICE}"] * 5))
+    docs = docs.selectExpr("*", "-1L AS n_chars", "1 AS _lines", "2 AS line", "3 AS n_lines")
     found = line_dedup.without_lines(docs, line_dedup.repeated_lines(docs))
     assert found.dtypes == docs.dtypes
     assert sorted(found.collect()) == [*((id, "é", 1, 1, 2, 3) for id in range(4)), (4, f"é\n{NOTICE}", -1, 1, 2, 3)]

@@ -55,7 +55,7 @@ def test_groups_are_exact_however_candidates_are_divided(spark, monkeypatch, siz
 def test_tiles_bring_together_all_members_with_different_labels(spark, monkeypatch):
     monkeypatch.setattr(tiles, "BLOCK_WEIGHT", 5)
     labels = {node: 0 if node % 4 else node for node in range(80)}
-    members = frame(spark, [(0, node, 1, label) for node, label in labels.items()], "group long, node long, weight long, label long")
+    members = frame(spark, labels.items(), "node long, label long").selectExpr("*", "0L AS group", "1L AS weight")
     tiled = tiles.across_blocks(tiles.unsettled(members, 80)).collect()
     met = {(a.node, b.node) for a in tiled for b in tiled if a.tile == b.tile}
     assert all((a, b) in met for a, b in combinations(labels, 2) if labels[a] != labels[b])
@@ -67,14 +67,16 @@ def test_repeated_and_missing_ids_long_texts_and_clashing_columns(spark):
     kept = [(1, long), (1, long), (2, other), (None, "alone without an id"), (5, None), (6, None)]
     dropped = [(2, f"{long} and more"), (None, other), (7, f"{other} more")]
     docs = frame(spark, kept + dropped).selectExpr("*", "1 AS node", "2 AS text_hash", "3 AS kept", "4 AS _finding")
-    assert Counter(near_duplicates.without_near_duplicates(docs).collect()) == Counter((*row, 1, 2, 3, 4) for row in kept)
+    found = near_duplicates.without_near_duplicates(docs)
+    assert Counter(found.collect()) == Counter((*row, 1, 2, 3, 4) for row in kept)
 
 
 @pytest.mark.parametrize("bits", [1, 2, 4])
 @pytest.mark.parametrize(("shared", "own"), [(0, 50), (40, 30), (6, 1), (300, 50)])
 def test_estimates_are_unbiased_and_bands_agree_as_often_as_theory_says(bits, shared, own):
     minhash, pairs, similarity = MinHash(shingle_words=1, bits=bits), 300, shared / (shared + 2 * own)
-    texts = [" ".join(f"{n}-{i}" for i in range(start, start + shared + own)) for n in range(pairs) for start in (0, own)]
+    sides = range(shared + own), range(own, shared + 2 * own)
+    texts = [" ".join(f"{pair}-{word}" for word in side) for pair in range(pairs) for side in sides]
     minima = minhash.minima(*minhash.sets(pa.array(texts)))
     signatures, keys = minhash.signatures(minima), minhash.band_keys(minima)
     estimates = np.diag(minhash.similarity(signatures[::2], signatures[1::2]))

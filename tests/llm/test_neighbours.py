@@ -37,7 +37,8 @@ def test_the_learned_rotation_quantizes_better_than_a_random_one():
     vectors = generator.normal(size=(20, 64))[generator.integers(20, size=2000)] + generator.normal(size=(2000, 64)) / 3
     fitted, random = Quantizer.fit(vectors, 64), np.linalg.qr(generator.normal(size=(64, 64))).Q
     assert np.allclose(fitted.projection.T @ fitted.projection, np.eye(64))
-    assert np.abs((vectors - fitted.mean) @ fitted.projection).mean() > 1.1 * np.abs((vectors - fitted.mean) @ random).mean()
+    centred = vectors - fitted.mean
+    assert np.abs(centred @ fitted.projection).mean() > 1.1 * np.abs(centred @ random).mean()
 
 
 def test_recall_and_scores_on_the_sample_table(spark, large_dir):
@@ -50,7 +51,8 @@ def test_recall_and_scores_on_the_sample_table(spark, large_dir):
 
 def test_many_shards_and_blocks_and_a_radius_that_is_too_narrow(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "COMPONENTS_PER_BLOCK", 16 * 12)
-    rows = [(25 * number, vector.tolist()) for number, vector in enumerate(np.random.default_rng(3).normal(size=(120, 16)))]
+    vectors = np.random.default_rng(3).normal(size=(120, 16)).tolist()
+    rows = [(25 * number, vector) for number, vector in enumerate(vectors)]
     embeddings = frame(spark, rows, SCHEMA)
     index, queries = neighbours.build_index(embeddings, sample_size=50), embeddings.where("vec_id % 50 = 0")
     exact = neighbours.exact_search(index, queries)

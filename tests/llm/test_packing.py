@@ -68,4 +68,4 @@ def test_odd_documents_come_back_out_of_their_sequences(spark):
 
 def test_pieces_that_cannot_fit_get_no_place(spark):
     pieces = frame(spark, [(1, 0, None), (2, 0, 0), (3, 0, 9), (4, 0, 8)], "doc_id bigint, piece int, length int")
-    assert sorted(packing.pack(pieces, 8).select("doc_id", "offset").collect()) == [(1, None), (2, None), (3, None), (4, 0)]
+    assert dict(packing.pack(pieces, 8).select("doc_id", "offset").collect()) == {1: None, 2: None, 3: None, 4: 0}

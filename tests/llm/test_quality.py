@@ -21,14 +21,16 @@ def model(spark, large_dir):
 
 
 def priors(spark, rows):
-    found = with_priors(frame(spark, [(id, *row) for id, row in enumerate(rows)], SITES), len(rows), ["host", "path"], ["chance"])
+    numbered = frame(spark, [(id, *row) for id, row in enumerate(rows)], SITES)
+    found = with_priors(numbered, len(rows), ["host", "path"], ["chance"])
     return [row.chance_prior for row in sorted(found.collect())]
 
 
 def test_held_out_documents(spark, large_dir, model):
     labels = read_table(spark, large_dir, "labels").where("doc_id % 3 = 0")
     verdicts = quality.assess(read_table(spark, large_dir, "documents").join(labels, "doc_id", "left_semi"), model)
-    kept = labels.join(verdicts.select("doc_id", "keep"), "doc_id").groupBy("quality", "toxic").agg(F.avg(F.col("keep").cast("int")))
+    judged = labels.join(verdicts.selectExpr("doc_id", "int(keep) AS keep"), "doc_id")
+    kept = judged.groupBy("quality", "toxic").avg("keep")
     shares = {row[:2]: row[2] for row in kept.collect()}
     assert shares[1, 0] >= 0.995 and shares[0, 0] <= 0.02 and shares[1, 1] <= 0.05
 
@@ -41,7 +43,8 @@ def test_a_sparse_site_stays_near_its_parent_and_a_large_one_follows_its_documen
         for path in range(3)
         for _ in range(30)
     ]
-    probes = [("poor", "large", 0.0), ("poor", "single", 0.0), ("poor", None, 0.0), ("sparse", "a", 0.0), ("single", "a", 0.0), (None, None, 0.0)]
+    sites = [("poor", "large"), ("poor", "single"), ("poor", None), ("sparse", "a"), ("single", "a"), (None, None)]
+    probes = [(*site, 0.0) for site in sites]
     rows = probes + usual + [("poor", "large", 0.0)] * 100 + [("sparse", "a", 0.0)] * 2
     large, new_path, no_path, sparse, single, no_host = priors(spark, rows)[: len(probes)]
     overall = sum(row[2] for row in rows) / len(rows)
@@ -56,14 +59,14 @@ def test_sites_that_differ_only_by_chance_have_next_to_no_effect(spark):
 
 
 def test_the_site_decides_a_doubtful_document_but_not_a_clear_one(spark, large_dir, model):
-    good = [row.text for row in read_table(spark, large_dir, "documents").join(
-        read_table(spark, large_dir, "labels").where("quality = 1 AND toxic = 0"), "doc_id").orderBy("doc_id").take(60)]
+    clean = read_table(spark, large_dir, "labels").where("quality = 1 AND toxic = 0")
+    good = [row.text for row in read_table(spark, large_dir, "documents").join(clean, "doc_id").sort("doc_id").take(60)]
     # From clean to junk, word by word.
-    words = good[0].split(" ")
-    mixes = [" ".join([*(f"{word}###" for word in words[:spoilt]), *words[spoilt:]]) for spoilt in range(len(words) + 1)]
-    evidence = quality.assess(frame(spark, enumerate(mixes)), model, site=[]).select(F.abs("quality_evidence"), "doc_id")
-    doubtful = mixes[min(evidence.collect()).doc_id]
-    pages = [(text, f"https://{host}.example/a/") for text in (doubtful, good[0], mixes[-1]) for host in ("good", "poor")]
+    mixes = [good[0].replace(" ", "### ", spoilt) for spoilt in range(good[0].count(" "))]
+    alone = quality.assess(frame(spark, enumerate(mixes)), model, site=[]).collect()
+    doubtful = mixes[min(alone, key=lambda row: abs(row.quality_evidence)).doc_id]
+    urls = "https://good.example/a/", "https://poor.example/a/"
+    pages = [(text, url) for text in (doubtful, good[0], mixes[-1]) for url in urls]
     pages += [(text, "https://GOOD.example/a/b") for text in good] + [(mixes[-1], "https://poor.example/a/b")] * 60
     docs = frame(spark, [(id, *page) for id, page in enumerate(pages)], "doc_id bigint, text string, url string")
     verdicts = sorted(quality.assess(docs, model, quality.site_of(F.col("url"))).collect())
@@ -91,5 +94,6 @@ def test_without_usable_labels_of_both_kinds_every_text_is_kept(spark, labels):
 
 
 def test_the_examples_are_bounded(spark, sample_dir):
-    model = quality.train(read_table(spark, sample_dir, "documents"), read_table(spark, sample_dir, "labels"), most_examples=50)
+    docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    model = quality.train(docs, labels, most_examples=50)
     assert 40 < model.counts["quality"].texts.sum() <= 50

@@ -31,7 +31,7 @@ def assert_even_and_gapless(found, shards):
 def test_the_sample_documents(spark, sample_dir):
     found = jobs.document_shards(spark, sample_dir).collect()
     texts = {doc_id: text.encode() for doc_id, text in rows_of(sample_dir, "documents", "doc_id", "text")}
-    assert sorted(row[:3] for row in found) == [(doc_id, len(text) + 8, zlib.crc32(text)) for doc_id, text in texts.items()]
+    assert sorted(row[:3] for row in found) == [(id, len(text) + 8, zlib.crc32(text)) for id, text in texts.items()]
     assert_even_and_gapless(found, 24)
 
 
@@ -39,7 +39,7 @@ def test_the_sample_documents(spark, sample_dir):
 def test_only_hot_keys_are_divided_and_the_order_holds(spark, monkeypatch, range_bytes):
     monkeypatch.setattr(sharding, "RANGE_BYTES", range_bytes)
     draw = random.Random(1)
-    keys = [draw.choice(["hot", "hot", None, *(f"{draw.choice('aé中')}{draw.randrange(500)}" for _ in "abc")]) for _ in range(9000)]
+    keys = ["hot", "hot", None] * 1500 + [f"{draw.choice('aé中')}{draw.randrange(500)}" for _ in range(4500)]
     rows = frame(spark, [(id, key, draw.randint(1, 60)) for id, key in enumerate(keys)], SCHEMA)
     found = sorted(sharded(rows, 7).collect(), key=lambda row: (row.shard, row.slot))
     assert_even_and_gapless(found, 7)
@@ -54,5 +54,6 @@ def test_odd_rows_and_clashing_columns(spark, tmp_path):
     found = sharded(frame(spark, rows, SCHEMA).selectExpr("*", "'own' AS _range", "'own' AS tie", "'old' AS shard"), 4)
     sharding.write_shards(found, f"{tmp_path}/shards")
     written = spark.read.parquet(f"{tmp_path}/shards").orderBy("shard", "slot")
-    assert written.select("id", "shard", "slot").collect() == [(None, 0, 0), (2, 0, 1), (1, 0, 2), (1, 0, 3), (1, 0, 4), (3, 2, 0)]
+    expected = [(None, 0, 0), (2, 0, 1), (1, 0, 2), (1, 0, 3), (1, 0, 4), (3, 2, 0)]
+    assert written.select("id", "shard", "slot").collect() == expected
     assert set(written.select("_range", "tie").collect()) == {("own", "own")}

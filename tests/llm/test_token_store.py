@@ -20,7 +20,8 @@ from tests.llm.texts import ODD_TEXTS, frame, prose, rows_of
 
 def encoded(rows):
     tokenizer = Tokenizer.from_file(vocabulary_file("byte_bpe_50k.json"))
-    return [(doc_id, np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")) for doc_id, text in rows]
+    encodings = ((doc_id, tokenizer.encode(text or "", add_special_tokens=False)) for doc_id, text in rows)
+    return [(doc_id, np.array([*encoding.ids, 0], "<u4")) for doc_id, encoding in encodings]
 
 
 @settings(deadline=None, database=None)
@@ -60,9 +61,11 @@ def test_odd_documents_over_several_files_with_tasks_that_die(spark, tmp_path, m
             return name
 
     monkeypatch.setattr(token_store, "SharedFolder", Unreliable)
-    rows = [*enumerate(ODD_TEXTS), (2**63 - 1, prose(50_000, 1)), (-(2**63), "first"), (3, "one"), (3, "two"), (None, "no id")]
+    odd_ids = [(2**63 - 1, prose(50_000, 1)), (-(2**63), "first"), (3, "one"), (3, "two"), (None, "no id")]
+    rows = [*enumerate(ODD_TEXTS), *odd_ids]
     folder, vocabulary = tmp_path / "with space", vocabulary_file("byte_bpe_50k.json")
-    token_store.write_tokens(frame(spark, rows).selectExpr("*", "1 AS start"), str(folder), vocabulary, tokens_per_file=20)
+    docs = frame(spark, rows).selectExpr("*", "1 AS start")
+    token_store.write_tokens(docs, str(folder), vocabulary, tokens_per_file=20)
     found = token_store.read_tokens(spark, str(folder)).orderBy("start").collect()
     assert Counter((row.doc_id, row.ids) for row in found) == Counter((id, ids.tobytes()) for id, ids in encoded(rows))
     assert [row.doc_id for row in found] == [None, *sorted(doc_id for doc_id, _ in rows[:-1])]

@@ -44,12 +44,12 @@ def test_odd_pages_by_scan_by_id_and_by_any_decompressor(spark, tmp_path, either
     records = warc.read_archive(spark, str(tmp_path)).collect()
     assert Counter(tuple(row[name] for name in COLUMNS) for row in records) == Counter(expected(PAGES, least_bytes))
     payloads = {row.record_id: row.payload for row in records}
-    assert Counter((row.page_id, payloads[row.refers_to_record or row.record_id].decode()) for row in records) == Counter(
-        (page_id, html or "") for page_id, _, html in PAGES
-    )
+    resolved = ((row.page_id, payloads[row.refers_to_record or row.record_id].decode()) for row in records)
+    assert Counter(resolved) == Counter((page_id, html or "") for page_id, _, html in PAGES)
 
     wanted = {row.record_id for row in records[::3]}
-    fetched = warc.fetch_records(frame(spark, [(id,) for id in [*wanted, "unknown", None]], "record_id string"), str(tmp_path))
+    asked = frame(spark, [(id,) for id in [*wanted, "unknown", None]], "record_id string")
+    fetched = warc.fetch_records(asked, str(tmp_path))
     assert Counter(fetched.collect()) == Counter(row for row in records if row.record_id in wanted)
 
     joined = io.BytesIO(b"".join(path.read_bytes() for path in tmp_path.glob("*.warc.zst")))

@@ -16,12 +16,14 @@ from missionlake.llm.tokenizing import Encoder, vocabulary_file
 from missionlake.llm.words import ALPHANUMERIC, NON_SPACE, Words
 from tests.llm.texts import ODD_TEXTS
 
-PIECES = [*"aB sé.,!'1|\n\t\r\x00\x1f\x85\xa0 　́Σ中", "  ", "'s", "longerthaneight", "<|endoftext|>"]
+PIECES = [*"aB sé.,!'1|\n\t\r\x00\x1f\x85\xa0 \u3000\u0301Σ中", "  ", "'s", "longerthaneight", "<|endoftext|>"]
 TEXTS = st.lists(st.none() | st.text() | st.lists(st.sampled_from(PIECES), max_size=40).map("".join), min_size=1)
 
 
 @pytest.mark.parametrize(
-    ("kind", "pattern"), [(NON_SPACE, rb"[^\x20\x09-\x0D]+"), (ALPHANUMERIC, rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")], ids=["non-space", "alphanumeric"]
+    ("kind", "pattern"),
+    [(NON_SPACE, rb"[^\x20\x09-\x0D]+"), (ALPHANUMERIC, rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")],
+    ids=["non-space", "alphanumeric"],
 )
 @settings(deadline=None, database=None)
 @given(texts=TEXTS)

@@ -47,7 +47,8 @@ def write_corpus(folder, **tables):
 
 
 def rows_of(folder, table, *columns):
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()]
+    rows = pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()
+    return [tuple(row.values()) for row in rows]
 
 
 def _arrow(rows, schema):

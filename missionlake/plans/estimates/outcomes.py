@@ -1,31 +1,20 @@
-"""Predicting a launch's success, its landings and its delay from the launches before a cutoff.
-
-All three are additive models. Rows with equal traits are folded into one weighted cell before MLlib
-sees them, so the iterations of a fit run over a small table however many the launches are. Scoring is
-one more pass without a shuffle.
-"""
+"""Predicting a launch's success, its landings and its delay from the launches before a cutoff."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from missionlake.functions.instants import DAY, elapsed, instant_sql
-from missionlake.runtime.scratch import materialized, measured
+from missionlake.operators.additive import LINEAR, LOGISTIC, AdditiveModel
+from missionlake.runtime.scratch import counted
 from missionlake.sources import inputs
 from missionlake.sources.launches import dated_launches
 
 CUTOFF = "2023-01-01"
 
-# The most frequent values of the traits get an effect of their own; rarer and unseen ones get none.
-_MOST_EFFECTS = 1000
-# Each effect is pulled toward zero as strongly as by this many rows that show none.
-_PRIOR_ROWS = {"probability": 10, "delay": 2}
 _LEAST_PROBABILITY = 1e-4
 
 
@@ -71,13 +60,14 @@ def delay_predictions(launches: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     The effects multiply. They are fitted to the median of each cell, which rare long holds do not move.
     """
     traits = ["rocket", "launchpad", "crewed"]
-    rows = materialized(
+    rows, size = counted(
         dated_launches(launches, "id", "launch_delay_seconds", "rocket", "launchpad", "crew")
         .where("launch_delay_seconds > 0")
         .select("id", "launch_delay_seconds", *traits[:2], F.expr("array_size(crew) > 0 AS crewed"), *_timing(cutoff))
     )
     median = F.log(F.percentile_approx("launch_delay_seconds", 0.5))
-    logarithms = _predicted(rows, "is_past", median, traits, [], _log_linear)
+    model = AdditiveModel(rows.where("is_past"), median, traits, [], LINEAR)
+    logarithms = model.predict(rows.where("NOT is_past"), size)
     return logarithms.select("id", "launch_delay_seconds", F.exp("prediction").alias("predicted_seconds"))
 
 
@@ -90,51 +80,14 @@ def _timing(cutoff: str) -> list[Column]:
 
 def _with_probability(rows: DataFrame, outcome: str, traits: Sequence[str], trends: Sequence[str]) -> DataFrame:
     rate = F.avg(F.col(outcome).cast("double"))
-    scored = _predicted(materialized(rows), f"is_past AND {outcome} IS NOT NULL", rate, traits, trends, _logistic)
+    rows, size = counted(rows)
+    model = AdditiveModel(rows.where(f"is_past AND {outcome} IS NOT NULL"), rate, traits, trends, LOGISTIC)
+    scored = model.predict(rows.where("NOT is_past"), size)
     probability = F.coalesce("prediction", F.lit(0.5))
     bounded = F.least(F.greatest(probability, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))
     return scored.withColumn("probability", bounded)
 
 
-def _predicted(
-    rows: DataFrame,
-    is_training: str,
-    label: Column,
-    traits: Sequence[str],
-    trends: Sequence[str],
-    regression: Callable[[int], Estimator],
-) -> DataFrame:
-    """The rows that are not past, with the ``prediction`` of a model of the training rows; null without any.
-
-    ``label`` aggregates the rows of a cell. ``traits`` are categories and ``trends`` are numbers.
-    """
-    terms = F.array(*(F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in traits))
-    cells, found = measured(
-        rows.where(is_training).groupBy(*traits, *trends).agg(label.alias("label"), F.count("*").alias("weight")),
-        rows=F.sum("weight"),
-    )
-    unscored = rows.where("NOT is_past")
-    if not found["rows"]:
-        return unscored.withColumn("prediction", F.lit(None).cast("double"))
-    stages = [
-        CountVectorizer(inputCol="terms", outputCol="effects", vocabSize=_MOST_EFFECTS),
-        VectorAssembler(inputCols=["effects", *trends], outputCol="features"),
-        regression(found["rows"]),
-    ]
-    model = Pipeline(stages=stages).fit(cells.withColumn("terms", terms))
-    return model.transform(unscored.withColumn("terms", terms))
-
-
-def _logistic(rows: int) -> Estimator:
-    penalty = _PRIOR_ROWS["probability"] / rows
-    return GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=penalty, maxIter=8, tol=1e-4)
-
-
-def _log_linear(rows: int) -> Estimator:
-    penalty = _PRIOR_ROWS["delay"] / rows
-    return LinearRegression(solver="normal", weightCol="weight", regParam=penalty, standardization=False)
-
-
 def predict_launch_success(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the launches before 2023 how likely one is to succeed, and score the later ones."""
     return success_probabilities(inputs.raw_launches(spark, data_dir))

@@ -5,17 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from missionlake.functions.json_values import let
 from missionlake.operators.joins import Salted
 from missionlake.runtime.scratch import counted
 from missionlake.sources import inputs
 from missionlake.sources.launches import launch_columns
 
-# Fewer values than this say too little about a rocket to call any of them unusual.
-_LEAST_VALUES = 20
+# The fleet's share in a rocket's norms: all for its first value, and this much of that with each further one.
+_FLEET_DECAY = 0.5
 # A value is unusual if it lies this many of its rocket's usual spreads beyond the usual range.
 _SPREADS = 3
 # The usual range of delays is taken to span at least this factor, even if most are equal.
 _LEAST_DELAY_SPREAD = 1.25
+# The values behind each norm, and their percentiles that it consists of.
+_NORMS = {
+    "masses": ("IF(mass > 0, mass, NULL)", (50, 95)),
+    "delays": ("IF(delay > 0, delay, NULL)", (25, 50, 75)),
+    "core_counts": ("cores", (5, 50, 95)),
+}
 
 
 def unusual_launches(launches: DataFrame) -> DataFrame:
@@ -27,14 +34,20 @@ def unusual_launches(launches: DataFrame) -> DataFrame:
     * ``fired_after_launch``: the static fire is dated at or after the launch.
     * ``odd_core_count``: outside the number of cores of nine in ten launches of the rocket.
 
-    The norms are quantiles, so the launches that they are meant to catch do not shift them.
+    The norms are quantiles, so the launches that they are meant to catch do not shift them. A rocket's
+    norms start from those of the fleet and become its own as it flies; ``rocket_values`` counts the values of its
+    own behind them.
     """
     measures = {"total_mass_kg": "mass", "launch_delay_seconds": "delay", "core_count": "cores"}
     rows, size = counted(launch_columns(launches, "id", "name", "rocket", *measures).withColumnsRenamed(measures))
-    norms = rows.groupBy("rocket").agg(
-        _quantiles("IF(mass > 0, mass, NULL)", 0.5, 0.95).alias("masses"),
-        _quantiles("IF(delay > 0, delay, NULL)", 0.25, 0.5, 0.75).alias("delays"),
-        _quantiles("cores", 0.05, 0.5, 0.95).alias("core_counts"),
+    summaries = [_summary(value, percents).alias(name) for name, (value, percents) in _NORMS.items()]
+    fleet = rows.agg(F.struct(*summaries)).scalar()
+    norms = rows.groupBy("rocket").agg(*summaries).withColumn("fleet", fleet).selectExpr(
+        "rocket",
+        f"{_blended('masses', 'own * power(common / own, share)')} AS masses",
+        f"{_blended('delays', 'own * power(common / own, share)')} AS delays",
+        f"{_blended('core_counts', 'round(own + share * (common - own))')} AS core_counts",
+        *(f"{name}.size AS n_{name}" for name in _NORMS),
     )
     margin = f"power(greatest(delays[2] / delays[0], {_LEAST_DELAY_SPREAD}), {_SPREADS})"
     bounded = Salted(rows, ["rocket"], ["id"], size).join(norms).selectExpr(
@@ -49,21 +62,31 @@ def unusual_launches(launches: DataFrame) -> DataFrame:
         "name",
         "rocket",
         """stack(6,
-            'too_heavy', mass > heaviest, mass, masses[0], heaviest,
-            'weightless', mass <= 0, mass, masses[0], 0D,
-            'delay_too_short', delay > 0 AND delay < shortest, double(delay), delays[1], shortest,
-            'delay_too_long', delay > longest, double(delay), delays[1], longest,
-            'fired_after_launch', delay <= 0, double(delay), delays[1], 0D,
+            'too_heavy', mass > heaviest, mass, masses[0], heaviest, n_masses,
+            'weightless', mass <= 0, mass, masses[0], 0D, n_masses,
+            'delay_too_short', delay > 0 AND delay < shortest, double(delay), delays[1], shortest, n_delays,
+            'delay_too_long', delay > longest, double(delay), delays[1], longest, n_delays,
+            'fired_after_launch', delay <= 0, double(delay), delays[1], 0D, n_delays,
             'odd_core_count', cores NOT BETWEEN core_counts[0] AND core_counts[2], double(cores),
-                core_counts[1], core_bound
-        ) AS (finding, is_found, value, typical, bound)""",
+                core_counts[1], core_bound, n_core_counts
+        ) AS (finding, is_found, value, typical, bound, rocket_values)""",
     )
     return findings.where("is_found").drop("is_found")
 
 
-def _quantiles(value: str, *fractions: float) -> Column:
-    quantiles = F.percentile_approx(F.expr(value).cast("double"), list(fractions))
-    return F.when(F.count(F.expr(value)) >= _LEAST_VALUES, quantiles)
+def _summary(value: str, percents: tuple[int, ...]) -> Column:
+    """The ``size`` and the ``quantiles`` of some values. Among few, these move inward so as not to be the extremes."""
+    size = F.count(F.expr(value))
+    percentiles = F.percentile_approx(F.expr(value).cast("double"), [percent / 100 for percent in range(101)])
+    edge = F.least(F.floor(F.try_divide(F.lit(100), size)) + 1, F.lit(50))
+    chosen = (F.get(percentiles, F.greatest(edge, F.least(F.lit(p), 100 - edge)).cast("int")) for p in percents)
+    return F.struct(size.alias("size"), F.array(*chosen).alias("quantiles"))
+
+
+def _blended(name: str, blend: str) -> str:
+    """SQL for a norm. ``blend`` makes a quantile of the rocket's ``own``, the ``common`` one and its ``share``."""
+    pairs = f"zip_with({name}.quantiles, fleet.{name}.quantiles, (own, common) -> coalesce({blend}, common))"
+    return let("share", f"power({_FLEET_DECAY}, {name}.size - 1)", pairs)
 
 
 def detect_unusual_launches(spark: SparkSession, data_dir: str) -> DataFrame:

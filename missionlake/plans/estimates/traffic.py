@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +11,7 @@ from missionlake.runtime.scratch import measured
 from missionlake.sources import inputs
 from missionlake.sources.launches import dated_launches
 
-# The trend of all launches is fitted to at most this many years.
-_TREND_YEARS = 6
-# In a pad's share of the launches, each year counts this much of the year after it.
+# In the trend, and in a pad's share of the launches, a month counts this much of the one a year after it.
 _YEARLY_DECAY = 0.75
 _DAYS_PER_MONTH = 365.25 / 12
 
@@ -21,7 +20,7 @@ def launchpad_forecast(launches: DataFrame) -> DataFrame:
     """Forecast and actual launches of each pad in every month of the year of the newest launch.
 
     Most pads launch too seldom to show a trend of their own. So one straight line is fitted to the monthly
-    launches of all pads, and each pad gets its share of it, recent years counting more.
+    launches of all pads, and each pad gets its share of it. All years count, recent ones more.
     """
     months, found = measured(
         dated_launches(launches, "launchpad")
@@ -31,19 +30,21 @@ def launchpad_forecast(launches: DataFrame) -> DataFrame:
         year=F.max(F.year("month")),
     )
     year = found["year"] or 0
-    span = 12 * min(max(year - (found["first_year"] or 0), 1), _TREND_YEARS)
     months = months.withColumns(
         {
             "month_no": F.expr(f"12 * (year(month) - {year}) + month(month) - 1"),
-            "weight": F.expr(f"IF(month_no < 0, launches * power({_YEARLY_DECAY}, {year} - year(month)), 0)"),
+            "weight": F.expr(f"IF(month_no < 0, launches * power({_YEARLY_DECAY}, -month_no / 12), 0)"),
         }
     )
     # Idle months add nothing to the sums of a least-squares line, so they need no rows.
-    middle, spread = -(span + 1) / 2, span * (span**2 - 1) / 12
-    monthly_rate = f"IF(month_no BETWEEN {-span} AND -1, launches * {_DAYS_PER_MONTH}D / day(last_day(month)), 0)"
+    past = np.arange(-12 * max(year - (found["first_year"] or 0), 1), 0)
+    weights = _YEARLY_DECAY ** (-past / 12)
+    middle = np.average(past, weights=weights)
+    spread = weights @ (past - middle) ** 2
+    monthly_rate = f"weight * {_DAYS_PER_MONTH}D / day(last_day(month))"
     fleet = months.agg(
         F.struct(
-            F.expr(f"sum({monthly_rate}) / {span}").alias("level"),
+            F.expr(f"sum({monthly_rate}) / {weights.sum()}D").alias("level"),
             F.expr(f"sum({monthly_rate} * (month_no - {middle}D)) / {spread}D").alias("slope"),
             F.sum("weight").alias("weight"),
         )

@@ -167,6 +167,53 @@ def test_planted_oddities_are_flagged_and_nothing_else(spark):
         flight("fired_after_launch", fired="2024-05-02T00:00:00Z"),
         flight("odd_core_count", cores=[core()] * 3),
     ]
-    of_another_rocket = flight("heavy lifter", mass=50_000, rocket="Condor")
-    found = unusual_launches(frame(spark, "raw_launches", stored(*usual, *planted, of_another_rocket)))
+    heavy_lifters = [flight(f"heavy lifter {n}", mass=50_000, rocket="Condor") for n in range(6)]
+    found = unusual_launches(frame(spark, "raw_launches", stored(*usual, *planted, *heavy_lifters)))
     assert sorted(found.select("id", "finding").collect()) == sorted((d["id"], d["id"]) for d in planted)
+
+
+@pytest.mark.parametrize(("own", "of_other_rockets"), [(1, 30), (3, 0), (19, 0), (20, 0), (19, 30)])
+def test_an_absurd_launch_is_flagged_however_seldom_its_rocket_has_flown(spark, own, of_other_rockets):
+    rockets = ["Heron"] * (own - 1) + ["Condor"] * of_other_rockets
+    usual = [launch(f"usual {n}", rocket=rocket, payloads=[payload(mass_kg=1000)]) for n, rocket in enumerate(rockets)]
+    absurd = launch("absurd", payloads=[payload(mass_kg=1e9)], cores=[core()] * 9)
+    found = unusual_launches(frame(spark, "raw_launches", stored(*usual, absurd)))
+    expected = [("absurd", "odd_core_count", own), ("absurd", "too_heavy", own)]
+    assert sorted(found.select("id", "finding", "rocket_values").collect()) == expected
+
+
+def test_the_busiest_of_thousands_of_pads_keeps_its_effect(spark):
+    launches = spark.range(6002).selectExpr(
+        "string(id) AS id",
+        "IF(id < 1000 OR id = 6000, 'busy', string(id % 5000 + 1000)) AS launchpad",
+        "IF(launchpad = 'busy', 20, 4) * 86400L AS launch_delay_seconds",
+        "IF(id < 6000, timestamp '2020-01-01', timestamp '2024-01-01') AS launch_time",
+        "'Heron' AS rocket",
+        "array('pilot') AS crew",
+    )
+    days = {row.id: row.predicted_seconds / 86_400 for row in outcomes.delay_predictions(launches).collect()}
+    assert days == {"6000": pytest.approx(20, rel=0.05), "6001": pytest.approx(4, rel=0.1)}
+
+
+def test_predicted_delays_do_not_see_the_dates_or_outcomes_of_scored_launches(spark):
+    def predicted(date_utc, **outcome):
+        def flight(id, n, date_utc, fired, **changes):
+            return launch(id, date_utc, static_fire_date_utc=fired, rocket=f"rocket {n % 3}", **changes)
+
+        past = [flight(f"past {n}", n, f"2020-01-0{2 + 3 * (n % 3)}", "2020-01-01") for n in range(30)]
+        scored = [flight(f"scored {n}", n, date_utc, "2023-02-01", **outcome) for n in range(3)]
+        found = outcomes.delay_predictions(frame(spark, "raw_launches", stored(*past, *scored)))
+        return [row.predicted_seconds for row in sorted(found.collect())]
+
+    soon = predicted("2023-02-02")
+    assert soon[0] < soon[1] < soon[2]
+    assert predicted("2025-09-09", success=False, date_unix=0) == pytest.approx(soon)
+
+
+def test_the_oldest_years_reach_the_trend(spark):
+    def forecast(early):
+        dates = [f"{year}-06-15" for year in range(2005, 2025)] + ["2005-06-15"] * early
+        rows = frame(spark, "raw_launches", stored(*(launch(str(n), date) for n, date in enumerate(dates))))
+        return sum(row.forecast_launches for row in launchpad_forecast(rows).collect())
+
+    assert forecast(early=30) < 0.95 * forecast(early=0)

@@ -8,9 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from missionlake.operators import joins
 from missionlake.operators.joins import Salted
-from missionlake.runtime.scratch import counted, materialized
+from missionlake.runtime.scratch import counted, materialized, measured
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -62,29 +61,68 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     ``links`` has ``link`` and ``node``, and all nodes of a link are one hop apart; a link with many
     nodes is never spelled out as pairs. ``sources`` has a unique ``node`` and its ``source``.
 
-    The search is breadth first. A step can only lead back into the two latest frontiers, so the
-    nodes reached before them are not looked at again.
+    Links and nodes are the vertices of one graph, half a hop apart. Its unbranched paths are first made into single
+    weighted arcs, in a number of steps that is logarithmic in their length. Distances then spread over the
+    junctions that remain, and a vertex within a path takes the better of the path's two ends.
     """
-    links, size = counted(links)
-    by_node, by_link = Salted(links, ["node"], ["link"], size), Salted(links, ["link"], ["node"], size)
-    lowest = F.min("source").alias("source")
-    frontier, reached = counted(sources.select("node", "source"))
-    frontiers = [frontier]
-    while reached:
-        entered = by_node.join(frontier).groupBy("link").agg(lowest)
-        if size > joins.ROWS_PER_PART:
-            # Once written its size is known, and if that is small the links are not shuffled to meet it.
-            entered = materialized(entered)
-        neighbours = by_link.join(entered).groupBy("node").agg(lowest)
-        seen = _union(frontiers[-2:])
-        frontier, reached = counted(neighbours.join(seen, "node", "left_anti"))
-        frontiers.append(frontier)
-    return _union([f.withColumn("hops", F.lit(hops)) for hops, f in enumerate(frontiers)])
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    """A union as a balanced tree, which stays cheap to analyse however many the parts."""
-    if len(parts) == 1:
-        return parts[0]
-    middle = len(parts) // 2
-    return _union(parts[:middle]).union(_union(parts[middle:]))
+    node = "named_struct('node', node, 'link', IF(false, link, NULL))"
+    link = "named_struct('node', IF(false, node, NULL), 'link', link)"
+    arcs, size = counted(links.distinct().selectExpr(f"stack(2, {node}, {link}, {link}, {node}) AS (tail, head)"))
+    sources = sources.withColumn("link", F.lit(None).cast(links.schema["link"].dataType))
+    starts = materialized(sources.selectExpr(f"{node} AS vertex", "struct(0L AS length, source) AS nearest"))
+    walks = _walked(arcs, starts, size)
+    junctions = _spread(walks.where("NOT is_inner"), starts, size)
+    inner = _through(Salted(walks.where("is_inner"), ["vertex"], ["tail", "head"], size), junctions)
+    reached = junctions.unionByName(inner).where("vertex.node IS NOT NULL")
+    return reached.selectExpr("vertex.node", "int(nearest.length DIV 2) AS hops", "nearest.source")
+
+
+def _walked(arcs: DataFrame, starts: DataFrame, size: int) -> DataFrame:
+    """For each arc, the first junction that lies that way, as ``vertex``, and the ``length`` of the walk there.
+
+    A vertex is inner if it has two arcs and is no start. This is pointer doubling (Wyllie, 1979): a walk that has not
+    ended names the arc ``onward`` from its vertex, and in each step takes on that arc's walk.
+    """
+    inner = (
+        arcs.groupBy("tail")
+        .agg(F.count("*").alias("arcs"), F.min("head").alias("one"), F.max("head").alias("other"))
+        .where("arcs = 2")
+        .join(starts.selectExpr("vertex AS tail"), "tail", "left_anti")
+    )
+    turns = inner.selectExpr("tail AS head", "stack(2, one, other, other, one) AS (tail, onward)")
+    leaving = turns.selectExpr("head AS tail", "tail AS head", "true AS is_inner")
+    walks = arcs.join(turns, ["tail", "head"], "left").join(leaving, ["tail", "head"], "left")
+    walks = walks.selectExpr("tail", "head", "is_inner IS TRUE AS is_inner", "head AS vertex", "onward", "1L AS length")
+    unfinished = None
+    while True:
+        walks, found = measured(walks, unfinished=F.count("onward"))
+        # Once a step ends no walk, those that are left go round in rings, which no start can reach.
+        if found["unfinished"] in (0, unfinished):
+            return walks.where("onward IS NULL")
+        unfinished = found["unfinished"]
+        rest = "struct(vertex, onward, length) AS rest"
+        rests = walks.where("is_inner").selectExpr(rest, "tail AS vertex", "head AS onward")
+        extended = walks.where("onward IS NOT NULL").join(rests, ["vertex", "onward"])
+        walks = walks.where("onward IS NULL").union(
+            extended.selectExpr("tail", "head", "is_inner", "rest.vertex", "rest.onward", "length + rest.length")
+        )
+
+
+def _spread(walks: DataFrame, starts: DataFrame, size: int) -> DataFrame:
+    """Each junction's ``nearest`` start. One table holds them all, and marks those that the last step improved."""
+    arcs = Salted(walks, ["vertex"], ["tail", "head"], size)
+    best, improved = starts.withColumn("is_new", F.lit(True)), True
+    while improved:
+        near = _through(arcs, best.where("is_new"))
+        offers = near.union(_through(arcs, near)).withColumn("is_new", F.lit(True))
+        held = best.withColumn("is_new", F.lit(False))
+        merged = held.union(offers).groupBy("vertex").agg(F.min(F.struct("nearest", "is_new")).alias("best"))
+        best, found = measured(merged.select("vertex", "best.*"), improved=F.count_if("is_new"))
+        improved = found["improved"]
+    return best.drop("is_new")
+
+
+def _through(walks: Salted, known: DataFrame) -> DataFrame:
+    """The ``nearest`` start of each vertex from which a walk leads to a known one."""
+    offer = F.struct((F.col("nearest.length") + F.col("length")).alias("length"), "nearest.source")
+    return walks.join(known).groupBy(F.col("tail").alias("vertex")).agg(F.min(offer).alias("nearest"))

@@ -16,6 +16,11 @@ FILTER_WORDS = 1 << 20
 _MOST_KEYS_PER_WORD = 32
 # A table of at most this many bytes is not worth cutting down.
 SMALL_TABLE_BYTES = 8 << 20
+# Python's own types lack some of Spark's years and depend on the machine's zone, so these keys pass it as numbers.
+_AS_NUMBER_AND_BACK = {
+    "date": (F.unix_date, F.date_from_unix_date),
+    "timestamp": (F.unix_micros, F.timestamp_micros),
+}
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -41,10 +46,12 @@ def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     """
     if reads_at_most(table, SMALL_TABLE_BYTES):
         return table
-    size, lowest, highest = batch.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).first()
+    key = F.col(keys[0])
+    there, back = _AS_NUMBER_AND_BACK.get(dict(batch.dtypes)[keys[0]], (F.lit, F.lit))
+    size, lowest, highest = batch.agg(F.count("*"), there(F.min(key)), there(F.max(key))).first()
     if not size:
         return table.limit(0)
-    in_range = table.where(F.col(keys[0]).between(lowest, highest) | F.isnull(keys[0]))
+    in_range = table.where(key.between(back(F.lit(lowest)), back(F.lit(highest))) | key.isNull())
     if size > FILTER_WORDS * _MOST_KEYS_PER_WORD:
         return in_range
     hashed = key_hash(table, keys)

@@ -12,6 +12,7 @@ from missionlake.operators.graphs import components, nearest_sources
 from missionlake.operators.intervals import overlaps, trailing_sums
 from missionlake.operators.joins import Salted
 from missionlake.operators.sequences import Sequences, earlier, later, overall
+from missionlake.runtime import scratch
 from tests.conftest import treat_as_large
 
 KEYS = ["hot", "hot", "hot", None, None, "", "rare"]
@@ -125,3 +126,42 @@ def test_nearest_sources_prefer_fewer_hops_and_then_the_lower_source(spark):
     found = nearest_sources(links, spark.createDataFrame([(0, "z"), (8, "y")], "node int, source string"))
     expected = {node: min((node, "z"), (8 - node, "y")) for node in range(9)} | {20: (5, "y"), 21: (5, "y")}
     assert {row.node: (row.hops, row.source) for row in found.collect()} == expected
+
+
+def searched(groups, sources):
+    """Breadth first, with the lowest source among those equally near."""
+    found, frontier = {}, {node: (0, source) for node, source in sources}
+    while frontier:
+        found |= frontier
+        reached = ((frontier[node], group) for group in groups for node in group if node in frontier)
+        offers = [((hops + 1, source), node) for (hops, source), group in reached for node in group]
+        frontier = {node: offer for offer, node in sorted(offers, reverse=True) if node not in found}
+    return found
+
+
+def nearest(spark, groups, sources):
+    links = spark.createDataFrame([(n, node) for n, nodes in enumerate(groups) for node in nodes], "link int, node int")
+    found = nearest_sources(links, spark.createDataFrame(sources, "node int, source string"))
+    return sorted((row.node, (row.hops, row.source)) for row in found.collect())
+
+
+def test_a_chain_of_two_thousand_takes_a_logarithmic_number_of_writes(spark, monkeypatch):
+    writes, path = [], scratch.scratch_path
+    monkeypatch.setattr(scratch, "scratch_path", lambda *arguments: writes.append(1) or path(*arguments))
+    groups, sources = list(pairwise(range(2001))), [(0, "z"), (1600, "y")]
+    assert nearest(spark, groups, sources) == sorted(searched(groups, sources).items())
+    assert len(writes) < 20
+
+
+def test_nearest_sources_among_branches_rings_and_double_links(spark, dice, monkeypatch):
+    treat_as_large(monkeypatch)
+    rings = [*pairwise([100, 101, 102, 100]), *pairwise([110, 111, 112, 113, 110]), (0, 120), (0, 120)]
+    groups = [tuple(dice.sample(range(60), dice.choice([1, 2, 2, 3]))) for _ in range(60)] + rings
+    sources = [(0, "d"), (1, "c"), (2, "b"), (110, "a"), (999, "e")]
+    assert nearest(spark, groups, sources) == sorted(searched(groups, sources).items())
+
+
+@pytest.mark.parametrize("value", ["date '0000-12-25'", "timestamp '0000-12-31 22:00:00Z'"])
+def test_narrowing_by_dates_that_python_cannot_hold(spark, either_size, value):
+    rows = spark.range(1).selectExpr(f"{value} AS key")
+    assert keyed.narrowed_to(rows, rows, ["key"]).count() == 1

@@ -49,35 +49,41 @@ def crew_history(launches: DataFrame) -> DataFrame:
 def _crewmates(flights: DataFrame) -> DataFrame:
     """The number of other ``people`` on any flight of each person.
 
-    Flights with the same people count as one crew. A person's largest crew is counted by its size
-    without listing it; only the members of their other crews are looked at, to see who is not in it.
+    Flights with the same people count as one crew, and people with the same crews as one party. A party's
+    largest crew is counted by its size without listing it; only the parties of its other crews are looked at,
+    to see which are not in it.
     """
     seats, seat_count = counted(
         flights.groupBy("people")
         .agg(F.min("id").alias("crew"))
         .selectExpr("crew", "array_size(people) AS crew_size", "explode(people) AS crew_id")
     )
-    largest = seats.groupBy("crew_id").agg(
+    # These 128 bits name a set of crews without gathering it, whatever its size.
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "crew")) for seed in range(2))
+    people = materialized(seats.groupBy("crew_id").agg(F.array(*halves).alias("party")))
+    parties = people.groupBy("party").agg(F.min("crew_id").alias("crew_id"), F.count("*").alias("party_size"))
+    seats, party_seat_count = counted(Salted(seats, ["crew_id"], ["crew"], seat_count).join(parties).drop("crew_id"))
+    largest = seats.groupBy("party").agg(
         F.max_by("crew", F.struct("crew_size", "crew")).alias("largest"), F.max("crew_size").alias("people")
     )
     other_crews, other_count = counted(
-        Salted(seats, ["crew_id"], ["crew"], seat_count).join(largest).where("crew != largest")
+        Salted(seats, ["party"], ["crew"], party_seat_count).join(largest).where("crew != largest")
     )
-    members = seats.selectExpr("crew", "crew_id AS mate")
+    members = seats.selectExpr("crew", "party AS mate", "party_size AS mates")
     further = (
-        Salted(other_crews, ["crew"], ["crew_id"], other_count, _SEATS_PER_PART)
+        Salted(other_crews, ["crew"], ["party"], other_count, _SEATS_PER_PART)
         .join(members)
-        .where("mate != crew_id")
-        .select("crew_id", "largest", "mate")
+        .select("party", "largest", "mate", "mates")
         .distinct()
-        .join(members.toDF("largest", "mate"), ["largest", "mate"], "left_anti")
+        .join(members.selectExpr("crew AS largest", "mate"), ["largest", "mate"], "left_anti")
     )
-    return (
-        largest.selectExpr("crew_id", "people - 1 AS mates")
-        .union(further.selectExpr("crew_id", "1"))
-        .groupBy("crew_id")
+    by_party = (
+        largest.selectExpr("party", "people - 1L AS mates")
+        .union(further.select("party", "mates"))
+        .groupBy("party")
         .agg(F.sum("mates").alias("crewmates"))
     )
+    return Salted(people, ["party"], ["crew_id"], seat_count).join(by_party).drop("party")
 
 
 def crew_flight_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from missionlake.functions.instants import instant_sql
 from missionlake.functions.json_values import json_type, let
 from missionlake.functions.launches import launch_mass_sql
 from missionlake.operators.totals import MEASURES, launch_totals, summary_row
+from missionlake.runtime.scratch import materialized
 from missionlake.sources import inputs
 from missionlake.sources.launches import launch_columns
 
@@ -34,10 +35,10 @@ _FUNCTIONS = {
 
 
 def register_launches(launches: DataFrame) -> None:
-    """Name launches that are not in a ``Store``; their summary is computed when a query asks for it."""
+    """Name launches that are not in a ``Store``; their summary is computed once, now."""
     launches.createOrReplaceTempView("raw_launches")
     summary = launch_totals(launch_columns(launches, *MEASURES)).select(*summary_row())
-    summary.createOrReplaceTempView("launch_aggregates")
+    materialized(summary).createOrReplaceTempView("launch_aggregates")
 
 
 def run_sql_file(
@@ -45,16 +46,20 @@ def run_sql_file(
 ) -> DataFrame:
     """The result of the statement in a local file, with ``:name`` markers bound to the parameters.
 
-    Beside Spark's own ways into JSON, such as ``parse_json(launch_data):links.webcast::string``, a
-    file can call:
+    The view ``parsed_launches`` is ``raw_launches`` with the document as a variant, ``launch``. It is parsed once
+    for any number of paths, such as ``launch:links.webcast::string``. A file can also call these functions, which
+    parse a document at each call:
 
     * ``instant(text)``: the instant of a date text, null if it is unreadable;
     * ``launch_mass(document)``: the sum of the known payload masses;
     * ``json_extract(document, path)``: the JSON text at a path such as ``$.links.patch``;
     * ``json_extract_scalar(document, path)``: a plain value as text, null for a list or an object.
 
-    A list is unnested with ``LATERAL VIEW [OUTER] explode(parse_json(launch_data):payloads::array<string>)``.
+    A list is unnested with ``LATERAL VIEW [OUTER] explode(launch:payloads::array<string>)``.
     """
+    # Unlike a projection, a generator is not copied into the query's filters.
+    parsed = spark.table("raw_launches").selectExpr("*", "explode(array(parse_json(launch_data))) AS launch")
+    parsed.createOrReplaceTempView("parsed_launches")
     for signature, body in _FUNCTIONS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
     return spark.sql(Path(path).read_text(encoding="utf-8"), args=dict(parameters or {}))

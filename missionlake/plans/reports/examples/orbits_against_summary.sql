@@ -5,7 +5,7 @@ WITH by_orbit AS (
            count_if(launch:success::boolean) AS successes,
            count(launch:links.webcast::string) AS webcasts,
            avg(launch:payloads[0].mass_kg::double) AS average_primary_mass_kg
-    FROM (SELECT parse_json(launch_data) AS launch FROM raw_launches)
+    FROM parsed_launches
     GROUP BY 1
 )
 SELECT *,

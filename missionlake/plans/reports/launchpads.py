@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from missionlake.operators.joins import join_on
+from missionlake.runtime.scratch import materialized
 from missionlake.sources import inputs
 from missionlake.sources.launches import dated_launches
 
-# The launches of a pad and year are ranked in this many separate heats.
-_HEATS = 1024
-
 
 def year_over_year(launches: DataFrame) -> DataFrame:
     """Each pad's launches and success rate per UTC year against the year before, idle years included.
@@ -44,34 +43,23 @@ def year_over_year(launches: DataFrame) -> DataFrame:
 def heaviest_launches(launches: DataFrame, count: int = 5) -> DataFrame:
     """The heaviest launches of each pad and UTC year, with their share of its whole mass.
 
-    A busy pad is not ranked in one task: its launches compete in heats, and only the best of each,
-    the winner carrying the heat's mass, meet in the final.
+    Each task sends on only its own best few of a pad and year, and the whole masses come from partial sums,
+    so the launches are not shuffled.
     """
     group = ["launchpad", "launch_year"]
-    ranking = [F.desc("total_mass_kg"), "id"]
-    heat = Window.partitionBy(*group, "heat")
-    final = Window.partitionBy(*group)
-    finalists = (
-        dated_launches(launches, *group, "id", "name", "total_mass_kg")
-        .where("total_mass_kg IS NOT NULL")
-        .withColumn("heat", F.pmod(F.xxhash64("id"), F.lit(_HEATS)))
-        .withColumns(
-            {
-                "place": F.row_number().over(heat.orderBy(*ranking)),
-                "heat_mass": F.sum("total_mass_kg").over(heat),
-            }
-        )
-        .where(F.col("place") <= count)
+    rows = materialized(
+        dated_launches(launches, *group, "id", "name", "total_mass_kg").where("total_mass_kg IS NOT NULL")
     )
-    whole_mass = F.sum(F.when(F.col("place") == 1, F.col("heat_mass"))).over(final)
-    return finalists.select(
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("total_mass_kg"), "id"))
+    heaviest = rows.withColumn("mass_rank", rank).where(F.col("mass_rank") <= count)
+    return join_on(heaviest, rows.groupBy(*group).agg(F.sum("total_mass_kg").alias("whole_mass")), group).selectExpr(
         *group,
-        F.row_number().over(final.orderBy(*ranking)).alias("mass_rank"),
-        F.col("id").alias("launch_id"),
-        F.col("name").alias("launch_name"),
-        F.col("total_mass_kg").alias("total_payload_mass_kg"),
-        F.try_divide("total_mass_kg", whole_mass).alias("mass_share"),
-    ).where(F.col("mass_rank") <= count)
+        "mass_rank",
+        "id AS launch_id",
+        "name AS launch_name",
+        "total_mass_kg AS total_payload_mass_kg",
+        "try_divide(total_mass_kg, whole_mass) AS mass_share",
+    )
 
 
 def launchpad_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:

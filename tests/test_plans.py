@@ -3,11 +3,13 @@
 import pytest
 
 from missionlake.catalog import JOBS
+from missionlake.plans.history import crews
 from missionlake.plans.ingest.load import judged_pages
 from missionlake.plans.ingest.records import latest_versions
 from missionlake.plans.reports.headline import REPORTS
 from missionlake.sources import inputs
 from missionlake.sources.store import Store
+from tests.builders import frame, launch, stored
 
 
 @pytest.fixture
@@ -40,3 +42,22 @@ def test_copies_of_a_launch_are_dropped_before_the_shuffle(spark, awkward_dir, p
 def test_scans_read_only_the_columns_in_use(spark, awkward_dir, plan):
     steps = plan(JOBS["audit_launch_keys"](spark, awkward_dir))
     assert "IsNotNull(upcoming)" in steps and "details" not in steps
+
+
+def test_only_the_heaviest_launches_of_each_task_are_shuffled(spark, awkward_dir, plan):
+    assert "row_number(), 5, Partial" in plan(JOBS["top_launches_per_launchpad_year"](spark, awkward_dir))
+
+
+def test_an_analyst_s_query_scans_and_parses_the_launches_once(spark, awkward_dir, plan):
+    steps = plan(JOBS["adhoc_sql_over_store"](spark.newSession(), awkward_dir))
+    assert steps.count("ReadSchema: struct<launch_data") == steps.count("parseJson(") == 1
+
+
+def test_two_nearly_equal_crews_are_not_paired_person_by_person(spark, monkeypatch):
+    joined, join = [], crews.Salted.join
+    monkeypatch.setattr(crews.Salted, "join", lambda *arguments: joined.append(join(*arguments)) or joined[-1])
+    shared = [f"person {n}" for n in range(4000)]
+    flights = stored(launch("a", crew=[*shared, "only a"]), launch("b", crew=[*shared, "only b"]))
+    found = dict(crews.crew_history(frame(spark, "raw_launches", flights)).select("crew_id", "crewmates").collect())
+    assert found == dict.fromkeys(shared, 4001) | {"only a": 4000, "only b": 4000}
+    assert max(rows.count() for rows in joined) <= 4002

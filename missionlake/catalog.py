@@ -6,7 +6,7 @@ from missionlake.plans.audits import feed, source, stored
 from missionlake.plans.estimates import masses, outcomes, outliers, sketches, traffic
 from missionlake.plans.history import crews, hardware, versions
 from missionlake.plans.history import launchpads as pad_history
-from missionlake.plans.ingest import accounting, documents, pages, records, rehearsals
+from missionlake.plans.ingest import accounting, documents, new_fields, pages, records, rehearsals
 from missionlake.plans.reports import adhoc, headline, launchpads, payloads, rockets, summary, typed
 from missionlake.streaming import announcements, loads
 from missionlake.streaming import documents as document_streams
@@ -23,6 +23,7 @@ TOPICS = {
         rehearsals.ingest_and_publish_reports,
         rehearsals.insert_absent_launches,
         rehearsals.reload_quarantined_launches,
+        new_fields.query_new_source_fields,
         pages.extract_launch_pages,
         pages.audit_fetch_completeness,
         documents.validate_launch_documents,

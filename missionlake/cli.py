@@ -10,8 +10,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from missionlake.catalog import JOBS, TOPICS
+from missionlake.plans.audits.stored import storage_profile
 from missionlake.plans.ingest.command import run_load
+from missionlake.plans.ingest.landed import landing_state
 from missionlake.plans.ingest.load import reload_quarantine
+from missionlake.plans.ingest.records import EXPORT_SINCE, export_launch_pages
 from missionlake.plans.reports.adhoc import run_sql_file
 from missionlake.plans.reports.headline import REPORTS, publish_reports
 from missionlake.runtime.session import get_session
@@ -50,12 +53,12 @@ def _load(options: Namespace) -> None:
 
 
 def _follow(options: Namespace) -> None:
-    """Load only the pages that have landed since the last start, once or continuously."""
+    """Load pages as they land, once or continuously, all under the mark of the first start."""
     settings = LoadSettings.resolve(pages=options.pages, store=options.store)
     store = Store(get_session(), settings.store)
     trigger = {"processingTime": f"{options.every} seconds"} if options.every else None
     pages = stream_landed_pages(store.spark, settings.pages)
-    start_page_load(pages, store, f"{settings.store}/page_stream", trigger).awaitTermination()
+    start_page_load(pages, store, landing_state(store, settings.pages), trigger).awaitTermination()
 
 
 def _import(options: Namespace) -> None:
@@ -79,6 +82,18 @@ def _refresh(options: Namespace) -> None:
     store.summary().show(truncate=False, vertical=True)
 
 
+def _compact(options: Namespace) -> None:
+    """Merge the small files that loads have left in the store."""
+    store = _existing_store(options)
+    store.compact()
+    storage_profile(store).show(truncate=False, vertical=True)
+
+
+def _export(options: Namespace) -> None:
+    """Replace a folder of pages with the source's launches after a date, in the form that load reads."""
+    export_launch_pages(get_session(), options.data_dir, options.folder, options.since, populated=not options.bare_ids)
+
+
 def _report(options: Namespace) -> None:
     """Give one of the four headline reports."""
     _deliver(_REPORTS[options.name](_existing_store(options).launches.read()), options)
@@ -152,6 +167,12 @@ def _parser() -> ArgumentParser:
     command(_import, stored).add_argument("table")
     command(_repair, stored).add_argument("payloads")
     command(_refresh, stored)
+    command(_compact, stored)
+    export = command(_export)
+    export.add_argument("data_dir")
+    export.add_argument("folder")
+    export.add_argument("--since", default=EXPORT_SINCE, metavar="DATE")
+    export.add_argument("--bare-ids", action="store_true", help="list payloads by their ids alone")
     command(_report, stored, result).add_argument("name", choices=_REPORTS)
     command(_publish, stored).add_argument("folder")
     sql = command(_sql, stored, result)

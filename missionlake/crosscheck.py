@@ -17,5 +17,13 @@ def duckdb_statement(name: str) -> str:
 
     It expects the five input tables under their names and gives instants as UTC timestamps without a zone.
     """
-    terms, query = ((_PACKAGE / f"{path}.sql").read_text(encoding="utf-8") for path in ("terms", name))
-    return f"WITH {terms} SELECT * FROM (\n{query})"
+    return with_terms(_text(name))
+
+
+def with_terms(query: str) -> str:
+    """A query made complete with the terms of ``terms.sql``."""
+    return f"WITH {_text('terms')} SELECT * FROM (\n{query})"
+
+
+def _text(name: str) -> str:
+    return (_PACKAGE / f"{name}.sql").read_text(encoding="utf-8")

@@ -44,6 +44,11 @@ def instant(text: str) -> Column:
     return F.expr(instant_sql(text))
 
 
+def has_zone(text: str) -> Column:
+    """Whether a readable date text names its zone."""
+    return F.expr(_has_zone_sql(text))
+
+
 def same_zoning(first: str, second: str) -> Column:
     """Whether two readable date texts both have a zone or both lack one."""
     return F.expr(f"{_has_zone_sql(first)} = {_has_zone_sql(second)}")

@@ -6,6 +6,10 @@ expressions, which Spark then parses in one call.
 
 from __future__ import annotations
 
+from secrets import token_hex
+
+from pyspark.sql.types import StructType
+
 # The strings that spell a boolean, in any case.
 TRUE_WORDS = ("1", "t", "true", "y", "yes", "on")
 FALSE_WORDS = ("0", "f", "false", "n", "no", "off")
@@ -13,6 +17,8 @@ FALSE_WORDS = ("0", "f", "false", "n", "no", "off")
 # The grammar of a JSON number.
 NUMBER_PATTERN = r"-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?"
 
+# Marks the end of a text. It is drawn anew in each run, so no input can hold it.
+_END = f"end_{token_hex(12)}"
 _STRICT_JSON = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"""
 
@@ -30,25 +36,30 @@ def parse(text: str) -> str:
     """
     return let(
         "parsed",
-        f"""try_parse_json(concat('[', {text}, ',"end of text"]'))""",
-        "IF(try_variant_get(parsed, '$[1]', 'string') = 'end of text', variant_get(parsed, '$[0]'), NULL)",
+        f"""try_parse_json(concat('[', {text}, ',"{_END}"]'))""",
+        f"IF(try_variant_get(parsed, '$[1]', 'string') = '{_END}', variant_get(parsed, '$[0]'), NULL)",
     )
 
 
-def parse_as(text: str, struct_type: str) -> str:
+def parse_as(text: str, fields: StructType) -> str:
     """The one JSON object that a text holds, as a struct; null unless every member fits its field.
 
     This is several times cheaper than reading a variant, but tells less: absent and null members both
     give null, and a string field also takes any other value, as its JSON text. See ``was_string``.
     """
+    types = ", ".join(f"{field.name}: {field.dataType.simpleString()}" for field in fields)
+    members = ", ".join(f"'{name}', held.{name}" for name in fields.names)
     return let(
         "parsed",
         f"""from_json(
-                concat('{{"held":[', {text}, ',null],"end_of_text":true}}'),
-                'held array<{struct_type}>, end_of_text boolean, misfit string',
+                concat('{{"{_END}":[', {text}, ',{{"{_END}":true}}]}}'),
+                '{_END} array<struct<{types}, {_END}: boolean>>, misfit string',
                 {_STRICT_JSON})""",
-        """IF(parsed.misfit IS NULL AND parsed.end_of_text AND array_size(parsed.held) = 2,
-              parsed.held[0], NULL)""",
+        let(
+            "held",
+            f"IF(parsed.misfit IS NULL AND get(parsed.{_END}, 1).{_END}, get(parsed.{_END}, 0), NULL)",
+            f"IF(held IS NULL, NULL, named_struct({members}))",
+        ),
     )
 
 

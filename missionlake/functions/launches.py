@@ -32,3 +32,13 @@ def launch_delay(
     """
     fire_time, launch_time = instants or map(instant_sql, (fire_text, launch_text))
     return F.when(same_zoning(fire_text, launch_text), elapsed(fire_time, launch_time))
+
+
+def delay_status(fire_text: str, launch_text: str, instants: tuple[str, str]) -> Column:
+    """Why there is no ``launch_delay``: absent, unreadable or mixed_zones. Otherwise it is ok."""
+    return (
+        F.when(F.expr(f"coalesce({fire_text}, '') = '' OR coalesce({launch_text}, '') = ''"), "absent")
+        .when(F.isnull(instants[0]) | F.isnull(instants[1]), "unreadable")
+        .when(~same_zoning(fire_text, launch_text), "mixed_zones")
+        .otherwise("ok")
+    )

@@ -66,7 +66,7 @@ def _verdict(text: str) -> str:
            struct(string(NULL) AS reason, plain.id AS launch_id, plain AS launch),
            {let("value", json_values.parse(text), _verdict_by_rules("value", "cleared"))})"""
     cleared = f"IF(plain IS NULL, NULL, array({', '.join(checks.values())}))"
-    return let("plain", json_values.parse_as(text, LAUNCH.simpleString()), let("cleared", cleared, verdict))
+    return let("plain", json_values.parse_as(text, LAUNCH), let("cleared", cleared, verdict))
 
 
 def _verdict_by_rules(value: str, cleared: str) -> str:

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
 
 from missionlake.functions import json_values
 from missionlake.operators.validation import broken_rules, check_documents
-from missionlake.schema import LAUNCH
+from missionlake.plans.ingest.new_fields import unknown_members
 from missionlake.sources import inputs
 
 
@@ -25,11 +24,13 @@ def validation_failures(docs: DataFrame) -> DataFrame:
 def schema_drift(docs: DataFrame) -> DataFrame:
     """The keys that documents have and the schema lacks, by JSON type, with the runs that saw them.
 
-    Loading drops such keys, so this is how a new field of the source gets noticed.
+    This is how a new field of the source gets noticed, also in documents that are not stored.
     """
+    parent = r"IF(m.parent_path = '$', '', regexp_replace(m.parent_path, r'\[[0-9]+\]', '[]') || '.')"
+    kind = f"struct({parent} || m.field_name AS field_path, {json_values.json_type('m.value')} AS json_type)"
     return (
         docs.selectExpr("run_no", f"{json_values.parse('doc')} AS document")
-        .selectExpr("run_no", f"inline(array_distinct({_unknown_keys('document', LAUNCH, '')}))")
+        .selectExpr("run_no", f"inline(array_distinct(transform({unknown_members('document')}, m -> {kind})))")
         .groupBy("field_path", "json_type")
         .agg(
             F.count("*").alias("documents"),
@@ -39,28 +40,6 @@ def schema_drift(docs: DataFrame) -> DataFrame:
     )
 
 
-def _unknown_keys(value: str, declared: DataType, path: str) -> str | None:
-    """SQL for the unknown keys at and below a variant; None if the schema declares no object there."""
-    if isinstance(declared, ArrayType):
-        below = _unknown_keys("element", declared.elementType, f"{path}[]")
-        return below and _gathered(f"try_cast({value} AS ARRAY<VARIANT>)", "element", below)
-    if not isinstance(declared, StructType):
-        return None
-    prefix = f"{path}." if path else ""
-    members = f"members{prefix.count('.')}"
-    unknown = f"""
-        transform(
-            filter(map_entries({members}), m -> m.key NOT IN {tuple(declared.names)}),
-            m -> struct('{prefix}' || m.key AS field_path, {json_values.json_type('m.value')} AS json_type))"""
-    below = (_unknown_keys(f"{members}['{f.name}']", f.dataType, prefix + f.name) for f in declared)
-    found = f"concat({', '.join([unknown, *filter(None, below)])})"
-    return _gathered(f"array_compact(array(try_cast({value} AS MAP<STRING, VARIANT>)))", members, found)
-
-
-def _gathered(items: str, name: str, found: str) -> str:
-    return f"coalesce(flatten(transform({items}, {name} -> {found})), array())"
-
-
 def audit_validation_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which nested fields make documents fail validation in each run, and in what way."""
     return validation_failures(inputs.launch_docs(spark, data_dir))

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from missionlake.functions.instants import DAY, SECOND, elapsed, instant_sql, period_no, utc_month
+from missionlake.functions.instants import DAY, SECOND, elapsed, instant_sql, period_no, utc_date, utc_month
 from missionlake.operators.joins import Salted
 from missionlake.operators.validation import check_documents
 from missionlake.runtime.scratch import counted
-from missionlake.schema import INTEGER, LAUNCH
+from missionlake.schema import LAUNCH
 from missionlake.sources import inputs
 from missionlake.sources.launches import dated_launches, launch_columns
+from missionlake.sources.store import Store
 
 _LATE_SECONDS = 2 * DAY // SECOND
 # Each launch in a crowded cell has many partners, so such cells are split early.
@@ -25,16 +26,16 @@ def field_profile(launches: DataFrame) -> DataFrame:
     Values are counted per value first, which spreads a field over all tasks.
     """
     is_plain = F.col("field_name").isin([f.name for f in LAUNCH if not isinstance(f.dataType, (ArrayType, StructType))])
-    is_integer = F.col("field_name").isin([f.name for f in LAUNCH if f.dataType == INTEGER])
-    text = F.col("text")
-    value = F.when(is_integer & text.contains("."), text.try_cast("decimal(19)").cast("string")).when(is_plain, text)
+    members = launches.selectExpr("explode(from_json(launch_data, 'map<string, variant>')) AS (field_name, member)")
+    # As JSON, equal values are spelled alike, and the empty string differs from any other.
+    text = F.nullif(F.to_json("member"), F.lit("null"))
     return (
-        launches.selectExpr("explode(from_json(launch_data, 'map<string, string>')) AS (field_name, text)")
-        .groupBy("field_name", value.alias("value"))
+        members.select("field_name", text.alias("text"))
+        .groupBy("field_name", F.when(is_plain, F.col("text")).alias("value"))
         .agg(
             F.count("*").alias("documents"),
-            F.count_if(text.isNull()).alias("null_values"),
-            F.count_if(text == F.when(is_plain, "").otherwise("[]")).alias("empty_values"),
+            F.count_if(F.isnull("text")).alias("null_values"),
+            F.count_if(F.col("text").isin('""', "[]")).alias("empty_values"),
         )
         .groupBy("field_name")
         .agg(
@@ -44,6 +45,20 @@ def field_profile(launches: DataFrame) -> DataFrame:
     )
 
 
+def storage_profile(store: Store) -> DataFrame:
+    """One row on the launches as any Parquet reader finds them in the store's folder, to check a compaction by."""
+    table = store.create().launches
+    rows = store.spark.read.schema(table.schema).parquet(table.folder.path, recursiveFileLookup=True)
+    return rows.agg(
+        F.lit(len(rows.inputFiles())).cast("long").alias("files"),
+        F.count("*").alias("launches"),
+        F.count_distinct("id").alias("distinct_ids"),
+        F.expr("coalesce(sum(octet_length(launch_data)), 0)").alias("document_bytes"),
+        F.array_size(F.collect_set(utc_date("ingested_at"))).cast("long").alias("load_days"),
+        F.max("launch_time").alias("mark"),
+    )
+
+
 def date_problems(launches: DataFrame) -> DataFrame:
     """One row per launch and problem: a date text is unreadable, or two date fields disagree."""
     texts = {"utc": "date_utc", "local": "date_local", "fire": "static_fire_date_utc"}

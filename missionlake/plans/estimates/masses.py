@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from missionlake.operators.joins import Salted
 from missionlake.runtime.scratch import measured, scratch_path
 from missionlake.sources import inputs
-from missionlake.sources.tables import SnapshotTable
+from missionlake.sources.tables import PublishedTable
 
 logger = logging.getLogger(__name__)
 
@@ -64,10 +64,10 @@ def impute_payload_mass(spark: SparkSession, data_dir: str, out: str | None = No
     """Write an estimated mass for every payload, and a report of the error on the known ones."""
     folder = out or scratch_path(spark, "masses")
     estimates = estimated_masses(inputs.payload_records(spark, data_dir))
-    table = SnapshotTable(spark, f"{folder}/estimates", estimates.schema)
+    table = PublishedTable(spark, f"{folder}/estimates", estimates.schema)
     table.replace(estimates)
     error = estimation_error(table.read())
-    report = SnapshotTable(spark, f"{folder}/error", error.schema)
+    report = PublishedTable(spark, f"{folder}/error", error.schema)
     report.replace(error)
     logger.info("Error of the estimated masses: %s", report.read().first().asDict())
     return table.read()

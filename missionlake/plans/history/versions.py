@@ -14,7 +14,7 @@ from missionlake.operators.sequences import Sequences, earlier, later
 from missionlake.runtime.scratch import scratch_path
 from missionlake.sources import inputs
 from missionlake.sources.inputs import VERSION_ORDER
-from missionlake.sources.tables import SnapshotTable
+from missionlake.sources.tables import PublishedTable
 
 _STATE = ("launch_name", "launchpad", "date_utc", "upcoming", "success")
 
@@ -116,7 +116,7 @@ def monthly_backlog(records: DataFrame) -> DataFrame:
 def launch_version_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write and return each state of a launch with the period in which it held."""
     states = state_history(inputs.launch_records(spark, data_dir))
-    table = SnapshotTable(spark, out or scratch_path(spark, "states"), states.schema)
+    table = PublishedTable(spark, out or scratch_path(spark, "states"), states.schema)
     table.replace(states)
     return table.read()
 

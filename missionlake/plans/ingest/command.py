@@ -3,47 +3,68 @@
 from __future__ import annotations
 
 import logging
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from missionlake.functions.instants import from_micros
-from missionlake.plans.ingest.fetch import fetch_pages
-from missionlake.plans.ingest.load import Load
+from missionlake.plans.ingest.fetch import FetchFailed, fetch_pages
+from missionlake.plans.ingest.landed import load_landed
+from missionlake.plans.ingest.load import Load, load_pages
+from missionlake.runtime.scratch import materialized
 from missionlake.settings import LoadSettings
-from missionlake.sources.api import LaunchApi, Post, http_post
+from missionlake.sources.api import LaunchApi, Post, http_post, new_fetch_id
 from missionlake.sources.landing import read_landed_pages
 from missionlake.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
 
+def fetch_and_load(load: Load, api: LaunchApi, landing: str) -> int:
+    """Carry out a load with one fetch of the launches after its mark, and return the number of pages.
+
+    They land in a new folder below ``landing``. If the fetch fails, it is added to the store's failed fetches,
+    nothing else in the store changes, and ``FetchFailed`` is raised.
+    """
+    spark, fetch_id = load.store.spark, new_fetch_id()
+    folder = f"{landing}/fetch-{fetch_id}"
+    try:
+        page_count = fetch_pages(spark, api, folder, load.number, fetch_id, load.bar)
+    except FetchFailed as failure:
+        values = {"fetch_id": fetch_id, "run_no": load.number, "status": failure.status, "stop_page": failure.page_no}
+        columns = (F.lit(value).alias(name) for name, value in values.items())
+        load.store.failed_fetches.append(spark.range(1, numPartitions=1).select(*columns))
+        raise
+    load.add_pages(read_landed_pages(spark, folder)).finish()
+    return page_count
+
+
 def run_load(spark: SparkSession, settings: LoadSettings, post: Post = http_post) -> DataFrame:
     """Load the landed pages into the store and leave both of its main tables queryable by name.
 
     If the settings name an API, the launches after the mark are first fetched with ``post`` into a new
-    folder below the landing folder, and only that folder is loaded.
+    folder below the landing folder, and only that folder is loaded. Otherwise only the files that are new
+    since the last start are read, unless late launches are to be kept: those may be on any page.
 
     Returns one row: the mode, the mark, the launches inserted and the summary as read back by name.
     A failure is logged and raised, so that the scheduler sees it.
     """
     try:
         store = Store(spark, settings.store)
-        load = Load(store, settings.keep_late)
-        landing = settings.pages
         if settings.api_url:
-            fetch_id = time.time_ns() // 1000
-            landing = f"{landing}/fetch-{fetch_id}"
-            fetch_pages(spark, LaunchApi(settings.api_url, post=post), landing, load.number, fetch_id, load.bar)
-        load.add_pages(read_landed_pages(spark, landing)).finish()
+            load = Load(store, settings.keep_late)
+            fetch_and_load(load, LaunchApi(settings.api_url, post=post), settings.pages)
+        elif settings.keep_late:
+            load = load_pages(store, read_landed_pages(spark, settings.pages), keep_late=True)
+        else:
+            load = load_landed(store, settings.pages)
         store.register(settings.database)
         prefix = f"{settings.database}." if settings.database else ""
         logger.info("The store holds %d launches", spark.table(f"{prefix}raw_launches").count())
     except Exception:
         logger.exception("The load of %s into %s failed", settings.pages, settings.store)
         raise
-    return spark.table(f"{prefix}launch_aggregates").select(
+    outcome = spark.table(f"{prefix}launch_aggregates").select(
         F.lit(load.mode).alias("mode"),
         from_micros(load.mark).alias("mark"),
         F.lit(load.counts["inserted"]).cast("long").alias("inserted"),
@@ -52,3 +73,5 @@ def run_load(spark: SparkSession, settings: LoadSettings, post: Post = http_post
         "average_payload_mass_kg",
         "average_launch_delay_seconds",
     )
+    # The next load replaces the summary.
+    return materialized(outcome)

@@ -11,7 +11,7 @@ from missionlake.operators.references import as_document_payloads, populate
 from missionlake.operators.validation import broken_rules, check_documents, stored_form
 from missionlake.runtime.scratch import scratch_path
 from missionlake.sources import inputs
-from missionlake.sources.tables import SnapshotTable
+from missionlake.sources.tables import PublishedTable
 
 # Only a text that matches is worth parsing: the key before a list of strings, or an escape that could hide the key.
 _MAY_LIST_IDS = r'"payloads"\s*:\s*\[\s*"|\\u00[67]'
@@ -105,6 +105,6 @@ def repair_unpopulated_documents(spark: SparkSession, data_dir: str, out: str |
 
 def _write_by_route(rows: DataFrame, out: str | None) -> DataFrame:
     """Write ``route=accepted`` and ``route=quarantine`` in one pass and one commit; read both back."""
-    table = SnapshotTable(rows.sparkSession, out or scratch_path(rows.sparkSession, "docs"), rows.schema)
+    table = PublishedTable(rows.sparkSession, out or scratch_path(rows.sparkSession, "docs"), rows.schema)
     table.replace(rows, partition_by=["route"])
     return table.read()

@@ -21,6 +21,10 @@ _PAGES_PER_CONNECTION = 1000
 class FetchFailed(RuntimeError):
     """The API did not deliver every page. The pages that came are landed, but no load will use them."""
 
+    def __init__(self, fetch_id: int, page_no: int, status: str) -> None:
+        super().__init__(f"Fetch {fetch_id} ended at page {page_no}: {status}")
+        self.page_no, self.status = page_no, status
+
 
 def fetch_pages(
     spark: SparkSession, api: LaunchApi, landing: str, run_no: int, fetch_id: int, mark: int | None = None
@@ -28,7 +32,7 @@ def fetch_pages(
     """Land the launches after a high-water mark, or all without one, and return the number of pages.
 
     Only the last page tells how many there are, so pages are requested in waves that double in size,
-    and what a wave brings beyond the last page is dropped.
+    and what a wave brings beyond the last or the first failed page is dropped.
     """
     since = None if mark is None else spelled(mark)
     wave = range(1, 2)
@@ -45,6 +49,6 @@ def fetch_pages(
         if status == "complete":
             return last_page
         if status != "continues":
-            raise FetchFailed(f"Fetch {fetch_id} ended at page {last_page}: {status}")
-        size = min(2 * len(wave), api.connections * _PAGES_PER_CONNECTION)
+            raise FetchFailed(fetch_id, last_page, status)
+        size = min(max(2 * len(wave), api.connections), api.connections * _PAGES_PER_CONNECTION)
         wave = range(wave.stop, wave.stop + size)

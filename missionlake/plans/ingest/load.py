@@ -7,6 +7,7 @@ be repeated without effect, so a load that stopped anywhere is mended by startin
 
 from __future__ import annotations
 
+import json
 import logging
 from collections import Counter
 from uuid import uuid4
@@ -14,20 +15,30 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from missionlake.functions.instants import from_micros, spelled
+from missionlake.functions.instants import from_micros, has_zone, spelled
+from missionlake.functions.launches import delay_status
 from missionlake.operators.validation import check_documents, stored_form
 from missionlake.plans.ingest.documents import repaired_docs
 from missionlake.plans.ingest.pages import Fetches, follow_fetches, unpacked
 from missionlake.runtime.concurrency import concurrently
 from missionlake.runtime.files import Location
-from missionlake.runtime.scratch import counted, materialized, measured, scratch_scope
-from missionlake.sources.launches import with_typed_columns
+from missionlake.runtime.scratch import materialized, measured, scratch_scope
+from missionlake.sources.launches import launch_columns, with_typed_columns
 from missionlake.sources.store import ORIGIN, Store
 
 logger = logging.getLogger(__name__)
 
 DELIVERY_ORDER = ("turn", *ORIGIN)
-_COUNTERS = ("fetched", "invalid", "upcoming", "not_newer", "repeated", "inserted")
+_DATE_TEXTS = ("launch.static_fire_date_utc", "launch.date_utc")
+# What is counted among the launches that a load has added.
+_ADDED_COUNTS = {
+    "inserted": "count(*)",
+    "unreadable_fires": "count_if(delay_status = 'unreadable')",
+    "mixed_zones": "count_if(delay_status = 'mixed_zones')",
+    "zoneless_dates": "count_if(NOT has_zone)",
+}
+_PAGE_COUNTS = ("settled_fetches", "open_fetches", "damaged_lines")
+_COUNTERS = ("fetched", "invalid", "upcoming", "not_newer", "repeated", *_ADDED_COUNTS, *_PAGE_COUNTS)
 
 
 def judged_docs(docs: DataFrame, mark: int | None = None) -> DataFrame:
@@ -45,23 +56,30 @@ def judged_docs(docs: DataFrame, mark: int | None = None) -> DataFrame:
 
 def judged_pages(pages: DataFrame, mark: int | None = None) -> DataFrame:
     """The ``unpacked`` rows of pages, judged, with their order of delivery."""
-    return _judged(unpacked(pages).selectExpr("*", "bigint(run_no) AS turn", "fetch_id AS source_id"), mark)
+    return _judged_unpacked(unpacked(pages), mark)
+
+
+def _judged_unpacked(rows: DataFrame, mark: int | None) -> DataFrame:
+    return _judged(rows.selectExpr("*", "bigint(run_no) AS turn", "fetch_id AS source_id"), mark)
 
 
 def _judged(deliveries: DataFrame, mark: int | None) -> DataFrame:
     """Add the verdict and the typed columns.
 
-    Only a rejected row keeps its text, and only one that the mark admits gets its stored form.
+    A row keeps its text only if it is rejected or if the mark admits it, and then also gets its stored form.
     """
     return (
         with_typed_columns(check_documents(deliveries), "launch")
         .withColumns(
             {
                 "id": F.col("launch_id"),
-                "document": F.expr("IF(status = 'valid', NULL, document)"),
                 "launch_data": F.when(admission(mark) == "admitted", stored_form()),
+                "source_data": F.when(admission(mark) == "admitted", F.col("document")),
+                "delay_status": delay_status(*_DATE_TEXTS, ("static_fire_time", "launch_time")),
+                "has_zone": has_zone("launch.date_utc"),
             }
         )
+        .withColumn("document", F.expr("IF(status = 'valid', NULL, document)"))
         .drop("launch", "launch_id")
     )
 
@@ -75,23 +93,9 @@ def admission(mark: int | None) -> Column:
     )
 
 
-def pinned_mark(store: Store, note: Location) -> int | None:
-    """The store's high-water mark as it was when this was first called with the note's path.
-
-    A restarted load must not take a fresh mark: the launches that it wrote before it stopped would
-    bar the earlier ones that it had not written yet.
-    """
-    if not note.exists():
-        mark = store.high_water_mark()
-        note.create_text("" if mark is None else str(mark))
-        return mark
-    text = note.read_text()
-    return int(text) if text else None
-
-
 def record_failures(store: Store, fetches: Fetches, pages_may_follow: bool = False) -> None:
     """Add the failed fetches to the store's list. If pages may follow, a missing one is no failure yet."""
-    if not fetches.has_failures:
+    if not fetches.incomplete:
         return
     failed = fetches.failed.where("status != 'missing_page'") if pages_may_follow else fetches.failed
     if added := store.failed_fetches.append_absent(failed, ["fetch_id"]):
@@ -104,9 +108,10 @@ class Load:
     Without a stored launch time it is a backfill. Otherwise it is incremental and admits only launches
     strictly after the mark, unless ``keep_late`` lifts that ``bar`` and lets the stored ids alone decide.
 
-    A mark that bars launches is noted in the store until the load finishes, so the next such load
-    continues an unfinished one under the same mark. Loads that are given a ``mark_note`` of their own
-    all share the mark of the first of them.
+    Just before it first adds launches, a load notes its id and its mark in the store. If it is stopped, the
+    next load of the same ``kind`` continues it. That one must not take a fresh mark: the launches that were
+    written would bar the earlier ones that were not. Loads that are given a ``mark_note`` all share the mark
+    of the first of them.
     """
 
     def __init__(
@@ -115,17 +120,32 @@ class Load:
         keep_late: bool = False,
         run_no: int | None = None,
         mark_note: Location | None = None,
+        kind: str = "load",
     ) -> None:
         self.store = store.create()
         self.run_no = run_no
         self.number = store.load_log.next_commit()
-        self._unfinished = None if keep_late or mark_note else store.folder / "marks/unfinished"
-        self.mark = store.high_water_mark() if keep_late else pinned_mark(store, mark_note or self._unfinished)
+        self._mark_note = mark_note
+        self._note = store.folder / f"marks/unfinished-{kind}{'-of-late-launches' if keep_late else ''}"
+        begun = self._unfinished()
+        self.is_resumed = bool(begun)
+        self.id = begun.get("id") or uuid4().hex
+        self._first_commit = begun.get("first_commit", store.launches.next_commit())
+        if mark_note and mark_note.exists():
+            self.mark = json.loads(mark_note.read_text())
+        elif begun and not self.added().isEmpty():
+            self.mark = begun["mark"]
+        else:
+            self.mark = store.high_water_mark()
         self.bar = None if keep_late else self.mark
         self.mode = "backfill" if self.mark is None else "incremental"
         self.counts: Counter[str] = Counter()
         logger.info("Load %d begins as %s, mark %s", self.number, self.mode, spelled(self.mark))
 
+    def added(self) -> DataFrame:
+        """The launches that this load has stored so far, also before it was stopped."""
+        return self.store.launches.read(since=self._first_commit).where(F.col("load_id") == self.id)
+
     def add_docs(self, docs: DataFrame) -> Load:
         """Send rows of the document feed to the store or the quarantine."""
         with scratch_scope(self.store.spark):
@@ -134,36 +154,51 @@ class Load:
     def add_pages(self, pages: DataFrame) -> Load:
         """Send the documents of the complete fetches to the store or the quarantine."""
         with scratch_scope(self.store.spark):
-            return self.add_fetches(follow_fetches(*counted(judged_pages(pages, self.bar))))
-
-    def add_fetches(self, fetches: Fetches, pages_may_follow: bool = False) -> Load:
-        """Add the judged rows that fetches delivered, and record the fetches that failed."""
+            return self.add_fetches(follow_fetches(*self.written(judged_pages(pages, self.bar))))
+
+    def written(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Write ``unpacked`` rows to scratch and set their damaged lines aside. Returns them and their number."""
+        damage = F.count("damage" if "damage" in rows.columns else F.lit(None))
+        rows, found = measured(rows, size=F.count("*"), damaged=damage)
+        if found["damaged"]:
+            lines = rows.where("damage IS NOT NULL").selectExpr("damage.*", "xxhash64(damage.line) AS line_hash")
+            self.store.damaged_lines.append_absent(lines, ["file", "line_hash"])
+            self.counts["damaged_lines"] += found["damaged"]
+            logger.warning("%d lines are no pages; see %s", found["damaged"], self.store.damaged_lines.folder.path)
+        return rows.drop("damage"), found["size"]
+
+    def add_fetches(self, fetches: Fetches, is_judged: bool = True, pages_may_follow: bool = False) -> Load:
+        """Add the rows that fetches delivered, and record the fetches that failed."""
+        rows = fetches.delivered
         concurrently(
             self.store.spark,
-            lambda: self.add_judged(fetches.delivered),
+            lambda: self.add_judged(rows if is_judged else materialized(_judged_unpacked(rows, self.bar))),
             lambda: record_failures(self.store, fetches, pages_may_follow),
         )
+        self.counts.update(settled_fetches=fetches.complete, open_fetches=fetches.incomplete)
         return self
 
     def add_judged(self, batch: DataFrame) -> Load:
         """Store the first admitted row of each id that is not stored yet, and set the rejected rows aside."""
         outcome = admission(self.bar)
-        admitted = batch.where(outcome == "admitted").withColumn("ingested_at", F.current_timestamp())
-        inserted, _, outcomes = concurrently(
+        stamps = {"ingested_at": F.current_timestamp(), "load_id": F.lit(self.id)}
+        admitted = batch.where(outcome == "admitted").withColumns(stamps)
+        self._take_note()
+        *_, outcomes = concurrently(
             self.store.spark,
             lambda: self.store.launches.append_absent(admitted, ["id"], DELIVERY_ORDER),
             lambda: self.store.quarantine.append_absent(batch.where("status != 'valid'"), ORIGIN),
             lambda: dict(batch.groupBy(outcome).count().collect()),
         )
-        self.counts.update(outcomes, fetched=sum(outcomes.values()), inserted=inserted)
-        self.counts["repeated"] = self.counts["admitted"] - self.counts["inserted"]
+        self.counts.update(outcomes, fetched=sum(outcomes.values()))
         return self
 
     def finish(self) -> Load:
         """Refresh the summary, also when nothing was new, and record the load as done."""
-        self.store.refresh_summary()
-        if self._unfinished:
-            self._unfinished.move_to(self.store.folder / f"marks/load-{self.number}-{uuid4().hex}")
+        has_added = self.store.launches.has_commit(self._first_commit)
+        steps = (self._count_added, self._notice_delays) if has_added else ()
+        concurrently(self.store.spark, self.store.refresh_summary, *steps)
+        self.counts["repeated"] = max(self.counts["admitted"] - self.counts["inserted"], 0)
         entry = self.store.summaries.read().selectExpr(
             "*",
             f"{self.number}L AS load_no",
@@ -173,11 +208,43 @@ class Load:
             *(f"{self.counts[name]}L AS {name}" for name in _COUNTERS),
         )
         begun = {"run_no": F.lit(self.run_no).cast("int"), "mark_before": from_micros(self.mark)}
-        self.store.load_log.append(entry.withColumns(begun), self.number)
+        self.store.load_log.append(entry.withColumns({**begun, "load_id": F.lit(self.id)}), self.number)
+        if self._note.exists():
+            self._note.retire()
         tally = ", ".join(f"{self.counts[name]} {name}" for name in _COUNTERS)
         logger.info("Load %d finished: %s", self.number, tally)
+        self.store.tidy()
         return self
 
+    def _unfinished(self) -> dict:
+        """What a load of this kind noted before it was stopped; nothing if it got as far as the log."""
+        if not self._note.exists():
+            return {}
+        begun = json.loads(self._note.read_text())
+        if self.store.load_log.read().where(F.col("load_id") == begun["id"]).isEmpty():
+            return begun
+        self._note.retire()
+        return {}
+
+    def _take_note(self) -> None:
+        if self._mark_note and not self._mark_note.exists():
+            self._mark_note.create_text(json.dumps(self.mark))
+        text = json.dumps({"id": self.id, "first_commit": self._first_commit, "mark": self.mark})
+        if self._note.exists() and self._note.read_text() != text:
+            self._note.retire()
+        if not self._note.exists():
+            self._note.create_text(text)
+
+    def _count_added(self) -> None:
+        for name, count in zip(_ADDED_COUNTS, self.added().selectExpr(*_ADDED_COUNTS.values()).first()):
+            self.counts[name] = count
+
+    def _notice_delays(self) -> None:
+        """List the added launches that have both dates but no delay."""
+        notices = self.store.delay_notices
+        underivable = self.added().where("delay_status IN ('unreadable', 'mixed_zones')")
+        notices.append_absent(launch_columns(underivable, *notices.schema.names), ["id"])
+
 
 def load_documents(store: Store, docs: DataFrame, keep_late: bool = False) -> Load:
     """Run a whole load of rows of the document feed."""
@@ -195,11 +262,12 @@ def reload_quarantine(store: Store, payloads: DataFrame) -> Load:
     They are late by now, so the mark does not apply. The quarantine keeps its record of them.
     """
     rejected = store.quarantine.read().where(F.col("reason").contains("payloads[]:wrong_type"))
-    docs = rejected.selectExpr("monotonically_increasing_id() AS doc_id", "run_no", *ORIGIN, "document AS doc")
+    docs = rejected.selectExpr("monotonically_increasing_id() AS doc_id", "run_no", *DELIVERY_ORDER, "document AS doc")
     with scratch_scope(store.spark):
         mended = repaired_docs(docs, payloads).where("outcome = 'repaired'")
-        deliveries = mended.selectExpr("run_no", "bigint(run_no) AS turn", *ORIGIN, "doc AS document")
-        return Load(store, keep_late=True).add_judged(materialized(_judged(deliveries, mark=None))).finish()
+        deliveries = mended.selectExpr("run_no", *DELIVERY_ORDER, "doc AS document")
+        judged = materialized(_judged(deliveries, mark=None))
+        return Load(store, keep_late=True, kind="repair").add_judged(judged).finish()
 
 
 def catch_up(store: Store, pages: DataFrame) -> None:
@@ -210,14 +278,13 @@ def catch_up(store: Store, pages: DataFrame) -> None:
     """
     done = [row.run_no for row in store.load_log.read().select("run_no").dropna().collect()]
     with scratch_scope(store.spark):
-        rows, found = measured(
-            judged_pages(pages.where(~F.col("run_no").isin(done))),
-            partition_by=["run_no"],
-            size=F.count("*"),
-            runs=F.collect_set("run_no"),
-        )
+        judged = judged_pages(pages.where(~F.col("run_no").isin(done)))
+        rows, found = measured(judged, partition_by=["run_no"], size=F.count("*"))
         fetches = follow_fetches(rows, found["size"])
         record_failures(store, fetches)
-        for run_no in sorted(found["runs"]):
-            delivered = fetches.delivered.where(F.col("run_no") == run_no)
-            Load(store, run_no=run_no).add_judged(delivered).finish()
+        is_complete = F.col("status") == "complete"
+        runs = fetches.outcomes.groupBy("run_no").agg(F.count_if(is_complete), F.count_if(~is_complete))
+        for run_no, complete, incomplete in sorted(runs.collect()):
+            load = Load(store, run_no=run_no)
+            load.counts.update(settled_fetches=complete, open_fetches=incomplete)
+            load.add_judged(fetches.delivered.where(F.col("run_no") == run_no)).finish()

@@ -16,15 +16,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from missionlake.functions import json_values
 from missionlake.functions.json_values import let
 from missionlake.operators.sequences import Sequences, earlier, overall
 from missionlake.runtime.scratch import counted, measured, scratch_path
+from missionlake.schema import BOOLEAN, TEXT
 from missionlake.sources import inputs
 from missionlake.sources.landing import land_pages, read_landed_pages
 from missionlake.sources.store import FAILED_FETCHES
-from missionlake.sources.tables import SnapshotTable
+from missionlake.sources.tables import PublishedTable
 
 logger = logging.getLogger(__name__)
 
@@ -33,6 +35,8 @@ BROADCAST_PAGES = 500_000
 _PAGE_ROW = ["fetch_id", "page_no", "copy_no"]
 # What following a fetch needs to know of each page.
 PAGE_COLUMNS = (*_PAGE_ROW, "run_no", "page_status", "doc_count")
+# The status of a fetch that an earlier load has dealt with. It sorts before all others, and so prevails over them.
+_CLOSED = "already_closed"
 
 
 def opened(pages: DataFrame) -> DataFrame:
@@ -58,7 +62,7 @@ def _envelope(body: str) -> str:
     The cheap parse is trusted if each element it gives is surely an object as it was sent. It would pass
     off a string that starts with a brace as one, and spell a number beyond the doubles as "Infinity".
     """
-    cheap = json_values.parse_as(body, "struct<docs: array<string>, hasNextPage: boolean>")
+    cheap = json_values.parse_as(body, StructType().add("docs", ArrayType(TEXT)).add("hasNextPage", BOOLEAN))
     is_trusted = rf"""
         forall(cheap.docs, doc -> startswith(doc, '{{') AND NOT contains(doc, 'Infinity"'))
         AND NOT contains({body}, '"{{') AND NOT contains({body}, r'\u007')"""
@@ -74,12 +78,21 @@ def _envelope(body: str) -> str:
 
 
 def unpacked(pages: DataFrame) -> DataFrame:
-    """One row per ``document`` of every page, or one with a null ``doc_index`` for a page without any."""
-    return opened(pages).select(*PAGE_COLUMNS, F.posexplode_outer("documents").alias("doc_index", "document"))
+    """One row per ``document`` of every page, or one with a null ``doc_index`` for a page without any.
+
+    Landed pages keep their ``damage``.
+    """
+    kept = [*PAGE_COLUMNS, *({"damage"} & set(pages.columns))]
+    return opened(pages).select(*kept, F.posexplode_outer("documents").alias("doc_index", "document"))
+
+
+def page_rows(rows: DataFrame) -> DataFrame:
+    """The ``PAGE_COLUMNS`` of each page among ``unpacked`` rows."""
+    return rows.where("fetch_id IS NOT NULL AND (doc_index IS NULL OR doc_index = 0)").select(*PAGE_COLUMNS)
 
 
 def page_ledger(pages: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Give each page row its fetch's ``status`` and ``stop_page``, ``is_repeat`` and ``is_counted``.
+    """Give each page row its fetch's ``status`` and ``stop_page``, ``is_first``, ``is_repeat`` and ``is_counted``.
 
     A fetch stops at the lowest page that is missing or does not continue. ``row_count`` is as for
     ``Sequences.of``.
@@ -98,6 +111,7 @@ def page_ledger(pages: DataFrame, row_count: int | None = None) -> DataFrame:
         *pages.columns,
         "coalesce(stop.status, 'missing_page') AS status",
         "coalesce(stop.page, greatest(last_page, 0) + 1) AS stop_page",
+        "previous IS NULL AS is_first",
         "previous <=> page_no AS is_repeat",
         "status = 'complete' AND page_no >= 1 AND page_no <= stop_page AND NOT is_repeat AS is_counted",
     )
@@ -105,31 +119,54 @@ def page_ledger(pages: DataFrame, row_count: int | None = None) -> DataFrame:
 
 @dataclass(frozen=True)
 class Fetches:
-    """What some pages come to: the ``delivered`` rows, the ``page_ledger`` and the ``failed`` fetches."""
+    """What some pages come to: the ``delivered`` rows, the ``page_ledger``, and counts of fetches and pages."""
 
     delivered: DataFrame
     ledger: DataFrame
-    has_failures: bool
+    complete: int
+    incomplete: int
+    waiting_pages: int
+
+    @property
+    def outcomes(self) -> DataFrame:
+        firsts = self.ledger.where(f"is_first AND status != '{_CLOSED}'")
+        return firsts.select("fetch_id", "run_no", "status", "stop_page")
 
     @property
     def failed(self) -> DataFrame:
-        failures = self.ledger.where("status != 'complete'")
-        return failures.select("fetch_id", "run_no", "status", "stop_page").distinct()
+        return self.outcomes.where("status != 'complete'")
 
+    def waiting(self, rows: DataFrame) -> DataFrame:
+        """Those of some ``unpacked`` rows whose fetch only lacks a page."""
+        return _on_pages(rows, self.ledger.where("status = 'missing_page'"), self.waiting_pages, "left_semi")
 
-def follow_fetches(rows: DataFrame, row_count: int | None = None) -> Fetches:
-    """Decide which ``unpacked`` rows were delivered. They must have been written, with any further columns."""
-    pages = rows.where("doc_index IS NULL OR doc_index = 0").select(*PAGE_COLUMNS)
+
+def follow_fetches(rows: DataFrame, row_count: int | None = None, closed: DataFrame | None = None) -> Fetches:
+    """Decide which ``unpacked`` rows were delivered. They must have been written, with any further columns.
+
+    The fetches whose ``fetch_id`` is in ``closed`` deliver nothing and are not counted.
+    """
+    pages = page_rows(rows)
+    if closed is not None:
+        stops = closed.selectExpr("fetch_id", "1 AS page_no", "0L AS copy_no", f"'{_CLOSED}' AS page_status")
+        pages = pages.unionByName(stops, allowMissingColumns=True)
     is_void = F.expr("NOT is_counted AND doc_count > 0")
     ledger, found = measured(
-        page_ledger(pages, row_count), void=F.count_if(is_void), failed=F.expr("count_if(status != 'complete')")
+        page_ledger(pages, row_count),
+        void=F.count_if(is_void),
+        complete=F.expr("count_if(is_first AND status = 'complete')"),
+        incomplete=F.expr(f"count_if(is_first AND status NOT IN ('complete', '{_CLOSED}'))"),
+        waiting_pages=F.expr("count_if(status = 'missing_page')"),
     )
     delivered = rows.where("doc_index IS NOT NULL")
     if found["void"]:
-        void = ledger.where(is_void).select(*_PAGE_ROW)
-        void = F.broadcast(void) if found["void"] <= BROADCAST_PAGES else void.hint("merge")
-        delivered = delivered.join(void, _PAGE_ROW, "left_anti")
-    return Fetches(delivered, ledger, found["failed"] > 0)
+        delivered = _on_pages(delivered, ledger.where(is_void), found["void"], "left_anti")
+    return Fetches(delivered, ledger, found["complete"], found["incomplete"], found["waiting_pages"])
+
+
+def _on_pages(rows: DataFrame, pages: DataFrame, count: int, how: str) -> DataFrame:
+    keys = pages.select(*_PAGE_ROW)
+    return rows.join(F.broadcast(keys) if count <= BROADCAST_PAGES else keys.hint("merge"), _PAGE_ROW, how)
 
 
 def fetch_completeness(pages: DataFrame) -> DataFrame:
@@ -156,7 +193,7 @@ def landed_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_launch_pages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """One row per delivered document, valid or not. Failed fetches are written to a report table."""
     fetches = follow_fetches(*counted(unpacked(landed_api_pages(spark, data_dir))))
-    report = SnapshotTable(spark, f"{out or scratch_path(spark, 'extract')}/failed_fetches", FAILED_FETCHES)
+    report = PublishedTable(spark, f"{out or scratch_path(spark, 'extract')}/failed_fetches", FAILED_FETCHES)
     report.replace(fetches.failed)
     logger.info("Failed fetches and the pages at which they ended are in %s", report.folder.path)
     heading = "try_cast(try_parse_json(document) AS STRUCT<id: BINARY, name: BINARY>)"

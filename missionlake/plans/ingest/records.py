@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from missionlake.functions.instants import instant, same_zoning
-from missionlake.functions.launches import launch_delay, launch_mass
+from missionlake.functions.instants import instant, instant_sql
+from missionlake.functions.launches import delay_status, launch_delay, launch_mass
 from missionlake.operators.keyed import first_per_key, last_per_key, narrowed_to
 from missionlake.operators.references import as_document_payloads, populate
 from missionlake.operators.sequences import Sequences, earlier, overall
+from missionlake.runtime.files import Location
 from missionlake.runtime.scratch import materialized, scratch_path
 from missionlake.schema import LAUNCH
 from missionlake.sources import inputs
-from missionlake.sources.api import PAGE_SIZE
+from missionlake.sources.api import PAGE_SIZE, new_fetch_id
+from missionlake.sources.commits import Commits
 from missionlake.sources.landing import land_pages
 from missionlake.sources.launches import launch_columns
-from missionlake.sources.tables import SnapshotTable
+from missionlake.sources.tables import PublishedTable
+
+EXPORT_SINCE = "2020-01-01T00:00:00Z"
 
 _CORRECTABLE = ("name", "launchpad", "date_utc", "success")
 _CORRECTED = """
@@ -41,15 +47,13 @@ def populated_launches(records: DataFrame, payloads: DataFrame) -> DataFrame:
 
 def launch_delays(records: DataFrame) -> DataFrame:
     """Each version's seconds from static fire to launch, or the reason why there are none."""
-    fire, launch = "static_fire_date_utc", "date_utc"
-    status = (
-        F.when(F.expr(f"coalesce({fire}, '') = '' OR coalesce({launch}, '') = ''"), "absent")
-        .when(instant(fire).isNull() | instant(launch).isNull(), "unreadable")
-        .when(~same_zoning(fire, launch), "mixed_zones")
-        .otherwise("ok")
-    )
-    delays = records.select(
-        "record_id", "launch_id", status.alias("status"), launch_delay().alias("launch_delay_seconds")
+    texts, instants = ("static_fire_date_utc", "date_utc"), ("fire_time", "launch_time")
+    read = ", ".join(f"{instant_sql(text)} AS {name}" for text, name in zip(texts, instants))
+    delays = records.selectExpr("*", f"inline(array(struct({read})))").select(
+        "record_id",
+        "launch_id",
+        delay_status(*texts, instants).alias("status"),
+        launch_delay(*texts, instants).alias("launch_delay_seconds"),
     )
     return delays.distinct()
 
@@ -99,10 +103,10 @@ def _dated_after(versions: DataFrame, since: str) -> DataFrame:
     return versions.withColumn("since", F.lit(since)).where(instant("date_utc") > instant("since")).drop("since")
 
 
-def export_pages(
-    records: DataFrame, folder: str, since: str, payloads: DataFrame | None = None, fetch_id: int = 1
-) -> DataFrame:
-    """Land the launches after ``since`` as the pages of one fetch, and return their places.
+def export_pages(records: DataFrame, folder: str, since: str, payloads: DataFrame | None = None) -> DataFrame:
+    """Land the launches after ``since`` as the pages of a new fetch, and return their places.
+
+    They replace an earlier export to the same folder.
 
     Given ``payloads``, the documents are populated and load as they are. Otherwise they list payload
     ids, as the source does when not asked to populate. Only ids and flight numbers are sorted; the
@@ -121,17 +125,15 @@ def export_pages(
     pages = versions.groupBy("page_no", "has_next_page").agg(
         F.sort_array(F.collect_list(F.struct("doc_index", _document(versions).alias("doc")))).alias("docs")
     )
-    land_pages(
-        pages.selectExpr(
-            f"{fetch_id} AS fetch_id",
-            "page_no",
-            "1 AS run_no",
-            "current_timestamp() AS fetched_at",
-            "200 AS http_status",
-            "struct(docs.doc AS docs, has_next_page AS hasNextPage) AS body",
-        ),
-        folder,
+    landed = pages.selectExpr(
+        f"{new_fetch_id()}L AS fetch_id",
+        "page_no",
+        "1 AS run_no",
+        "current_timestamp() AS fetched_at",
+        "200 AS http_status",
+        "struct(docs.doc AS docs, has_next_page AS hasNextPage) AS body",
     )
+    Commits(Location(records.sparkSession, folder)).replace(partial(land_pages, landed))
     return places.drop("record_id")
 
 
@@ -154,7 +156,7 @@ def enrich_launch_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_corrected_launches(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge the source's corrections into a keyed table, which starts from the stored launches."""
-    table = SnapshotTable(spark, out or scratch_path(spark, "corrected"), _CORRECTED)
+    table = PublishedTable(spark, out or scratch_path(spark, "corrected"), _CORRECTED)
     number = table.next_commit()
     if number:
         target = table.read(before=number)
@@ -166,7 +168,11 @@ def upsert_corrected_launches(spark: SparkSession, data_dir: str, out: str | Non
 
 
 def export_launch_pages(
-    spark: SparkSession, data_dir: str, out: str | None = None, since: str = "2020-01-01T00:00:00Z"
+    spark: SparkSession, data_dir: str, out: str | None = None, since: str = EXPORT_SINCE, populated: bool = False
 ) -> DataFrame:
-    """Export the launches after a date as pages of fifty, and return the place of each."""
-    return export_pages(inputs.launch_records(spark, data_dir), out or scratch_path(spark, "export"), since)
+    """Export the launches after a date as pages of fifty, and return the place of each.
+
+    ``populated`` fills in the payload records, without which a load would quarantine the launches that have any.
+    """
+    payloads = inputs.payload_records(spark, data_dir) if populated else None
+    return export_pages(inputs.launch_records(spark, data_dir), out or scratch_path(spark, "export"), since, payloads)

@@ -17,7 +17,7 @@ from missionlake.runtime.concurrency import concurrently
 from missionlake.runtime.scratch import materialized, scratch_scope
 from missionlake.sources import inputs
 from missionlake.sources.launches import launch_columns
-from missionlake.sources.tables import SnapshotTable
+from missionlake.sources.tables import PublishedTable
 
 REPORT_COLUMNS = (
     *("id", "name", "launchpad", "success", "written_year"),
@@ -88,7 +88,7 @@ def publish_reports(launches: DataFrame, folder: str) -> dict[str, DataFrame]:
 
     def publish(report: Callable[[DataFrame], DataFrame]) -> DataFrame:
         rows = report(launches)
-        table = SnapshotTable(spark, f"{folder}/{report.__name__}", rows.schema)
+        table = PublishedTable(spark, f"{folder}/{report.__name__}", rows.schema)
         table.replace(rows)
         return table.read()
 

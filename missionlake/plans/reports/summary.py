@@ -20,7 +20,7 @@ from missionlake.runtime.scratch import scratch_path
 from missionlake.sources import inputs
 from missionlake.sources.launches import launch_columns
 from missionlake.sources.store import SUMMARY
-from missionlake.sources.tables import SnapshotTable
+from missionlake.sources.tables import PublishedTable
 
 _HISTORY = """
     load_date date, added bigint, total_launches bigint, successful_launches bigint, mass_sum double,
@@ -29,7 +29,7 @@ _HISTORY = """
 
 def refresh_summary(launches: DataFrame, path: str) -> DataFrame:
     """Recompute the summary from the launches and make it the one row of the table at ``path``."""
-    table = SnapshotTable(launches.sparkSession, path, SUMMARY)
+    table = PublishedTable(launches.sparkSession, path, SUMMARY)
     table.create()
     table.replace(launch_totals(launch_columns(launches, *MEASURES)).select(*summary_row()))
     return table.read()
@@ -41,7 +41,7 @@ def extend_history(launches: DataFrame, path: str) -> DataFrame:
     Only launches loaded on the table's last day or later are read, and the filter reaches the scan.
     That day is counted anew, so a load that is added twice, or in two parts, is counted once.
     """
-    table = SnapshotTable(launches.sparkSession, path, _HISTORY)
+    table = PublishedTable(launches.sparkSession, path, _HISTORY)
     number = table.next_commit()
     history = table.read(before=number)
     last_day = history.agg(F.max("load_date")).first()[0] if number else None
@@ -93,7 +93,7 @@ def maintain_aggregates_by_load(spark: SparkSession, data_dir: str, out: str | N
     launches = inputs.raw_launches(spark, data_dir)
     path = out or scratch_path(spark, "history")
     newest_day = launches.agg(utc_date("max(ingested_at)")).first()[0]
-    if newest_day and not SnapshotTable(spark, path, _HISTORY).commits():
+    if newest_day and not PublishedTable(spark, path, _HISTORY).commits():
         extend_history(launches.where(F.col("ingested_at") < _midnight(newest_day)), path)
     return extend_history(launches, path)
 

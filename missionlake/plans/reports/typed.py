@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from missionlake.runtime.scratch import scratch_path
 from missionlake.sources import inputs
 from missionlake.sources.launches import TYPED_COLUMNS, launch_columns
-from missionlake.sources.tables import SnapshotTable
+from missionlake.sources.tables import PublishedTable
 
 
 def rebuild_typed_table(launches: DataFrame, path: str) -> DataFrame:
@@ -18,7 +18,7 @@ def rebuild_typed_table(launches: DataFrame, path: str) -> DataFrame:
     year as many as it needs, where writing straight from the scan gives every year a file per task.
     """
     typed = launch_columns(launches, "id", *TYPED_COLUMNS)
-    table = SnapshotTable(launches.sparkSession, path, typed.schema)
+    table = PublishedTable(launches.sparkSession, path, typed.schema)
     table.replace(typed.hint("rebalance", "launch_year"), partition_by=["launch_year"])
     return table.read()
 

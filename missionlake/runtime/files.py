@@ -5,11 +5,19 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 _UNKNOWN_SIZE = 2**63 - 1
+# The files and folders that this run has made, and which alone it may remove.
+_own: set[str] = set()
+
+
+class Usage(NamedTuple):
+    files: int
+    size: int
 
 
 def reads_at_most(table: DataFrame, size: int) -> bool:
@@ -61,6 +69,12 @@ class Location:
         listing = getattr(jvm, "scala.Predef").genericWrapArray(entries).mkString("\n")
         return [entry.rpartition("/")[2] for entry in listing.splitlines()]
 
+    def usage(self) -> Usage:
+        """The number and the bytes of all files at or below this location."""
+        files, path = self._hadoop
+        summary = files.getContentSummary(path)
+        return Usage(summary.getFileCount(), summary.getLength())
+
     def move_to(self, target: Location) -> None:
         """Rename this location in one step, or raise ``FileExistsError`` if the name is taken."""
         files, path = self._hadoop
@@ -68,6 +82,24 @@ class Location:
         nested = target / path.getName()
         if target.exists() or not files.rename(path, target._hadoop[1]) or nested.exists():
             raise FileExistsError(f"{target.path} was written by another job")
+        if self.path in _own:
+            _own.remove(self.path)
+            _own.add(target.path)
+
+    def retire(self) -> None:
+        """Take this location out of the readers' sight.
+
+        It is removed if this run made it. Anything else is kept, in a folder ``_retired`` beside it.
+        """
+        files, path = self._hadoop
+        if self.path in _own:
+            _own.remove(self.path)
+            files.delete(path, True)
+        else:
+            parent, _, name = self.path.rpartition("/")
+            retired = Location(self.spark, f"{parent}/_retired")
+            retired.create()
+            self.move_to(retired / f"{name}-{uuid4().hex}")
 
     def read_text(self) -> str:
         files, path = self._hadoop
@@ -85,6 +117,7 @@ class Location:
         draft = Location(self.spark, f"{self.path}.{uuid4().hex}.draft")
         files, path = draft._hadoop
         stream = files.create(path, False)
+        _own.add(draft.path)
         try:
             stream.write(content)
         finally:
@@ -95,9 +128,11 @@ class Location:
     def temporary_child(self, prefix: str) -> Iterator[Location]:
         """A name inside this folder that nothing has used, removed again when the block ends."""
         child = self / f"{prefix}-{uuid4().hex}"
+        _own.add(child.path)
         try:
             yield child
         finally:
+            _own.discard(child.path)
             files, path = child._hadoop
             files.delete(path, True)
 

@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from missionlake.runtime.session import ship_package
+
 PAGE_SIZE = 50
 # What the API is asked for on every page: its size, its order, and payloads in place of their ids.
 _OPTIONS = {"limit": PAGE_SIZE, "sort": {"flight_number": "asc"}, "populate": ["payloads"]}
@@ -22,6 +24,11 @@ _PASSING_FAILURES = (None, 408, 429, 500, 502, 503, 504)
 Post = Callable[[str, bytes, float], tuple[int | None, str | None]]
 
 
+def new_fetch_id() -> int:
+    """An id that is greater than those of earlier fetches: the present time in microseconds."""
+    return time.time_ns() // 1000
+
+
 def http_post(url: str, body: bytes, timeout: float) -> tuple[int | None, str | None]:
     """The status and text of the response to a JSON request; both None if none came."""
     try:
@@ -48,18 +55,23 @@ class LaunchApi:
     def responses(self, spark: SparkSession, page_numbers: range, since: str | None) -> DataFrame:
         """``page_no``, ``http_status``, ``body`` and ``fetched_at`` of the launches dated after ``since``.
 
-        The requests only read, so a task that is run again does no harm. The executors must be able
-        to import this package.
+        The connections take the pages in turn, and each stops at its first one that fails or announces no other.
+        Beyond the last page, or once the API is down, each of them therefore asks for one page at most. The
+        requests only read, so a task that is run again does no harm.
         """
+        tasks = min(self.connections, len(page_numbers))
 
         def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for page_no in batch["id"].tolist():
-                    yield pd.DataFrame([(page_no, *self._response(page_no, since))])
+            for task in [task for batch in batches for task in batch["id"].tolist()]:
+                for page_no in page_numbers[task::tasks]:
+                    status, text = self._response(page_no, since)
+                    yield pd.DataFrame([(page_no, status, text)])
+                    if not _may_continue(status, text):
+                        break
 
-        tasks = min(self.connections, len(page_numbers))
+        ship_package(spark)
         return (
-            spark.range(page_numbers.start, page_numbers.stop, numPartitions=tasks)
+            spark.range(tasks, numPartitions=tasks)
             .mapInPandas(fetch, "page_no int, http_status int, body string")
             .withColumn("fetched_at", F.current_timestamp())
         )
@@ -74,3 +86,11 @@ class LaunchApi:
             if status not in _PASSING_FAILURES:
                 break
         return status, text
+
+
+def _may_continue(status: int | None, text: str | None) -> bool:
+    try:
+        page = json.loads(text) if status is not None and status < 400 and text else None
+    except ValueError:
+        return False
+    return isinstance(page, dict) and page.get("hasNextPage") is True and isinstance(page.get("docs", []), list)

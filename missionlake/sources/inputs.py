@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from missionlake.runtime.files import Location, reads_at_most
+from missionlake.sources.commits import Commits
 from missionlake.sources.launches import TYPED_COLUMNS
 
 API_PAGES = """
@@ -58,7 +59,7 @@ def launch_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_launches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored launches, one JSON document per id. The folder of a ``Store`` also gives its typed columns."""
-    is_store = Location(spark, f"{data_dir}/raw_launches.parquet/commit=0").exists()
+    is_store = Commits(Location(spark, f"{data_dir}/raw_launches.parquet")).next_number() > 0
     return _read(spark, data_dir, "raw_launches", TYPED_LAUNCHES if is_store else RAW_LAUNCHES)
 
 

@@ -11,6 +11,8 @@ from missionlake.sources.inputs import API_PAGES
 
 # Spark's default format would cut the time of a request to milliseconds.
 LANDED_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
+_LINES = f"{API_PAGES}, line string"
+_READING = {"recursiveFileLookup": True, "columnNameOfCorruptRecord": "line"}
 
 
 def land_pages(pages: DataFrame, folder: str) -> None:
@@ -19,16 +21,24 @@ def land_pages(pages: DataFrame, folder: str) -> None:
 
 
 def read_landed_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """All pages at or below a landing folder."""
-    return _identified(spark.read.schema(API_PAGES).json(folder, recursiveFileLookup=True))
+    """All pages at or below a landing folder. A line that is no page has a ``damage``, and nulls otherwise."""
+    return _pages(spark.read.schema(_LINES).json(folder, **_READING))
 
 
 def stream_landed_pages(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """The pages at or below a landing folder as they arrive; ``options`` are the file source's."""
-    reader = spark.readStream.schema(API_PAGES).options(**options)
-    return _identified(reader.json(folder, recursiveFileLookup=True))
-
-
-def _identified(pages: DataFrame) -> DataFrame:
-    """Skip damaged lines that name no page. Their fetch is then reported as missing that page."""
-    return pages.dropna(subset=["fetch_id", "page_no"])
+    """``read_landed_pages`` as they arrive; ``options`` are the file source's."""
+    # By default a file would be passed over if it is dated a week before the newest, as a late copy can be.
+    reader = spark.readStream.schema(_LINES).option("maxFileAge", "36500d").options(**options)
+    return _pages(reader.json(folder, **_READING))
+
+
+def _pages(lines: DataFrame) -> DataFrame:
+    columns = lines.columns[:-1]
+    is_page = "line IS NULL AND fetch_id IS NOT NULL AND page_no IS NOT NULL"
+    damage = f"""struct(
+        _metadata.file_path AS file,
+        IF(line IS NULL, 'names_no_page', 'unreadable') AS reason,
+        coalesce(line, to_json(struct({", ".join(columns)}))) AS line)"""
+    return lines.selectExpr(
+        *(f"IF({is_page}, {name}, NULL) AS {name}" for name in columns), f"IF({is_page}, NULL, {damage}) AS damage"
+    )

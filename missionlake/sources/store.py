@@ -10,7 +10,7 @@ from missionlake.operators.totals import TOTALS, combined_totals, launch_totals,
 from missionlake.runtime.files import Location
 from missionlake.sources.inputs import TYPED_LAUNCHES
 from missionlake.sources.launches import TYPED_COLUMNS, launch_columns
-from missionlake.sources.tables import AppendTable, SnapshotTable
+from missionlake.sources.tables import AppendTable, PublishedTable
 
 # Where a document was delivered: a fetch, page and place, or the number of a feed document alone.
 ORIGIN = ("source_id", "page_no", "doc_index")
@@ -20,31 +20,40 @@ SUMMARY = """
     id int, total_launches bigint, successful_launches bigint, average_payload_mass_kg double,
     average_launch_delay_seconds double, last_updated_utc timestamp_ltz"""
 
-_LAUNCHES = f"{TYPED_LAUNCHES}, {_ORIGIN}"
+# What only a load knows of a launch. It is null for those that were imported.
+_LOADED = f"{_ORIGIN}, load_id string, delay_status string, has_zone boolean, source_data string"
+_LAUNCHES = f"{TYPED_LAUNCHES}, {_LOADED}"
 _SUMMARY_WITH_TOTALS = f"""{SUMMARY}, mass_sum double, mass_count bigint, delay_sum double,
     delay_count bigint, newest_launch_time timestamp_ltz, commits_covered bigint"""
-_QUARANTINE = f"{_ORIGIN}, run_no int, id string, status string, reason string, document string"
+_QUARANTINE = f"{_ORIGIN}, run_no int, turn bigint, id string, status string, reason string, document string"
 FAILED_FETCHES = "fetch_id bigint, run_no int, status string, stop_page int"
+_DAMAGED_LINES = "file string, line_hash bigint, reason string, line string"
+_DELAY_NOTICES = "id string, delay_status string, static_fire_date_utc string, date_utc string"
 _LOAD_LOG = """
     load_no bigint, run_no int, mode string, mark_before timestamp_ltz, mark_after timestamp_ltz,
     fetched bigint, invalid bigint, upcoming bigint, not_newer bigint, repeated bigint,
-    inserted bigint, total_launches bigint, successful_launches bigint, finished_at timestamp_ltz"""
+    inserted bigint, total_launches bigint, successful_launches bigint, finished_at timestamp_ltz,
+    load_id string, settled_fetches bigint, open_fetches bigint, damaged_lines bigint,
+    unreadable_fires bigint, mixed_zones bigint, zoneless_dates bigint"""
 
 
 class Store:
     """The tables below one folder.
 
     ``launches`` holds each id once and never rewrites it. Beside the document it keeps the typed
-    columns, so that the mark, the summary and the headline reports read no JSON.
+    columns, so that the mark, the summary and the headline reports read no JSON, and ``source_data``, the
+    document as it was delivered, so that keys which the schema lacks are not lost.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Location(spark, path)
         self.launches = AppendTable(spark, f"{path}/raw_launches.parquet", _LAUNCHES)
-        self.summaries = SnapshotTable(spark, f"{path}/launch_aggregates", _SUMMARY_WITH_TOTALS)
+        self.summaries = PublishedTable(spark, f"{path}/launch_aggregates", _SUMMARY_WITH_TOTALS)
         self.quarantine = AppendTable(spark, f"{path}/quarantine", _QUARANTINE)
         self.failed_fetches = AppendTable(spark, f"{path}/failed_fetches", FAILED_FETCHES)
+        self.damaged_lines = AppendTable(spark, f"{path}/damaged_lines", _DAMAGED_LINES)
+        self.delay_notices = AppendTable(spark, f"{path}/delay_notices", _DELAY_NOTICES)
         self.load_log = AppendTable(spark, f"{path}/load_log", _LOAD_LOG)
         self._summaries_seen: dict[int, tuple[int, int | None]] = {0: (0, None)}
 
@@ -63,8 +72,18 @@ class Store:
         if number:
             raw = self.launches.absent(raw, ["id"], before=number)
         rows = launch_columns(raw, "id", "launch_data", "ingested_at", *TYPED_COLUMNS)
-        no_origin = {name: F.lit(None).cast(self.launches.schema[name].dataType) for name in ORIGIN}
-        return self.launches.append(rows.withColumns(no_origin), number)
+        unknown = {field.name: F.lit(None).cast(field.dataType) for field in StructType.fromDDL(_LOADED)}
+        return self.launches.append(rows.withColumns(unknown), number)
+
+    def compact(self) -> None:
+        """Merge the small files of all tables into large ones. No row changes, and a second call does nothing."""
+        for table, order in self._appended():
+            table.compact(order)
+
+    def tidy(self) -> None:
+        """Merge the newest commits of each table where many small ones have gathered."""
+        for table, order in self._appended():
+            table.tidy(order)
 
     def high_water_mark(self) -> int | None:
         """The greatest stored launch time in microseconds since 1970; None if there is none."""
@@ -92,22 +111,27 @@ class Store:
             self.launches.read().createOrReplaceTempView("raw_launches")
             self.summary().createOrReplaceTempView("launch_aggregates")
             return
-        raw, summary = f"{database}.raw_launches", f"{database}.launch_aggregates"
-        newest = self.summaries.commit_folder(self.summaries.next_commit() - 1)
         self._sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", database)
-        self._sql(
-            f"""CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({_LAUNCHES}, commit bigint)
-                USING parquet PARTITIONED BY (commit) LOCATION :path""",
-            raw,
-            self.launches.folder,
-        )
-        self._sql("ALTER TABLE IDENTIFIER(:name) RECOVER PARTITIONS", raw)
-        self._sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({SUMMARY}) USING parquet LOCATION :path",
-            summary,
-            newest,
-        )
-        self._sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", summary, newest)
+        tables = {"raw_launches": (_LAUNCHES, self.launches), "launch_aggregates": (SUMMARY, self.summaries)}
+        for name, (columns, table) in tables.items():
+            self._sql(
+                f"""CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns})
+                    USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION :path""",
+                f"{database}.{name}",
+                table.folder,
+            )
+            self._sql("REFRESH TABLE IDENTIFIER(:name)", f"{database}.{name}")
+
+    def _appended(self) -> list[tuple[AppendTable, list[str]]]:
+        """The tables that loads add to, each with the key by which it is searched."""
+        return [
+            (self.launches, ["id"]),
+            (self.quarantine, list(ORIGIN)),
+            (self.failed_fetches, ["fetch_id"]),
+            (self.damaged_lines, ["file", "line_hash"]),
+            (self.delay_notices, ["id"]),
+            (self.load_log, ["load_no"]),
+        ]
 
     def _sql(self, statement: str, name: str, location: Location | None = None) -> None:
         self.spark.sql(statement, args={"name": name, "path": location and location.uri})

@@ -1,13 +1,9 @@
-"""Parquet tables that change only by whole commits.
-
-A commit is written to a hidden folder and then renamed to ``commit=<number>``. Readers see all of
-it or none, a failed write changes nothing, and of two writers that start from the same state only
-one succeeds. Nothing is overwritten or removed, so a DataFrame keeps the state it was read from.
-"""
+"""Parquet tables that change only by whole commits."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import groupby, takewhile
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +11,12 @@ from pyspark.sql.types import StructType
 
 from missionlake.operators.keyed import absent_rows, last_per_key
 from missionlake.runtime.files import Location
+from missionlake.sources.commits import Commit, Commits
 
-_PREFIX = "commit="
+# Merging aims at files of this size, and leaves alone those that have a quarter of it.
+FILE_BYTES = 128 << 20
+# So many small commits in a row are worth merging as a matter of routine.
+SMALL_COMMITS = 16
 
 
 class _Table:
@@ -24,49 +24,35 @@ class _Table:
         self.spark = spark
         self.folder = Location(spark, path)
         self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+        self._commits = Commits(self.folder)
 
     def create(self) -> None:
         """Make the table, empty, unless it exists."""
         self.folder.create()
 
     def commits(self, before: int | None = None) -> list[int]:
-        """The numbers of the commits, ascending."""
-        names = (name for name in self.folder.names() if name.startswith(_PREFIX))
-        numbers = sorted(int(name.removeprefix(_PREFIX)) for name in names)
-        return [number for number in numbers if before is None or number < before]
+        """The numbers of the commits, ascending. Merged ones go by the first of theirs."""
+        return [commit.first for commit in self._between(0, before)]
 
     def next_commit(self) -> int:
-        return max(self.commits(), default=-1) + 1
-
-    def commit_folder(self, number: int) -> Location:
-        return self.folder / f"{_PREFIX}{number}"
+        return self._commits.next_number()
 
     def has_commit(self, number: int) -> bool:
-        return self.commit_folder(number).exists()
-
-    def _commit(
-        self,
-        rows: DataFrame,
-        number: int | None,
-        partition_by: Sequence[str] = (),
-        is_wanted: Callable[[], bool] = lambda: True,
-    ) -> None:
-        target = self.commit_folder(self.next_commit() if number is None else number)
-        with self.folder.temporary_child("_pending") as pending:
-            rows.selectExpr(*self.schema.names).write.partitionBy(*partition_by).parquet(pending.path)
-            if is_wanted():
-                pending.move_to(target)
-
-    def _read(self, numbers: Sequence[int]) -> DataFrame:
-        if not numbers:
-            return _no_rows(self.spark, self.schema)
-        paths = (self.commit_folder(number).path for number in numbers)
-        # Spark would move the columns by which a commit is divided to the end.
-        return self.spark.read.schema(self.schema).parquet(*paths).to(self.schema)
+        """Whether the table has reached this commit."""
+        return number < self.next_commit()
+
+    def _between(self, since: int, before: int | None) -> list[Commit]:
+        return [c for c in self._commits.current() if c.last >= since and (before is None or c.first < before)]
+
+    def _paths(self, commits: Sequence[Commit]) -> list[str]:
+        return [(self.folder / commit.name).path for commit in commits]
 
 
 class AppendTable(_Table):
-    """A table that holds the rows of all its commits."""
+    """A table that holds the rows of all its commits.
+
+    Merging commits changes no row and no result of ``read``, but a DataFrame that was read before must be read anew.
+    """
 
     def append(self, rows: DataFrame, number: int | None = None) -> int:
         """Add rows as one commit and return how many they were. No rows make no commit.
@@ -75,8 +61,12 @@ class AppendTable(_Table):
         the append then raises ``FileExistsError`` if another job has committed in between.
         """
         observation = Observation()
-        observed = rows.observe(observation, F.count("*").alias("rows"))
-        self._commit(observed, number, is_wanted=lambda: observation.get["rows"] > 0)
+
+        def write(path: str) -> bool:
+            rows.observe(observation, F.count("*").alias("rows")).selectExpr(*self.schema.names).write.parquet(path)
+            return observation.get["rows"] > 0
+
+        self._commits.add(write, number)
         return observation.get["rows"]
 
     def absent(
@@ -94,20 +84,78 @@ class AppendTable(_Table):
 
     def read(self, since: int = 0, before: int | None = None) -> DataFrame:
         """The rows of the commits from ``since`` up to, but without, ``before``."""
-        return self._read([number for number in self.commits(before) if number >= since])
+        commits = self._between(since, before)
+        if not commits:
+            return _no_rows(self.spark, self.schema)
+        end = commits[-1].last + 1 if before is None else before
+        if commits[0].first < since or commits[-1].last >= end:
+            return self._numbered(commits).where(F.col("_commit").between(since, end - 1)).drop("_commit")
+        return self.spark.read.schema(self.schema).parquet(*self._paths(commits), recursiveFileLookup=True)
+
+    def compact(self, order: Sequence[str] = ()) -> None:
+        """Merge each run of commits that have small files into few files, which divide the ``order`` among them."""
+        self._commits.retire_merged()
+        usage = {commit: (self.folder / commit.name).usage() for commit in self._commits.current()}
+        for is_small, run in groupby(usage, lambda commit: usage[commit].size < usage[commit].files * FILE_BYTES // 4):
+            commits = list(run)
+            if is_small and (len(commits) > 1 or not commits[0].is_merged):
+                self._merge(commits, order)
+
+    def tidy(self, order: Sequence[str] = ()) -> None:
+        """Merge the newest commits once many are small, so that commits grow with the data and not with the writes."""
+        commits = self._commits.current()
+        if len(commits) >= SMALL_COMMITS:
+            small = list(takewhile(lambda c: (self.folder / c.name).usage().size < FILE_BYTES // 4, reversed(commits)))
+            if len(small) >= SMALL_COMMITS:
+                self._merge(small[::-1], order)
+
+    def retain(self, keep: Callable[[DataFrame], DataFrame], number: int) -> None:
+        """Merge all commits into one that reaches up to ``number``, with only the rows that ``keep`` selects."""
+        commits = self._commits.current()
+        self._commits.merge(keep(self._numbered(commits)).write.parquet, commits[0].first, number)
+
+    def forget(self, before: int) -> None:
+        """Retire the commits before one."""
+        self._commits.retire(commit for commit in self._commits.current() if commit.last < before)
+
+    def _merge(self, commits: Sequence[Commit], order: Sequence[str]) -> None:
+        files = sum((self.folder / commit.name).usage().size for commit in commits) // FILE_BYTES + 1
+        rows = self._numbered(commits)
+        rows = rows.repartitionByRange(files, *order).sortWithinPartitions(*order) if order else rows.coalesce(files)
+        self._commits.merge(rows.write.parquet, commits[0].first, commits[-1].last)
+
+    def _numbered(self, commits: Sequence[Commit]) -> DataFrame:
+        """The rows with the ``_commit`` that added them, which merged files keep as a column."""
+        schema = StructType(list(self.schema.fields)).add("_commit", "long")
+        rows = self.spark.read.schema(schema).parquet(*self._paths(commits), recursiveFileLookup=True)
+        in_path = F.regexp_extract("_metadata.file_path", ".*/commit=([0-9]+)", 1).cast("long")
+        return rows.withColumn("_commit", F.coalesce("_commit", in_path))
 
 
 class SnapshotTable(_Table):
-    """A table that holds the rows of its newest commit."""
+    """A table that holds the rows of its newest commit. The one before stays for those who are still reading it."""
+
+    _SUPERSEDED_KEPT = 1
 
     def replace(
         self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()
     ) -> None:
-        self._commit(rows, number, partition_by)
+        write = rows.selectExpr(*self.schema.names).write.partitionBy(*partition_by).parquet
+        self._commits.replace(write, number, self._SUPERSEDED_KEPT)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current before a commit."""
-        return self._read(self.commits(before)[-1:])
+        """The current rows, or those that were current before a commit that is yet to be made."""
+        paths = self._paths(self._between(0, before)[-1:])
+        if not paths:
+            return _no_rows(self.spark, self.schema)
+        # Spark would move the columns by which a commit is divided to the end.
+        return self.spark.read.schema(self.schema).parquet(*paths).to(self.schema)
+
+
+class PublishedTable(SnapshotTable):
+    """A snapshot for any Parquet reader: its folder shows the current rows and no others."""
+
+    _SUPERSEDED_KEPT = 0
 
 
 class KeyedTable:
@@ -127,14 +175,16 @@ class KeyedTable:
         self._changes = AppendTable(spark, f"{path}/changes", change_schema)
 
     def has_commit(self, number: int) -> bool:
-        return self._changes.has_commit(number)
+        return self._changes.has_commit(number) or self._base.has_commit(number)
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Insert the rows whose key is new and replace the others. Keys must not repeat in ``rows``."""
-        number = self._changes.next_commit() if number is None else number
+        folded = self._base.next_commit()
+        number = max(self._changes.next_commit(), folded) if number is None else number
         self._changes.append(rows.withColumn("_change_no", F.lit(number).cast("long")), number)
-        if number + 1 - self._base.next_commit() >= self.fold_after:
+        if number + 1 - folded >= self.fold_after:
             self._base.replace(self.read(), number)
+            self._changes.forget(before=folded)
 
     def read(self) -> DataFrame:
         folded = self._base.next_commit()

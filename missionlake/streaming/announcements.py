@@ -48,6 +48,7 @@ def start_flight_matching(
         if not settled.has_commit(number):
             settled.append(outcomes.where("upcoming AND NOT is_open"), number)
         still_open.replace(outcomes.where("is_open"), number)
+        settled.tidy()
 
     return start_batches(records.select(*_VERSION), folder, match, trigger)
 

@@ -10,16 +10,16 @@ from missionlake.functions.instants import DAY, HOUR, instant, period_no, utc_we
 from missionlake.runtime.scratch import scratch_path
 from missionlake.sources import inputs
 from missionlake.sources.launches import dated_launches
-from missionlake.sources.tables import AppendTable, SnapshotTable
+from missionlake.sources.tables import AppendTable, PublishedTable
 from missionlake.streaming.runner import Trigger, discard, in_order, replay, start_batches
 
 _REPORT = ("record_id", "launch_id", "launchpad", "received_at", "date_utc")
 
 
-def weekly_launches(spark: SparkSession, folder: str) -> SnapshotTable:
+def weekly_launches(spark: SparkSession, folder: str) -> PublishedTable:
     """The table that ``start_weekly_counts`` keeps."""
     schema = "launchpad string, week_start date, launches bigint, late_versions bigint"
-    return SnapshotTable(spark, f"{folder}/weeks", schema)
+    return PublishedTable(spark, f"{folder}/weeks", schema)
 
 
 def late_versions(spark: SparkSession, folder: str) -> AppendTable:
@@ -57,6 +57,8 @@ def start_weekly_counts(
         )
         sums = (F.sum(name).alias(name) for name in ("launches", "late_versions"))
         weeks.replace(changes.groupBy("launchpad", "week_start").agg(*sums), number)
+        for table in (late, counted):
+            table.tidy(["week_start"])
 
     lag = F.unix_micros("received_at") - F.unix_micros("launch_time")
     reports = (
@@ -68,11 +70,11 @@ def start_weekly_counts(
     return start_batches(reports, folder, count, trigger)
 
 
-def busy_periods(spark: SparkSession, folder: str) -> SnapshotTable:
+def busy_periods(spark: SparkSession, folder: str) -> PublishedTable:
     """The table that ``start_busy_periods`` keeps."""
     schema = """
         launchpad string, started_at timestamp_ltz, ended_at timestamp_ltz, launches bigint, total_mass_kg double"""
-    return SnapshotTable(spark, f"{folder}/periods", schema)
+    return PublishedTable(spark, f"{folder}/periods", schema)
 
 
 def start_busy_periods(

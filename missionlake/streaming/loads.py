@@ -3,56 +3,37 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from missionlake.operators.keyed import narrowed_to
-from missionlake.plans.ingest.load import Load, judged_pages
-from missionlake.plans.ingest.pages import follow_fetches
+from missionlake.plans.ingest.landed import FetchLog
+from missionlake.plans.ingest.load import Load
 from missionlake.plans.ingest.rehearsals import copied_store, empty_store, loaded_launches
 from missionlake.runtime.files import Location
-from missionlake.runtime.scratch import counted, scratch_path
+from missionlake.runtime.scratch import scratch_path
 from missionlake.sources import inputs
 from missionlake.sources.landing import stream_landed_pages
 from missionlake.sources.launches import launch_columns
 from missionlake.sources.store import Store
-from missionlake.sources.tables import AppendTable
 from missionlake.streaming.runner import Trigger, in_order, replay, start_batches
 
 
 def start_page_load(pages: DataFrame, store: Store, folder: str, trigger: Trigger = None) -> StreamingQuery:
     """Load pages as they land. The mark is taken with the first batch and kept over all restarts.
 
-    A fetch may span batches, so each batch's documents are judged and logged below ``folder``, and the
-    fetches that it touches are followed through that log. One that still lacks a page is not reported
-    as failed: the page may come.
+    A fetch may span batches; see ``FetchLog``, which is kept below ``folder``. One that still lacks a page is
+    listed there as open, but is not reported as failed: the page may come.
     """
-    mark_note = Location(store.spark, f"{folder}/mark")
+    log, mark_note = FetchLog(store, folder), Location(store.spark, f"{folder}/mark")
 
     def load_batch(batch: DataFrame, number: int) -> None:
-        load = Load(store, mark_note=mark_note)
-        # The copies of a page can fall into different batches.
-        judged = judged_pages(batch, load.bar).withColumn("copy_no", F.expr(f"xxhash64({number}L, copy_no)"))
-        log = AppendTable(store.spark, f"{folder}/judged", judged.schema)
-        if not log.has_commit(number):
-            log.append(judged, number)
-        load.add_fetches(follow_fetches(*_touched_fetches(log, number)), pages_may_follow=True).finish()
+        load = log.resume(Load(store, mark_note=mark_note, kind="page-stream"))
+        if load.is_resumed or not log.has_batch(number):
+            log.add(load, batch, number)
+            load.finish()
 
     return start_batches(pages, folder, load_batch, trigger)
 
 
-def _touched_fetches(log: AppendTable, number: int) -> tuple[DataFrame, int]:
-    """The logged rows of a batch and the earlier ones of the same fetches, and how many they are."""
-    arrived, earlier = log.read(since=number, before=number + 1), log.read(before=number)
-    rows = arrived
-    if log.commits(before=number):
-        begun = narrowed_to(earlier.select("fetch_id"), arrived, ["fetch_id"]).distinct()
-        resumed, size = counted(begun.join(arrived.select("fetch_id").distinct(), "fetch_id"))
-        if size:
-            rows = arrived.unionByName(earlier.join(resumed, "fetch_id", "left_semi"))
-    return rows, rows.count()
-
-
 def start_feed_load(docs: DataFrame, store: Store, folder: str, trigger: Trigger = None) -> StreamingQuery:
     """Store the first valid, flown document of each id as the feed arrives, and keep the summary current.
 
@@ -61,7 +42,7 @@ def start_feed_load(docs: DataFrame, store: Store, folder: str, trigger: Trigger
     """
 
     def load_batch(batch: DataFrame, _: int) -> None:
-        Load(store, keep_late=True).add_docs(batch).finish()
+        Load(store, keep_late=True, kind="feed-stream").add_docs(batch).finish()
 
     return start_batches(docs, folder, load_batch, trigger)
 

@@ -76,6 +76,7 @@ def start_payload_enrichment(
             "customer_count": F.array_size(F.expr(customers)),
         }
         table.append(populated.withColumns(measures), number)
+        table.tidy(["record_id"])
 
     flown = records.where("NOT upcoming").select("record_id", "launch_id", "payload_ids")
     return start_batches(flown, folder, enrich, trigger)

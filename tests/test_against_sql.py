@@ -80,9 +80,10 @@ STATEMENTS = {
     "store_high_water_mark": "plans/ingest/load_position",
     "audit_rejected_launches": "plans/ingest/rejected_launches",
     "audit_payload_masses": "plans/audits/mass_problems",
+    "query_new_source_fields": "plans/ingest/new_fields",
 }
 # Columns that no statement can give: the time of writing, and JSON texts whose spacing is free.
-OPEN_COLUMNS = {"last_updated_utc", "document", "launch_data"}
+OPEN_COLUMNS = {"last_updated_utc", "document", "launch_data", "value_json"}
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])

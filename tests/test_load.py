@@ -3,6 +3,7 @@
 import io
 import json
 import os
+from datetime import timedelta
 from urllib import error, request, response
 
 import pytest
@@ -12,14 +13,17 @@ from pyspark.sql import functions as F
 from missionlake.plans.ingest import pages as page_jobs
 from missionlake.plans.ingest.command import run_load
 from missionlake.plans.ingest.fetch import FetchFailed, fetch_pages
+from missionlake.plans.ingest.landed import FetchLog, landing_state, load_landed
 from missionlake.plans.ingest.load import Load, catch_up, load_documents, load_pages, reload_quarantine
-from missionlake.plans.ingest.records import export_pages, populated_launches
+from missionlake.plans.ingest.new_fields import new_fields
+from missionlake.plans.ingest.records import export_launch_pages, populated_launches
+from missionlake.runtime.files import Location
 from missionlake.settings import LoadSettings
 from missionlake.sources import inputs
 from missionlake.sources.api import LaunchApi, http_post
-from missionlake.sources.landing import read_landed_pages
+from missionlake.sources.landing import land_pages, read_landed_pages
 from missionlake.sources.store import Store
-from tests.builders import feed, frame, launch, page, stored, write_tables
+from tests.builders import feed, frame, launch, page, payload, stored, write_tables
 
 # No request is sent: the tests answer for the API themselves.
 API_URL = "https://launches.example/query"
@@ -174,10 +178,110 @@ def test_a_request_gives_status_and_text_and_never_raises(monkeypatch, answer, e
 
 def test_exported_pages_load_again(spark, store, sample_dir, tmp_path):
     records, payloads = inputs.launch_records(spark, sample_dir), inputs.payload_records(spark, sample_dir)
-    places = export_pages(records, f"{tmp_path}/export", "2024-01-01", payloads)
+    export_launch_pages(spark, sample_dir, f"{tmp_path}/export", "2025-01-01")
+    places = export_launch_pages(spark, sample_dir, f"{tmp_path}/export", "2024-01-01", populated=True)
     load = load_pages(store, read_landed_pages(spark, f"{tmp_path}/export"))
     columns = ("launch_id", "page_no", "doc_index", "total_mass_kg")
     exported = set(places.join(populated_launches(records, payloads), "launch_id").select(*columns).collect())
     loaded = set(store.launches.read().withColumn("launch_id", F.col("id")).select(*columns).collect())
     assert load.counts["fetched"] == len(exported) == len(loaded) + load.counts["upcoming"] + load.counts["invalid"]
     assert loaded <= exported and len(loaded) > len(exported) / 2
+
+
+def test_a_start_that_fails_before_writing_leaves_no_mark_behind(spark, store, tmp_path):
+    settings = LoadSettings(f"{tmp_path}/pages", store.folder.path)
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        run_load(spark, settings)
+    Load(store).add_docs(frame(spark, "launch_docs", feed("cut")))
+    store.import_launches(frame(spark, "raw_launches", stored(launch("held", "2024-01-01"))))
+    land_pages(frame(spark, "api_pages", [page(1, 1, [launch("old", "2015-01-01")])]), settings.pages)
+    outcome = run_load(spark, settings).selectExpr("mode", "unix_seconds(mark)", "inserted").first()
+    assert outcome == ("incremental", 1704067200, 0)
+
+
+def test_each_start_judges_only_the_fetches_that_have_become_complete(spark, store, tmp_path):
+    landing = tmp_path / "pages"
+    log = FetchLog(store, landing_state(store, str(landing)))
+
+    def start(*pages):
+        if pages:
+            land_pages(frame(spark, "api_pages", list(pages)), str(landing))
+        counts = load_landed(store, str(landing)).counts
+        listed = sorted(log.open_fetches.read().select("fetch_id", "status").collect())
+        assert counts["open_fetches"] == len(listed)
+        return counts["settled_fetches"], counts["fetched"], listed, {row[0] for row in log.waiting.read().collect()}
+
+    whole, half = page(1, 1, [launch("a", "2020-01-01"), "cut"]), page(2, 1, [launch("b")], more=True)
+    failed = [(3, "request_failed")]
+    assert start(whole, half, page(3, 1, http_status=500)) == (1, 2, [(2, "missing_page"), *failed], {2})
+    # These two lines are damaged on purpose.
+    (landing / "torn.json").write_text('{"fetch_id": 4, "page_no": 1, "body": "{\n{"page_no": 2}\n')
+    assert start(whole, half, page(2, 2, [launch("c")])) == (1, 2, failed, set())
+    assert start() == (0, 0, failed, set())
+    assert [id for id, _ in names(store)] == ["a", "b", "c"]
+    assert sorted(row.reason for row in store.damaged_lines.read().collect()) == ["names_no_page", "unreadable"]
+
+
+@pytest.mark.parametrize("stop_after", ["raw_launches.parquet/commit=0", "progress/commit=0", "aggregates/commit=0"])
+def test_a_stopped_and_repeated_start_logs_what_an_undisturbed_one_would(spark, store, tmp_path, stop_after):
+    launches = [
+        launch("fine", static_fire_date_utc=""),
+        *[launch("unreadable", static_fire_date_utc="last week")] * 2,
+        launch("mixed", "2024-05-01T12:00:00", static_fire_date_utc="2024-04-01T00:00:00Z"),
+    ]
+    land_pages(frame(spark, "api_pages", [page(1, 1, [*launches, "cut"])]), f"{tmp_path}/pages")
+    move = Location.move_to
+
+    def move_and_fail(source, target):
+        move(source, target)
+        if target.path.endswith(stop_after):
+            raise OSError("made to fail")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made to fail"):
+        patch.setattr(Location, "move_to", move_and_fail)
+        load_landed(store, f"{tmp_path}/pages")
+    load_landed(store, f"{tmp_path}/pages")
+    expected = {"mode": "backfill", "settled_fetches": 1, "fetched": 5, "invalid": 1, "repeated": 1, "inserted": 3}
+    expected |= {"unreadable_fires": 1, "mixed_zones": 1, "zoneless_dates": 1}
+    assert [row.asDict() for row in store.load_log.read().select(*expected).collect()] == [expected]
+    assert sorted(store.delay_notices.read().collect()) == [
+        ("mixed", "mixed_zones", "2024-04-01T00:00:00Z", "2024-05-01T12:00:00"),
+        ("unreadable", "unreadable", "last week", "2024-05-01T12:00:00.000Z"),
+    ]
+
+
+def test_of_two_repaired_copies_the_one_that_arrived_first_is_stored(spark, store):
+    docs = feed(*(launch("a", name=name, payloads=["p1"]) for name in ("later", "earlier")))
+    docs[0]["received_at"] += timedelta(hours=5)
+    load_documents(store, frame(spark, "launch_docs", docs))
+    reload_quarantine(store, frame(spark, "payload_records", [{"payload_id": "p1", "payload_name": "Relay"}]))
+    assert names(store) == [("a", "earlier")]
+
+
+@pytest.mark.parametrize("is_outage", [False, True])
+def test_a_fetch_wastes_at_most_one_page_for_each_connection(spark, tmp_path, is_outage):
+    def post(url, body, timeout):
+        page_no = json.loads(body)["options"]["page"]
+        (tmp_path / f"{page_no}.asked").touch()
+        return 503 if is_outage and page_no >= 70 else 200, json.dumps({"hasNextPage": page_no < 70})
+
+    api = LaunchApi(API_URL, connections=4, first_pause_seconds=0, post=post)
+    if is_outage:
+        with pytest.raises(FetchFailed, match="page 70"):
+            fetch_pages(spark, api, f"{tmp_path}/pages", run_no=1, fetch_id=1)
+    else:
+        assert fetch_pages(spark, api, f"{tmp_path}/pages", run_no=1, fetch_id=1) == 70
+    assert 70 <= len(list(tmp_path.glob("*.asked"))) < 70 + api.connections
+
+
+def test_keys_that_the_schema_lacks_are_read_back_from_the_store(spark, store):
+    sent = launch(Name="é", payloads=[payload(), payload(dragon={"deep": [1]}, volume=1.5)], failures=[{"own": 1}])
+    sent["links"]["patch"]["id"] = None
+    load_documents(store, frame(spark, "launch_docs", feed(sent)))
+    assert sorted(row[1:] for row in new_fields(store.launches.read()).collect()) == [
+        ("$", "Name", "string", "é", None, '"é"'),
+        ("links.patch", "id", "null", None, None, "null"),
+        ("payloads[1]", "dragon", "object", None, None, '{"deep":[1]}'),
+        ("payloads[1]", "volume", "number", None, 1.5, "1.5"),
+    ]
+    assert store.launches.read().selectExpr("parse_json(source_data):payloads[1].dragon.deep[0]::int").first()[0] == 1

@@ -6,9 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from missionlake.runtime import files
 from missionlake.runtime.concurrency import concurrently
 from missionlake.runtime.scratch import materialized, scratch_path, scratch_scope
-from missionlake.sources.tables import AppendTable, KeyedTable, SnapshotTable
+from missionlake.sources import tables
+from missionlake.sources.tables import AppendTable, KeyedTable, PublishedTable, SnapshotTable
 
 
 def ids(rows):
@@ -48,6 +50,49 @@ def test_a_reader_keeps_its_snapshot(spark, tmp_path):
     assert (ids(before), ids(table.read())) == ([0, 1], [10, 11])
 
 
+def test_a_plain_read_shows_one_copy_and_only_this_run_s_copies_are_removed(spark, tmp_path, monkeypatch):
+    table = PublishedTable(spark, tmp_path, "id long")
+    table.replace(spark.range(1))
+    # From here on it is another run.
+    monkeypatch.setattr(files, "_own", set())
+    for size in (2, 3):
+        table.replace(spark.range(size))
+    assert ids(spark.read.parquet(str(tmp_path))) == [0, 1, 2]
+    assert [ids(spark.read.parquet(str(kept))) for kept in (tmp_path / "_retired").iterdir()] == [[0]]
+    with pytest.raises(FileExistsError):
+        table.replace(spark.range(9), number=1)
+
+
+def test_small_commits_stay_few_and_can_still_be_read_one_by_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "SMALL_COMMITS", 3)
+    table = AppendTable(spark, tmp_path, "id long")
+    for number in range(8):
+        table.append(spark.range(number, number + 1))
+        table.tidy()
+        assert len(list(tmp_path.iterdir())) < 3
+    assert (table.next_commit(), ids(table.read(since=2, before=5))) == (8, [2, 3, 4])
+    assert ids(table.read()) == ids(spark.read.parquet(str(tmp_path))) == list(range(8))
+
+
+@pytest.mark.parametrize("step", ["move_to", "retire"])
+def test_a_compaction_that_fails_leaves_the_table_whole_and_can_be_repeated(spark, tmp_path, monkeypatch, step):
+    def fail(*_):
+        raise OSError("made to fail")
+
+    table = AppendTable(spark, tmp_path, "id long")
+    for start in (0, 4):
+        table.append(spark.range(start, start + 4))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made to fail"):
+        patch.setattr(files.Location, step, fail)
+        table.compact()
+    assert ids(table.read()) == list(range(8))
+    table.compact()
+    (merged,) = table.read().inputFiles()
+    table.compact()
+    table.append(spark.range(8, 9))
+    assert merged in table.read().inputFiles() and ids(spark.read.parquet(str(tmp_path))) == list(range(9))
+
+
 def test_upserts_give_the_newest_row_of_each_key_across_folds(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, "id long, turn int", key="id", fold_after=2)
     expected = {}

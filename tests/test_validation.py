@@ -112,6 +112,7 @@ def test_anything_but_one_json_object_is_malformed(spark):
     texts = [
         *(None, "", "null", "17", json.dumps(good), f"[{good}]", good[:-1], good.replace('"', "'")),
         *(good + tail for tail in ("x", "}", "]", ",", ",null", "]}", ",null]}", good)),
+        *(good + tail for tail in (',"end of text"', ',null],"end_of_text":true} junk', ',null],"more":[1')),
         good.replace("220.5", "NaN"),
     ]
     assert {(v.status, v.reason, v.launch_id) for v in verdicts(spark, *texts)} == {("malformed", "$:malformed", None)}

@@ -98,7 +98,8 @@ class AppendTable(_Table):
         usage = {commit: (self.folder / commit.name).usage() for commit in self._commits.current()}
         for is_small, run in groupby(usage, lambda commit: usage[commit].size < usage[commit].files * FILE_BYTES // 4):
             commits = list(run)
-            if is_small and (len(commits) > 1 or not commits[0].is_merged):
+            is_done = len(commits) == 1 and (commits[0].is_merged or not usage[commits[0]].size)
+            if is_small and not is_done:
                 self._merge(commits, order)
 
     def tidy(self, order: Sequence[str] = ()) -> None:

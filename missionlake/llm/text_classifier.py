@@ -2,7 +2,8 @@
 
 Shape gives away junk: symbols, shouting, lists and repetition. For the words, each hashed word and stem gets the
 log-odds of the label among the training texts that hold it, and a text is described by the strongest of these. A
-few telling words therefore count as much in a long text as in a short one.
+few telling words therefore count as much in a long text as in a short one. Terms that a text keeps repeating, its
+themes, are counted apart: they are few, so a handful of examples tells which of them matter.
 """
 
 from __future__ import annotations
@@ -21,13 +22,15 @@ from missionlake.llm import arrays
 from missionlake.llm.tasks import SLICE_BYTES, Columns, map_partitions
 from missionlake.llm.words import ALPHANUMERIC, Words
 
-# Terms are hashed to this many bits, which fixes the size of a model.
+# Terms have this many bits, which fixes the size of a model. The last bit marks a theme.
 _TERM_BITS = 20
 _STEM_BYTES = (4, 5)
+# A word or stem is also a theme of a text that repeats it, at least once in so many words.
+_WORDS_PER_THEME_USE = 300
 # A term's odds are drawn toward those of all texts as if by so many more texts.
 _SMOOTHING = 8
 # Evidence is summed above each of these log-odds.
-_STRENGTHS = (1, 2, 3)
+_STRENGTHS = (0.5, 1, 2, 3)
 _RIDGE = 1.0
 _NEWTON_STEPS = 50
 # The share of each of these kinds of bytes is a feature.
@@ -110,15 +113,20 @@ class _Texts:
     def __init__(self, texts: pa.Array) -> None:
         self._words = words = Words(texts, ALPHANUMERIC)
         kinds = [words.hashes, *(words.stem_hashes(size) for size in _STEM_BYTES)]
-        keys = _distinct_by_text(np.tile(words.owners, len(kinds)), np.concatenate(kinds), _TERM_BITS)
+        keys = np.sort(_keys(np.tile(words.owners, len(kinds)), np.concatenate(kinds), _TERM_BITS - 1))
+        runs = arrays.run_offsets(keys)
+        keys, uses = keys[runs[:-1]] << 1, np.diff(runs)
+        is_theme = (uses > 1) & (uses * _WORDS_PER_THEME_USE >= words.counts[keys >> _TERM_BITS])
+        keys = np.concatenate([keys, keys[is_theme] | 1])
         self.owners, self.terms = keys >> _TERM_BITS, keys & (1 << _TERM_BITS) - 1
 
     def features(self, odds: np.ndarray) -> np.ndarray:
         """A row for each text, given the log-odds of each of the ``terms``."""
-        number = len(self._words.counts)
-        strong = np.flatnonzero(np.abs(odds) > _STRENGTHS[0])
+        number, strong = len(self._words.counts), np.flatnonzero(np.abs(odds) > _STRENGTHS[0])
+        # Themes and other terms are summed apart.
+        cells = 2 * self.owners[strong] + (self.terms[strong] & 1)
         excesses = (np.maximum(sign * odds[strong] - least, 0) for sign in (1, -1) for least in _STRENGTHS)
-        evidence = [np.log1p(np.bincount(self.owners[strong], excess, number)) for excess in excesses]
+        evidence = [np.log1p(np.bincount(cells, excess, 2 * number)).reshape(number, 2) for excess in excesses]
         return np.column_stack([*self._shape, *evidence])
 
     @cached_property
@@ -141,12 +149,13 @@ class _Texts:
         return [np.log1p(words.counts), *(count / (words.counts + 1) for count in by_word), *shares]
 
 
-def _distinct_by_text(owners: np.ndarray, hashes: np.ndarray, bits: int) -> np.ndarray:
-    return arrays.distinct(owners << bits | (hashes >> (64 - bits)).view(np.int64))
+def _keys(owners: np.ndarray, hashes: np.ndarray, bits: int) -> np.ndarray:
+    """The number of a text, followed by so many bits of a hash."""
+    return owners << bits | (hashes >> (64 - bits)).view(np.int64)
 
 
 def _repeats(owners: np.ndarray, hashes: np.ndarray, number: int) -> np.ndarray:
-    distinct = _distinct_by_text(owners, hashes, 40) >> 40
+    distinct = arrays.distinct(_keys(owners, hashes, 40)) >> 40
     return np.bincount(owners, minlength=number) - np.bincount(distinct, minlength=number)
 
 

@@ -1,9 +1,11 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's tables, and works on all
-that the stage before it kept. All but the last return the columns of the documents.
+that the stage before it kept. All but the last return the columns of the documents, any further ones included and
+unchanged. Texts are read whole, rows that repeat an id or have none are judged by their own text, equal rows share
+their fate, and no rows give no rows.
 
-    spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py /data/corpus /data/packed
+    spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py /data/corpus /data/prepared
 """
 
 from __future__ import annotations
@@ -16,33 +18,34 @@ from missionlake.llm import decontamination, line_dedup, near_duplicates, qualit
 from missionlake.llm.corpus import read_table
 from missionlake.llm.jobs import packing_plan
 from missionlake.llm.tasks import on_all_cores
+from missionlake.runtime.files import Location
 from missionlake.runtime.scratch import scratch_path, scratch_scope
 from missionlake.runtime.session import get_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop junk and toxic documents, by a classifier that is trained on the corpus's labels."""
+    """Drop junk, toxic documents and null or blank texts, by a classifier that is trained on the corpus's labels."""
     model = quality.train(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return quality.without_rejected(docs, quality.assess(docs, model))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave a long line that five or more documents share in only one of them."""
+    """Leave a long line that five or more documents share in the last of them. Every row stays, if only empty."""
     return line_dedup.without_lines(docs, line_dedup.repeated_lines(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies. Null and blank texts are copies of nothing."""
     return near_duplicates.without_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark. Null and empty texts hold none."""
     return decontamination.decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of the remaining documents in a sequence of 2,048 tokens."""
+    """Place every piece of the documents in a sequence of 2,048 tokens. A null or empty text is its end token."""
     return packing_plan(docs)
 
 
@@ -55,20 +58,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents. Each one's result is written, and its intermediate tables are then removed."""
+def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Apply the stages to the documents, and return the last one's result.
+
+    Each result is written to a folder of its own below ``out``, or else to scratch, and the stage's intermediate tables
+    are then removed. A run that was stopped goes on after the last stage that it wrote below ``out``.
+    """
+    folder = Location(spark, out or scratch_path(spark, "pipeline"))
     docs = on_all_cores(read_table(spark, sf_dir, "documents"))
     for name, stage in STAGES:
-        path = scratch_path(spark, name)
-        with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        if not (folder / name).exists():
+            with scratch_scope(spark), folder.temporary_child("_pending") as pending:
+                stage(spark, docs, sf_dir).write.parquet(pending.path)
+                pending.move_to(folder / name)
+        docs = spark.read.parquet((folder / name).path)
     return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
     parser.add_argument("corpus", help="the folder with documents, labels and benchmark as Parquet")
-    parser.add_argument("out", help="a new folder for the place of every piece")
+    parser.add_argument("out", help="the folder for the result of every stage")
     arguments = parser.parse_args()
-    run(get_session(), arguments.corpus).write.parquet(arguments.out)
+    run(get_session(), arguments.corpus, arguments.out)

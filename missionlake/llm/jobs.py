@@ -71,16 +71,16 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def token_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the token ids of all documents, and return each document's place and checksum as read back."""
-    folder = out_dir or scratch_path(spark, "tokens")
+    folder = out or scratch_path(spark, "tokens")
     token_store.write_tokens(read_table(spark, data_dir, "documents"), folder, vocabulary_file("byte_bpe_50k.json"))
     return token_store.read_tokens(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
-def page_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def page_archive(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write all pages as a WARC archive, and return what its records say as read back."""
-    folder = out_dir or scratch_path(spark, "archive")
+    folder = out or scratch_path(spark, "archive")
     warc.write_archive(read_table(spark, data_dir, "pages"), folder)
     records = warc.read_archive(spark, folder)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
@@ -138,3 +138,20 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_table(spark, data_dir, "documents"))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        nearest_embeddings,
+        document_shards,
+        packed_sequences,
+        benchmark_leaks,
+        token_files,
+        page_archive,
+        near_copies,
+        deduplicated_lines,
+        document_quality,
+        chat_examples,
+    )
+}

@@ -1,7 +1,7 @@
 """Removing the lines that many documents share, such as menus, licences and cookie notices.
 
-Lines themselves are never shuffled. Two Bloom filters single out those that may repeat, and only their SHA-256
-digests are grouped, to count the documents exactly and to choose the one that keeps each line.
+Two Bloom filters single out the lines that may repeat. Only their SHA-256 digests are grouped, to count the documents
+exactly and to choose the one that keeps each line. Texts then meet the numbers of their lost lines in one join by id.
 """
 
 from __future__ import annotations

@@ -15,13 +15,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from missionlake.llm import arrays, elias_fano, tokenizing
 from missionlake.llm.elias_fano import EliasFano
 from missionlake.llm.shared_files import SharedFolder
 from missionlake.llm.tasks import Columns, map_partitions, task_count
+from missionlake.operators.sequences import Sequences, earlier
 
 _MAGIC = b"TOKENEF1"
 # The bytes of the boundaries and of the document ids, the documents without an id, the bytes of one token, the magic.
@@ -70,9 +71,8 @@ def write_tokens(
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per ``file``, with its ``documents``, its ``tokens`` and the tokens of all files before it, ``start``."""
     files = SharedFolder(spark, folder).manifest(spark, _MANIFEST)
-    # This window holds a short row per file: three million of them for 100 TB.
-    running = Window.partitionBy(F.lit(0)).orderBy("task", "place")
-    return files.select("file", "documents", "tokens", (F.sum("tokens").over(running) - F.col("tokens")).alias("start"))
+    ordered = Sequences.of(files, [], ["task", "place"], files.count()).with_running(start=earlier(F.sum, "tokens"))
+    return ordered.rows.select("file", "documents", "tokens", "start").fillna(0)
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,24 +7,15 @@ import pytest
 
 import corpus_pipeline
 from missionlake.llm import jobs, statements
+from missionlake.llm.__main__ import main
 from missionlake.llm.corpus import read_table
-from tests.llm.texts import SCHEMAS, write_corpus
+from tests.llm.texts import SCHEMAS, frame, prose, write_corpus
 
 STATEMENTS = {
     jobs.benchmark_leaks: statements.BENCHMARK_LEAKS,
     jobs.near_copies: statements.NEAR_COPIES,
     jobs.deduplicated_lines: statements.DEDUPLICATED_LINES,
 }
-OTHER_JOBS = [
-    jobs.nearest_embeddings,
-    jobs.document_shards,
-    jobs.packed_sequences,
-    jobs.token_files,
-    jobs.page_archive,
-    jobs.document_quality,
-    jobs.chat_examples,
-    corpus_pipeline.run,
-]
 
 
 def answered(statement, folder, **tables):
@@ -41,17 +32,14 @@ def test_a_job_gives_what_its_statement_does(spark, sample_dir, job):
     assert Counter(job(spark, sample_dir).collect()) == Counter(answered(STATEMENTS[job], sample_dir))
 
 
-@pytest.mark.parametrize("job", [*STATEMENTS, *OTHER_JOBS])
+@pytest.mark.parametrize("job", [*jobs.JOBS.values(), corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path)).collect() == []
 
 
 def test_each_stage_does_its_work_on_what_the_one_before_kept(spark, sample_dir, tmp_path):
-    tables = [read_table(spark, sample_dir, "documents")]
-    for name, stage in corpus_pipeline.STAGES:
-        stage(spark, tables[-1], sample_dir).write.parquet(f"{tmp_path}/{name}")
-        tables.append(spark.read.parquet(f"{tmp_path}/{name}"))
-    raw, good, trimmed, distinct, clean, packed = tables
+    packed, raw = corpus_pipeline.run(spark, sample_dir, str(tmp_path)), read_table(spark, sample_dir, "documents")
+    good, trimmed, distinct, clean, _ = (spark.read.parquet(f"{tmp_path}/{name}") for name, _ in corpus_pipeline.STAGES)
     assert raw.dtypes == good.dtypes == trimmed.dtypes == distinct.dtypes == clean.dtypes
     assert raw.count() > good.count() == trimmed.count() > distinct.count() > clean.count()
 
@@ -66,4 +54,26 @@ def test_each_stage_does_its_work_on_what_the_one_before_kept(spark, sample_dir,
     assert ids(distinct) == {row[0] for row in copies if row[-1]}
     leaks = answered(statements.BENCHMARK_LEAKS, sample_dir, documents=distinct)
     assert ids(packed) == ids(clean) == {row[0] for row in leaks if not row[-1]}
-    assert Counter(corpus_pipeline.run(spark, sample_dir).collect()) == Counter(packed.collect())
+    assert corpus_pipeline.run(spark, sample_dir, str(tmp_path)).inputFiles() == packed.inputFiles()
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_a_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, name, stage):
+    blank = [(doc_id, text, None, None, None) for doc_id, text in enumerate([None, "", " \n"])]
+    rows = [*blank, *[(5, "twice", "en", None, 5)] * 2, (None, "no id", None, "a", 5), (6, prose(90_000, 1), "", "", 0)]
+    clashing = ["keep", "kept", "text_hash", "n_lines", "spans", "length", "_finding", "_result", "`a.b`"]
+    docs = frame(spark, rows, SCHEMAS["documents"]).selectExpr("*", *(f"7 AS {column}" for column in clashing))
+    found = stage(spark, docs, write_corpus(tmp_path, documents=rows)).collect()
+    if name == "best_fit_packing":
+        assert Counter(row.doc_id for row in found if row.piece == 0) == Counter(row[0] for row in rows)
+    else:
+        expected = rows[len(blank) :] if name == "quality_classifier" else rows
+        assert Counter(found) == Counter((*row, *[7] * len(clashing)) for row in expected)
+
+
+def test_the_command_keeps_a_job_s_result_and_files(spark, sample_dir, tmp_path):
+    main(["page_archive", sample_dir, f"{tmp_path}/records", "--out", f"{tmp_path}/archive"])
+    assert spark.read.parquet(f"{tmp_path}/records").count() == read_table(spark, sample_dir, "pages").count()
+    assert list(tmp_path.glob("archive/*.warc.zst"))
+    with pytest.raises(SystemExit, match="2"):
+        main(["near_copies", sample_dir, f"{tmp_path}/groups", "--out", f"{tmp_path}/nothing"])

@@ -25,7 +25,7 @@ from missionlake.llm.documents import IDENTITY, identified, without
 from missionlake.llm.minhash import MinHash
 from missionlake.llm.tasks import SLICE_BYTES, Columns, map_partitions, map_small_groups
 from missionlake.operators.graphs import components
-from missionlake.operators.joins import Salted, join_on
+from missionlake.operators.joins import Salted
 from missionlake.operators.keyed import first_per_key, narrowed_to
 from missionlake.runtime.scratch import counted, materialized, measured
 
@@ -104,14 +104,14 @@ class _Search:
     def _links(self, tiled: DataFrame) -> tuple[DataFrame, int]:
         """Links ``a``, ``b`` that connect all labels between which a tile holds a link, and their number."""
         signed = tiled.join(self.nodes.select("node", "signature", *IDENTITY), "node").drop("node")
-        likely = materialized(map_small_groups(signed, "tile", partial(_screened, self.minhash), _MEMBERS))
+        likely = counted(map_small_groups(signed, "tile", partial(_screened, self.minhash), _MEMBERS))
         confirm = partial(_confirmed, self.minhash)
-        return counted(map_small_groups(self._with_texts(likely), "tile", confirm, "a bigint, b bigint"))
+        return counted(map_small_groups(self._with_texts(*likely), "tile", confirm, "a bigint, b bigint"))
 
-    def _with_texts(self, members: DataFrame) -> DataFrame:
+    def _with_texts(self, members: DataFrame, count: int) -> DataFrame:
         """The other documents' texts are not shuffled, and rows that repeat a document give it only once."""
         wanted = first_per_key(narrowed_to(self.texts, members, IDENTITY), IDENTITY, ["text_hash"])
-        return join_on(members, wanted, IDENTITY)
+        return Salted(members, IDENTITY, members.columns, count).join(wanted)
 
     def _by_rare_shingles(self, crowded: DataFrame) -> DataFrame:
         """Groups that hold every link among these nodes, but do not join texts for a passage that many share.
@@ -119,9 +119,9 @@ class _Search:
         This is prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). In any order of all shingles, two linked
         sets share one of the first few of each. With the rarest first, a common passage comes too late to count.
         """
-        wanted = materialized(self.nodes.join(crowded.select("node"), "node", "left_semi").select("node", *IDENTITY))
+        wanted = counted(self.nodes.join(crowded.select("node"), "node", "left_semi").select("node", *IDENTITY))
         listed = map_partitions(
-            self._with_texts(wanted), partial(_listed, self.minhash), "node bigint, size bigint, bucket bigint"
+            self._with_texts(*wanted), partial(_listed, self.minhash), "node bigint, size bigint, bucket bigint"
         )
         listed, count = counted(listed)
         ranked = Salted(listed, ["bucket"], ["node"], count).join(listed.groupBy("bucket").count())

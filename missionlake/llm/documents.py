@@ -10,8 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from missionlake.llm.tasks import unused_name
+from missionlake.runtime.scratch import measured
 
 IDENTITY = ("doc_id", "text_hash")
+# Findings of up to this size, measured as JSON, are broadcast. That is about half a million documents.
+BROADCAST_BYTES = 32 << 20
 
 
 def identified(docs: DataFrame, *others: Column | str) -> DataFrame:
@@ -20,11 +23,17 @@ def identified(docs: DataFrame, *others: Column | str) -> DataFrame:
 
 
 def with_finding(docs: DataFrame, findings: DataFrame, how: str = "left") -> tuple[DataFrame, str]:
-    """Join the rows with ``findings``, which have the ``IDENTITY``. Also names the struct column that holds them."""
+    """Join the rows with ``findings``, which have the ``IDENTITY``. Also names the struct column that holds them.
+
+    Findings are far smaller than texts, so they travel to the texts while they fit. Beyond that, both are shuffled.
+    """
+    findings, found = measured(findings, size=F.sum(F.octet_length(F.to_json(F.struct(*findings.columns)))))
     name = unused_name(docs, "_finding")
-    finding = F.col(name)
+    packed, finding = findings.select(F.struct("*").alias(name)), F.col(name)
+    if (found["size"] or 0) <= BROADCAST_BYTES:
+        packed = F.broadcast(packed)
     same = F.col("doc_id").eqNullSafe(finding["doc_id"]) & (F.xxhash64("text") == finding["text_hash"])
-    return docs.join(findings.select(F.struct("*").alias(name)), same, how), name
+    return docs.join(packed, same, how), name
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from missionlake.llm.bloom import suspected_repeats
 from missionlake.llm.documents import IDENTITY, identified, with_finding, with_text
 from missionlake.llm.tasks import unused_name
 from missionlake.operators.joins import Salted
-from missionlake.runtime.scratch import counted, materialized
+from missionlake.runtime.scratch import counted
 
 _WHITE_SPACE = " \t\n\v\f\r"
 _KEEPERS = {"first": F.min, "last": F.max}
@@ -43,7 +43,7 @@ def repeated_lines(
     )
     confirmed = Salted(suspects, ["digest"], place, count).join(holders.where(F.col("documents") >= least_documents))
     dropped = confirmed.where("NOT doc_id <=> keeper")
-    return materialized(dropped.groupBy(*IDENTITY).agg(F.collect_set("line_number").alias("line_numbers")))
+    return dropped.groupBy(*IDENTITY).agg(F.collect_set("line_number").alias("line_numbers"))
 
 
 def without_lines(docs: DataFrame, dropped: DataFrame, with_counts: bool = False) -> DataFrame:

@@ -68,7 +68,7 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = _DEFAULT) -> DataF
 
 def without_near_duplicates(docs: DataFrame, minhash: MinHash = _DEFAULT) -> DataFrame:
     """The rows, with their own columns, that ``near_duplicate_groups`` keeps."""
-    return without(docs, materialized(near_duplicate_groups(docs, minhash).where("NOT kept")))
+    return without(docs, near_duplicate_groups(docs, minhash).where("NOT kept"))
 
 
 @dataclass(frozen=True)

@@ -83,7 +83,7 @@ def assess(docs: DataFrame, model: TextClassifier, site: Sequence[Column | str]
 
 def without_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows, with their own columns, that ``assess`` keeps."""
-    return without(docs, materialized(verdicts.where("NOT keep").select("doc_id", "text_hash")))
+    return without(docs, verdicts.where("NOT keep"))
 
 
 def site_of(url: Column) -> list[Column]:

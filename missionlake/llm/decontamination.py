@@ -8,7 +8,7 @@ verified word by word.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import Literal
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from missionlake.llm import arrays
-from missionlake.llm.documents import with_text
+from missionlake.llm.documents import IDENTITY, identified, with_finding, with_text
 from missionlake.llm.tasks import Columns, unused_name, with_text_columns
 from missionlake.llm.words import ALPHANUMERIC, Words
 from missionlake.runtime.scratch import materialized
@@ -44,15 +44,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_by
     alone, whatever its id or length. With an empty benchmark nothing is hit.
 
     No more than ``block_bytes`` of the benchmark, plus its longest item, are collected and broadcast at a time.
-    A larger one takes a pass over the documents for each block, with the same result.
+    A larger one takes a pass over the documents for each block, with the same result. Only what these passes find
+    is kept, and joins the documents for the last one.
     """
-    found = docs.withColumns({"spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")})
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        if number:
-            found = materialized(found)
+    *others, last = _blocks(benchmark, block_bytes)
+    nothing = {"spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}
+
+    def scanned(rows: DataFrame, items: DataFrame, earlier: dict[str, Column]) -> DataFrame:
         windows = docs.sparkSession.sparkContext.broadcast(_WindowSet(items.toArrow(), window))
-        found = with_text_columns(found, partial(_scan, windows), _LEAKS, F.col("spans"), F.col("item_ids"))
-    return found
+        return with_text_columns(rows, partial(_scan, windows), _LEAKS, *earlier.values())
+
+    if not others:
+        return scanned(docs, last, nothing)
+    passes = (scanned(identified(docs), items, nothing).where("n_hit > 0").drop("text") for items in others)
+    gathered = (F.array_sort(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name) for name in nothing)
+    hits = reduce(DataFrame.union, map(materialized, passes)).groupBy(*IDENTITY).agg(*gathered)
+    joined, finding = with_finding(docs, hits)
+    earlier = {name: F.coalesce(F.col(finding)[name], empty) for name, empty in nothing.items()}
+    return scanned(joined, last, earlier).drop(finding)
 
 
 def decontaminate(

@@ -70,7 +70,7 @@ def build_index(
     quantizer = Quantizer.fit(np.unique(_units(drawn), axis=0), bits)
     shards, shard_count = _blocks(vectors, count, quantizer, substring_bits)
     index = VectorIndex(materialized(shards), shard_count, quantizer, substring_bits, radius=bits)
-    trials = bounded_sample(sample, 0, _CALIBRATION_QUERIES, "vec_id")
+    trials = bounded_sample(sample, count, _CALIBRATION_QUERIES, "vec_id")
     distances = _nearest(index, trials, _CALIBRATION_QUERIES, k, None).toArrow()["hamming"].to_pylist()
     return replace(index, radius=int(np.quantile(distances or [bits], target_recall, method="higher")))
 
@@ -133,7 +133,8 @@ def _blocks(vectors: DataFrame, count: int, quantizer: Quantizer, substring_bits
 
     number = count * dimensions // COMPONENTS_PER_BLOCK + 1
     dealt = vectors.selectExpr("*", f"pmod(xxhash64(vec_id), {number}) AS block", "xxhash64(embedding) AS content")
-    return map_groups(dealt, "block", pack, _SHARD if substring_bits else _BLOCK), number
+    # These rows are large, so no task and no file should hold many of them.
+    return map_groups(dealt.repartition(number, "block"), "block", pack, _SHARD if substring_bits else _BLOCK), number
 
 
 def _nearest(index: VectorIndex, queries: DataFrame, count: int, k: int, radius: int | None) -> DataFrame:

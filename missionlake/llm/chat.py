@@ -16,7 +16,7 @@ TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 
 # The examples of a conversation grow with the square of its length, so no task makes more than so many of them.
-EXAMPLES_PER_TASK = 16
+EXAMPLES_PER_TASK = 1000
 
 
 def prefix_examples(turns: DataFrame, keep_unanswered: bool = False) -> DataFrame:
@@ -50,7 +50,10 @@ def prefix_examples(turns: DataFrame, keep_unanswered: bool = False) -> DataFram
         is_answered = F.array_contains("targets.n_turns", F.col("whole.n_turns"))
         targets = F.when(is_answered, F.col("targets")).otherwise(F.array_append("targets", F.col("whole")))
         conversations = conversations.withColumn("targets", targets)
-    return _in_portions(conversations).selectExpr("*", "posexplode(targets) AS (place, target)").selectExpr(
+    # This reads no text. Unless it finds something, the examples stay partitioned by conversation for later steps.
+    long = turns.where("role = 'assistant'").groupBy("conv_id").count().where(F.col("count") > EXAMPLES_PER_TASK)
+    portions = conversations.withColumn("first_no", F.lit(0)) if long.isEmpty() else _in_portions(conversations)
+    return portions.selectExpr("*", "posexplode(targets) AS (place, target)").selectExpr(
         "conv_id",
         "first_no + place AS example_no",
         "target.n_turns AS n_turns",

@@ -46,7 +46,9 @@ def test_the_template_and_the_mask(spark):
 
 
 @pytest.mark.parametrize("keep_unanswered", [False, True])
-def test_each_reply_is_one_example_with_all_turns_before_it(spark, keep_unanswered):
+@pytest.mark.parametrize("per_task", [16, chat.EXAMPLES_PER_TASK])
+def test_each_reply_is_one_example_with_all_turns_before_it(spark, monkeypatch, keep_unanswered, per_task):
+    monkeypatch.setattr(chat, "EXAMPLES_PER_TASK", per_task)
     turns = frame(spark, TURNS, SCHEMAS["conversations"]).selectExpr("*", "1 AS end", "2 AS n_turns").repartition(3)
     examples = chat.prefix_examples(turns, keep_unanswered)
     found = examples.select("conv_id", "example_no", chat.parsed_turns(F.col("text")), chat.trained_text()).collect()

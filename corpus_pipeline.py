@@ -30,8 +30,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave a long line that five or more documents share in the last of them. Every row stays, if only empty."""
-    return line_dedup.without_lines(docs, line_dedup.repeated_lines(docs))
+    """Leave a long line that five or more documents share in the last of them. Documents that this leaves blank go."""
+    return line_dedup.without_lines(docs, line_dedup.repeated_lines(docs), drop_emptied=True)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

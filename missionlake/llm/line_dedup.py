@@ -46,18 +46,24 @@ def repeated_lines(
     return dropped.groupBy(*IDENTITY).agg(F.collect_set("line_number").alias("line_numbers"))
 
 
-def without_lines(docs: DataFrame, dropped: DataFrame, with_counts: bool = False) -> DataFrame:
+def without_lines(
+    docs: DataFrame, dropped: DataFrame, with_counts: bool = False, drop_emptied: bool = False
+) -> DataFrame:
     """Every row with its own columns, the ``repeated_lines`` taken out of its text and the rest joined as before.
 
-    A text that loses nothing is unchanged, also if it is null; one that loses everything is empty. ``with_counts``
-    adds ``n_lines``, in which a null or empty text has one, and ``n_dropped``, in place of columns so named.
+    A text that loses nothing is unchanged, also if it is null. One that loses everything is empty, unless
+    ``drop_emptied`` removes the rows that are left blank by their loss. ``with_counts`` adds ``n_lines``, in which a
+    null or empty text has one, and ``n_dropped``, in place of columns so named.
     """
     joined, finding = with_finding(docs, dropped)
     numbers, lines = F.col(finding)["line_numbers"], unused_name(docs, "_lines")
-    split = joined.withColumn(lines, F.split(F.coalesce("text", F.lit("")), "\n"))
+    # Unlike a projection, a generator is not copied into later filters, where it would run again for every line.
+    split = joined.withColumn(lines, F.explode(F.array(F.split(F.coalesce("text", F.lit("")), "\n"))))
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
     rest = F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
     cleaned = with_text(split, F.when(numbers.isNull(), F.col("text")).otherwise(rest))
+    if drop_emptied:
+        cleaned = cleaned.where(numbers.isNull() | F.col("text").rlike(r"\S"))
     if with_counts:
         counts = {"n_lines": F.array_size(lines), "n_dropped": F.coalesce(F.array_size(numbers), F.lit(0))}
         cleaned = cleaned.withColumns({name: count.cast("bigint") for name, count in counts.items()})

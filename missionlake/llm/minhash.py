@@ -20,7 +20,7 @@ class MinHash:
     """Two texts are linked if their sets of shingles share at least ``threshold_percent`` of their union.
 
     Words are separated by ASCII white space, and A-Z is lower-cased. With these defaults, a pair exactly at the
-    threshold is overlooked with a chance of 1 in 130,000, and one that shares 85 % with less than 1 in 10 billion.
+    threshold is overlooked with a chance of 1 in 160,000, and one that shares 85 % with less than 1 in 10 billion.
     """
 
     threshold_percent: int = 75

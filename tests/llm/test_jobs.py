@@ -1,6 +1,7 @@
 """The jobs against their SQL and on empty tables, and the pipeline stage by stage."""
 
 from collections import Counter
+from hashlib import sha256
 
 import duckdb
 import pytest
@@ -41,7 +42,7 @@ def test_each_stage_does_its_work_on_what_the_one_before_kept(spark, sample_dir,
     packed, raw = corpus_pipeline.run(spark, sample_dir, str(tmp_path)), read_table(spark, sample_dir, "documents")
     good, trimmed, distinct, clean, _ = (spark.read.parquet(f"{tmp_path}/{name}") for name, _ in corpus_pipeline.STAGES)
     assert raw.dtypes == good.dtypes == trimmed.dtypes == distinct.dtypes == clean.dtypes
-    assert raw.count() > good.count() == trimmed.count() > distinct.count() > clean.count()
+    assert raw.count() > good.count() > trimmed.count() > distinct.count() > clean.count()
 
     def ids(table):
         return {row.doc_id for row in table.select("doc_id").collect()}
@@ -49,7 +50,8 @@ def test_each_stage_does_its_work_on_what_the_one_before_kept(spark, sample_dir,
     labels = read_table(spark, sample_dir, "labels")
     assert len(ids(good) & ids(labels) ^ ids(labels.where("quality = 1 AND toxic = 0"))) <= labels.count() / 100
     lines = answered(statements.DEDUPLICATED_LINES, sample_dir, documents=good)
-    assert dict(trimmed.selectExpr("doc_id", "sha2(text, 256)").collect()) == {row[0]: row[-1] for row in lines}
+    left = {row[0]: row[-1] for row in lines if row[-1] != sha256(b"").hexdigest()}
+    assert dict(trimmed.selectExpr("doc_id", "sha2(text, 256)").collect()) == left
     copies = answered(statements.NEAR_COPIES, sample_dir, documents=trimmed)
     assert ids(distinct) == {row[0] for row in copies if row[-1]}
     leaks = answered(statements.BENCHMARK_LEAKS, sample_dir, documents=distinct)

@@ -60,6 +60,12 @@ def test_other_columns_stay_and_the_length_follows_the_text(spark):
     assert sorted(found.collect()) == [*((id, "é", 1, 1, 2, 3) for id in range(4)), (4, f"é\n{NOTICE}", -1, 1, 2, 3)]
 
 
+def test_only_documents_that_their_loss_leaves_blank_are_dropped(spark):
+    docs = frame(spark, enumerate([None, " ", NOTICE, NOTICE, f" \n{NOTICE}\n", f"{NOTICE}\nrest", NOTICE]))
+    found = line_dedup.without_lines(docs, line_dedup.repeated_lines(docs), drop_emptied=True)
+    assert sorted(found.collect()) == [(0, None), (1, " "), (5, "rest"), (6, NOTICE)]
+
+
 def test_the_filters_suspect_every_repeat_and_few_others(spark):
     size = 1_200_000
     rows = spark.range(size, numPartitions=5).selectExpr("id", f"IF(id >= {size - 1000}, {size} - id, id) AS key")

@@ -1,37 +1,42 @@
 """Token ids of whole texts, by a vocabulary file of the ``tokenizers`` library.
 
-Most words of a corpus repeat, so texts are cut where no token can cross, and each distinct chunk is encoded once.
+Most words of a corpus repeat, so texts are cut where no token can cross, and the ids of recent chunks are remembered.
+A new chunk that is one plain word goes straight to the vocabulary's model. Both shortcuts are tried on a probe, and a
+vocabulary for which they would change its ids gets whole texts instead.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import string
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from missionlake.llm import arrays
 
 # Texts are best given in slices of this size: each call looks at all remembered chunks.
-SLICE_BYTES = 8 << 20
-# About 40 bytes each.
-_REMEMBERED_CHUNKS = 1 << 20
-_CHUNKS_PER_CALL = 512
+SLICE_BYTES = 4 << 20
+# About 50 bytes each. Longer chunks than this seldom repeat.
+_REMEMBERED_CHUNKS = 1 << 19
+_LONGEST_REMEMBERED = 48
 
 _BLANKS = arrays.byte_class(b" \n")
 # The bytes with which white space can begin in UTF-8, and those with which special tokens do.
 _MAYBE_NO_WORD = arrays.byte_class(bytes(range(33)) + b"\xc2\xe1\xe2\xe3" + b"<[")
 _LETTERS = arrays.byte_class(string.ascii_letters.encode())
 _MARKS = arrays.byte_class(b".,;:!?#$%&*")
-# Has every kind of cut, to try whether a vocabulary tolerates them.
-_PROBE = "It's a Test, isn't it?\nYes:  twice.\n\n \n\tNo; 3.14 #1 e.g. R&D 5% a*b $x!! \u00a0  \u0301e ΣΑΣ end. \n"
+# The Latin, Greek and Cyrillic letters, no two of which combine under normalization.
+_PLAIN_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+_PROBE = "It's a Test, isn't it?\nYes:  camelCase.\n\n \n\tNo; 3.14 #1 R&D 5% a*b $x!! \xa0  \u0301e ΣΑΣ Émile end. \n"
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -53,42 +58,62 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self.id_count = self._tokenizer.get_vocab_size()
-        self._chunks = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
-        probe = pa.array([_PROBE.encode()], pa.large_binary())
-        self._may_cut = self._encoded(_chunked(probe)[0]).flatten().equals(self._encoded(probe).flatten())
+        self._model = self._tokenizer.model
+        spelled = {letter: self._pieces(letter) for letter in _PLAIN_LETTERS}
+        letters = {letter: pieces[0] for letter, pieces in spelled.items() if len(pieces) == 1}
+        self._plain_word = re.compile(f" ?[{''.join(letters)}]+")
+        self._spelling = str.maketrans(letters | {" ": "".join(self._pieces(" "))})
+        self._known = pa.record_batch({name: pa.array([], pa.large_binary()) for name in ("chunk", "ids")})
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = (_PROBE + "".join(f"a  {token} b{token}c " for token in added)).encode()
+        chunks = _chunked(pa.array([probe]))[0].to_pylist()
+        self.takes_shortcuts = b"".join(map(self._chunk_ids, chunks)) == self._whole_ids(probe)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and their offsets. A null text is an empty one."""
-        if self._may_cut:
+        if self.takes_shortcuts:
             chunks, firsts = _chunked(texts)
-            ids = self._recalled(chunks)
+            chunks = chunks.dictionary_encode()
+            packed = self._recalled(chunks.dictionary).take(chunks.indices)
+            # Arrow would hold on to the memory of its hash tables.
+            pa.default_memory_pool().release_unused()
         else:
-            ids, firsts = self._encoded(arrays.byte_strings(*arrays.flat_bytes(texts))), np.arange(len(texts) + 1)
-        offsets = ids.offsets.to_numpy()[firsts]
-        return np.insert(ids.values.to_numpy(), offsets[1:], end_id), offsets + np.arange(len(offsets))
+            whole, firsts = arrays.byte_strings(*arrays.flat_bytes(texts)), np.arange(len(texts) + 1)
+            packed = pa.array([self._whole_ids(text) for text in whole.to_pylist()], pa.large_binary())
+        ids, byte_offsets = arrays.flat_bytes(packed)
+        offsets = byte_offsets[firsts] // 4
+        return np.insert(ids.view(np.uint32), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _recalled(self, chunks: pa.Array) -> pa.Array:
-        """The ids of each chunk. Those used least recently are forgotten."""
-        coded = pa.concat_arrays([chunks, self._chunks]).dictionary_encode()
-        wanted, known = np.split(coded.indices.to_numpy(), [len(chunks)])
-        places = np.full(len(coded.dictionary), -1)
-        places[known] = np.arange(len(known))
-        new = np.flatnonzero(places < 0)
-        places[new] = len(known) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._encoded(coded.dictionary.take(new))])
-        is_short = np.diff(arrays.flat_bytes(coded.dictionary)[1]) <= 32
-        remembered = np.flatnonzero(is_short)[:_REMEMBERED_CHUNKS]
-        self._chunks, self._ids = coded.dictionary.take(remembered), ids.take(places[remembered])
-        return ids.take(places[wanted])
-
-    def _encoded(self, chunks: pa.Array) -> pa.Array:
-        parts = [self._ids[:0]]
-        for some in batched(chunks.to_numpy(zero_copy_only=False), _CHUNKS_PER_CALL):
-            texts = [chunk.decode(errors="replace") for chunk in some]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
-        return pa.concat_arrays(parts)
+        """The ids of distinct chunks, as bytes. The chunks that were used least recently are forgotten."""
+        asked_at = pc.index_in(self._known["chunk"], chunks).fill_null(-1).to_numpy()
+        places = np.full(len(chunks), -1)
+        places[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
+        is_new = pa.array(places < 0)
+        learnt = [self._chunk_ids(chunk) for chunk in chunks.filter(is_new).to_numpy(zero_copy_only=False)]
+        ids = self._known["ids"].take(pa.array(places, mask=places < 0))
+        ids = pc.replace_with_mask(ids, is_new, pa.array(learnt, ids.type))
+        used = pa.record_batch({"chunk": chunks, "ids": ids})
+        used = used.filter(pc.less_equal(pc.binary_length(chunks), _LONGEST_REMEMBERED))
+        self._known = self._known.filter(asked_at < 0)
+        self._known = pa.concat_batches([used, self._known])[:_REMEMBERED_CHUNKS]
+        return ids
+
+    def _chunk_ids(self, chunk: bytes) -> bytes:
+        text = chunk.decode(errors="replace")
+        if not self._plain_word.fullmatch(text):
+            return self._whole_ids(chunk)
+        return array("I", [token.id for token in self._model.tokenize(text.translate(self._spelling))]).tobytes()
+
+    def _whole_ids(self, text: bytes) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return array("I", encoding.ids).tobytes()
+
+    def _pieces(self, text: str) -> list[str]:
+        """A text as the model gets to see it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
 
 
 @lru_cache(maxsize=1)
@@ -99,13 +124,17 @@ def _encoder(definition: str) -> Encoder:
 
 
 def _chunked(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before the last blank ahead of a word and between a letter and a mark. Also gives the offsets by text."""
+    """The chunks, and the offsets that divide them by text.
+
+    Cuts fall before the last blank ahead of a word, also after it if it ends a line, and between a letter and a mark.
+    """
     data, offsets = arrays.flat_bytes(texts)
     raw = data.tobytes()
     is_cut = np.zeros(len(raw) + 1, bool)
     is_cut[:-2] = arrays.in_class(raw, _BLANKS)[:-1] > arrays.in_class(raw, _MAYBE_NO_WORD)[1:]
     # What follows a text's last byte belongs to the next text.
     is_cut[offsets - 1] = False
+    is_cut[1:] |= is_cut[:-1] & (data == ord("\n"))
     is_cut[1:-1] |= arrays.in_class(raw, _LETTERS)[:-1] & arrays.in_class(raw, _MARKS)[1:]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)

@@ -16,7 +16,8 @@ from missionlake.llm.tokenizing import Encoder, vocabulary_file
 from missionlake.llm.words import ALPHANUMERIC, NON_SPACE, Words
 from tests.llm.texts import ODD_TEXTS
 
-PIECES = [*"aB sé.,!'1|\n\t\r\x00\x1f\x85\xa0 \u3000\u0301Σ中", "  ", "'s", "longerthaneight", "<|endoftext|>"]
+PIECES = [*"aB sé.,!'1|\n\t\r\x00\x1f\x85\xa0 \u3000\u0301Σ中"]
+PIECES += ["  ", "'s", "longerthaneight", "İ", "ǅ", "ʰ", "Жук", "<|endoftext|>"]
 TEXTS = st.lists(st.none() | st.text() | st.lists(st.sampled_from(PIECES), max_size=40).map("".join), min_size=1)
 
 
@@ -58,3 +59,12 @@ def test_ids_are_those_of_the_whole_texts(both, texts):
     ids, offsets = encoder.encode(pa.array(texts, pa.string()), end_id=7)
     expected = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 7] for text in texts]
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_the_shortcuts_are_taken_and_hold_for_every_letter(name):
+    definition = Path(vocabulary_file(name)).read_text()
+    encoder, text = Encoder(definition), "".join(f" {c}a{c}{c}\n{c}" for c in map(chr, range(0x600)))
+    assert encoder.takes_shortcuts
+    expected = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+    assert encoder.encode(pa.array([text]), end_id=0)[0].tolist() == [*expected, 0]

@@ -30,7 +30,7 @@ _FOOTER = struct.Struct("<QQII8s")
 _MANIFEST = "file string, task int, place int, documents bigint, tokens bigint"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
-_INPUT_BYTES_PER_TASK = 32 << 20
+_INPUT_BYTES_PER_TASK = 16 << 20
 _TOKENS_PER_READ = 1 << 22
 _DOCUMENTS_PER_READ = 1 << 14
 

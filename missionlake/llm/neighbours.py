@@ -11,7 +11,6 @@ the smaller id. Columns other than ``vec_id`` and ``embedding`` are ignored, and
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import repeat

@@ -65,7 +65,7 @@ def assess(docs: DataFrame, model: TextClassifier, site: Sequence[Column | str]
     fields = [*map(" ".join, rows.drop("text").dtypes), *(f"{label}_odds double" for label in _LABELS)]
     classified, count = counted(map_partitions(rows, classify, ", ".join(fields)))
     chances = classified.withColumns({label: _chance(F.col(f"{label}_odds")) for label in _LABELS})
-    weighed = with_priors(chances, count, list(places), _LABELS)
+    weighed = with_priors(chances, count, list(places), _LABELS, content="text_hash")
     for label in _LABELS:
         rate, prior = model.counts[label].base_rate, F.col(f"{label}_prior")
         evidence = F.col(f"{label}_odds") - log(rate / (1 - rate))

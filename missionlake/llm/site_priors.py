@@ -9,29 +9,45 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from missionlake.operators.joins import Salted
-from missionlake.runtime.scratch import counted, measured
+from missionlake.runtime.scratch import counted, materialized, measured
 
 _WEAKEST, _STRONGEST = 1.0, 2.0**50
 # No site is trusted so far that a document's own evidence could not outweigh it.
 _LEAST_PRIOR = 0.01
 
 
-def with_priors(rows: DataFrame, count: int, levels: Sequence[str], chances: Sequence[str]) -> DataFrame:
+def with_priors(rows: DataFrame, count: int, levels: Sequence[str], chances: Sequence[str], content: str) -> DataFrame:
     """Add ``<chance>_prior`` for each of the named probabilities to ``count`` rows that are cheap to read.
 
     ``levels`` names the columns of the hierarchy from the top. A row's own probability is left out of its prior,
-    and at a level where the row is null it takes its parent's rate. The statistics cover all rows.
+    and at a level where the row is null it takes its parent's rate. The statistics cover all rows, but those of a
+    path that are equal in ``content`` count as one: a million copies of a page are no more evidence than the page.
     """
+    witnesses = materialized(rows.groupBy(*levels, content).agg(*(F.max(chance).alias(chance) for chance in chances)))
+    sites, priors = _posteriors(witnesses, levels, chances)
+    joined = rows if sites is None else Salted(rows, levels, rows.columns, count).join(sites)
+    bounded = (
+        F.least(F.greatest(prior, F.lit(_LEAST_PRIOR)), F.lit(1 - _LEAST_PRIOR)).alias(f"{chance}_prior")
+        for chance, prior in priors.items()
+    )
+    return joined.select(*rows.columns, *bounded)
+
+
+def _posteriors(
+    rows: DataFrame, levels: Sequence[str], chances: Sequence[str]
+) -> tuple[DataFrame | None, dict[str, Column]]:
+    """The sites of the lowest level, and by probability an expression for the prior of a row that is joined to them."""
     sums = [F.count("*").alias("n"), *(F.sum(chance).alias(chance) for chance in chances)]
     squares = (F.sum(F.col(chance) ** 2).alias(f"{chance}_squares") for chance in chances)
     overall = rows.agg(*sums, *squares).first()
+    count = overall["n"]
     priors = {chance: F.lit(((overall[chance] or 0) + 1) / (count + 2)) for chance in chances}
     # The sites of the level above, with the sums of their own level and of all higher ones.
-    parents, added = None, []
+    parents = None
     for depth in range(len(levels)):
         own = {name: f"{name}_{depth}" for name in ("n", *chances)}
         sites = rows.groupBy(*levels[: depth + 1]).agg(*sums).withColumnsRenamed(own)
@@ -53,13 +69,7 @@ def with_priors(rows: DataFrame, count: int, levels: Sequence[str], chances: Seq
             strength = _strength(count, overall[f"{chance}_squares"], found, chance)
             posterior = (F.col(own[chance]) - F.col(chance) + strength * prior) / (size - 1 + strength)
             priors[chance] = F.when(F.col(levels[depth]).isNull(), prior).otherwise(posterior)
-        added += own.values()
-    joined = rows if parents is None else Salted(rows, levels, rows.columns, count).join(parents)
-    bounded = {
-        f"{chance}_prior": F.least(F.greatest(prior, F.lit(_LEAST_PRIOR)), F.lit(1 - _LEAST_PRIOR))
-        for chance, prior in priors.items()
-    }
-    return joined.withColumns(bounded).drop(*added)
+    return parents, priors
 
 
 def _strength(count: int, squares: float, moments: dict, chance: str) -> float:

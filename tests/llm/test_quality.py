@@ -22,7 +22,7 @@ def model(spark, large_dir):
 
 def priors(spark, rows):
     numbered = frame(spark, [(id, *row) for id, row in enumerate(rows)], SITES)
-    found = with_priors(numbered, len(rows), ["host", "path"], ["chance"])
+    found = with_priors(numbered, len(rows), ["host", "path"], ["chance"], content="id")
     return [row.chance_prior for row in sorted(found.collect())]
 
 
@@ -65,12 +65,14 @@ def test_the_site_decides_a_doubtful_document_but_not_a_clear_one(spark, large_d
     mixes = [good[0].replace(" ", "### ", spoilt) for spoilt in range(good[0].count(" "))]
     alone = quality.assess(frame(spark, enumerate(mixes)), model, site=[]).collect()
     doubtful = mixes[min(alone, key=lambda row: abs(row.quality_evidence)).doc_id]
-    urls = "https://good.example/a/", "https://poor.example/a/"
+    urls = [f"https://{host}.example/a/" for host in ("good", "poor", "flooded")]
     pages = [(text, url) for text in (doubtful, good[0], mixes[-1]) for url in urls]
-    pages += [(text, "https://GOOD.example/a/b") for text in good] + [(mixes[-1], "https://poor.example/a/b")] * 60
+    pages += [(text, f"https://{host}.example/a/b") for text in good for host in ("GOOD", "flooded")]
+    pages += [(text.replace(" ", "### "), urls[1]) for text in good] + [(mixes[-1], urls[2])] * 500
     docs = frame(spark, [(id, *page) for id, page in enumerate(pages)], "doc_id bigint, text string, url string")
     verdicts = sorted(quality.assess(docs, model, quality.site_of(F.col("url"))).collect())
-    assert [row.quality for row in verdicts[:6]] == [1, 0, 1, 1, 0, 0]
+    # Copies of one bad page do not spoil a good site.
+    assert [row.quality for row in verdicts[:9]] == [1, 0, 1] + [1, 1, 1] + [0, 0, 0]
 
 
 def test_odd_rows_each_get_a_verdict(spark, model):

@@ -96,7 +96,7 @@ def _walked(arcs: DataFrame, starts: DataFrame, size: int) -> DataFrame:
     unfinished = None
     while True:
         walks, found = measured(walks, unfinished=F.count("onward"))
-        # Once a step ends no walk, those that are left go round in rings, which no start can reach.
+        # Once a step ends no walk, those that are left run in rings, which no start can reach.
         if found["unfinished"] in (0, unfinished):
             return walks.where("onward IS NULL")
         unfinished = found["unfinished"]

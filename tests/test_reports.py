@@ -91,9 +91,11 @@ def test_publishing_again_replaces_the_reports(launches, tmp_path):
     ],
 )
 def test_running_again_on_the_same_table_changes_no_value(spark, awkward_dir, tmp_path, job):
-    runs = [JOBS[job](spark, awkward_dir, str(tmp_path)) for _ in range(2)]
+    # Each result is read before the next run, which retires its files.
+    runs = (JOBS[job](spark, awkward_dir, str(tmp_path)) for _ in range(2))
     first, second = (sorted(run.drop("last_updated_utc", "action", "record_id").collect(), key=repr) for run in runs)
     assert first == second
+    assert spark.read.parquet(str(tmp_path)).count() == len(second)
 
 
 def test_a_day_that_is_added_in_two_parts_counts_once(launches, tmp_path):

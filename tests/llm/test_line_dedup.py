@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from missionlake.llm import bloom, line_dedup
+from missionlake.llm import bloom, documents, line_dedup
 from tests.conftest import treat_as_large
 from tests.llm.texts import ODD_TEXTS, frame, prose
 
@@ -45,6 +45,9 @@ def test_only_the_chosen_document_keeps_a_common_line(spark, monkeypatch, keep,
     if is_large:
         treat_as_large(monkeypatch)
         monkeypatch.setattr(bloom, "BROADCAST_WORDS", 0)
+        monkeypatch.setattr(documents, "BROADCAST_BYTES", 0)
+        spark = spark.newSession()
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         # Filters this full suspect every line.
         monkeypatch.setattr(bloom, "HASHES_PER_WORD", 10**6)
     docs = frame(spark, corpus())

@@ -111,7 +111,7 @@ class Load:
     Just before it first adds launches, a load notes its id and its mark in the store. If it is stopped, the
     next load of the same ``kind`` continues it. That one must not take a fresh mark: the launches that were
     written would bar the earlier ones that were not. Loads that are given a ``mark_note`` all share the mark
-    of the first of them.
+    of the first of them. A caller that may repeat a finished load gives a ``load_id``, and looks for it in the log.
     """
 
     def __init__(
@@ -121,6 +121,7 @@ class Load:
         run_no: int | None = None,
         mark_note: Location | None = None,
         kind: str = "load",
+        load_id: str | None = None,
     ) -> None:
         self.store = store.create()
         self.run_no = run_no
@@ -129,7 +130,7 @@ class Load:
         self._note = store.folder / f"marks/unfinished-{kind}{'-of-late-launches' if keep_late else ''}"
         begun = self._unfinished()
         self.is_resumed = bool(begun)
-        self.id = begun.get("id") or uuid4().hex
+        self.id = begun.get("id") or load_id or uuid4().hex
         self._first_commit = begun.get("first_commit", store.launches.next_commit())
         if mark_note and mark_note.exists():
             self.mark = json.loads(mark_note.read_text())
@@ -221,7 +222,7 @@ class Load:
         if not self._note.exists():
             return {}
         begun = json.loads(self._note.read_text())
-        if self.store.load_log.read().where(F.col("load_id") == begun["id"]).isEmpty():
+        if not self.store.has_logged(begun["id"]):
             return begun
         self._note.retire()
         return {}

@@ -85,6 +85,10 @@ class Store:
         for table, order in self._appended():
             table.tidy(order)
 
+    def has_logged(self, load_id: str) -> bool:
+        """Whether the load with this id has finished."""
+        return not self.load_log.read().where(F.col("load_id") == load_id).isEmpty()
+
     def high_water_mark(self) -> int | None:
         """The greatest stored launch time in microseconds since 1970; None if there is none."""
         covered, mark = self._summarized()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,11 +40,15 @@ def start_feed_load(docs: DataFrame, store: Store, folder: str, trigger: Trigger
     """Store the first valid, flown document of each id as the feed arrives, and keep the summary current.
 
     A copy can come years after the first, so no watermark could bound what must be remembered. The
-    store's ids are that memory, and the summary is extended by each batch's new launches alone.
+    store's ids are that memory, and the summary is extended by each batch's new launches alone. A load is
+    named after its stream and batch, so one that finished just before a stop is not logged again.
     """
 
-    def load_batch(batch: DataFrame, _: int) -> None:
-        Load(store, keep_late=True, kind="feed-stream").add_docs(batch).finish()
+    def load_batch(batch: DataFrame, number: int) -> None:
+        stream_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        load_id = f"{stream_id or uuid4().hex}-{number}"
+        if not store.has_logged(load_id):
+            Load(store, keep_late=True, kind="feed-stream", load_id=load_id).add_docs(batch).finish()
 
     return start_batches(docs, folder, load_batch, trigger)
 

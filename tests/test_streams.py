@@ -8,9 +8,10 @@ from pyspark.errors import StreamingQueryException
 
 from missionlake.catalog import JOBS, TOPICS
 from missionlake.runtime.files import Location
+from missionlake.sources import inputs
 from missionlake.sources.landing import land_pages, stream_landed_pages
 from missionlake.sources.store import Store
-from missionlake.streaming.loads import start_page_load
+from missionlake.streaming.loads import start_feed_load, start_page_load
 from tests.builders import frame, launch, page
 
 STREAMS = [job.__name__ for job in TOPICS["Streams"]]
@@ -59,3 +60,23 @@ def test_a_fetch_counts_only_once_its_last_page_has_landed(spark, tmp_path):
     assert land(page(2, 2, [launch("b")]), page(3, 1, http_status=500)) == ["a", "b", "newest"]
     assert store.summary().first().total_launches == 3
     assert [row.fetch_id for row in store.failed_fetches.read().collect()] == [3]
+
+
+def test_a_feed_batch_that_is_stopped_after_its_log_row_is_logged_once(spark, awkward_dir, tmp_path, monkeypatch):
+    store, docs = Store(spark, f"{tmp_path}/store"), inputs.launch_docs(spark, awkward_dir)
+    docs.write.parquet(f"{tmp_path}/feed")
+
+    def follow(stream):
+        feed = spark.readStream.schema(docs.schema).parquet(f"{tmp_path}/feed")
+        start_feed_load(feed, store, f"{tmp_path}/{stream}").awaitTermination()
+        return [(row.fetched, row.inserted) for row in store.load_log.read().orderBy("load_no").collect()]
+
+    def fail(_):
+        raise OSError("made to fail")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made to fail"):
+        patch.setattr(Store, "tidy", fail)
+        follow("first")
+    once = [(docs.count(), store.launches.read().count())]
+    assert follow("first") == once
+    assert follow("another") == [*once, (docs.count(), 0)]

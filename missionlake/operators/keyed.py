@@ -52,13 +52,22 @@ def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     if not size:
         return table.limit(0)
     in_range = table.where(key.between(back(F.lit(lowest)), back(F.lit(highest))) | key.isNull())
-    if size > FILTER_WORDS * _MOST_KEYS_PER_WORD:
-        return in_range
-    hashed = key_hash(table, keys)
-    word = f"pmod({hashed}, {FILTER_WORDS})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {place}) & 63))" for place in (40, 46, 52))
-    bloom = batch.groupBy(F.expr(word).alias("_word")).agg(F.bit_or(F.expr(bits)).alias("_bits"))
-    return in_range.join(F.broadcast(bloom), F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0"), "left_semi")
+    hashed = F.expr(key_hash(table, keys))
+    return sifted(in_range, hashed, batch.select(hashed), size)[0]
+
+
+def sifted(table: DataFrame, hashed: Column, hashes: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``hashed`` may be among ``count`` 64-bit ``hashes``, and the rest, for which it surely is not.
+
+    The table is not shuffled. With more hashes than a Bloom filter of bounded size can tell apart, the rest is empty.
+    """
+    if count > FILTER_WORDS * _MOST_KEYS_PER_WORD:
+        return table, table.limit(0)
+    word, bits = _filter_place(F.col("hash"))
+    bloom = hashes.toDF("hash").groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    word, bits = _filter_place(hashed)
+    passes = (word == bloom["_word"]) & (bits.bitwiseAND(F.bitwise_not(bloom["_bits"])) == 0)
+    return table.join(F.broadcast(bloom), passes, "left_semi"), table.join(F.broadcast(bloom), passes, "left_anti")
 
 
 def absent_rows(
@@ -78,6 +87,13 @@ def absent_rows(
     return first_per_key(candidates, keys, ["_is_new", *order]).where("_is_new").drop("_is_new")
 
 
+def _filter_place(hashed: Column) -> tuple[Column, Column]:
+    """The word of a Bloom filter that a hash picks, and the three bits that it sets there."""
+    shifts = (F.shiftright(hashed, place).bitwiseAND(63).cast("int") for place in (40, 46, 52))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), shift) for shift in shifts)
+    return F.pmod(hashed, F.lit(FILTER_WORDS)), first.bitwiseOR(second).bitwiseOR(third)
+
+
 def _pick(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], direction: Callable[[str], Column]
 ) -> DataFrame:

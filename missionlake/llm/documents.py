@@ -6,10 +6,13 @@ an id, or have none, are thereby told apart by their texts, and rows that are eq
 
 from __future__ import annotations
 
+from typing import Literal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from missionlake.llm.tasks import unused_name
+from missionlake.operators.keyed import sifted
 from missionlake.runtime.scratch import measured
 
 IDENTITY = ("doc_id", "text_hash")
@@ -22,18 +25,27 @@ def identified(docs: DataFrame, *others: Column | str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text", *others)
 
 
-def with_finding(docs: DataFrame, findings: DataFrame, how: str = "left") -> tuple[DataFrame, str]:
+def with_finding(
+    docs: DataFrame, findings: DataFrame, how: Literal["left", "left_anti"] = "left"
+) -> tuple[DataFrame, str]:
     """Join the rows with ``findings``, which have the ``IDENTITY``. Also names the struct column that holds them.
 
-    Findings are far smaller than texts, so they travel to the texts while they fit. Beyond that, both are shuffled.
+    Findings are far smaller than texts, so they travel to the texts while they fit. Beyond that, a Bloom filter of
+    their identities travels instead, and only the texts that it picks are shuffled to meet them.
     """
-    findings, found = measured(findings, size=F.sum(F.octet_length(F.to_json(F.struct(*findings.columns)))))
+    size = F.sum(F.octet_length(F.to_json(F.struct(*findings.columns))))
+    findings, found = measured(findings, size=size, count=F.count("*"))
     name = unused_name(docs, "_finding")
     packed, finding = findings.select(F.struct("*").alias(name)), F.col(name)
+    doc_id, text_hash = F.col("doc_id").cast("bigint"), F.xxhash64("text")
+    same = doc_id.eqNullSafe(finding["doc_id"]) & (text_hash == finding["text_hash"])
     if (found["size"] or 0) <= BROADCAST_BYTES:
-        packed = F.broadcast(packed)
-    same = F.col("doc_id").eqNullSafe(finding["doc_id"]) & (F.xxhash64("text") == finding["text_hash"])
-    return docs.join(packed, same, how), name
+        return docs.join(F.broadcast(packed), same, how), name
+    hashes = findings.select(F.xxhash64(*IDENTITY))
+    suspected, untouched = sifted(docs, F.xxhash64(doc_id, text_hash), hashes, found["count"])
+    if how == "left":
+        untouched = untouched.withColumn(name, F.lit(None))
+    return suspected.join(packed, same, how).union(untouched), name
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

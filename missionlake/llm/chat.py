@@ -3,6 +3,9 @@
 A turn is written ``<|im_start|>role\\ntext<|im_end|>\\n``. Within a text, every ``<`` that is followed by any
 number of backslashes and a ``|`` gets one backslash more. No text can therefore hold a control string, ordinary
 text is not touched, and taking one backslash away restores the original. Roles are URL-encoded.
+
+Written out, the examples of a conversation grow with the square of its length. A very long one is therefore divided
+into segments, which tasks expand independently, and its examples share the earlier segments instead of repeating them.
 """
 
 from __future__ import annotations
@@ -12,56 +15,57 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from missionlake.operators.joins import Salted, join_on
+from missionlake.runtime.scratch import counted, materialized
+
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 
-# The examples of a conversation grow with the square of its length, so no task makes more than so many of them.
-EXAMPLES_PER_TASK = 1000
+TURNS_PER_SEGMENT = 64
+# The ids of the conversations to divide are broadcast if they are no more than so many.
+BROADCAST_IDS = 1 << 20
 
 
-def prefix_examples(turns: DataFrame, keep_unanswered: bool = False) -> DataFrame:
+def prefix_examples(turns: DataFrame, keep_unanswered: bool = False, whole_turns: int = 2000) -> DataFrame:
     """Examples from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Gives ``conv_id``, ``example_no`` (from 0), ``n_turns``, ``is_whole`` (it holds all the conversation's turns),
-    ``text``, and the loss mask: the code points from ``loss_start`` up to ``loss_end``, which cover the last reply's
-    text and nothing else. Turns that no reply follows have nothing to train on. With ``keep_unanswered`` they end
-    one more example, whose mask is empty, so that the output holds every turn.
+    Gives ``conv_id``, ``example_no`` (from 0), ``n_turns``, ``text``, and the loss mask: the code points from
+    ``loss_start`` up to ``loss_end``, which cover the last reply's text and nothing else. Turns that no reply follows
+    have nothing to train on. With ``keep_unanswered`` they end one more example, whose mask is empty, so that the
+    output holds every turn.
+
+    A conversation of up to ``whole_turns`` turns is one segment, with a null ``segment_no``, and each text is a whole
+    example. In a longer one, a text starts where its segment does, and its context goes on in the rows of all earlier
+    segments that have ``ends_segment``. Where such a row is no example itself, its ``example_no`` is null and its mask
+    empty. ``spelled_out`` puts the two together. Nothing is shortened or left out.
 
     A null text or role is an empty one. Turns without a number come last, and those with the same number are all
     kept, by role and then text. Rows without a ``conv_id`` are one conversation. Other columns are ignored, and no
-    rows give no examples. Nothing is shortened, so a conversation must fit one row, as its last example does.
+    rows give no examples.
     """
-    role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    in_order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
-    numbered = turns.select("conv_id", "turn", role.alias("role"), text.alias("text")).withColumn(
-        "n_turns", F.row_number().over(in_order)
-    )
-    written = numbered.withColumn("body", escaped(F.col("text"))).withColumn(
-        "written", F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"), "body", F.lit(TURN_END))
-    )
-    end = F.sum(F.length("written")).over(Window.partitionBy("conv_id").orderBy("n_turns")).cast("int")
-    reply = F.struct("n_turns", "end", F.length("body").alias("masked"))
-    conversations = written.withColumn("end", end).groupBy("conv_id").agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("n_turns", "written")))["written"], "").alias("transcript"),
-        F.sort_array(F.collect_list(F.when(F.col("role") == "assistant", reply))).alias("targets"),
-        F.struct(F.max("n_turns").alias("n_turns"), F.max("end").alias("end"), F.lit(0).alias("masked")).alias("whole"),
-    )
-    if keep_unanswered:
-        is_answered = F.array_contains("targets.n_turns", F.col("whole.n_turns"))
-        targets = F.when(is_answered, F.col("targets")).otherwise(F.array_append("targets", F.col("whole")))
-        conversations = conversations.withColumn("targets", targets)
-    # This reads no text. Unless it finds something, the examples stay partitioned by conversation for later steps.
-    long = turns.where("role = 'assistant'").groupBy("conv_id").count().where(F.col("count") > EXAMPLES_PER_TASK)
-    portions = conversations.withColumn("first_no", F.lit(0)) if long.isEmpty() else _in_portions(conversations)
-    return portions.selectExpr("*", "posexplode(targets) AS (place, target)").selectExpr(
-        "conv_id",
-        "first_no + place AS example_no",
-        "target.n_turns AS n_turns",
-        "target.n_turns = whole.n_turns AS is_whole",
-        "substring(transcript, 1, target.end) AS text",
-        f"target.end - {len(TURN_END)} - target.masked AS loss_start",
-        f"target.end - {len(TURN_END)} AS loss_end",
-    )
+    turns = turns.select("conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
+    lengths = turns.groupBy("conv_id").agg(F.count("*").alias("all_turns"))
+    long, count = counted(lengths.where(F.col("all_turns") > whole_turns))
+    if not count:
+        return _expanded(_undivided(turns), keep_unanswered)
+    if count <= BROADCAST_IDS:
+        marked = join_on(turns, F.broadcast(long), ["conv_id"], "left")
+    else:
+        marked = Salted(turns, ["conv_id"], ["turn", "text"], turns.count()).join(long, "left")
+    short = _expanded(_undivided(marked.where("all_turns IS NULL")), keep_unanswered)
+    return short.unionByName(_expanded(_divided(marked.where("all_turns IS NOT NULL")), keep_unanswered))
+
+
+def spelled_out(examples: DataFrame) -> DataFrame:
+    """The ``prefix_examples``, each with all its context in its own text. A conversation must then fit one row."""
+    ends = examples.where("ends_segment AND segment_no IS NOT NULL").groupBy("conv_id")
+    contexts = ends.agg(F.sort_array(F.collect_list(F.struct("segment_no", "text")))["text"].alias("segments"))
+    later = join_on(examples.where("segment_no > 0"), contexts, ["conv_id"])
+    context = F.array_join(F.slice("segments", 1, F.col("segment_no").cast("int")), "")
+    mask = {name: F.col(name) + F.length(context) for name in ("loss_start", "loss_end")}
+    joined = later.withColumns({"text": F.concat(context, "text"), **mask}).drop("segments")
+    whole = examples.where("coalesce(segment_no, 0) = 0").unionByName(joined)
+    return whole.where("example_no IS NOT NULL").drop("segment_no", "ends_segment")
 
 
 def parsed_turns(text: Column) -> Column:
@@ -87,16 +91,66 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+\|)", "<$1")
 
 
-def _in_portions(conversations: DataFrame) -> DataFrame:
-    """Long conversations are dealt out again, each time with a portion of their targets. The others stay in place."""
-    is_short = F.size("targets") <= EXAMPLES_PER_TASK
-    firsts = F.sequence(F.lit(0), F.size("targets") - 1, F.lit(EXAMPLES_PER_TASK))
-    portions = (
-        conversations.where(~is_short)
-        .withColumn("first_no", F.explode(firsts))
-        .withColumn("targets", F.slice("targets", F.col("first_no") + 1, EXAMPLES_PER_TASK))
+def _turn_order() -> list[Column]:
+    return [F.col("turn").asc_nulls_last(), F.col("role"), F.col("text")]
+
+
+def _numbered(turns: DataFrame, *keys: str) -> DataFrame:
+    """Add ``n_turns`` and ``n_replies``, counted among the rows of a key up to and including each row."""
+    so_far = Window.partitionBy(*keys).orderBy(*_turn_order()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = {"n_turns": F.count("*"), "n_replies": F.count_if(F.col("role") == "assistant")}
+    return turns.withColumns({name: count.over(so_far) for name, count in counts.items()})
+
+
+def _undivided(turns: DataFrame) -> DataFrame:
+    """The numbered turns of conversations that are one segment each."""
+    return _numbered(turns, "conv_id").selectExpr("*", "bigint(NULL) AS segment_no", "false AS goes_on")
+
+
+def _divided(turns: DataFrame) -> DataFrame:
+    """The numbered turns of long conversations with their ``segment_no``, and whether the talk ``goes_on`` after them.
+
+    A sort spreads the turns over ranges, however they are numbered. Each range counts its own, and only the ranges'
+    totals are summed along a conversation. The ranges come from a sample, so they are written before they are counted.
+    """
+    ranges = turns.repartitionByRange("conv_id", *_turn_order())
+    ranges = materialized(ranges.withColumn("range_no", F.spark_partition_id()))
+    keys = ["conv_id", "range_no"]
+    totals = ranges.groupBy(*keys).agg(F.expr("count(*) AS turns"), F.expr("count_if(role = 'assistant') AS replies"))
+    running = "sum({0}) OVER (PARTITION BY conv_id ORDER BY range_no) - {0} AS earlier_{0}"
+    earlier = totals.selectExpr(*keys, running.format("turns"), running.format("replies"))
+    numbered = _numbered(join_on(ranges, earlier, keys), *keys).withColumns(
+        {f"n_{name}": F.col(f"n_{name}") + F.col(f"earlier_{name}") for name in ("turns", "replies")}
+    )
+    # Known never to be null, the number lets Spark skip this branch for a reader of undivided conversations.
+    segment_no = f"coalesce((n_turns - 1) div {TURNS_PER_SEGMENT}, 0)"
+    return numbered.selectExpr("*", f"{segment_no} AS segment_no", "n_turns < all_turns AS goes_on")
+
+
+def _expanded(numbered: DataFrame, keep_unanswered: bool) -> DataFrame:
+    """Write each segment once, and give its beginning up to each reply."""
+    segment = ["conv_id", "segment_no"]
+    written = numbered.withColumn("body", escaped(F.col("text"))).withColumn(
+        "written", F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"), "body", F.lit(TURN_END))
+    )
+    end = F.sum(F.length("written")).over(Window.partitionBy(*segment).orderBy("n_turns")).cast("int")
+    reply = F.expr("struct(n_turns, end, length(body) AS masked, n_replies - 1 AS example_no)")
+    rest = "max(n_turns) AS n_turns, max(end) AS end, 0 AS masked, IF(every(goes_on), NULL, max(n_replies))"
+    segments = written.withColumn("end", end).groupBy(*segment).agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct("n_turns", "written")))["written"], "").alias("transcript"),
+        F.sort_array(F.collect_list(F.when(F.col("role") == "assistant", reply))).alias("targets"),
+        F.expr(f"struct({rest} AS example_no)").alias("whole"),
+    )
+    is_answered = F.array_contains("targets.n_turns", F.col("whole.n_turns"))
+    needs_rest = ~is_answered & (F.isnull("whole.example_no") | F.lit(keep_unanswered))
+    targets = F.when(needs_rest, F.array_append("targets", F.col("whole"))).otherwise(F.col("targets"))
+    return segments.withColumn("target", F.explode(targets)).selectExpr(
+        "conv_id",
+        "target.example_no AS example_no",
+        "target.n_turns AS n_turns",
+        "segment_no",
+        "target.n_turns = whole.n_turns AS ends_segment",
+        "substring(transcript, 1, target.end) AS text",
+        f"target.end - {len(TURN_END)} - target.masked AS loss_start",
+        f"target.end - {len(TURN_END)} AS loss_end",
     )
-    # With a stated number, Spark does not merge these partitions for being small before they are expanded.
-    tasks = int(conversations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    short = conversations.where(is_short).withColumn("first_no", F.lit(0))
-    return short.unionByName(portions.repartition(tasks, "conv_id", "first_no"))

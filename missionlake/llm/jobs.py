@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from missionlake.llm import (
     chat,
+    chat_audit,
     decontamination,
     line_dedup,
     near_duplicates,
@@ -111,29 +112,7 @@ def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and read back from each one's examples its turns and all the text that is trained on."""
-    examples = chat.prefix_examples(turns, keep_unanswered=True)
-    parsed = examples.withColumn("turns", F.when(F.col("is_whole"), chat.parsed_turns(F.col("text"))))
-    read = parsed.select(
-        "conv_id",
-        F.array_size("turns").cast("bigint").alias("n_turns"),
-        F.expr(r"sha2(array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), ''), 256)").alias("digest"),
-        F.struct("example_no", chat.trained_text().alias("text")).alias("trained"),
-        F.length("text").alias("length"),
-    )
-    by_conversation = read.groupBy("conv_id").agg(
-        F.max("n_turns").alias("n_turns"),
-        F.max("digest").alias("turns_sha256"),
-        F.array_join(F.sort_array(F.collect_list("trained"))["text"], "").alias("trained"),
-        F.sum("length").alias("formatted_chars"),
-    )
-    return by_conversation.selectExpr(
-        "conv_id",
-        "n_turns",
-        "turns_sha256",
-        "bigint(length(trained)) AS loss_chars",
-        "sha2(trained, 256) AS loss_sha256",
-        "formatted_chars",
-    )
+    return chat_audit.digests(chat.prefix_examples(turns, keep_unanswered=True))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

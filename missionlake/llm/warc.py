@@ -21,7 +21,8 @@ from missionlake.llm.shared_files import SharedFolder
 from missionlake.llm.tasks import Columns, map_partitions
 from missionlake.llm.warc_records import Page, Record
 from missionlake.operators.joins import Salted, join_on
-from missionlake.runtime.scratch import counted, materialized
+from missionlake.operators.keyed import sifted
+from missionlake.runtime.scratch import counted
 
 _INDEX = "record_id string, page_id bigint, file string, frame int, offset int, length int"
 _RECORDS = """
@@ -71,8 +72,12 @@ def write_archive(
     rows = pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload")).withColumn(
         "fingerprint", F.unhex(F.sha2("payload", 256))
     )
-    revisits = _revisits(rows.where(F.length("payload") >= least_revisit_bytes).drop("payload"))
-    records = join_on(rows, revisits, ["page_id", "url", "fingerprint"], "left").drop("fingerprint")
+    revisits, count = counted(_revisits(rows.where(F.length("payload") >= least_revisit_bytes).drop("payload")))
+    # Only the pages that may be revisits are shuffled to meet their original. The others are written where they lie.
+    page = F.xxhash64("page_id", "url")
+    suspected, responses = sifted(rows, page, revisits.select(page), count)
+    joined = join_on(suspected, revisits, ["page_id", "url", "fingerprint"], "left")
+    records = joined.unionByName(responses, allowMissingColumns=True).drop("fingerprint")
     target.commit(map_partitions(records, write, _INDEX))
 
 
@@ -119,7 +124,7 @@ def _revisits(pages: DataFrame) -> DataFrame:
     first = F.min(F.when(F.col("page_id").isNotNull(), page)).alias("original")
     repeated = pages.groupBy("fingerprint").agg(first, F.count("*").alias("copies")).where("copies > 1").drop("copies")
     copies = Salted(pages, ["fingerprint"], ["page_id", "url"], count).join(repeated)
-    return materialized(copies.where(page != F.col("original")).distinct())
+    return copies.where(page != F.col("original")).distinct()
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

@@ -123,8 +123,8 @@ def _blocks(vectors: DataFrame, count: int, quantizer: Quantizer, substring_bits
     def pack(group: pa.Table) -> Columns:
         group = group.sort_by([("vec_id", "ascending"), ("content", "ascending")])
         group = group.take(arrays.run_offsets(group["vec_id"].to_numpy())[:-1])
-        matrix = _matrix(group, dimensions)
-        packed = {"ids": group["vec_id"].to_numpy(), "vectors": matrix, "codes": quantizer.codes(_units(matrix))}
+        ids, matrix = group["vec_id"].to_numpy(), _matrix(group, dimensions)
+        packed = {"ids": ids, "vectors": _narrowed(matrix), "codes": quantizer.codes(_units(matrix))}
         if substring_bits:
             tables = MultiIndex.build(packed["codes"], substring_bits)
             packed |= {"rows": tables.rows, "offsets": tables.offsets}
@@ -145,7 +145,8 @@ def _nearest(index: VectorIndex, queries: DataFrame, count: int, k: int, radius:
     hosts = index.shards.withColumnRenamed("block", "shard").selectExpr(
         "*", f"explode(sequence(0L, {block_count - 1}L)) AS block"
     )
-    visit = partial(_visit, k=k, radius=radius, substring_bits=index.substring_bits)
+    dimensions = len(index.quantizer.mean)
+    visit = partial(_visit, k=k, radius=radius, dimensions=dimensions, substring_bits=index.substring_bits)
     found = map_partitions(
         hosts.join(visitors, ["shard", "block"]),
         lambda batches: (visit(batch.slice(row, 1).to_pylist()[0]) for batch in batches for row in range(len(batch))),
@@ -155,10 +156,10 @@ def _nearest(index: VectorIndex, queries: DataFrame, count: int, k: int, radius:
     return found.select("query_id", rank.alias("rank"), "vec_id", "score", "hamming").where(F.col("rank") <= k)
 
 
-def _visit(shard: dict, k: int, radius: int | None, substring_bits: int) -> Columns:
+def _visit(shard: dict, k: int, radius: int | None, dimensions: int, substring_bits: int) -> Columns:
     """The best ``k`` of one shard for each query of one block."""
-    ids, vectors, norms, codes = _unpacked(shard)
-    queries = _unpacked(shard["queries"])
+    ids, vectors, norms, codes = _unpacked(shard, dimensions)
+    queries = _unpacked(shard["queries"], dimensions)
     if radius is None:
         candidates = repeat(np.arange(len(ids)))
     else:
@@ -175,9 +176,10 @@ def _visit(shard: dict, k: int, radius: int | None, substring_bits: int) -> Colu
     return dict(zip(("query_id", "vec_id", "score", "hamming"), columns, strict=True))
 
 
-def _unpacked(block: dict) -> tuple[np.ndarray, ...]:
+def _unpacked(block: dict, dimensions: int) -> tuple[np.ndarray, ...]:
     ids = np.frombuffer(block["ids"], np.int64)
-    vectors = np.frombuffer(block["vectors"], np.float64).reshape(len(ids), -1)
+    width = len(block["vectors"]) // (len(ids) * dimensions)
+    vectors = np.frombuffer(block["vectors"], f"f{width}").astype(np.float64, copy=False).reshape(len(ids), -1)
     return ids, vectors, np.linalg.norm(vectors, axis=1), np.frombuffer(block["codes"], np.uint64).reshape(len(ids), -1)
 
 
@@ -187,5 +189,11 @@ def _matrix(rows: pa.Table, dimensions: int) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
+def _narrowed(matrix: np.ndarray) -> np.ndarray:
+    """The doubles in single precision, if that changes none of them."""
+    singles = matrix.astype(np.float32)
+    return singles if np.array_equal(singles, matrix) else matrix
+
+
 def _units(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

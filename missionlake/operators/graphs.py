@@ -67,7 +67,7 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """
     node = "named_struct('node', node, 'link', IF(false, link, NULL))"
     link = "named_struct('node', IF(false, node, NULL), 'link', link)"
-    arcs, size = counted(links.distinct().selectExpr(f"stack(2, {node}, {link}, {link}, {node}) AS (tail, head)"))
+    arcs, size = counted(_needed(links).selectExpr(f"stack(2, {node}, {link}, {link}, {node}) AS (tail, head)"))
     sources = sources.withColumn("link", F.lit(None).cast(links.schema["link"].dataType))
     starts = materialized(sources.selectExpr(f"{node} AS vertex", "struct(0L AS length, source) AS nearest"))
     walks = _walked(arcs, starts, size)
@@ -77,6 +77,18 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     return reached.selectExpr("vertex.node", "int(nearest.length DIV 2) AS hops", "nearest.source")
 
 
+def _needed(links: DataFrame) -> DataFrame:
+    """Leave out the links of a single node, and all but one of those that join the same two.
+
+    They change no distance, but would make a junction of each of their nodes.
+    """
+    links, size = counted(links.distinct())
+    ends = links.groupBy("link").agg(F.count("*").alias("nodes"), F.array(F.min("node"), F.max("node")).alias("pair"))
+    single = ends.where("nodes = 2").groupBy("pair").agg(F.min("link").alias("link"))
+    needed = ends.where("nodes > 2").select("link").union(single.select("link"))
+    return Salted(links, ["link"], ["node"], size).join(needed)
+
+
 def _walked(arcs: DataFrame, starts: DataFrame, size: int) -> DataFrame:
     """For each arc, the first junction that lies that way, as ``vertex``, and the ``length`` of the walk there.
 

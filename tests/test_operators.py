@@ -145,10 +145,13 @@ def nearest(spark, groups, sources):
     return sorted((row.node, (row.hops, row.source)) for row in found.collect())
 
 
-def test_a_chain_of_two_thousand_takes_a_logarithmic_number_of_writes(spark, monkeypatch):
+@pytest.mark.parametrize(
+    "redundant", [[], [*pairwise(range(2001)), *zip(range(2001))]], ids=["plain", "doubled and lone links"]
+)
+def test_a_chain_of_two_thousand_takes_a_logarithmic_number_of_writes(spark, monkeypatch, redundant):
     writes, path = [], scratch.scratch_path
     monkeypatch.setattr(scratch, "scratch_path", lambda *arguments: writes.append(1) or path(*arguments))
-    groups, sources = list(pairwise(range(2001))), [(0, "z"), (1600, "y")]
+    groups, sources = [*pairwise(range(2001)), *redundant], [(0, "z"), (1600, "y")]
     assert nearest(spark, groups, sources) == sorted(searched(groups, sources).items())
     assert len(writes) < 20
 

@@ -4,8 +4,8 @@ A turn is written ``<|im_start|>role\\ntext<|im_end|>\\n``. Within a text, every
 number of backslashes and a ``|`` gets one backslash more. No text can therefore hold a control string, ordinary
 text is not touched, and taking one backslash away restores the original. Roles are URL-encoded.
 
-Written out, the examples of a conversation grow with the square of its length. A very long one is therefore divided
-into segments, which tasks expand independently, and its examples share the earlier segments instead of repeating them.
+The examples of a conversation grow with the square of its length, so those of a very long one are made by many tasks.
+A caller who cannot afford that space can ask for examples that share their context instead of repeating it.
 """
 
 from __future__ import annotations
@@ -22,11 +22,15 @@ TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 
 TURNS_PER_SEGMENT = 64
-# The ids of the conversations to divide are broadcast if they are no more than so many.
+# The examples of a long conversation are dealt to tasks in portions of about so many, or more if tasks run short.
+EXAMPLES_PER_PORTION = 500
+# The ids of the long conversations are broadcast if they are no more than so many.
 BROADCAST_IDS = 1 << 20
 
 
-def prefix_examples(turns: DataFrame, keep_unanswered: bool = False, whole_turns: int = 2000) -> DataFrame:
+def prefix_examples(
+    turns: DataFrame, keep_unanswered: bool = False, whole_turns: int = 2000, share_context: bool = False
+) -> DataFrame:
     """Examples from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Gives ``conv_id``, ``example_no`` (from 0), ``n_turns``, ``text``, and the loss mask: the code points from
@@ -34,30 +38,37 @@ def prefix_examples(turns: DataFrame, keep_unanswered: bool = False, whole_turns
     have nothing to train on. With ``keep_unanswered`` they end one more example, whose mask is empty, so that the
     output holds every turn.
 
-    A conversation of up to ``whole_turns`` turns is one segment, with a null ``segment_no``, and each text is a whole
-    example. In a longer one, a text starts where its segment does, and its context goes on in the rows of all earlier
-    segments that have ``ends_segment``. Where such a row is no example itself, its ``example_no`` is null and its mask
-    empty. ``spelled_out`` puts the two together. Nothing is shortened or left out.
+    Each text is a whole example that starts at the first turn, so a conversation must fit one row, as its last example
+    does. It is one segment, with a null ``segment_no``, and ``ends_segment`` marks the example that has all its turns.
+    ``whole_turns`` changes no row: one task expands a conversation of up to so many turns, and many a longer one.
+
+    With ``share_context``, every conversation is divided into segments of ``TURNS_PER_SEGMENT`` turns, and need not fit
+    one row. A text then starts where its segment does, and its context goes on in the rows of all earlier segments that
+    have ``ends_segment``. Where such a row is no example itself, its ``example_no`` is null and its mask empty.
+    ``spelled_out`` puts the two together.
 
     A null text or role is an empty one. Turns without a number come last, and those with the same number are all
     kept, by role and then text. Rows without a ``conv_id`` are one conversation. Other columns are ignored, and no
     rows give no examples.
     """
     turns = turns.select("conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
+    if share_context:
+        return _expanded(_segments(_divided(turns), keep_unanswered))
     lengths = turns.groupBy("conv_id").agg(F.count("*").alias("all_turns"))
     long, count = counted(lengths.where(F.col("all_turns") > whole_turns))
     if not count:
-        return _expanded(_undivided(turns), keep_unanswered)
+        return _expanded(_segments(_undivided(turns), keep_unanswered))
     if count <= BROADCAST_IDS:
         marked = join_on(turns, F.broadcast(long), ["conv_id"], "left")
     else:
         marked = Salted(turns, ["conv_id"], ["turn", "text"], turns.count()).join(long, "left")
-    short = _expanded(_undivided(marked.where("all_turns IS NULL")), keep_unanswered)
-    return short.unionByName(_expanded(_divided(marked.where("all_turns IS NOT NULL")), keep_unanswered))
+    short = _segments(_undivided(marked.where("all_turns IS NULL")), keep_unanswered)
+    portions = _dealt(_segments(_undivided(marked.where("all_turns IS NOT NULL")), keep_unanswered))
+    return _expanded(short).unionByName(_expanded(portions))
 
 
 def spelled_out(examples: DataFrame) -> DataFrame:
-    """The ``prefix_examples``, each with all its context in its own text. A conversation must then fit one row."""
+    """``prefix_examples`` with any shared context copied into each text. A conversation must then fit one row."""
     ends = examples.where("ends_segment AND segment_no IS NOT NULL").groupBy("conv_id")
     contexts = ends.agg(F.sort_array(F.collect_list(F.struct("segment_no", "text")))["text"].alias("segments"))
     later = join_on(examples.where("segment_no > 0"), contexts, ["conv_id"])
@@ -108,7 +119,7 @@ def _undivided(turns: DataFrame) -> DataFrame:
 
 
 def _divided(turns: DataFrame) -> DataFrame:
-    """The numbered turns of long conversations with their ``segment_no``, and whether the talk ``goes_on`` after them.
+    """The numbered turns with their ``segment_no``, and whether the talk ``goes_on`` after them.
 
     A sort spreads the turns over ranges, however they are numbered. Each range counts its own, and only the ranges'
     totals are summed along a conversation. The ranges come from a sample, so they are written before they are counted.
@@ -118,7 +129,8 @@ def _divided(turns: DataFrame) -> DataFrame:
     keys = ["conv_id", "range_no"]
     totals = ranges.groupBy(*keys).agg(F.expr("count(*) AS turns"), F.expr("count_if(role = 'assistant') AS replies"))
     running = "sum({0}) OVER (PARTITION BY conv_id ORDER BY range_no) - {0} AS earlier_{0}"
-    earlier = totals.selectExpr(*keys, running.format("turns"), running.format("replies"))
+    all_turns = "sum(turns) OVER (PARTITION BY conv_id) AS all_turns"
+    earlier = totals.selectExpr(*keys, running.format("turns"), running.format("replies"), all_turns)
     numbered = _numbered(join_on(ranges, earlier, keys), *keys).withColumns(
         {f"n_{name}": F.col(f"n_{name}") + F.col(f"earlier_{name}") for name in ("turns", "replies")}
     )
@@ -127,8 +139,8 @@ def _divided(turns: DataFrame) -> DataFrame:
     return numbered.selectExpr("*", f"{segment_no} AS segment_no", "n_turns < all_turns AS goes_on")
 
 
-def _expanded(numbered: DataFrame, keep_unanswered: bool) -> DataFrame:
-    """Write each segment once, and give its beginning up to each reply."""
+def _segments(numbered: DataFrame, keep_unanswered: bool) -> DataFrame:
+    """One row for each segment, with its ``transcript`` and the ``targets`` at which its examples end."""
     segment = ["conv_id", "segment_no"]
     written = numbered.withColumn("body", escaped(F.col("text"))).withColumn(
         "written", F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"), "body", F.lit(TURN_END))
@@ -144,7 +156,23 @@ def _expanded(numbered: DataFrame, keep_unanswered: bool) -> DataFrame:
     is_answered = F.array_contains("targets.n_turns", F.col("whole.n_turns"))
     needs_rest = ~is_answered & (F.isnull("whole.example_no") | F.lit(keep_unanswered))
     targets = F.when(needs_rest, F.array_append("targets", F.col("whole"))).otherwise(F.col("targets"))
-    return segments.withColumn("target", F.explode(targets)).selectExpr(
+    return segments.withColumn("targets", targets)
+
+
+def _dealt(segments: DataFrame) -> DataFrame:
+    """Copies of the segments on many tasks. They take the targets in turn, which gives each the same amount of text."""
+    spark = segments.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    portions = f"least(array_size(targets) div {EXAMPLES_PER_PORTION} + 1, {tasks}) AS portions"
+    copies = segments.selectExpr("*", portions).selectExpr("*", "explode(sequence(0, portions - 1)) AS portion")
+    own = F.expr("filter(targets, (target, place) -> place % portions = portion)")
+    # Without a count, Spark would merge these partitions, which are small until they are expanded.
+    return copies.withColumn("targets", own).repartition(tasks)
+
+
+def _expanded(segments: DataFrame) -> DataFrame:
+    """The beginning of each transcript up to each of its targets."""
+    return segments.withColumn("target", F.explode("targets")).selectExpr(
         "conv_id",
         "target.example_no AS example_no",
         "target.n_turns AS n_turns",

@@ -25,7 +25,7 @@ def digests(examples: DataFrame) -> DataFrame:
     ``loss_chars`` and ``loss_sha256``, over all text under the masks; and ``formatted_chars``, the length of all
     examples with their whole context.
 
-    SHA-256 cannot be computed in parts, so the segments of a long conversation stream through one task in order.
+    SHA-256 cannot be computed in parts, so the segments of a divided conversation stream through one task in order.
     """
     undivided = _read_back(examples.where("segment_no IS NULL")).selectExpr(
         "conv_id",

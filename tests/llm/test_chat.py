@@ -28,6 +28,10 @@ def in_order(rows):
     return {conv_id: [turn[2:] for turn in sorted(turns)] for conv_id, turns in conversations.items()}
 
 
+def transcript(turns):
+    return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns)
+
+
 def digests(rows):
     for conv_id, turns in in_order(rows).items():
         whole = "".join(f"{role}\n{text}\n" for role, text in turns)
@@ -93,5 +97,38 @@ def test_hot_conversations_give_short_rows_however_their_turns_are_numbered(spar
     turns = frame(spark, [*sparse, *tied], SCHEMAS["conversations"])
     longest, examples = chat.prefix_examples(turns).agg(F.max(F.length("text")), F.count("example_no")).first()
     assert examples == 20_000
-    assert longest < 50 * chat.TURNS_PER_SEGMENT
+    assert longest == len(transcript(in_order(sparse)[1][:-1]))
     assert Counter(row[:5] for row in jobs.chat_digests(turns).collect()) == Counter(digests([*sparse, *tied]))
+    shared = chat.prefix_examples(turns, share_context=True)
+    longest, examples = shared.agg(F.max(F.length("text")), F.count("example_no")).first()
+    assert examples == 20_000
+    assert longest < 50 * chat.TURNS_PER_SEGMENT
+    found = chat_audit.digests(chat.prefix_examples(turns, keep_unanswered=True, share_context=True)).collect()
+    assert Counter(row[:5] for row in found) == Counter(digests([*sparse, *tied]))
+
+
+def test_a_reply_late_in_a_very_long_conversation_has_all_its_context(spark):
+    rows = [*((1, turn, "user", f"turn {turn}") for turn in range(2000)), (1, 2000, "assistant", "at last")]
+    (example,) = chat.prefix_examples(frame(spark, rows, SCHEMAS["conversations"])).collect()
+    assert example.text == transcript(in_order(rows)[1])
+    assert example.text[example.loss_start : example.loss_end] == "at last"
+
+
+@pytest.mark.parametrize("keep_unanswered", [False, True])
+def test_dealing_examples_to_many_tasks_changes_no_row(spark, monkeypatch, keep_unanswered):
+    turns = frame(spark, TURNS, SCHEMAS["conversations"])
+    expected = Counter(chat.prefix_examples(turns, keep_unanswered).collect())
+    monkeypatch.setattr(chat, "EXAMPLES_PER_PORTION", 3)
+    dealt = chat.prefix_examples(turns, keep_unanswered, whole_turns=2).select("*", F.spark_partition_id()).collect()
+    assert Counter(row[:-1] for row in dealt) == expected
+    assert len({row[-1] for row in dealt if row.conv_id == 1}) > 1
+
+
+@pytest.mark.parametrize("keep_unanswered", [False, True])
+def test_shared_context_spells_out_to_the_whole_examples(spark, monkeypatch, keep_unanswered):
+    monkeypatch.setattr(chat, "TURNS_PER_SEGMENT", 3)
+    turns = frame(spark, TURNS, SCHEMAS["conversations"])
+    whole, shared = (chat.prefix_examples(turns, keep_unanswered, share_context=share) for share in (False, True))
+    assert Counter(chat.spelled_out(shared).collect()) == Counter(whole.drop("segment_no", "ends_segment").collect())
+    if keep_unanswered:
+        assert Counter(chat_audit.digests(shared).collect()) == Counter(chat_audit.digests(whole).collect())

@@ -33,6 +33,8 @@ def fetch_pages(
 
     Only the last page tells how many there are, so pages are requested in waves that double in size,
     and what a wave brings beyond the last or the first failed page is dropped.
+
+    The pages land gzipped. One task reads such a file, but waves stop growing, and so do their files.
     """
     since = None if mark is None else spelled(mark)
     wave = range(1, 2)
@@ -44,7 +46,7 @@ def fetch_pages(
             )
             last_page, status = found["stop"] or (wave[-1], "continues")
             landed = pages.where(F.col("page_no") <= last_page).drop("page_status")
-            land_pages(landed.withColumns({"fetch_id": F.lit(fetch_id), "run_no": F.lit(run_no)}), landing)
+            land_pages(landed.withColumns({"fetch_id": F.lit(fetch_id), "run_no": F.lit(run_no)}), landing, "gzip")
         logger.info("Fetch %d has landed pages up to %d", fetch_id, last_page)
         if status == "complete":
             return last_page

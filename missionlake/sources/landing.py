@@ -15,9 +15,9 @@ _LINES = f"{API_PAGES}, line string"
 _READING = {"recursiveFileLookup": True, "columnNameOfCorruptRecord": "line"}
 
 
-def land_pages(pages: DataFrame, folder: str) -> None:
-    """Add pages to a landing folder."""
-    pages.write.mode("append").options(**LANDED_JSON).json(folder)
+def land_pages(pages: DataFrame, folder: str, compression: str | None = None) -> None:
+    """Add pages to a landing folder. Readers tell a file's ``compression`` by its name, so a folder may mix them."""
+    pages.write.mode("append").options(**LANDED_JSON).json(folder, compression=compression)
 
 
 def read_landed_pages(spark: SparkSession, folder: str) -> DataFrame:

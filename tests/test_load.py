@@ -274,6 +274,16 @@ def test_a_fetch_wastes_at_most_one_page_for_each_connection(spark, tmp_path, is
     assert 70 <= len(list(tmp_path.glob("*.asked"))) < 70 + api.connections
 
 
+def test_fetched_pages_land_compressed_and_load_beside_plain_ones(spark, store, tmp_path):
+    body = page(1, 1, [launch(f"fetched {number}") for number in range(50)])["body"]
+    landing = tmp_path / "pages"
+    fetch_pages(spark, LaunchApi(API_URL, post=lambda *_: (200, body)), str(landing), run_no=1, fetch_id=1)
+    assert 0 < sum(file.stat().st_size for file in landing.glob("part-*")) < len(body) / 4
+    assert [row.body for row in read_landed_pages(spark, str(landing)).collect()] == [body]
+    land_pages(frame(spark, "api_pages", [page(2, 1, [launch("plain")])]), str(landing))
+    assert load_landed(store, str(landing)).counts["inserted"] == 51
+
+
 def test_keys_that_the_schema_lacks_are_read_back_from_the_store(spark, store):
     sent = launch(Name="é", payloads=[payload(), payload(dragon={"deep": [1]}, volume=1.5)], failures=[{"own": 1}])
     sent["links"]["patch"]["id"] = None
